@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.execution import materialize
+from casemill.functions.evaluation import computed_once
 from casemill.functions.geo import is_located
 from casemill.functions.reports import address
 from casemill.operators.ranking import first_per_group, rank_by_count
 
 
 def _addressed(reports: DataFrame) -> DataFrame:
-    return reports.withColumn("address", address()).where(F.col("address").isNotNull())
+    return reports.withColumn("address", computed_once(address())).dropna(subset="address")
 
 
 def address_concentration(reports: DataFrame) -> DataFrame:

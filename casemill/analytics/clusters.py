@@ -75,7 +75,7 @@ def density_clusters(
     weighed = located.groupBy("lat", "lon").agg(
         F.min("dr_no").alias("id"), F.count("*").alias("weight")
     )
-    sites, total = materialize_counted(weighed, "sites", F.col("weight"))
+    sites, total = materialize_counted(weighed, "sites", F.sum("weight"))
     clusters = cluster_by_density(sites, metres, max(min_reports, math.ceil(total * min_share)))
     return (
         located.join(clusters, ["lat", "lon"], "left")

@@ -42,7 +42,7 @@ def frequent_method_sets(
     """All sets of two or more method codes that enough of the reports with any code contain."""
     code_sets = reports.groupBy(method_codes().alias("items")).agg(F.count("*").alias("weight"))
     baskets, total = materialize_counted(
-        code_sets, "method-sets", F.when(F.size("items") > 0, F.col("weight"))
+        code_sets, "method-sets", F.sum(F.when(F.size("items") > 0, F.col("weight")))
     )
     frequent = frequent_itemsets(baskets, max(min_reports, math.ceil(total * min_support)), max_size)
     return frequent.where(F.col("size") >= 2).select(

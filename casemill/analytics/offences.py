@@ -124,7 +124,7 @@ def offence_pairs(links: DataFrame) -> DataFrame:
     """
     code_sets = links.groupBy("dr_no").agg(F.sort_array(F.collect_set("crmcd")).alias("codes"))
     baskets, total = materialize_counted(
-        code_sets.groupBy("codes").count(), "offence-sets", F.col("count")
+        code_sets.groupBy("codes").count(), "offence-sets", F.sum("count")
     )
     firsts = baskets.select("*", F.posexplode("codes").alias("index", "crmcd_a"))
     singles = firsts.groupBy("crmcd_a").agg(F.sum("count").alias("reports_a"))

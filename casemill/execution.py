@@ -7,19 +7,22 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.sources.files import SharedPath
+from casemill.sources.files import TemporaryFolder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -27,10 +30,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that all executors can reach. It lasts until the application ends."""
-    folder = f"{_scratch_root(spark).rstrip('/')}/casemill-{purpose}-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).make_temporary_folder()
-    return folder
+    """The path for a new folder that all executors can reach.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
+    parent = _scope_folder.get() or _new_scratch_parent(spark).location
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space that the block takes, as a job that runs for months must."""
+    folder = _new_scratch_parent(spark)
+    outer = _scope_folder.set(folder.location)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
+
+
+def _new_scratch_parent(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, _scratch_root(spark).rstrip("/"), "casemill")
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -50,19 +71,27 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     size of the rows, so that it broadcasts them if and only if they are small.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observed(
+    rows: DataFrame, purpose: str, **counts: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize`` the rows, and compute some counts over them in the same pass."""
+    observation = Observation()
+    named = (count.alias(name) for name, count in counts.items())
+    written = materialize(rows.observe(observation, *named), purpose)
+    return written, {name: count or 0 for name, count in observation.get.items()}
+
+
 def materialize_counted(
-    rows: DataFrame, purpose: str, weight: Column | None = None
+    rows: DataFrame, purpose: str, count: Column | None = None
 ) -> tuple[DataFrame, int]:
-    """``materialize`` the rows, and count them or add up their weights in the same pass."""
-    observation = Observation()
-    total = F.count("*") if weight is None else F.sum(weight)
-    written = materialize(rows.observe(observation, total.alias("total")), purpose)
-    return written, observation.get["total"] or 0
+    """``materialize`` the rows, and count them, or compute another ``count``, in the same pass."""
+    written, counts = materialize_observed(rows, purpose, n=F.count("*") if count is None else count)
+    return written, counts["n"]
 
 
 @contextmanager
@@ -75,14 +104,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def measured(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``cached``, but computed at once, so that joins are planned with the rows' true size."""
-    with cached(rows):
-        rows.write.format("noop").mode("append").save()
-        yield rows
-
-
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
-_ALREADY_TIDY = r"^[^\s\xA0]++(?: [^\s\xA0]++)*+\z"
+_OTHER_WHITE_SPACE = r"[\t-\r\xA0]"
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 NOT_ALPHANUMERIC = r"[^A-Za-z0-9]+"
 
@@ -21,11 +21,12 @@ def is_blank(text: Column) -> Column:
 def tidy(text: Column) -> Column:
     """Turn no-break spaces into spaces, trim spaces, then shrink runs of white space to one.
 
-    Only spaces are trimmed, so a leading tab leaves a leading space. Most values need no work,
-    and one match is cheaper than three rewrites.
+    Only spaces are trimmed, so a leading tab leaves a leading space. Most values need no more
+    than the trim, and finding that out is cheaper than rewriting them.
     """
     trimmed = F.trim(F.replace(text, F.lit(_NO_BREAK_SPACE), F.lit(" ")))
-    return F.when(text.rlike(_ALREADY_TIDY), text).otherwise(F.regexp_replace(trimmed, r"\s+", " "))
+    is_untidy = text.contains("  ") | text.rlike(_OTHER_WHITE_SPACE)
+    return F.when(is_untidy, F.regexp_replace(trimmed, r"\s+", " ")).otherwise(F.trim(text))
 
 
 def split_csv_line(line: Column, separator: str = ",") -> Column:

@@ -40,7 +40,7 @@ def arrest_likelihood(
     the new folder ``model_path``, and the saved model does the scoring.
     """
     is_past = F.col("dateocc") < cutoff
-    cases, past_cases = materialize_counted(_cases(reports, links), "cases", is_past.cast("int"))
+    cases, past_cases = materialize_counted(_cases(reports, links), "cases", F.count_if(is_past))
     recent = cases.where(~is_past)
     if past_cases:
         _fit(cases.where(is_past), past_cases).save(model_path)

@@ -42,7 +42,7 @@ def suggest_offence_codes(
     described = with_offences(reports, links).select(
         "dr_no", "offences", tokens.alias("tokens"), is_example.alias("is_example")
     )
-    cases, examples = materialize_counted(described, "cases", F.col("is_example").cast("int"))
+    cases, examples = materialize_counted(described, "cases", F.count_if("is_example"))
 
     others = cases.where(~F.col("is_example"))
     if examples:

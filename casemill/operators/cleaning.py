@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
+from casemill.functions.evaluation import compiled_apart
 from casemill.functions.parsing import parse_date, parse_double, parse_long, truncate_to_long
 from casemill.functions.text import NOT_ALPHANUMERIC, tidy
 from casemill.model.records import WIRE_FIELDS, Field, Kind
@@ -89,7 +90,9 @@ def hyphenate_columns(rows: DataFrame) -> DataFrame:
 
 def _cleaned(field: Field) -> Column:
     value = read_as(field.kind, _column(field.name))
-    return value if field.default is None else F.coalesce(value, F.lit(field.default))
+    if field.default is not None:
+        value = F.coalesce(value, F.lit(field.default))
+    return compiled_apart(value) if field.kind is Kind.TEXT else value
 
 
 def _columns_of_type(

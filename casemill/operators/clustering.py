@@ -51,7 +51,7 @@ def chain_events(events: DataFrame, near: Nearness, scouts: int = SCOUTS_PER_CEL
     )
     sites = materialize(sites, "sites")
     cells = sites.groupBy(*cell).agg(F.min("id").alias("leader"), F.count("*").alias("positions"))
-    cells, crowded = materialize_counted(cells, "cells", (F.col("positions") > scouts).cast("int"))
+    cells, crowded = materialize_counted(cells, "cells", F.count_if(F.col("positions") > scouts))
     sites = sites.drop("id").join(cells, cell)
 
     scouting = sites.where(F.pmod(F.xxhash64(*_POSITION), "positions") < scouts).drop("positions")

@@ -28,7 +28,7 @@ def double_filed_reports(
     """Each report that matches lower-numbered ones: how many, and the ``original_dr_no``."""
     is_sprawling = F.size("codes") > max_combined_offences
     filings, sprawling = materialize_counted(
-        _filings_at_shared_scenes(reports, links), "filings", is_sprawling.cast("int")
+        _filings_at_shared_scenes(reports, links), "filings", F.count_if(is_sprawling)
     )
     matches = _ranked_matches(filings.where(~is_sprawling), minutes)
     if sprawling:

@@ -2,64 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from casemill.execution import materialize, side_by_side
-from casemill.functions.reports import or_unknown
-from casemill.model.star import (
-    CRIMES,
-    DIMENSIONS,
-    REPORT_STUB,
-    REPORTS,
-    STATUSES,
-    UNKNOWN,
-    Dimension,
-)
+from casemill.execution import materialize
+from casemill.model.star import REPORT_STUB, REPORTS
 from casemill.operators.integrity import missing_keys, placeholder_rows
-from casemill.plans.star_split import offence_mentions
+from casemill.plans.members import member_changes, placeholder_members, upsert_members
 from casemill.sources.warehouse import Warehouse
 
 
-def codes_in_use(records: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dimension's codes that loading these records puts into child tables, with repeats."""
-    if dimension is CRIMES:
-        return offence_mentions(records).select(dimension.code)
-    code = F.col(dimension.fields[0])
-    if dimension is STATUSES:
-        code = or_unknown(code)
-    return records.select(code.alias(dimension.code))
+def repair_dimensions(warehouse: Warehouse, records: DataFrame | None = None) -> DataFrame:
+    """Add the default members, and a placeholder for each code that cleaned records still need.
 
-
-def missing_members(
-    dimension: Dimension, known: DataFrame, used: DataFrame | None = None
-) -> DataFrame:
-    """The rows to add so that the default member and all ``used`` codes are among the ``known``.
-
-    The default member has no labels. Any other row is a placeholder labelled ``unknown``, which
-    stays until a record brings the real labels.
+    A placeholder stays until a record brings the real labels. Returns the added members.
     """
-    needed = _default_code(known.sparkSession, dimension)
-    if used is not None:
-        needed = needed.unionByName(used)
-    label = F.when(F.col(dimension.code) != dimension.default_key, UNKNOWN)
-    missing = missing_keys(needed, known, dimension.code)
-    return missing.withColumns(dict.fromkeys(dimension.value_columns, label))
-
-
-def repair_dimensions(
-    warehouse: Warehouse,
-    records: DataFrame | None = None,
-    dimensions: tuple[Dimension, ...] = DIMENSIONS,
-) -> None:
-    """Add the default members, and a placeholder for each code that the cleaned records need."""
+    missing = member_changes(warehouse, None if records is None else placeholder_members(records))
     with warehouse.writer() as writer:
-
-        def repair(dimension: Dimension) -> None:
-            used = None if records is None else codes_in_use(records, dimension)
-            writer.append(dimension, missing_members(dimension, warehouse.read(dimension), used))
-
-        side_by_side(warehouse.spark, repair, dimensions)
+        return upsert_members(writer, missing)
 
 
 def stub_reports(links: DataFrame, reports: DataFrame) -> DataFrame:
@@ -73,8 +32,3 @@ def repair_reports(warehouse: Warehouse, links: DataFrame) -> DataFrame:
     with warehouse.writer() as writer:
         writer.append(REPORTS, stubs)
     return stubs
-
-
-def _default_code(spark: SparkSession, dimension: Dimension) -> DataFrame:
-    code = F.lit(dimension.default_key).cast(dimension.columns[dimension.code])
-    return spark.range(1, numPartitions=1).select(code.alias(dimension.code))

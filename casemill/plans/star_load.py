@@ -9,24 +9,25 @@ the same tables.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.execution import cached, side_by_side
+from casemill.execution import materialize_observed, scratch_scope, side_by_side
 from casemill.model.records import WIRE_FIELDS, names_of
-from casemill.model.star import DIMENSIONS, LINKS, REPORTS, Dimension
+from casemill.model.star import LINKS, REPORTS
 from casemill.model.table import Table
 from casemill.operators.cleaning import clean_records
 from casemill.operators.merge import latest_per_key
 from casemill.operators.validation import check_columns
 from casemill.plans.features import add_features
-from casemill.plans.repair import codes_in_use, missing_members
+from casemill.plans.members import member_changes, placeholder_members, sent_members, upsert_members
 from casemill.plans.screening import is_rejected, screen_records
-from casemill.plans.star_split import labelled_members, offence_mentions, report_versions
-from casemill.sources.warehouse import StreamBatch, Warehouse
+from casemill.plans.star_split import offence_mentions, report_versions
+from casemill.sources.table_store import TableStore
+from casemill.sources.warehouse import StreamBatch, TableWriter, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -52,74 +53,69 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class StarLoader:
-    """Loads batches of one feed into ``target``.
-
-    Rejected records go to the table ``rejects`` of ``quarantine``. Among the records of a batch,
-    the one that is greatest by the ``order`` columns is the latest.
-    """
+    """Loads batches of one feed into ``target``, and its ``rejects`` table into ``quarantine``."""
 
     target: Warehouse
-    quarantine: Warehouse
+    quarantine: TableStore
     rejects: Table
-    order: Sequence[str]
 
     def prepare(self, screened: DataFrame) -> DataFrame:
         """Clean screened records, keeping the raw form of the rejected ones. Works on streams."""
-        check_columns(screened, [*self.order, *self.rejects.columns])
+        check_columns(screened, self.rejects.columns)
         rejected = F.when(is_rejected(), F.struct(*self.rejects.columns))
-        cleaned = clean_records(screened.withColumn("rejected", rejected))
-        return cleaned.select(*self.order, *names_of(WIRE_FIELDS), "rejected")
-
-    def load(self, prepared: DataFrame, batch: StreamBatch | None = None) -> LoadResult:
-        """Load one prepared batch. It is parsed and cleaned once, for all seven writes."""
-        with cached(prepared):
-            total, rejected = prepared.agg(F.count("*"), F.count("rejected")).first()
-            result = LoadResult(total - rejected, rejected)
+        return clean_records(screened.withColumn("rejected", rejected))
+
+    def load(
+        self, prepared: DataFrame, position: Column, batch: StreamBatch | None = None
+    ) -> LoadResult:
+        """Load a prepared batch in which a higher ``position`` is later.
+
+        The batch is parsed and cleaned once, and each write then reads only its own columns.
+        """
+        with scratch_scope(prepared.sparkSession):
+            rows, counts = materialize_observed(
+                prepared.select(position.alias("position"), *names_of(WIRE_FIELDS), "rejected"),
+                "batch",
+                accepted=F.count_if(F.col("rejected").isNull()),
+                rejected=F.count("rejected"),
+            )
+            result = LoadResult(**counts)
             if result.rejected:
-                self._set_aside(prepared.where(F.col("rejected").isNotNull()), batch)
-            records = prepared.where(F.col("rejected").isNull()).drop("rejected")
+                self._set_aside(rows.where(F.col("dr_no") == 0).select("rejected.*"), batch)
             with self.target.writer(batch) as writer:
-                side_by_side(
-                    records.sparkSession,
-                    lambda dimension: writer.upsert(dimension, self._members(records, dimension)),
-                    DIMENSIONS,
-                )
                 if result.accepted:
-                    writer.upsert(REPORTS, self._reports(records))
-                    writer.insert_new(LINKS, offence_mentions(records).distinct())
+                    self._write_star(writer, rows.where(F.col("dr_no") != 0))
+                else:
+                    upsert_members(writer, member_changes(self.target))
         log.info("loaded %d records and rejected %d", result.accepted, result.rejected)
         return result
 
-    def _set_aside(self, prepared: DataFrame, batch: StreamBatch | None) -> None:
-        rejected = prepared.select("rejected.*").hint("rebalance")
+    def _write_star(self, writer: TableWriter, records: DataFrame) -> None:
+        """Parents go first, so that a database's foreign keys hold after every table."""
+        placeholders, sent = placeholder_members(records), sent_members(records, "position")
+        upsert_members(writer, member_changes(self.target, placeholders, sent))
+        versions = report_versions(records, "position")
+        writer.upsert(REPORTS, add_features(latest_per_key(versions, REPORTS.key, ["position"])))
+        writer.insert_new(LINKS, offence_mentions(records).distinct())
+
+    def _set_aside(self, rejected: DataFrame, batch: StreamBatch | None) -> None:
+        """A repeated micro-batch is known by its identity, and any other batch by its keys."""
+        rejected = rejected.hint("rebalance")
         if batch is None:
             with self.quarantine.writer() as writer:
                 writer.insert_new(self.rejects, rejected)
-        elif not self.quarantine.holds(marker := batch.part(self.rejects.name)):
-            with self.quarantine.writer(marker) as writer:
+        elif not self.quarantine.holds(part := batch.part(self.rejects.name)):
+            with self.quarantine.writer(part) as writer:
                 writer.append(self.rejects, rejected)
 
-    def _members(self, records: DataFrame, dimension: Dimension) -> DataFrame:
-        """The batch's latest labels, and whatever is still missing after them."""
-        members = labelled_members(records, dimension, *self.order)
-        labelled = dimension.conform(latest_per_key(members, dimension.key, self.order))
-        known = self.target.read(dimension).unionByName(labelled)
-        return labelled.unionByName(
-            missing_members(dimension, known, codes_in_use(records, dimension))
-        )
-
-    def _reports(self, records: DataFrame) -> DataFrame:
-        versions = report_versions(records, *self.order)
-        return add_features(latest_per_key(versions, REPORTS.key, self.order))
-
 
-def load_batch(raw: DataFrame, target: Warehouse, quarantine: Warehouse) -> LoadResult:
+def load_batch(raw: DataFrame, target: Warehouse, quarantine: TableStore) -> LoadResult:
     """Load parsed records, which have ``record_id``, ``received_at`` and the raw wire fields.
 
     Fails before anything is written if one of these columns is absent.
     """
-    loader = StarLoader(target, quarantine, REJECTED_RECORDS, order=["record_id"])
-    return loader.load(loader.prepare(screen_records(raw)))
+    loader = StarLoader(target, quarantine, REJECTED_RECORDS)
+    return loader.load(loader.prepare(screen_records(raw)), F.col("record_id"))
 
 
 def import_tables(target: Warehouse, tables: Mapping[Table, DataFrame]) -> None:

@@ -20,11 +20,6 @@ def dimension_rows(records: DataFrame, dimension: Dimension, *keep: str) -> Data
     return records.select(*(F.col(field).alias(name) for field, name in columns), *keep)
 
 
-def labelled_members(records: DataFrame, dimension: Dimension, *keep: str) -> DataFrame:
-    """The dimension rows that can be stored, which are those with a code."""
-    return dimension_rows(records, dimension, *keep).where(F.col(dimension.code).isNotNull())
-
-
 def report_rows(records: DataFrame, *keep: str) -> DataFrame:
     """Each record under the column names of the report table."""
     columns = (F.col(field).alias(name) for name, field in REPORT_FIELDS.items())

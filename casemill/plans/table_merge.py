@@ -1,4 +1,4 @@
-"""Merging a batch into a single stored table, with an account of what happened to each key."""
+"""Merging a batch into stored tables, with an account of what happened to each key."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from casemill.execution import materialize
 from casemill.model.table import Table
-from casemill.operators.merge import classify_changes, one_per_key
+from casemill.operators.merge import classify_changes, latest_per_key, one_per_key
+from casemill.plans.members import MEMBER_KEY, sent_members, stored_members, upsert_members
 from casemill.sources.table_store import StoreWriter
+from casemill.sources.warehouse import Warehouse
 
 
 def upsert_batch(
@@ -36,9 +38,21 @@ def insert_batch(
     return changes.select(*table.key, action.alias("action"))
 
 
-def with_actions(merged: DataFrame, actions: DataFrame, table: Table) -> DataFrame:
+def upsert_labels(warehouse: Warehouse, records: DataFrame, position: str) -> DataFrame:
+    """Upsert the latest labels of cleaned records into all four dimensions.
+
+    Returns the key of each sent member with its ``action``, as ``upsert_batch`` does.
+    """
+    latest = latest_per_key(sent_members(records, position), MEMBER_KEY, ["position"])
+    changes = materialize(classify_changes(latest, stored_members(warehouse), MEMBER_KEY), "changes")
+    with warehouse.writer() as writer:
+        upsert_members(writer, changes.where(F.col("action") != "unchanged"))
+    return changes.select(*MEMBER_KEY, "action")
+
+
+def with_actions(merged: DataFrame, actions: DataFrame, key: Sequence[str]) -> DataFrame:
     """Label the rows of a merged table. Those that the batch did not name are ``kept``."""
-    return merged.join(actions, list(table.key), "left").fillna({"action": "kept"})
+    return merged.join(actions, list(key), "left").fillna({"action": "kept"})
 
 
 def _changes(

@@ -32,11 +32,6 @@ def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, scratch_folder(spark, purpose))
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path in scratch space at which there is nothing yet."""
-    return f"{scratch_folder(spark, name)}/{name}"
-
-
 @dataclass(frozen=True)
 class DataFolder:
     """Read-only access to the tables under ``path``."""

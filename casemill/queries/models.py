@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemill.execution import scratch_folder
 from casemill.learning import arrests, forecasts, offence_codes, outliers, themes
-from casemill.queries.data_folder import DataFolder, scratch_path
+from casemill.queries.data_folder import DataFolder
 
 HELD_OUT_YEAR = date(2023, 1, 1)
 HELD_OUT_QUARTER = date(2023, 10, 1)
@@ -17,7 +18,7 @@ HELD_OUT_WEEKS = date(2023, 10, 9)
 def arrest_likelihood(spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_YEAR) -> DataFrame:
     """The chance of an arrest for each report from ``cutoff`` on, beside what happened."""
     data = DataFolder(spark, data_dir)
-    model_path = scratch_path(spark, "arrest-model")
+    model_path = scratch_folder(spark, "arrest-model")
     return arrests.arrest_likelihood(data.reports, data.links, cutoff, model_path).predictions
 
 
@@ -26,7 +27,7 @@ def suggest_offence_codes(
 ) -> DataFrame:
     """A suggested offence for each report that is undated, unlinked or from ``cutoff`` on."""
     data = DataFolder(spark, data_dir)
-    model_path = scratch_path(spark, "offence-model")
+    model_path = scratch_folder(spark, "offence-model")
     result = offence_codes.suggest_offence_codes(data.reports, data.links, cutoff, model_path)
     return result.predictions
 

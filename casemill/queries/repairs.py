@@ -9,9 +9,9 @@ from casemill.model.records import OFFENCE_SLOTS
 from casemill.model.star import AREAS, CRIMES, DIMENSIONS, REPORTS, STATUSES, WEAPONS, Dimension
 from casemill.plans import repair
 from casemill.plans.audits import keys_missing_for_batch
+from casemill.plans.members import MEMBER_KEY, Origin, stored_members
 from casemill.plans.star_split import offence_mentions
 from casemill.queries.data_folder import DataFolder
-from casemill.queries.star import stacked_members
 
 _CODE_FIELDS = ("area", "status", "weapon_used_cd", *OFFENCE_SLOTS)
 
@@ -26,23 +26,21 @@ def seed_default_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the default members, and list the four dimensions afterwards."""
     warehouse = DataFolder(spark, data_dir).working_copy(*DIMENSIONS)
     repair.repair_dimensions(warehouse)
-    return stacked_members({dimension: warehouse.read(dimension) for dimension in DIMENSIONS})
+    return stored_members(warehouse)
 
 
 def repair_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add default members and placeholders, and list every member with its ``origin``."""
     data = DataFolder(spark, data_dir)
     warehouse = data.working_copy(*DIMENSIONS)
-    repair.repair_dimensions(warehouse, data.accepted_records(*_CODE_FIELDS))
-
-    def with_origin(dimension: Dimension) -> DataFrame:
-        before = data.read(dimension).select(dimension.code, F.lit("stored").alias("origin"))
-        is_default = F.col(dimension.code) == dimension.default_key
-        origin = F.coalesce("origin", F.when(is_default, "default").otherwise("placeholder"))
-        members = warehouse.read(dimension).join(before, dimension.code, "left")
-        return members.withColumn("origin", origin)
-
-    return stacked_members({dimension: with_origin(dimension) for dimension in DIMENSIONS}, "origin")
+    added = repair.repair_dimensions(warehouse, data.accepted_records(*_CODE_FIELDS))
+    origin = F.coalesce("origin", F.lit(Origin.STORED.value))
+    origin_name = F.element_at(F.lit([each.name.lower() for each in Origin]), origin)
+    return (
+        stored_members(warehouse)
+        .join(added.select(*MEMBER_KEY, "origin"), list(MEMBER_KEY), "left")
+        .withColumn("origin", origin_name)
+    )
 
 
 def repair_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +72,6 @@ def repair_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _repaired(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     data = DataFolder(spark, data_dir)
-    warehouse = data.working_copy(dimension)
-    repair.repair_dimensions(warehouse, data.accepted_records(*_CODE_FIELDS), (dimension,))
+    warehouse = data.working_copy(*DIMENSIONS)
+    repair.repair_dimensions(warehouse, data.accepted_records(*_CODE_FIELDS))
     return warehouse.read(dimension)

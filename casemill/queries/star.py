@@ -2,38 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.model.records import OFFENCE_SLOTS
-from casemill.model.star import AREAS, CRIMES, DIMENSIONS, REPORTS, STATUSES, WEAPONS, Dimension
+from casemill.model.star import AREAS, CRIMES, DIMENSIONS, REPORTS, STATUSES, WEAPONS
 from casemill.operators.merge import union_all
 from casemill.plans import features
+from casemill.plans.members import as_members
 from casemill.plans.star_split import offence_mentions, split_star
 from casemill.queries.data_folder import DataFolder
 
 
-def stacked_members(members: Mapping[Dimension, DataFrame], *keep: str) -> DataFrame:
-    """Rows of several dimensions as ``table_name``, ``row_key``, ``label`` and ``part1_2``."""
-    parts = (
-        rows.withColumns(
-            {
-                "table_name": F.lit(dimension.name),
-                "row_key": F.col(dimension.code).cast("string"),
-                "label": F.col(dimension.label),
-            }
-        )
-        for dimension, rows in members.items()
-    )
-    return union_all(parts).select("table_name", "row_key", "label", "part1_2", *keep)
-
-
 def star_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw reports into six tables, and list the distinct rows of the four dimensions."""
     tables = _split(spark, data_dir)
-    return stacked_members({dimension: tables[dimension.name] for dimension in DIMENSIONS})
+    return union_all(as_members(tables[dimension.name], dimension) for dimension in DIMENSIONS)
 
 
 def dim_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from casemill.execution import scratch_folder
 from casemill.model.records import WIRE_FIELDS, Field, names_of
 from casemill.model.star import AREAS, CRIMES, LINKS, STAR_TABLES
 from casemill.plans.exports import convert_to_json_lines
-from casemill.queries.data_folder import DataFolder, scratch_path, scratch_store
+from casemill.queries.data_folder import DataFolder, scratch_store
 from casemill.queries.loads import star_listing
 from casemill.sources.line_stream import read_line_stream
 from casemill.sources.table_store import TableStore
@@ -60,14 +60,14 @@ def stream_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the converted CSV exports from text files, and return the lines that arrived."""
-    archive = scratch_path(spark, "archive")
+    archive = scratch_folder(spark, "archive")
     _stream_exports(spark, data_dir, partial(landing.start_line_archive, path=archive))
     return landing.read_line_archive(spark, archive).select("value")
 
 
 def stream_line_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed in folders by day of arrival, and read the archive back."""
-    archive = scratch_path(spark, "archive")
+    archive = scratch_folder(spark, "archive")
     lines = DataFolder(spark, data_dir).report_lines
     replay(lines, "line_id", partial(landing.start_line_archive, path=archive))
     archived = landing.read_line_archive(spark, archive)
@@ -76,7 +76,7 @@ def stream_line_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_victim_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the victim feed into a table of cleaned records, and return that table."""
-    table = scratch_path(spark, "victim-records")
+    table = scratch_folder(spark, "victim-records")
     lines = DataFolder(spark, data_dir).victim_lines
     replay(lines, "line_id", partial(landing.start_victim_records, path=table))
     return landing.read_victim_records(spark, table)
@@ -158,7 +158,7 @@ def _stream_raw_reports(
 
 
 def _stream_exports(spark: SparkSession, data_dir: str, job: StreamingJob) -> None:
-    feed = scratch_path(spark, "feed")
+    feed = scratch_folder(spark, "feed")
     convert_to_json_lines(DataFolder(spark, data_dir).export_lines, feed)
     lines = read_line_stream(spark, "text", path=feed)
     job(lines, checkpoint=scratch_folder(spark, "progress"), trigger=AVAILABLE_NOW).awaitTermination()

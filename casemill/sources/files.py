@@ -11,9 +11,9 @@ class SharedPath:
     """A path on a Hadoop file system, such as HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._java_class("org.apache.hadoop.fs.Path")(location)
-        self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        context = spark.sparkContext
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -42,12 +42,17 @@ class SharedPath:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends. Fails if it exists."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(SharedPath):
+    """A new folder with a random name under ``parent``. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.location = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.location)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
-    def _java_class(self, name: str):
-        return getattr(self._jvm, name)
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from casemill.functions.evaluation import computed_once
 from casemill.functions.text import is_blank
 from casemill.model.records import WIRE_FIELDS, Field, names_of
 from casemill.operators.validation import Screened
@@ -28,13 +29,11 @@ def parse_json_records(lines: DataFrame, fields: Sequence[Field] = WIRE_FIELDS)
     """
     schema = StructType([StructField(name, StringType()) for name in (*names_of(fields), _UNPARSED)])
     line, parsed = F.col("value"), F.col("_parsed")
+    exact = _quote_fractions(line)
     is_object = parsed.isNotNull() & parsed[_UNPARSED].isNull()
     defect = F.when(is_object, None).when(is_blank(line), "blank").otherwise("corrupt")
-    # Filters are not pushed through a generator. Without one, Spark would parse the line again
-    # for every mention of a field in a later filter.
-    parsed_once = F.explode(F.array(F.from_json(_quote_fractions(line), schema, _STRICT_JSON)))
     return (
-        lines.withColumn("_parsed", parsed_once)
+        lines.withColumn("_parsed", computed_once(F.from_json(exact, schema, _STRICT_JSON)))
         .withColumns({"_record": F.when(is_object, parsed), "defect": defect})
         .select(*lines.columns, "_record.*", "defect")
         .drop(_UNPARSED)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_COLUMNS = {"line_id": "bigint", "received_at": "timestamp_ntz", "value": "string"}
@@ -20,7 +20,7 @@ def read_line_stream(spark: SparkSession, source: str = "text", **options: str)
     any other file format, such as ``parquet``
         Files under ``path`` that already have the three columns, as the line archive does.
 
-    Bare text has no ``line_id``. It is null, and jobs that need an order use that of arrival.
+    Bare text has no ``line_id``. It is null, and ``line_position`` gives the order instead.
     """
     reader = spark.readStream.format(source).options(**options)
     if source == "text":
@@ -34,3 +34,13 @@ def read_line_stream(spark: SparkSession, source: str = "text", **options: str)
         F.col(arrival).cast("timestamp_ntz").alias("received_at"),
         "value",
     )
+
+
+def line_position() -> Column:
+    """A number that is higher for the later lines of a micro-batch.
+
+    It is the ``line_id`` if there is one. Otherwise it rises with the time of arrival, and then
+    with the order of reading, which within a file is that of the lines.
+    """
+    arrival = F.unix_millis(F.col("received_at").cast("timestamp")).cast("decimal(15)")
+    return F.coalesce("line_id", arrival * (2**63 - 1) + F.monotonically_increasing_id())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemill.execution import materialize, measured
+from casemill.execution import materialize
 from casemill.model.records import wire_fields
 from casemill.model.table import Table
 from casemill.operators.merge import absent_from
@@ -63,11 +63,12 @@ def start_area_alerts(
 
     def raise_alerts(records: DataFrame, writer: StoreWriter) -> None:
         known = reports.select("dr_no").unionByName(store.read(SEEN_REPORTS))
-        first = first_per_group(absent_from(records, known, ["dr_no"]), ["dr_no"], ["record_id"])
-        with measured(first), measured(_tallies(first, thresholds, store)) as tallies:
-            writer.append(ALERTS, _alerts(first, tallies))
-            writer.upsert(DAILY_COUNTS, tallies)
-            writer.append(SEEN_REPORTS, first)
+        unseen = absent_from(records, known, ["dr_no"])
+        first = materialize(first_per_group(unseen, ["dr_no"], ["record_id"]), "new-reports")
+        tallies = materialize(_tallies(first, thresholds, store), "tallies")
+        writer.append(ALERTS, _alerts(first, tallies))
+        writer.upsert(DAILY_COUNTS, tallies)
+        writer.append(SEEN_REPORTS, first)
 
     stream = accepted_records(raw, ALERT_FIELDS).select(
         "record_id",

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemill.execution import measured
+from casemill.execution import materialize
+from casemill.functions.evaluation import computed_once
 from casemill.functions.reports import address
 from casemill.model.records import wire_fields
 from casemill.model.table import Table
@@ -53,15 +54,18 @@ def start_address_sessions(
     def update_sessions(records: DataFrame, writer: StoreWriter) -> None:
         earlier = store.lookup(SESSIONS, records.select("address"))
         visits = records.select(*VISITS.key).distinct()
-        with measured(_merged_sessions(records, earlier, quiet)) as sessions:
-            counted = _with_report_counts(sessions, visits, store, quiet)
-            session = F.struct("first_at", "last_at", "records", "reports")
-            per_address = counted.groupBy("address").agg(F.collect_list(session).alias("sessions"))
-            writer.upsert(SESSIONS, per_address)
-            writer.upsert(VISITS, visits)
+        sessions = materialize(_merged_sessions(records, earlier, quiet), "sessions")
+        counted = _with_report_counts(sessions, visits, store, quiet)
+        session = F.struct("first_at", "last_at", "records", "reports")
+        per_address = counted.groupBy("address").agg(F.collect_list(session).alias("sessions"))
+        writer.upsert(SESSIONS, per_address)
+        writer.upsert(VISITS, visits)
 
     stream = accepted_records(raw, BURST_FIELDS).select(
-        address().alias("address"), "dr_no", "received_at", _slot("received_at", quiet).alias("slot")
+        computed_once(address()).alias("address"),
+        "dr_no",
+        "received_at",
+        _slot("received_at", quiet).alias("slot"),
     )
     addressed = stream.where(F.col("address").isNotNull())
     return maintain_tables(addressed, store, update_sessions, checkpoint, trigger)

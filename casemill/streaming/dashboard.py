@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemill.execution import measured
+from casemill.execution import materialize
 from casemill.functions.calendar import day_period, week_start
 from casemill.functions.reports import has_weapon, or_unknown
 from casemill.model.records import OFFENCE_SLOTS, names_of, wire_fields
@@ -56,26 +56,25 @@ def start_dashboard_refresh(
 
 def _apply_batch(records: DataFrame, writer: StoreWriter) -> None:
     store, named = writer.store, records.select("dr_no")
-    versions = records.withColumns({name: F.col(REPORT_FIELDS[name]) for name in _TRACKED})
-    versions = versions.withColumns(
-        {"statusid": or_unknown(F.col("statusid")), "read_order": F.monotonically_increasing_id()}
+    columns = {name: F.col(REPORT_FIELDS[name]) for name in _TRACKED}
+    versions = records.withColumns(
+        columns | {"statusid": or_unknown(columns["statusid"]), "position": line_position()}
     )
-    latest = latest_per_key(versions, REPORTS.key, ["line_id", "received_at", "read_order"])
+    latest = COUNTED_REPORTS.conform(latest_per_key(versions, REPORTS.key, ["position"]))
     stored_links = store.lookup(COUNTED_LINKS, named).withColumn("stored", F.lit(True))
     all_links = (
         union_all([stored_links, offence_mentions(records)])
         .groupBy(*LINKS.key)
         .agg((F.count("stored") == 0).alias("is_new"))
     )
-    both = signed_versions(store.lookup(COUNTED_REPORTS, named), COUNTED_REPORTS.conform(latest))
-
-    with measured(both) as reports, measured(all_links) as links:
-        is_incoming = F.col("sign") > 0
-        offences = reports.join(links, "dr_no").where(is_incoming | ~F.col("is_new"))
-        summary = _added_up(store.read(SUMMARY).unionByName(_items(reports, offences)))
-        writer.upsert(COUNTED_REPORTS, reports.where(is_incoming))
-        writer.append(COUNTED_LINKS, links.where("is_new"))
-        writer.replace(SUMMARY, summary)
+    reports = materialize(signed_versions(store.lookup(COUNTED_REPORTS, named), latest), "reports")
+    links = materialize(all_links, "links")
+
+    is_incoming = F.col("sign") > 0
+    offences = reports.join(links, "dr_no").where(is_incoming | ~F.col("is_new"))
+    writer.replace(SUMMARY, _added_up(store.read(SUMMARY).unionByName(_items(reports, offences))))
+    writer.upsert(COUNTED_REPORTS, reports.where(is_incoming))
+    writer.append(COUNTED_LINKS, links.where("is_new"))
 
 
 def _items(reports: DataFrame, offences: DataFrame) -> DataFrame:

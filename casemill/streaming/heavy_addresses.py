@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casemill.functions.evaluation import computed_once
 from casemill.functions.reports import address
 from casemill.model.records import wire_fields
 from casemill.model.table import Table
@@ -43,7 +44,7 @@ def start_address_counters(
         writer.replace(TOTAL, store.read(TOTAL).unionByName(records.select("records")).agg(added_up))
 
     stream = clean_records(raw, HEAVY_ADDRESS_FIELDS).select(
-        address().alias("address"), F.lit(1).alias("records")
+        computed_once(address()).alias("address"), F.lit(1).alias("records")
     )
     addressed = stream.where(F.col("address").isNotNull())
     return maintain_tables(addressed, store, update_counters, checkpoint, trigger)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemill.execution import measured
 from casemill.functions.geo import CELL, is_located, map_cell
 from casemill.model.records import wire_fields
 from casemill.model.table import Table
@@ -51,17 +50,16 @@ def start_sliding_hotspots(
 
     def update_counts(records: DataFrame, writer: StoreWriter) -> None:
         latest = PLACEMENTS.conform(latest_per_key(records, PLACEMENTS.key, ["record_id"]))
-        with measured(latest):
-            moves = signed_versions(store.lookup(PLACEMENTS, latest.select("dr_no")), latest)
-            daily = (
-                moves.where(is_located() & F.col("date_occ").isNotNull())
-                .groupBy("date_occ", *map_cell())
-                .agg(F.sum("sign").alias("reports"))
-                .where(F.col("reports") != 0)
-            )
-            starts = F.sequence(F.date_sub("date_occ", window_days - 1), "date_occ")
-            add_to_counts(writer, WINDOW_COUNTS, daily.withColumn("window_start", F.explode(starts)))
-            writer.upsert(PLACEMENTS, latest)
+        moves = signed_versions(store.lookup(PLACEMENTS, records.select("dr_no")), latest)
+        daily = (
+            moves.where(is_located() & F.col("date_occ").isNotNull())
+            .groupBy("date_occ", *map_cell())
+            .agg(F.sum("sign").alias("reports"))
+            .where(F.col("reports") != 0)
+        )
+        starts = F.sequence(F.date_sub("date_occ", window_days - 1), "date_occ")
+        add_to_counts(writer, WINDOW_COUNTS, daily.withColumn("window_start", F.explode(starts)))
+        writer.upsert(PLACEMENTS, latest)
 
     stream = accepted_records(raw, HOTSPOT_FIELDS).select("record_id", *PLACEMENTS.columns)
     return maintain_tables(stream, store, update_counts, checkpoint, trigger)

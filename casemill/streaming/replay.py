@@ -41,10 +41,6 @@ class Replay:
         self._position = position
         self._inbox = scratch_folder(spark, "inbox")
         self._checkpoint = scratch_folder(spark, "progress")
-        if feed.columns == list(LINE_COLUMNS):
-            self._stream = read_line_stream(spark, "parquet", path=self._inbox)
-        else:
-            self._stream = spark.readStream.schema(feed.schema).parquet(self._inbox)
 
     def deliveries(self, count: int) -> Iterator[int]:
         """Put the feed into the inbox in ``count`` steps, yielding each one's number after it."""
@@ -57,7 +53,13 @@ class Replay:
 
     def catch_up(self, job: StreamingJob) -> None:
         """Start the job from its saved progress, and wait until it has read all that is there."""
-        job(self._stream, checkpoint=self._checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+        job(self._open_inbox(), checkpoint=self._checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+
+    def _open_inbox(self) -> DataFrame:
+        spark = self._feed.sparkSession
+        if self._feed.columns == list(LINE_COLUMNS):
+            return read_line_stream(spark, "parquet", path=self._inbox)
+        return spark.readStream.schema(self._feed.schema).parquet(self._inbox)
 
 
 def replay(feed: DataFrame, position: str, job: StreamingJob, deliveries: int = 2) -> None:

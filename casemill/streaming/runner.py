@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from casemill.execution import measured
+from casemill.execution import materialize, scratch_scope
 from casemill.model.table import Table
 from casemill.sources.table_store import StoreWriter, TableStore
 from casemill.sources.warehouse import StreamBatch, Warehouse
@@ -64,8 +64,8 @@ def maintain_tables(
     """
 
     def apply(rows: DataFrame, batch: StreamBatch) -> None:
-        with measured(rows), store.writer(batch) as writer:
-            update(rows, writer)
+        with scratch_scope(rows.sparkSession), store.writer(batch) as writer:
+            update(materialize(rows, "batch"), writer)
 
     return for_each_new_batch(stream, store, apply, checkpoint, trigger)
 
@@ -73,9 +73,9 @@ def maintain_tables(
 def add_to_counts(writer: StoreWriter, table: Table, changes: DataFrame) -> None:
     """Add signed ``changes`` to the counters in a table, rewriting only the rows they touch."""
     sums = [F.sum(name).alias(name) for name in table.value_columns]
-    with measured(changes.groupBy(*table.key).agg(*sums)) as net:
-        before = writer.store.lookup(table, net.select(*table.key))
-        writer.upsert(table, before.unionByName(net).groupBy(*table.key).agg(*sums))
+    net = materialize(changes.groupBy(*table.key).agg(*sums), "net-changes")
+    before = writer.store.lookup(table, net.select(*table.key))
+    writer.upsert(table, before.unionByName(net).groupBy(*table.key).agg(*sums))
 
 
 def signed_versions(outgoing: DataFrame, incoming: DataFrame) -> DataFrame:

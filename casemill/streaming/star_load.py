@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemill.model.table import Table
 from casemill.plans.screening import screen_lines
 from casemill.plans.star_load import StarLoader
-from casemill.sources.line_stream import LINE_COLUMNS
+from casemill.sources.line_stream import LINE_COLUMNS, line_position
+from casemill.sources.table_store import TableStore
 from casemill.sources.warehouse import StreamBatch, Warehouse
 from casemill.streaming.runner import DEFAULT_TRIGGER, for_each_new_batch
 
@@ -21,7 +21,7 @@ REJECTED_LINES = Table(
 def start_star_load(
     lines: DataFrame,
     target: Warehouse,
-    quarantine: Warehouse,
+    quarantine: TableStore,
     *,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
@@ -29,15 +29,11 @@ def start_star_load(
     """Parse, screen and clean a line stream, and load each micro-batch into ``target``.
 
     Rejected lines go to the table ``rejected_lines`` of ``quarantine``. A later batch overrides
-    an earlier one. Within a batch the highest ``line_id`` wins; for bare text, the line that was
-    received last, and of one file the line furthest down.
+    an earlier one, and within a batch a later line does.
     """
-    order = ["line_id", "received_at", "read_order"]
-    loader = StarLoader(target, quarantine, REJECTED_LINES, order)
-    # Rows cannot be numbered in a stream, only in its batches.
-    prepared = loader.prepare(screen_lines(lines).withColumn("read_order", F.lit(0)))
+    loader = StarLoader(target, quarantine, REJECTED_LINES)
 
     def load(rows: DataFrame, batch: StreamBatch) -> None:
-        loader.load(rows.withColumn("read_order", F.monotonically_increasing_id()), batch)
+        loader.load(rows, line_position(), batch)
 
-    return for_each_new_batch(prepared, target, load, checkpoint, trigger)
+    return for_each_new_batch(loader.prepare(screen_lines(lines)), target, load, checkpoint, trigger)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemill.execution import measured
+from casemill.execution import materialize
 from casemill.functions.reports import or_unknown
 from casemill.model.records import WIRE_FIELDS, Kind, sql_types, wire_fields
 from casemill.model.table import Table
@@ -78,16 +78,15 @@ def _keep_new_versions(records: DataFrame, writer: StoreWriter) -> None:
     last = latest_per_key(
         earlier.select("dr_no", "version_no", "fingerprint"), ["dr_no"], ["version_no"]
     )
-    with measured(last):
-        versions = runs(
-            union_all([records, last]),
-            ["dr_no"],
-            ["record_id"],
-            "fingerprint",
-            counts_as=F.coalesce("version_no", F.lit(1)),
-        )
-        kept = versions.where(_is_streamed()).withColumn("version_no", F.col("run_no"))
-        writer.append(KEPT_RECORDS, kept)
+    versions = runs(
+        union_all([records, materialize(last, "last-versions")]),
+        ["dr_no"],
+        ["record_id"],
+        "fingerprint",
+        counts_as=F.coalesce("version_no", F.lit(1)),
+    )
+    kept = versions.where(_is_streamed()).withColumn("version_no", F.col("run_no"))
+    writer.append(KEPT_RECORDS, kept)
 
 
 def start_status_changes(
@@ -107,18 +106,18 @@ def start_status_changes(
     def record_changes(records: DataFrame, writer: StoreWriter) -> None:
         named = records.select("dr_no")
         known = union_all([store.lookup(LAST_STATUSES, named), matching(stored, named, ["dr_no"])])
-        with measured(latest_per_key(known, ["dr_no"], ["change_no"])) as last:
-            statuses = runs(
-                union_all([records, last]),
-                ["dr_no"],
-                ["record_id"],
-                "status",
-                counts_as=F.coalesce("change_no", F.lit(0)) + 1,
-            )
-            streamed = statuses.where(_is_streamed()).withColumn("change_no", F.col("run_no") - 1)
-            with measured(streamed):
-                writer.upsert(LAST_STATUSES, streamed.where(F.col("next_run").isNull()))
-                writer.append(STATUS_CHANGES, _as_events(streamed.where(F.col("change_no") > 0)))
+        last = materialize(latest_per_key(known, ["dr_no"], ["change_no"]), "last-statuses")
+        statuses = runs(
+            union_all([records, last]),
+            ["dr_no"],
+            ["record_id"],
+            "status",
+            counts_as=F.coalesce("change_no", F.lit(0)) + 1,
+        )
+        streamed = statuses.where(_is_streamed()).withColumn("change_no", F.col("run_no") - 1)
+        streamed = materialize(streamed, "statuses")
+        writer.upsert(LAST_STATUSES, streamed.where(F.col("next_run").isNull()))
+        writer.append(STATUS_CHANGES, _as_events(streamed.where(F.col("change_no") > 0)))
 
     stream = accepted_records(raw, STATUS_FIELDS).select(
         "record_id", "received_at", "dr_no", or_unknown(F.col("status")).alias("status")
