@@ -21,6 +21,7 @@ from casemill.plans.screening import accepted_records
 from casemill.plans.star_load import import_tables
 from casemill.plans.star_split import offence_mentions
 from casemill.sources.json_lines import parse_json_records
+from casemill.sources.line_stream import line_position
 from casemill.sources.table_store import StoreWriter, TableStore
 from casemill.streaming.runner import DEFAULT_TRIGGER, maintain_tables, signed_versions
 
