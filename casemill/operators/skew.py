@@ -1,4 +1,9 @@
-"""Tools for keys that hold far more rows than one task should."""
+"""Joins on keys that hold far more rows than one task should.
+
+Adaptive execution splits a skewed partition only if it is large in bytes and both sides come
+straight from a shuffle. That leaves out a join with an aggregate on the same key, and a key that
+is large only in its number of matches. The joins here salt such keys instead.
+"""
 
 from __future__ import annotations
 
@@ -9,37 +14,72 @@ from pyspark.sql import functions as F
 
 from casemill.execution import shuffle_partitions
 
+MAX_KEY_ROWS = 20_000
+
 _HOT_KEYS_PER_PARTITION = 4
 _MIN_HOT_KEYS = 1_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """The largest of the keys that have over ``max_rows`` rows, with their number of ``_rows``.
+def hot_keys(counts: DataFrame, max_rows: int) -> DataFrame:
+    """The largest of the keys whose ``count`` is over ``max_rows``.
 
     The list has a fixed bound, so it can be broadcast or collected. It is long enough that a key
     which misses it holds under a quarter of an average shuffle partition.
     """
-    bound = max(_MIN_HOT_KEYS, _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return sizes.where(F.col("_rows") > max_rows).orderBy(F.desc("_rows"), *keys).limit(bound)
+    bound = max(_MIN_HOT_KEYS, _HOT_KEYS_PER_PARTITION * shuffle_partitions(counts.sparkSession))
+    large = counts.where(F.col("count") > max_rows)
+    return large.orderBy(F.desc("count"), *counts.columns).limit(bound)
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    counts: DataFrame | None = None,
+    max_rows: int = MAX_KEY_ROWS,
+) -> DataFrame:
+    """A left join with a ``table`` of unique keys, of which one may hold most of the ``rows``.
+
+    A caller that knows the ``count`` of rows per key saves a pass by giving it as ``counts``.
+    """
+    dealt, visiting = _salted(rows, table, keys, max_rows, counts)
+    return dealt.join(visiting, [*keys, "_shard"], "left").drop("_shard")
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], max_rows: int = 256
 ) -> DataFrame:
-    """An inner many-to-many join that spreads the matches of crowded keys over many tasks.
+    """An inner many-to-many join that spreads the matches of crowded keys over many tasks."""
+    dealt, visiting = _salted(right, left, keys, max_rows)
+    return visiting.join(dealt, [*keys, "_shard"]).drop("_shard")
+
+
+def _salted(
+    dealt: DataFrame,
+    visiting: DataFrame,
+    keys: Sequence[str],
+    max_rows: int,
+    counts: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Deal one side's hot keys into shards of about ``max_rows``; the other side visits them all.
 
-    The right rows of a crowded key are dealt into shards of about ``max_rows``, and its left
-    rows visit every shard, so the result is exactly that of a plain join. Adaptive execution
-    cannot do this, because such keys are large in matches, not in bytes.
+    Each pair of matching rows meets in exactly one ``_shard``. Keys are recognised by their hash,
+    so that a common null is spread too.
     """
-    shard_counts = hot_keys(right, keys, max_rows).select(
-        *keys, F.ceil(F.col("_rows") / max_rows).alias("_shards")
-    )
-    shards = F.coalesce("_shards", F.lit(1))
-    left_rows, right_rows = (
-        side.join(F.broadcast(shard_counts), list(keys), "left") for side in (left, right)
+    key_hash = F.xxhash64(*keys)
+    if counts is None:
+        sizes = dealt.groupBy(key_hash.alias("_hash")).count()
+    else:
+        sizes = hot_keys(counts.select(*keys, "count"), max_rows).groupBy(key_hash.alias("_hash"))
+        sizes = sizes.agg(F.sum("count").alias("count"))
+    hot = F.broadcast(hot_keys(sizes, max_rows).toDF("_hash", "_rows"))
+    shards = F.coalesce(F.ceil(F.col("_rows") / max_rows), F.lit(1))
+
+    def sharded(side: DataFrame, shard) -> DataFrame:
+        sized = side.join(hot, key_hash == F.col("_hash"), "left")
+        return sized.select(*side.columns, shard.alias("_shard"))
+
+    return (
+        sharded(dealt, F.pmod(F.xxhash64(*dealt.columns), shards)),
+        sharded(visiting, F.explode(F.sequence(F.lit(0), shards - 1))),
     )
-    visiting = left_rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    dealt = right_rows.withColumn("_shard", F.pmod(F.xxhash64(*right.columns), shards))
-    return visiting.drop("_shards").join(dealt.drop("_shards"), [*keys, "_shard"]).drop("_shard")
