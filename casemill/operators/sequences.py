@@ -82,7 +82,7 @@ def _cut_large_keys(
 ) -> DataFrame:
     """Give the rows of large keys a block number that rises with ``order``."""
     key_hash = F.xxhash64(*keys)
-    large = dict(hot_keys(rows.select(key_hash.alias("hash")), ["hash"], max_key_rows).collect())
+    large = dict(hot_keys(rows.groupBy(key_hash.alias("hash")).count(), max_key_rows).collect())
     if not large:
         return rows
     is_large = key_hash.isin(list(large))
