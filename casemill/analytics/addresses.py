@@ -10,6 +10,7 @@ from casemill.functions.evaluation import computed_once
 from casemill.functions.geo import is_located
 from casemill.functions.reports import address
 from casemill.operators.ranking import first_per_group, rank_by_count
+from casemill.operators.skew import lookup_join
 
 
 def _addressed(reports: DataFrame) -> DataFrame:
@@ -18,13 +19,18 @@ def _addressed(reports: DataFrame) -> DataFrame:
 
 def address_concentration(reports: DataFrame) -> DataFrame:
     """Every address ranked by its reports, with the share that it and all busier ones hold."""
-    addresses = _addressed(reports).groupBy("address").agg(
-        F.count("*").alias("reports"),
-        F.min("dateocc").alias("first_date"),
-        F.max("dateocc").alias("last_date"),
+    addresses = (
+        _addressed(reports)
+        .groupBy("address")
+        .agg(
+            F.count("*").alias("reports"),
+            F.min("dateocc").alias("first_date"),
+            F.max("dateocc").alias("last_date"),
+        )
+    )
+    return rank_by_count(materialize(addresses, "addresses"), "reports").select(
+        *addresses.columns, F.col("rank").alias("address_rank"), "cumulative_share"
     )
-    ranked = rank_by_count(materialize(addresses, "addresses"), "reports")
-    return ranked.select(*addresses.columns, F.col("rank").alias("address_rank"), "cumulative_share")
 
 
 def fill_missing_coordinates(reports: DataFrame) -> DataFrame:
@@ -38,10 +44,9 @@ def fill_missing_coordinates(reports: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("support"))
     )
     usual = first_per_group(positions, ["address"], [F.desc("support"), "lat", "lon"])
+    unlocated = reports.where(~is_located()).select("dr_no", address().alias("address"))
     return (
-        reports.where(~is_located())
-        .select("dr_no", address().alias("address"))
-        .join(usual, "address", "left")
+        lookup_join(unlocated, usual, ["address"], "left")
         .select("dr_no", "lat", "lon", "support")
         .fillna({"support": 0})
     )

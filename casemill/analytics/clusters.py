@@ -20,6 +20,7 @@ from casemill.operators.clustering import (
     weighted_centre,
 )
 from casemill.operators.proximity import with_recent_neighbours
+from casemill.operators.skew import lookup_join
 
 
 def _events(reports: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def crime_series(
     A series is named after its lowest report number. A report with several offences joins their
     chains together.
     """
-    events = _events(reports).join(links, "dr_no").withColumnRenamed("dr_no", "id")
+    linked = _events(reports).join(links, "dr_no").withColumnRenamed("dr_no", "id")
+    events = materialize(linked, "events")
     labels = chain_events(events, Nearness(metres, days, keys=["crmcd"])).toDF("dr_no", "series_id")
     series = (
         labels.join(reports, "dr_no")
@@ -58,7 +60,7 @@ def crime_series(
             F.max("dateocc").alias("last_date"),
         )
     )
-    return labels.join(series, "series_id").select("dr_no", *series.columns)
+    return lookup_join(labels, series, ["series_id"]).select("dr_no", *series.columns)
 
 
 def density_clusters(
@@ -71,14 +73,15 @@ def density_clusters(
 
     A core report has ``min_reports``, and ``min_share`` of all reports, within ``metres``.
     """
-    located = reports.where(is_located())
+    located = reports.where(is_located()).select("dr_no", "lat", "lon")
     weighed = located.groupBy("lat", "lon").agg(
         F.min("dr_no").alias("id"), F.count("*").alias("weight")
     )
     sites, total = materialize_counted(weighed, "sites", F.sum("weight"))
     clusters = cluster_by_density(sites, metres, max(min_reports, math.ceil(total * min_share)))
+    counts = sites.withColumnRenamed("weight", "count")
     return (
-        located.join(clusters, ["lat", "lon"], "left")
+        lookup_join(located, clusters, ["lat", "lon"], "left", counts=counts)
         .select("dr_no", "kind", "cluster_id")
         .fillna({"kind": "noise"})
     )

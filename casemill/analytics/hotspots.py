@@ -10,6 +10,7 @@ from casemill.functions.calendar import quarter_number
 from casemill.functions.geo import CELL, CELL_DEGREES, is_located, map_cell
 from casemill.operators.components import connected_components, relabel
 from casemill.operators.ranking import overall, top_overall
+from casemill.operators.skew import lookup_join
 
 REGION_CELL_DEGREES = 0.002
 
@@ -101,10 +102,8 @@ def hotspot_regions(reports: DataFrame, degrees: float = REGION_CELL_DEGREES) ->
     city = overall(cells, cells=F.count("*"), reports=F.sum("reports"))
     number = F.col("cell_y") * _ROW_STRIDE + F.col("cell_x")
     is_dense = F.col("reports").cast("decimal(19)") * F.col("city.cells") >= F.col("city.reports")
-    dense = materialize(
-        cells.withColumn("city", city).where(is_dense).select(*cells.columns, number.alias("region")),
-        "dense-cells",
-    )
+    dense = cells.withColumn("city", city).where(is_dense).drop("city")
+    dense = materialize(dense.withColumn("region", number), "dense-cells")
 
     # The neighbours to the east and in the next row. The other four find this cell in turn.
     onward = F.lit([1, _ROW_STRIDE - 1, _ROW_STRIDE, _ROW_STRIDE + 1])
@@ -120,4 +119,4 @@ def hotspot_regions(reports: DataFrame, degrees: float = REGION_CELL_DEGREES) ->
         F.count("*").alias("region_cells"),
         F.sum("reports").alias("region_reports"),
     )
-    return members.join(regions, "region").drop("region")
+    return lookup_join(members, regions, ["region"]).drop("region")

@@ -44,7 +44,8 @@ def frequent_method_sets(
     baskets, total = materialize_counted(
         code_sets, "method-sets", F.sum(F.when(F.size("items") > 0, F.col("weight")))
     )
-    frequent = frequent_itemsets(baskets, max(min_reports, math.ceil(total * min_support)), max_size)
+    enough = max(min_reports, math.ceil(total * min_support))
+    frequent = frequent_itemsets(baskets, enough, max_size)
     return frequent.where(F.col("size") >= 2).select(
         F.col("itemset").alias("mocodes"),
         F.col("size").alias("set_size"),

@@ -41,7 +41,8 @@ def area_top_crimes(
 
     ``quotient`` is that share over the offence's share in the whole city.
     """
-    counts = links.join(reports, "dr_no").groupBy("areaid", "crmcd").agg(F.count("*").alias("reports"))
+    linked = links.join(reports, "dr_no")
+    counts = linked.groupBy("areaid", "crmcd").agg(F.count("*").alias("reports"))
 
     def total(*keys: str) -> Column:
         return F.sum("reports").over(Window.partitionBy(*keys))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.functions.reports import or_unknown
 from casemill.functions.text import tidy
 from casemill.operators.sequences import with_predecessor
+from casemill.operators.skew import lookup_join
 
 # The lowest and highest age of each band. Any other age is unknown.
 AGE_BANDS = ((1, 17), (18, 29), (30, 44), (45, 64), (65, 110))
@@ -39,22 +40,25 @@ def repeat_victims(reports: DataFrame, lookback_days: int = 365) -> DataFrame:
     cases = reports.where((F.col("victid") != 0) & F.col("dateocc").isNotNull()).select(
         "dr_no", "victid", "timeocc", F.unix_date("dateocc").alias("day")
     )
-    # The difference of two running sums costs one step per row, unlike a sliding frame.
-    by_day = Window.partitionBy("victid").orderBy("day")
-    recent, expired = (
-        F.coalesce(F.sum("count").over(by_day.rangeBetween(Window.unboundedPreceding, -n)), F.lit(0))
-        for n in (1, lookback_days + 1)
+    ordered = with_predecessor(cases, ["victid"], ["day", "timeocc", "dr_no"]).select(
+        "dr_no",
+        "victid",
+        "day",
+        "nth",
+        F.col("previous.dr_no").alias("previous_dr_no"),
+        (F.col("day") - F.col("previous.day")).alias("gap_days"),
     )
-    daily = cases.groupBy("victid", "day").count().withColumn("prior_year", recent - expired)
-    return (
-        with_predecessor(cases, ["victid"], ["day", "timeocc", "dr_no"])
-        .join(daily, ["victid", "day"])
-        .select(
-            "dr_no",
-            "victid",
-            "nth",
-            F.col("previous.dr_no").alias("previous_dr_no"),
-            (F.col("day") - F.col("previous.day")).alias("gap_days"),
-            "prior_year",
-        )
+    daily = cases.groupBy("victid", "day").count()
+    # The difference of two running sums costs one step per row, unlike a sliding frame.
+    prior_year = _reports_until(days_ago=1) - _reports_until(days_ago=lookback_days + 1)
+    earlier = daily.select("victid", "day", prior_year.alias("prior_year"))
+    return lookup_join(ordered, earlier, ["victid", "day"], counts=daily).select(
+        "dr_no", "victid", "nth", "previous_dr_no", "gap_days", "prior_year"
     )
+
+
+def _reports_until(days_ago: int) -> Column:
+    """The sum of a victim's daily counts up to some days before the row's own."""
+    by_day = Window.partitionBy("victid").orderBy("day")
+    total = F.sum("count").over(by_day.rangeBetween(Window.unboundedPreceding, -days_ago))
+    return F.coalesce(total, F.lit(0))

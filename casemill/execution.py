@@ -90,7 +90,8 @@ def materialize_counted(
     rows: DataFrame, purpose: str, count: Column | None = None
 ) -> tuple[DataFrame, int]:
     """``materialize`` the rows, and count them, or compute another ``count``, in the same pass."""
-    written, counts = materialize_observed(rows, purpose, n=F.count("*") if count is None else count)
+    count = F.count("*") if count is None else count
+    written, counts = materialize_observed(rows, purpose, n=count)
     return written, counts["n"]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,16 @@ def quarter_number(date: Column) -> Column:
     return F.year(date) * 4 + F.quarter(date) - 1
 
 
+def whole_units(elapsed: Column, unit: timedelta) -> Column:
+    """How many times ``unit`` fits into an interval."""
+    return F.call_function("div", elapsed, F.lit(unit))
+
+
+def time_slot(timestamp: Column, length: timedelta) -> Column:
+    """A number that rises by one with each ``length`` of time, whatever the session's zone."""
+    return whole_units(timestamp - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"), length)
+
+
 def day_period(time: Column) -> Column:
     """Night, morning, afternoon or evening. Times off the clock fall in the nearest of them."""
     return (

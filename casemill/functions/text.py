@@ -37,8 +37,9 @@ def split_csv_line(line: Column, separator: str = ",") -> Column:
     if not separator or '"' in separator:
         raise ValueError(f"unusable CSV separator: {separator!r}")
     boundary = re.escape(separator)
+    plain_field = f"[^{boundary}]*" if len(separator) == 1 else "(?s:.*?)"
     raw_fields = F.regexp_extract_all(
-        F.concat(line, F.lit(separator)), F.lit(f"(?s)({_QUOTED_FIELD}|.*?){boundary}"), 1
+        F.concat(line, F.lit(separator)), F.lit(f"({_QUOTED_FIELD}|{plain_field}){boundary}"), 1
     )
     with_quotes = F.transform(raw_fields, _unquote)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, boundary))

@@ -47,10 +47,11 @@ def arrest_likelihood(
         scored = PipelineModel.load(model_path).transform(recent)
         probability = vector_to_array(F.col("probability"))[1]
     else:
-        log.warning("no report is dated before %s, so there is nothing to learn from", cutoff)
+        log.warning("nothing to learn from: no report is dated before %s", cutoff)
         scored, probability = recent, F.lit(_UNINFORMED_PROBABILITY)
 
-    scores = materialize(scored.select("dr_no", "arrested", probability.alias("probability")), "scores")
+    scores = scored.select("dr_no", "arrested", probability.alias("probability"))
+    scores = materialize(scores, "scores")
     area = area_under_roc(scores, "arrested", "probability")
     log.info("area under the ROC curve on the scored reports: %s", area)
     return Evaluated(scores, {"area_under_roc": area})

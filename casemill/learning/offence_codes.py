@@ -50,7 +50,7 @@ def suggest_offence_codes(
         model.save(model_path)
         suggested = model.transform(others)
     else:
-        log.warning("no linked report is dated before %s, so there is nothing to learn from", cutoff)
+        log.warning("nothing to learn from: no linked report is dated before %s", cutoff)
         suggested = others.withColumn("suggestion", F.lit(None))
 
     code = F.col("suggestion").cast("bigint")

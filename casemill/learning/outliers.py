@@ -27,15 +27,21 @@ def unusual_reports(reports: DataFrame, links: DataFrame) -> DataFrame:
         .join(links, "dr_no", "left")
         .fillna({"crmcd": 0})
     )
-    observations = cases.unpivot(["dr_no", "crmcd"], list(TRAITS), "trait", "value")
+    observations = cases.unpivot("crmcd", list(TRAITS), "trait", "value")
     surprises = materialize(_excess_surprise(observations), "surprises")
 
-    by_offence = (
-        observations.join(surprises, ["crmcd", "trait", "value"])
-        .groupBy("dr_no", "crmcd")
-        .agg(F.sum("excess").alias("score"), F.max(F.struct("excess", "trait", "value")).alias("top"))
+    for name in TRAITS:
+        of_trait = surprises.where(F.col("trait") == name).select(
+            "crmcd", F.col("value").alias(name), F.col("excess").alias(f"{name}_excess")
+        )
+        cases = cases.join(of_trait, ["crmcd", name])
+    excess = {name: F.col(f"{name}_excess") for name in TRAITS}
+    parts = (
+        F.struct(bits.alias("excess"), F.lit(name).alias("trait"), F.col(name).alias("value"))
+        for name, bits in excess.items()
     )
-    best_fit = by_offence.groupBy("dr_no").agg(F.min(F.struct("score", "crmcd", "top")).alias("fit"))
+    fit = F.struct(sum(excess.values()).alias("score"), "crmcd", F.greatest(*parts).alias("top"))
+    best_fit = cases.groupBy("dr_no").agg(F.min(fit).alias("fit"))
     return best_fit.select(
         "dr_no",
         "fit.crmcd",

@@ -39,7 +39,8 @@ def method_themes(reports: DataFrame, themes: int = 20, seed: int = 7) -> DataFr
         ]
     ).fit(cases)
     vectors = materialize(weighting.transform(cases).select("dr_no", "direction"), "vectors")
-    model = KMeans(featuresCol="direction", k=themes, maxIter=MAX_ITERATIONS, seed=seed).fit(vectors)
+    k_means = KMeans(featuresCol="direction", k=themes, maxIter=MAX_ITERATIONS, seed=seed)
+    model = k_means.fit(vectors)
 
     vocabulary = np.array(weighting.stages[0].vocabulary)
     descriptions = [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +89,9 @@ def hyphenate_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.replace(" ", "-") for name in rows.columns))
 
 
+@cache
 def _cleaned(field: Field) -> Column:
+    """Building the expressions of a whole record takes thousands of calls into the JVM."""
     value = read_as(field.kind, _column(field.name))
     if field.default is not None:
         value = F.coalesce(value, F.lit(field.default))

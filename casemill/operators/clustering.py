@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from casemill.execution import materialize, materialize_counted
 from casemill.operators.components import connected_components, relabel
 from casemill.operators.proximity import EARTH_RADIUS_M, MARGIN, Grid, near_pairs
+from casemill.operators.skew import lookup_join
 
 SCOUTS_PER_CELL = 64
 
@@ -47,15 +48,21 @@ def chain_events(events: DataFrame, near: Nearness, scouts: int = SCOUTS_PER_CEL
         }
     )
     sites = placed.groupBy(*cell, *_POSITION).agg(
-        F.min("id").alias("id"), F.min(day).alias("first_day"), F.max(day).alias("last_day")
+        F.min("id").alias("id"),
+        F.count("*").alias("count"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
     )
     sites = materialize(sites, "sites")
-    cells = sites.groupBy(*cell).agg(F.min("id").alias("leader"), F.count("*").alias("positions"))
+    cells = sites.groupBy(*cell).agg(
+        F.min("id").alias("leader"), F.count("*").alias("positions"), F.sum("count").alias("count")
+    )
     cells, crowded = materialize_counted(cells, "cells", F.count_if(F.col("positions") > scouts))
-    sites = sites.drop("id").join(cells, cell)
+    sites = materialize(sites.join(cells, cell).drop("id", "count"), "led-sites")
 
     scouting = sites.where(F.pmod(F.xxhash64(*_POSITION), "positions") < scouts).drop("positions")
-    members = placed.join(cells, cell).select(F.col("id").alias("src"), F.col("leader").alias("dst"))
+    led = lookup_join(placed.select("id", *cell), cells, cell, counts=cells)
+    members = led.select(F.col("id").alias("src"), F.col("leader").alias("dst"))
     scouted = _leader_edges(_looking_ahead(scouting, near), scouting, near, [*near.keys, "period"])
     labels = connected_components(members.unionByName(scouted))
     if not crowded:

@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.execution import materialize_counted
+from casemill.execution import materialize, materialize_counted
 from casemill.operators.merge import union_all
 from casemill.operators.skew import salted_join
 
@@ -59,13 +59,17 @@ def similar_sets(
     with such a signature in common are compared. Unlike MinHash, this misses no pair.
     """
     width = min(_SIGNATURE_ITEMS, math.ceil(threshold * min_items))
-    signed = sets.where(F.size("items") >= min_items).withColumns(
-        {"period": F.floor(F.col("day") / (days + 1))}
+    signed = materialize(
+        sets.where(F.size("items") >= min_items)
+        .withColumn("period", F.floor(F.col("day") / (days + 1)))
+        .withColumn("signature", F.explode(_signatures(width, threshold))),
+        "signatures",
     )
-    signed = signed.withColumn("signature", F.explode(_signatures(width, threshold)))
     bucket = [*keys, "period", "signature"]
     earlier = signed.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
-    later = signed.select(*bucket, F.struct("day", "id").alias("other"), F.col("items").alias("others"))
+    later = signed.select(
+        *bucket, F.struct("day", "id").alias("other"), F.col("items").alias("others")
+    )
 
     shared = F.array_intersect("items", "others")
     either = F.size("items") + F.size("others") - F.size(shared)

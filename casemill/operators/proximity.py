@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.execution import materialize
-from casemill.operators.skew import salted_join
+from casemill.operators.skew import lookup_join, salted_join
 
 EARTH_RADIUS_M = 6_371_000
 
@@ -129,7 +129,7 @@ def with_recent_neighbours(events: DataFrame, metres: float, days: int) -> DataF
     offset = F.pmod("day", F.lit(days))
     placed = events.withColumn("period", F.floor(F.col("day") / days))
     daily = (F.count_if(offset == i).alias(f"day_{i}") for i in range(days))
-    sites = materialize(placed.groupBy(*site).agg(*daily), "sites")
+    sites = materialize(placed.groupBy(*site).agg(F.count("*").alias("count"), *daily), "sites")
 
     probes = sites.select(*site, F.explode(F.lit([0, 1])).alias("back")).withColumn(
         "period", F.col("period") - F.col("back")
@@ -140,9 +140,10 @@ def with_recent_neighbours(events: DataFrame, metres: float, days: int) -> DataF
         for i in reversed(range(days))
     )
     around = (
-        near_pairs(probes, sites, metres, ["period"])
+        near_pairs(probes, sites.drop("count"), metres, ["period"])
         .groupBy("lat", "lon", (F.col("period") + F.col("back")).alias("period"))
         .agg(F.array(*newest_first).alias("counts"))
     )
     recent = F.slice("counts", (days - offset + 1).cast("int"), days)
-    return placed.join(around, site).select(*events.columns, recent.alias("recent"))
+    counted = lookup_join(placed, around, site, counts=sites)
+    return counted.select(*events.columns, recent.alias("recent"))

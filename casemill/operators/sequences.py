@@ -15,9 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.execution import materialize, shuffle_partitions
-from casemill.operators.skew import hot_keys
-
-MAX_KEY_ROWS = 20_000
+from casemill.operators.skew import MAX_KEY_ROWS, hot_keys
 
 _BLOCK = "_block"
 _BLOCKS_PER_PARTITION = 4

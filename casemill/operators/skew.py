@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.execution import shuffle_partitions
@@ -35,15 +35,17 @@ def lookup_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
+    how: str = "inner",
+    *,
     counts: DataFrame | None = None,
     max_rows: int = MAX_KEY_ROWS,
 ) -> DataFrame:
-    """A left join with a ``table`` of unique keys, of which one may hold most of the ``rows``.
+    """An inner or left join with a ``table`` of unique keys, of which one may hold most ``rows``.
 
     A caller that knows the ``count`` of rows per key saves a pass by giving it as ``counts``.
     """
     dealt, visiting = _salted(rows, table, keys, max_rows, counts)
-    return dealt.join(visiting, [*keys, "_shard"], "left").drop("_shard")
+    return dealt.join(visiting, [*keys, "_shard"], how).drop("_shard")
 
 
 def salted_join(
@@ -75,7 +77,7 @@ def _salted(
     hot = F.broadcast(hot_keys(sizes, max_rows).toDF("_hash", "_rows"))
     shards = F.coalesce(F.ceil(F.col("_rows") / max_rows), F.lit(1))
 
-    def sharded(side: DataFrame, shard) -> DataFrame:
+    def sharded(side: DataFrame, shard: Column) -> DataFrame:
         sized = side.join(hot, key_hash == F.col("_hash"), "left")
         return sized.select(*side.columns, shard.alias("_shard"))
 

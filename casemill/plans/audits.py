@@ -10,7 +10,7 @@ from casemill.functions.geo import has_no_position, is_on_globe
 from casemill.functions.parsing import parse_date
 from casemill.functions.reports import or_unknown
 from casemill.functions.text import tidy
-from casemill.model.star import CRIMES, DIMENSIONS, LINKS, REPORT_DIMENSIONS, REPORTS
+from casemill.model.star import CRIMES, DIMENSIONS, LINKS, REPORT_DIMENSIONS, REPORTS, Dimension
 from casemill.operators.integrity import dangling_keys, missing_keys
 from casemill.operators.merge import absent_from, union_all
 from casemill.plans.star_split import dimension_rows, offence_mentions
@@ -20,7 +20,7 @@ _PROBLEM_NAMES = {"areas": "area", "status": "status", "crimes": "crime", "weapo
 
 
 def keys_missing_for_batch(records: DataFrame, star: TableSource) -> DataFrame:
-    """The keys that cleaned records refer to and their parent tables lack, a null status included."""
+    """The keys that cleaned records use and their parent tables lack, a null status included."""
     mentions = offence_mentions(records)
     children = {dimension: dimension_rows(records, dimension) for dimension in REPORT_DIMENSIONS}
     missing = {
@@ -39,9 +39,7 @@ def integrity_problems(star: TableSource) -> DataFrame:
     """Each dangling foreign key and each report without an offence. A sound star gives no rows."""
     reports, links = star.read(REPORTS), star.read(LINKS)
     dangling_codes = (
-        dangling_keys(
-            links if dimension is CRIMES else reports, star.read(dimension), dimension.code
-        ).select(
+        dangling_keys(_children(star, dimension), star.read(dimension), dimension.code).select(
             F.lit(_PROBLEM_NAMES[dimension.name]).alias("problem"),
             _row_key(dimension.code),
             "affected",
@@ -64,6 +62,17 @@ def integrity_problems(star: TableSource) -> DataFrame:
     return union_all([*dangling_codes, unmatched]).where(F.col("row_key").isNotNull())
 
 
+def member_usage(star: TableSource) -> DataFrame:
+    """For each code in use, ``used_by``: the number of reports or links that point at it."""
+    return union_all(
+        _children(star, dimension)
+        .groupBy(dimension.code)
+        .agg(F.count("*").alias("used_by"))
+        .select(F.lit(dimension.name).alias("table_name"), _row_key(dimension.code), "used_by")
+        for dimension in DIMENSIONS
+    )
+
+
 def label_conflicts(records: DataFrame) -> DataFrame:
     """The codes that cleaned records send under several labels. Null is a label of its own."""
     pairs = (
@@ -151,5 +160,9 @@ def reconcile_export(export: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def _children(star: TableSource, dimension: Dimension) -> DataFrame:
+    return star.read(LINKS if dimension is CRIMES else REPORTS)
+
+
 def _row_key(column: str) -> Column:
     return F.col(column).cast("string").alias("row_key")

@@ -14,7 +14,7 @@ from casemill.execution import materialize, materialize_counted
 from casemill.functions.calendar import is_clock_time, minute_of_day
 from casemill.functions.reports import address
 from casemill.operators.sequences import with_predecessor
-from casemill.operators.skew import salted_join
+from casemill.operators.skew import MAX_KEY_ROWS, lookup_join, salted_join
 
 MAX_COMBINED_OFFENCES = 8
 
@@ -34,9 +34,8 @@ def double_filed_reports(
     if sprawling:
         flagged = filings.withColumn("is_sprawling", is_sprawling)
         matches = matches.unionByName(_compared_matches(flagged, minutes))
-    return (
-        matches.groupBy("dr_no")
-        .agg(F.min("original").alias("original_dr_no"), F.sum("matches").alias("matches"))
+    return matches.groupBy("dr_no").agg(
+        F.min("original").alias("original_dr_no"), F.sum("matches").alias("matches")
     )
 
 
@@ -50,13 +49,10 @@ def _filings_at_shared_scenes(reports: DataFrame, links: DataFrame) -> DataFrame
         .select("dr_no", "minute", *scene)
         .dropna(subset=scene)
     )
-    shared = (
-        timed.groupBy(*scene)
-        .agg(F.min("dr_no").alias("scene"), F.count("*").alias("filings"))
-        .where(F.col("filings") > 1)
-    )
+    scenes = timed.groupBy(*scene).agg(F.min("dr_no").alias("scene"), F.count("*").alias("count"))
+    shared = materialize(scenes.where(F.col("count") > 1), "scenes")
     return (
-        timed.join(materialize(shared, "scenes"), scene)
+        lookup_join(timed, shared, scene, counts=shared)
         .join(links, "dr_no")
         .groupBy("dr_no", "scene", "minute")
         .agg(F.sort_array(F.collect_set("crmcd")).alias("codes"))
@@ -79,13 +75,14 @@ def _ranked_matches(filings: DataFrame, minutes: int) -> DataFrame:
 
     # The minutes close to a list's own lie in at most two stretches of this length.
     length, anchor = max(2 * minutes, 1), F.col("anchor")
-    stretches = F.sequence(F.floor((anchor - minutes) / length), F.floor((anchor + minutes) / length))
+    stretches = F.sequence(*(F.floor((anchor + shift) / length) for shift in (-minutes, minutes)))
     lists = entries.select("scene", "combination", F.col("minute").alias("anchor")).distinct()
-    members = (
-        entries.withColumn("stretch", F.floor(F.col("minute") / length))
-        .join(lists.withColumn("stretch", F.explode(stretches)), ["scene", "combination", "stretch"])
-        .where(F.abs(F.col("minute") - anchor) <= minutes)
-    )
+    members = salted_join(
+        lists.withColumn("stretch", F.explode(stretches)),
+        entries.withColumn("stretch", F.floor(F.col("minute") / length)),
+        ["scene", "combination", "stretch"],
+        max_rows=MAX_KEY_ROWS,
+    ).where(F.abs(F.col("minute") - anchor) <= minutes)
 
     ranked = with_predecessor(members, lists.columns, ["dr_no"])
     sign = F.when(F.size("combination") % 2 == 1, 1).otherwise(-1)

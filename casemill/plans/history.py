@@ -70,6 +70,24 @@ def status_history(records: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(records: DataFrame) -> DataFrame:
+    """How often reports move from one status to another, and after how many days on average.
+
+    ``share`` is the part of the moves out of ``old_status`` that go to ``new_status``.
+    """
+    carry = ["statusid", "received_at"]
+    periods = runs(_statuses(records), ["dr_no"], ["record_id"], "statusid", carry=carry)
+    days = F.datediff("next_run.received_at", "received_at")
+    leaving = F.sum("moves").over(Window.partitionBy("old_status"))
+    return (
+        periods.where(F.col("next_run").isNotNull())
+        .withColumns({"old_status": F.col("statusid"), "new_status": F.col("next_run.statusid")})
+        .groupBy("old_status", "new_status")
+        .agg(F.count("*").alias("moves"), F.avg(days).alias("mean_days"))
+        .withColumn("share", F.col("moves") / leaving)
+    )
+
+
 def daily_status_backlog(records: DataFrame) -> DataFrame:
     """How many reports stood in each status at the end of each day, as known on that day.
 
@@ -93,7 +111,7 @@ def daily_status_backlog(records: DataFrame) -> DataFrame:
 
 
 def _daily_moves(records: DataFrame) -> DataFrame:
-    """The net ``change`` per status for every day with records. A report has a row a day at most."""
+    """The net ``change`` per status and day. A report's window has one row a day at most."""
     dated = _statuses(records).withColumn("day", F.col("received_at").cast("date"))
     by_day = Window.partitionBy("dr_no").orderBy("day")
     # A record can arrive on a later day than its successor, and is then outdated from the start.

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.execution import materialize_observed, side_by_side
-from casemill.functions.reports import or_unknown
 from casemill.model.records import OFFENCE_SLOTS
 from casemill.model.star import AREAS, CRIMES, DIMENSIONS, STATUSES, UNKNOWN, WEAPONS, Dimension
 from casemill.operators.merge import latest_per_key, union_all
@@ -22,6 +21,17 @@ from casemill.sources.warehouse import TableSource, TableWriter
 MEMBER_KEY = ("table_name", "row_key")
 MEMBER_COLUMNS = (*MEMBER_KEY, "label", "part1_2")
 
+_UNKNOWN = f"'{UNKNOWN}'"
+
+# The codes that a record's report and links point at. An empty offence slot is 0, which is the
+# default member and so never gets a placeholder.
+_CODES_IN_USE = {
+    AREAS: ("area",),
+    STATUSES: (f"coalesce(status, {_UNKNOWN})",),
+    WEAPONS: ("weapon_used_cd",),
+    CRIMES: OFFENCE_SLOTS,
+}
+
 
 class Origin(IntEnum):
     """Where a member's labels come from. A higher origin overrides a lower one."""
@@ -50,7 +60,7 @@ def as_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
 
 def sent_members(records: DataFrame, position: str) -> DataFrame:
     """Each distinct member that cleaned records send, with the last ``position`` that sent it."""
-    members = (_member(dimension, map(F.col, dimension.fields)) for dimension in DIMENSIONS)
+    members = (_member(dimension, *dimension.fields) for dimension in DIMENSIONS)
     return (
         records.select(F.inline(F.array(*members)), position)
         .groupBy(*MEMBER_COLUMNS)
@@ -61,20 +71,19 @@ def sent_members(records: DataFrame, position: str) -> DataFrame:
 
 def default_members(spark: SparkSession) -> DataFrame:
     """The members that reports without a code point at. They have no labels."""
-    members = (_member(dimension, [F.lit(dimension.default_key)]) for dimension in DIMENSIONS)
+    members = (_member(dimension, f"'{dimension.default_key}'") for dimension in DIMENSIONS)
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*members)))
 
 
-def placeholder_members(records: DataFrame) -> DataFrame:
+def placeholder_members(
+    records: DataFrame, dimensions: Iterable[Dimension] = DIMENSIONS
+) -> DataFrame:
     """A member labelled ``unknown`` for each code that the records' reports and links use."""
-    unknown = F.lit(UNKNOWN)
-    members = [
-        _member(AREAS, [F.col("area"), unknown]),
-        _member(STATUSES, [or_unknown(F.col("status")), unknown]),
-        _member(WEAPONS, [F.col("weapon_used_cd"), unknown]),
-        # An empty slot is 0, which is the default member and so never gets a placeholder.
-        *(_member(CRIMES, [F.col(slot), unknown, unknown]) for slot in OFFENCE_SLOTS),
-    ]
+    members = (
+        _member(dimension, code, *(_UNKNOWN for _ in dimension.value_columns))
+        for dimension in dimensions
+        for code in _CODES_IN_USE[dimension]
+    )
     return records.select(F.inline(F.array(*members))).distinct()
 
 
@@ -117,9 +126,8 @@ def upsert_members(writer: TableWriter, members: DataFrame) -> DataFrame:
     return written
 
 
-def _member(dimension: Dimension, values: Iterable[Column]) -> Column:
-    """A member from its code and labels. Labels that are not given are null."""
-    given = dict(zip(MEMBER_COLUMNS, [F.lit(dimension.name), *values], strict=False))
-    return F.struct(*(given.get(name, F.lit(None)) for name in MEMBER_COLUMNS)).cast(
-        f"struct<{', '.join(f'{name} string' for name in MEMBER_COLUMNS)}>"
-    )
+def _member(dimension: Dimension, code: str, label: str = "NULL", part: str = "NULL") -> Column:
+    """A member from the SQL expressions for its code and labels."""
+    values = zip(MEMBER_COLUMNS, (f"'{dimension.name}'", code, label, part), strict=True)
+    fields = ", ".join(f"CAST({value} AS string) AS {name}" for name, value in values)
+    return F.expr(f"struct({fields})")

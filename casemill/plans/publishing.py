@@ -52,14 +52,10 @@ class MonthlyStore:
         touched = materialize(_touched_months(stored, winners), "touched-months")
         months = _month_keys(touched)
 
-        rows = (
-            stored.where(F.col("month_key").isin(sorted(months)))
-            .join(winners, "dr_no", "left_anti")
-            .unionByName(winners)
-        )
+        rows = stored.where(_is_in(months)).join(winners, "dr_no", "left_anti").unionByName(winners)
         # Only a month that receives no report can end up empty.
         only_losing = _month_keys(touched.where(~F.col("receives")))
-        emptied = only_losing - _month_keys(rows.where(F.col("month_key").isin(sorted(only_losing))))
+        emptied = only_losing - _month_keys(rows.where(_is_in(only_losing)))
 
         write_folders(rows, self.path, ["month_key"], keep_others=True)
         nothing = BARE_REPORTS.empty(self.spark)
@@ -88,6 +84,10 @@ def _month_keys(rows: DataFrame) -> set[str]:
     return {row.month_key for row in rows.select("month_key").distinct().collect()}
 
 
+def _is_in(months: set[str]) -> Column:
+    return F.col("month_key").isin(sorted(months))
+
+
 def _with_month_key(reports: DataFrame) -> DataFrame:
     return reports.withColumn("month_key", month_key())
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from casemill.execution import materialize_observed, scratch_scope, side_by_side
 from casemill.model.records import WIRE_FIELDS, names_of
-from casemill.model.star import LINKS, REPORTS
+from casemill.model.star import CRIMES, LINKS, REPORTS
 from casemill.model.table import Table
 from casemill.operators.cleaning import clean_records
 from casemill.operators.merge import latest_per_key
@@ -92,7 +92,9 @@ class StarLoader:
 
     def _write_star(self, writer: TableWriter, records: DataFrame) -> None:
         """Parents go first, so that a database's foreign keys hold after every table."""
-        placeholders, sent = placeholder_members(records), sent_members(records, "position")
+        # A record labels its own area, status and weapon, but only one of its offences.
+        placeholders = placeholder_members(records, [CRIMES])
+        sent = sent_members(records, "position")
         upsert_members(writer, member_changes(self.target, placeholders, sent))
         versions = report_versions(records, "position")
         writer.upsert(REPORTS, add_features(latest_per_key(versions, REPORTS.key, ["position"])))

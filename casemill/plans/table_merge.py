@@ -44,7 +44,8 @@ def upsert_labels(warehouse: Warehouse, records: DataFrame, position: str) -> Da
     Returns the key of each sent member with its ``action``, as ``upsert_batch`` does.
     """
     latest = latest_per_key(sent_members(records, position), MEMBER_KEY, ["position"])
-    changes = materialize(classify_changes(latest, stored_members(warehouse), MEMBER_KEY), "changes")
+    stored = stored_members(warehouse)
+    changes = materialize(classify_changes(latest, stored, MEMBER_KEY), "changes")
     with warehouse.writer() as writer:
         upsert_members(writer, changes.where(F.col("action") != "unchanged"))
     return changes.select(*MEMBER_KEY, "action")

@@ -16,7 +16,7 @@ _INCLUDE = re.compile(r"\{\{([\w/]+)\}\}")
 def equivalent_sql(name: str) -> str:
     """DuckDB SQL that states a query's result independently, over views named like the tables.
 
-    In the files under ``sql``, ``{{shared/cleaned}}`` stands for the text of that other file.
+    In the files under ``sql``, ``{{shared/clean}}`` stands for the text of that other file.
     """
     text = (_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda include: equivalent_sql(include[1]), text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.model.records import OFFENCE_SLOTS
-from casemill.plans import audits, double_filing, history
+from casemill.plans import audits, double_filing, feed_audits, history
 from casemill.queries.data_folder import DataFolder
 
 
@@ -36,6 +36,16 @@ def double_filed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return double_filing.double_filed_reports(data.reports, data.links)
 
 
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON keys that the feed uses, and which of them the load ignores."""
+    return feed_audits.key_usage(DataFolder(spark, data_dir).report_lines)
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when the feed was silent for more than three hours."""
+    return feed_audits.outages(DataFolder(spark, data_dir).report_lines)
+
+
 def report_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old and new value of every field that a record overwrites."""
     data = DataFolder(spark, data_dir)
@@ -47,6 +57,11 @@ def report_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_history(DataFolder(spark, data_dir).accepted_records("status"))
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how soon, reports move from each status to each other one."""
+    return history.status_transitions(DataFolder(spark, data_dir).accepted_records("status"))
+
+
 def daily_status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of reports in each status at the end of each day."""
     return history.daily_status_backlog(DataFolder(spark, data_dir).accepted_records("status"))

@@ -44,7 +44,7 @@ def require_columns(
     """Write the records with and without all required fields to a table each; list all verdicts."""
     raw = DataFolder(spark, data_dir).raw_reports
     screened = validation.require_columns(raw, wire_fields(*required))
-    tables = [materialize(screened.accepted, "accepted"), materialize(screened.rejected, "rejected")]
+    tables = [materialize(rows, name) for name, rows in screened._asdict().items()]
     accepted = F.col("reasons").isNull().alias("accepted")
     return union_all(tables).select("record_id", accepted, "reasons").fillna({"reasons": ""})
 

@@ -15,7 +15,7 @@ from casemill.plans.features import add_features
 from casemill.plans.screening import accepted_records
 from casemill.plans.star_load import import_tables
 from casemill.sources.table_store import TableStore
-from casemill.sources.warehouse import Warehouse
+from casemill.sources.warehouse import TableSource, Warehouse
 
 _SNAPSHOT_NAMES = {
     BARE_REPORTS: "stored_reports",
@@ -32,6 +32,13 @@ def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, scratch_folder(spark, purpose))
 
 
+def write_snapshot(star: TableSource, path: str) -> None:
+    """Add a warehouse's current tables to a data folder that has no snapshot yet."""
+    for table, name in _SNAPSHOT_NAMES.items():
+        rows = star.read(REPORTS if table is BARE_REPORTS else table)
+        table.conform(rows).write.parquet(f"{path}/{name}.parquet")
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """Read-only access to the tables under ``path``."""

@@ -15,7 +15,9 @@ HELD_OUT_QUARTER = date(2023, 10, 1)
 HELD_OUT_WEEKS = date(2023, 10, 9)
 
 
-def arrest_likelihood(spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_YEAR) -> DataFrame:
+def arrest_likelihood(
+    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_YEAR
+) -> DataFrame:
     """The chance of an arrest for each report from ``cutoff`` on, beside what happened."""
     data = DataFolder(spark, data_dir)
     model_path = scratch_folder(spark, "arrest-model")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casemill.model.records import OFFENCE_SLOTS
 from casemill.model.star import AREAS, CRIMES, DIMENSIONS, REPORTS, STATUSES, WEAPONS, Dimension
 from casemill.plans import repair
-from casemill.plans.audits import keys_missing_for_batch
+from casemill.plans.audits import keys_missing_for_batch, member_usage
 from casemill.plans.members import MEMBER_KEY, Origin, stored_members
 from casemill.plans.star_split import offence_mentions
 from casemill.queries.data_folder import DataFolder
@@ -23,10 +23,12 @@ def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_default_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the default members, and list the four dimensions afterwards."""
-    warehouse = DataFolder(spark, data_dir).working_copy(*DIMENSIONS)
+    """Add the default members, and list every member with the stored rows that it is used by."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.working_copy(*DIMENSIONS)
     repair.repair_dimensions(warehouse)
-    return stored_members(warehouse)
+    members = stored_members(warehouse).join(member_usage(data), list(MEMBER_KEY), "left")
+    return members.fillna({"used_by": 0})
 
 
 def repair_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ def stream_star_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV exports through a stream of text files into a new warehouse; return its links."""
     warehouse = scratch_store(spark, "warehouse")
-    _stream_exports(spark, data_dir, partial(start_star_load, target=warehouse, quarantine=warehouse))
+    job = partial(start_star_load, target=warehouse, quarantine=warehouse)
+    _stream_exports(spark, data_dir, job)
     return warehouse.read(LINKS)
 
 
@@ -158,7 +159,7 @@ def _stream_raw_reports(
 
 
 def _stream_exports(spark: SparkSession, data_dir: str, job: StreamingJob) -> None:
-    feed = scratch_folder(spark, "feed")
+    feed, progress = scratch_folder(spark, "feed"), scratch_folder(spark, "progress")
     convert_to_json_lines(DataFolder(spark, data_dir).export_lines, feed)
     lines = read_line_stream(spark, "text", path=feed)
-    job(lines, checkpoint=scratch_folder(spark, "progress"), trigger=AVAILABLE_NOW).awaitTermination()
+    job(lines, checkpoint=progress, trigger=AVAILABLE_NOW).awaitTermination()

@@ -27,7 +27,8 @@ def parse_json_records(lines: DataFrame, fields: Sequence[Field] = WIRE_FIELDS)
     ``defect`` is null for a complete object. Otherwise it is ``blank`` or ``corrupt`` and all
     fields are null: nothing is salvaged from a broken line, and no line fails the job.
     """
-    schema = StructType([StructField(name, StringType()) for name in (*names_of(fields), _UNPARSED)])
+    names = (*names_of(fields), _UNPARSED)
+    schema = StructType([StructField(name, StringType()) for name in names])
     line, parsed = F.col("value"), F.col("_parsed")
     exact = _quote_fractions(line)
     is_object = parsed.isNotNull() & parsed[_UNPARSED].isNull()

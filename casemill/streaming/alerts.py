@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casemill.execution import materialize
 from casemill.model.records import wire_fields
 from casemill.model.table import Table
-from casemill.operators.merge import absent_from
+from casemill.operators.merge import matching
 from casemill.operators.ranking import first_per_group
 from casemill.operators.sequences import with_predecessor
 from casemill.plans.screening import accepted_records
@@ -63,8 +63,9 @@ def start_area_alerts(
 
     def raise_alerts(records: DataFrame, writer: StoreWriter) -> None:
         known = reports.select("dr_no").unionByName(store.read(SEEN_REPORTS))
-        unseen = absent_from(records, known, ["dr_no"])
-        first = materialize(first_per_group(unseen, ["dr_no"], ["record_id"]), "new-reports")
+        seen = matching(known, records, ["dr_no"])
+        unseen = first_per_group(records, ["dr_no"], ["record_id"]).join(seen, "dr_no", "left_anti")
+        first = materialize(unseen, "new-reports")
         tallies = materialize(_tallies(first, thresholds, store), "tallies")
         writer.append(ALERTS, _alerts(first, tallies))
         writer.upsert(DAILY_COUNTS, tallies)

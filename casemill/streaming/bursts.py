@@ -10,16 +10,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemill.execution import materialize
+from casemill.functions.calendar import time_slot
 from casemill.functions.evaluation import computed_once
 from casemill.functions.reports import address
 from casemill.model.records import wire_fields
 from casemill.model.table import Table
 from casemill.operators.merge import union_all
+from casemill.operators.skew import lookup_join
 from casemill.plans.screening import accepted_records
 from casemill.sources.table_store import StoreWriter, TableStore
 from casemill.streaming.runner import DEFAULT_TRIGGER, maintain_tables
@@ -65,7 +67,7 @@ def start_address_sessions(
         computed_once(address()).alias("address"),
         "dr_no",
         "received_at",
-        _slot("received_at", quiet).alias("slot"),
+        time_slot(F.col("received_at"), quiet).alias("slot"),
     )
     addressed = stream.where(F.col("address").isNotNull())
     return maintain_tables(addressed, store, update_sessions, checkpoint, trigger)
@@ -77,13 +79,8 @@ def address_bursts(store: TableStore, min_reports: int = 3) -> DataFrame:
     return sessions.where(F.col("reports") >= min_reports)
 
 
-def _slot(time: str, quiet: timedelta) -> Column:
-    elapsed = F.col(time) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-    return F.call_function("div", elapsed, F.lit(quiet))
-
-
 def _merged_sessions(records: DataFrame, earlier: DataFrame, quiet: timedelta) -> DataFrame:
-    """The sessions of the batch's addresses, each with the number of earlier ones it ``absorbs``."""
+    """The sessions of the batch's addresses, and how many earlier ones each ``absorbs``."""
     slots = records.groupBy("address", "slot").agg(
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"),
@@ -118,10 +115,10 @@ def _with_report_counts(
     continues_one = F.col("absorbs") == 1
     bridged = sessions.where(F.col("absorbs") > 1).select("address")
     past = union_all(store.lookup(VISITS, keys) for keys in (visits.drop("slot"), bridged))
-    slots = F.sequence(_slot("first_at", quiet), _slot("last_at", quiet))
+    slots = F.sequence(time_slot(F.col("first_at"), quiet), time_slot(F.col("last_at"), quiet))
+    relevant = materialize(union_all([visits, past.withColumn("is_past", F.lit(True))]), "visits")
     uncounted = (
-        union_all([visits, past.withColumn("is_past", F.lit(True))])
-        .join(sessions.withColumn("slot", F.explode(slots)), ["address", "slot"])
+        lookup_join(relevant, sessions.withColumn("slot", F.explode(slots)), ["address", "slot"])
         .groupBy(*session, "dr_no")
         .agg(F.count_if(F.col("is_past") & continues_one).alias("times_counted"))
         .groupBy(*session)

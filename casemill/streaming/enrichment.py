@@ -11,6 +11,7 @@ from casemill.functions.reports import address
 from casemill.model.records import wire_fields
 from casemill.model.table import Table
 from casemill.operators.merge import matching
+from casemill.operators.skew import lookup_join
 from casemill.plans.screening import accepted_records
 from casemill.sources.table_store import StoreWriter, TableStore
 from casemill.streaming.runner import DEFAULT_TRIGGER, maintain_tables
@@ -55,11 +56,14 @@ def start_enrichment(
     }
 
     def enrich(records: DataFrame, writer: StoreWriter) -> None:
-        enriched = records.join(areas, "areaid", "left").join(crimes, "crmcd", "left")
+        enriched = records
         for key, table in context.items():
-            enriched = enriched.join(matching(table, records, [key]), key, "left")
+            uses = records.groupBy(key).count()
+            needed = matching(table, records, [key])
+            enriched = lookup_join(enriched, needed, [key], "left", counts=uses)
+        named = enriched.join(areas, "areaid", "left").join(crimes, "crmcd", "left")
         counts = {f"{key}_reports": _other_reports(key) for key in ("victim", "address")}
-        writer.append(ENRICHED_RECORDS, enriched.withColumns(counts))
+        writer.append(ENRICHED_RECORDS, named.withColumns(counts))
 
     stream = accepted_records(raw, ENRICHMENT_FIELDS).select(
         "record_id",

@@ -41,7 +41,8 @@ def start_address_counters(
         added_up = F.sum("records").alias("records")
         merged = store.read(COUNTERS).unionByName(records).groupBy("address").agg(added_up)
         writer.replace(COUNTERS, _shrunk(merged, counters))
-        writer.replace(TOTAL, store.read(TOTAL).unionByName(records.select("records")).agg(added_up))
+        total = store.read(TOTAL).unionByName(records.select("records")).agg(added_up)
+        writer.replace(TOTAL, total)
 
     stream = clean_records(raw, HEAVY_ADDRESS_FIELDS).select(
         computed_once(address()).alias("address"), F.lit(1).alias("records")

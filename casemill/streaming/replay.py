@@ -53,7 +53,8 @@ class Replay:
 
     def catch_up(self, job: StreamingJob) -> None:
         """Start the job from its saved progress, and wait until it has read all that is there."""
-        job(self._open_inbox(), checkpoint=self._checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+        query = job(self._open_inbox(), checkpoint=self._checkpoint, trigger=AVAILABLE_NOW)
+        query.awaitTermination()
 
     def _open_inbox(self) -> DataFrame:
         spark = self._feed.sparkSession

@@ -36,4 +36,5 @@ def start_star_load(
     def load(rows: DataFrame, batch: StreamBatch) -> None:
         loader.load(rows, line_position(), batch)
 
-    return for_each_new_batch(loader.prepare(screen_lines(lines)), target, load, checkpoint, trigger)
+    records = loader.prepare(screen_lines(lines))
+    return for_each_new_batch(records, target, load, checkpoint, trigger)
