@@ -111,9 +111,11 @@ def _missed_edges(sites: DataFrame, labels: DataFrame, near: Nearness) -> DataFr
 
 def _enclosing_circle() -> list[Column]:
     """Aggregates for the centre and the ``radius_m`` of a circle that holds a cell's positions."""
-    height, width = (F.radians(F.max(axis) - F.min(axis)) for axis in _POSITION)
+    # Longitude 180 is longitude -180, and lies in the same cell.
+    axes = {"lat": F.col("lat"), "lon": F.when(F.col("lon") < 180, F.col("lon")).otherwise(-180)}
+    height, width = (F.radians(F.max(axis) - F.min(axis)) for axis in axes.values())
     diagonal = F.hypot(height, width * F.cos(F.radians(F.min(F.abs("lat"))))) * EARTH_RADIUS_M
-    centre = (((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in _POSITION)
+    centre = (((F.min(axis) + F.max(axis)) / 2).alias(name) for name, axis in axes.items())
     return [*centre, (diagonal / 2).alias("radius_m")]
 
 

@@ -8,8 +8,8 @@ WITH cells AS (
         regexp_full_match(text, '[\t-\r ]*') AS is_blank
     FROM raw_reports UNPIVOT INCLUDE NULLS (text FOR field IN ({{shared/wire_fields}}))
 )
-SELECT field, count(*) AS records,
-    count(*) FILTER (text IS NULL) AS nulls,
+SELECT field, count(record_id) AS records,
+    count(record_id) FILTER (text IS NULL) AS nulls,
     count(*) FILTER (is_blank) AS blanks,
     count(*) FILTER (NOT is_blank AND CASE kind
         WHEN 'date' THEN {{shared/is_unreadable_date}}
@@ -19,5 +19,6 @@ SELECT field, count(*) AS records,
     count(*) FILTER (kind = 'text'
         AND text <> regexp_replace(trim(replace(text, chr(160), ' '), ' '), '[\t-\r ]+', ' ', 'g')
     ) AS tidied
-FROM cells
+FROM (SELECT unnest(regexp_extract_all('{{shared/wire_fields}}', '\w+')) AS field)
+LEFT JOIN cells USING (field)
 GROUP BY field
