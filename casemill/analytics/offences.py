@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casemill.execution import materialize_counted
 from casemill.functions.reports import delay_days, has_weapon, or_unknown
-from casemill.operators.ranking import top_overall, top_per_group
+from casemill.operators.ranking import overall, top_overall, top_per_group
 
 ARRESTED = "AR"
 
@@ -44,11 +44,13 @@ def area_top_crimes(
     linked = links.join(reports, "dr_no")
     counts = linked.groupBy("areaid", "crmcd").agg(F.count("*").alias("reports"))
 
-    def total(*keys: str) -> Column:
-        return F.sum("reports").over(Window.partitionBy(*keys))
+    def total_of(key: str) -> Column:
+        return F.sum("reports").over(Window.partitionBy(key))
 
-    shares = counts.withColumns(
-        {"share": F.col("reports") / total("areaid"), "city_share": total("crmcd") / total()}
+    shares = (
+        counts.withColumn("city", overall(counts, reports=F.sum("reports")))
+        .withColumn("city_share", total_of("crmcd") / F.col("city.reports"))
+        .withColumn("share", F.col("reports") / total_of("areaid"))
     )
     return (
         top_per_group(shares, ["areaid"], _most_reports_first(), k)

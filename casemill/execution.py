@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -110,8 +110,11 @@ def side_by_side(
 ) -> list[Result]:
     """Run independent Spark actions at the same time, and wait for all of them.
 
-    They stay in the caller's job group, so stopping a stream cancels them too.
+    They share the caller's scratch scope, and its job group, so stopping a stream cancels them too.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [job.result() for job in running]

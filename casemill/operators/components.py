@@ -10,36 +10,59 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.execution import materialize, materialize_counted
+from casemill.execution import materialize, materialize_counted, shuffle_partitions
+from casemill.operators.skew import lookup_join
 
 EDGES_PER_TASK = 200_000
 
+# Once a graph fills all shuffle partitions, tasks grow up to this factor before more are added.
+_TASK_GROWTH = 20
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label each ``node`` that has a neighbour with its ``component``, the lowest node it reaches.
 
     ``edges`` has the bigint columns ``src`` and ``dst``. In each pass, every task contracts the
     components of its own share of the edges. A node that several tasks saw joins their roots, and
-    these joins are the much smaller graph of the next pass. A node with very many edges is spread
-    over tasks like any other range of edges.
+    these joins are the graph of the next pass. A node with very many edges is spread over tasks
+    like any other range of edges.
     """
     passes = []
     while True:
         edges, count = materialize_counted(edges.where(F.col("src") != F.col("dst")), "edges")
         if count <= edges_per_task:
             break
-        both_ways = edges.select("src", "dst").union(edges.select("dst", "src"))
-        shares = both_ways.repartitionByRange(math.ceil(2 * count / edges_per_task), "src", "dst")
-        seen = _label_each_partition(shares).groupBy("node")
-        roots = materialize(seen.agg(F.collect_set("component").alias("roots")), "roots")
-        lowest = F.array_min("roots")
-        passes.append(roots.select("node", lowest.alias("component")))
-        edges = roots.select(lowest.alias("src"), F.explode("roots").alias("dst")).distinct()
+        renaming, edges = _contract(edges, shares=2 * count / edges_per_task)
+        passes.append(renaming)
 
     labels = materialize(_label_each_partition(edges.coalesce(1)), "labels")
-    for contracted in reversed(passes):
-        labels = relabel(contracted, "component", labels)
-    return materialize(labels, "labels") if passes else labels
+    for renaming in reversed(passes):
+        merged = lookup_join(renaming, labels.toDF("component", "merged"), ["component"], "left")
+        component = F.coalesce("merged", "component").alias("component")
+        labels = materialize(merged.select("node", component), "labels")
+    return materialize(_named_after_lowest_node(labels), "labels") if passes else labels
+
+
+def _contract(edges: DataFrame, shares: float) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with its name in the next graph as ``component``, and that graph's edges.
+
+    The new names are hashes, which for a single bigint never collide. They put the roots in a
+    random order; a chain of rising numbers would otherwise double its edges in every pass.
+    """
+    tasks = max(min(shares, shuffle_partitions(edges.sparkSession)), shares / _TASK_GROWTH)
+    both_ways = edges.select("src", "dst").union(edges.select("dst", "src"))
+    seen = _label_each_partition(both_ways.repartitionByRange(math.ceil(tasks), "src", "dst"))
+    roots = materialize(seen.groupBy("node").agg(F.collect_set("component").alias("all")), "roots")
+    renamed = roots.withColumn("component", F.xxhash64(F.array_min("all")))
+    joins = renamed.select("component", F.explode("all").alias("root"))
+    next_edges = joins.select("component", F.xxhash64("root")).toDF("src", "dst").distinct()
+    return renamed.drop("all"), next_edges
+
+
+def _named_after_lowest_node(labels: DataFrame) -> DataFrame:
+    lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
+    named = lookup_join(labels, lowest, ["component"])
+    return named.select("node", F.col("lowest").alias("component"))
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

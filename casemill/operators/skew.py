@@ -1,8 +1,8 @@
-"""Joins on keys that hold far more rows than one task should.
+"""Joins and shuffles on keys that hold far more rows than one task should.
 
-Adaptive execution splits a skewed partition only if it is large in bytes and both sides come
-straight from a shuffle. That leaves out a join with an aggregate on the same key, and a key that
-is large only in its number of matches. The joins here salt such keys instead.
+Adaptive execution splits a skewed partition only if it is large in bytes and, in a join, only if
+both sides come straight from a shuffle. That leaves out a join with an aggregate on the same key,
+and a key that is large only in its number of matches. The operators here salt such keys instead.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ MAX_KEY_ROWS = 20_000
 
 _HOT_KEYS_PER_PARTITION = 4
 _MIN_HOT_KEYS = 1_000
+_SHARD = "_shard"
 
 
 def hot_keys(counts: DataFrame, max_rows: int) -> DataFrame:
@@ -44,44 +45,49 @@ def lookup_join(
 
     A caller that knows the ``count`` of rows per key saves a pass by giving it as ``counts``.
     """
-    dealt, visiting = _salted(rows, table, keys, max_rows, counts)
-    return dealt.join(visiting, [*keys, "_shard"], how).drop("_shard")
+    shards = _Shards(rows.groupBy(*keys).count() if counts is None else counts, keys, max_rows)
+    return shards.deal(rows).join(shards.visit_all(table), [*keys, _SHARD], how).drop(_SHARD)
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], max_rows: int = 256
 ) -> DataFrame:
     """An inner many-to-many join that spreads the matches of crowded keys over many tasks."""
-    dealt, visiting = _salted(right, left, keys, max_rows)
-    return visiting.join(dealt, [*keys, "_shard"]).drop("_shard")
+    shards = _Shards(right.groupBy(*keys).count(), keys, max_rows)
+    return shards.visit_all(left).join(shards.deal(right), [*keys, _SHARD]).drop(_SHARD)
 
 
-def _salted(
-    dealt: DataFrame,
-    visiting: DataFrame,
-    keys: Sequence[str],
-    max_rows: int,
-    counts: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Deal one side's hot keys into shards of about ``max_rows``; the other side visits them all.
+def gather_by(
+    rows: DataFrame, keys: Sequence[str], max_rows: int = 50_000, max_shards: int = 16
+) -> DataFrame:
+    """Bring each key's rows together in few tasks, but a crowded key's not in just one.
 
-    Each pair of matching rows meets in exactly one ``_shard``. Keys are recognised by their hash,
-    so that a common null is spread too.
+    Spark splits a shard further if it is still large in bytes.
     """
-    key_hash = F.xxhash64(*keys)
-    if counts is None:
-        sizes = dealt.groupBy(key_hash.alias("_hash")).count()
-    else:
-        sizes = hot_keys(counts.select(*keys, "count"), max_rows).groupBy(key_hash.alias("_hash"))
-        sizes = sizes.agg(F.sum("count").alias("count"))
-    hot = F.broadcast(hot_keys(sizes, max_rows).toDF("_hash", "_rows"))
-    shards = F.coalesce(F.ceil(F.col("_rows") / max_rows), F.lit(1))
-
-    def sharded(side: DataFrame, shard: Column) -> DataFrame:
-        sized = side.join(hot, key_hash == F.col("_hash"), "left")
-        return sized.select(*side.columns, shard.alias("_shard"))
-
-    return (
-        sharded(dealt, F.pmod(F.xxhash64(*dealt.columns), shards)),
-        sharded(visiting, F.explode(F.sequence(F.lit(0), shards - 1))),
-    )
+    shards = _Shards(rows.groupBy(*keys).count(), keys, max_rows)
+    dealt = shards.deal(rows).withColumn(_SHARD, F.col(_SHARD) % max_shards)
+    return dealt.hint("rebalance", *keys, _SHARD).drop(_SHARD)
+
+
+class _Shards:
+    """A split of the hot keys into shards of about ``max_rows``. Any other key has one shard.
+
+    Keys are recognised by their hash, so that a common null is split too.
+    """
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str], max_rows: int) -> None:
+        self._hash = F.xxhash64(*keys)
+        hot = hot_keys(counts.select(self._hash.alias("_hash"), "count"), max_rows)
+        self._sizes = hot.groupBy("_hash").agg(F.ceil(F.sum("count") / max_rows).alias("_shards"))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Put each row in one shard of its key, and in the same one if its task is run again."""
+        return self._with_shard(rows, F.pmod(F.xxhash64(*rows.columns), "_shards"))
+
+    def visit_all(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every shard of its key."""
+        return self._with_shard(rows, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+
+    def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
+        sized = rows.join(F.broadcast(self._sizes), self._hash == F.col("_hash"), "left")
+        return sized.fillna({"_shards": 1}).select(*rows.columns, shard.alias(_SHARD))

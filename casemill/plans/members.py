@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from casemill.execution import materialize_observed, side_by_side
 from casemill.model.records import OFFENCE_SLOTS
 from casemill.model.star import AREAS, CRIMES, DIMENSIONS, STATUSES, UNKNOWN, WEAPONS, Dimension
-from casemill.operators.merge import latest_per_key, union_all
+from casemill.operators.merge import union_all
 from casemill.sources.warehouse import TableSource, TableWriter
 
 MEMBER_KEY = ("table_name", "row_key")
@@ -92,8 +92,8 @@ def member_changes(
 ) -> DataFrame:
     """The members to write, with their ``origin``.
 
-    For each code the highest origin prevails, and among sent members the highest position. If
-    that is the stored row, there is nothing to write.
+    For each code the highest origin prevails, and among sent members the highest position. If its
+    labels are stored already, there is nothing to write; in a running stream that is the rule.
     """
     candidates = {
         Origin.PLACEHOLDER: placeholders,
@@ -107,8 +107,17 @@ def member_changes(
         if members is not None
     )
     order = ["origin"] if sent is None else ["origin", "position"]
-    prevailing = latest_per_key(ranked, MEMBER_KEY, order).select(*MEMBER_COLUMNS, "origin")
-    return prevailing.where(F.col("origin") != Origin.STORED.value)
+    labels = F.struct("label", "part1_2")
+    return (
+        ranked.groupBy(*MEMBER_KEY)
+        .agg(
+            F.max_by(labels, F.struct(*order)).alias("prevailing"),
+            F.max(F.when(F.col("origin") == Origin.STORED.value, labels)).alias("stored"),
+            F.max("origin").alias("origin"),
+        )
+        .where(~F.col("prevailing").eqNullSafe(F.col("stored")))
+        .select(*MEMBER_KEY, "prevailing.*", "origin")
+    )
 
 
 def upsert_members(writer: TableWriter, members: DataFrame) -> DataFrame:

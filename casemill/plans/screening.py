@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.execution import cached
 from casemill.functions.parsing import parse_long
 from casemill.functions.text import is_blank
 from casemill.model.records import WIRE_FIELDS, Field, names_of
 from casemill.operators.cleaning import clean_records
-from casemill.operators.validation import check_columns
+from casemill.operators.validation import Screened, check_columns
 from casemill.sources.json_lines import parse_json_records
+from casemill.sources.parquet_folders import write_table
 
 
 def screen_records(raw: DataFrame) -> DataFrame:
@@ -30,6 +32,22 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("value", F.when(is_rejected(), F.col("value"))).drop("defect")
 
 
+def quarantine_lines(lines: DataFrame, output: str) -> Screened:
+    """Write the loadable lines as parsed records, and the others with their text and ``reason``."""
+    with cached(screen_lines(lines)) as screened:
+        accepted = screened.where(~is_rejected()).drop("value", "reason")
+        rejected = screened.where(is_rejected()).select(*lines.columns, "reason")
+        return write_screened(Screened(accepted, rejected), output)
+
+
+def write_screened(parts: Screened, output: str) -> Screened:
+    """Write the new tables ``accepted`` and ``rejected`` under ``output``, and return them."""
+    return Screened(
+        write_table(parts.accepted, f"{output}/accepted"),
+        write_table(parts.rejected, f"{output}/rejected"),
+    )
+
+
 def is_rejected() -> Column:
     """Whether screening found a reason to reject the row."""
     return F.col("reason").isNotNull()

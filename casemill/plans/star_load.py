@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.execution import materialize_observed, scratch_scope, side_by_side
-from casemill.model.records import WIRE_FIELDS, names_of
+from casemill.model.records import OFFENCE_SLOTS, WIRE_FIELDS, names_of
 from casemill.model.star import CRIMES, LINKS, REPORTS
 from casemill.model.table import Table
 from casemill.operators.cleaning import clean_records
@@ -72,33 +72,34 @@ class StarLoader:
 
         The batch is parsed and cleaned once, and each write then reads only its own columns.
         """
+        is_accepted = F.col("dr_no") != 0
+        names_offence = F.greatest(*(F.col(slot) != 0 for slot in OFFENCE_SLOTS))
         with scratch_scope(prepared.sparkSession):
             rows, counts = materialize_observed(
                 prepared.select(position.alias("position"), *names_of(WIRE_FIELDS), "rejected"),
                 "batch",
-                accepted=F.count_if(F.col("rejected").isNull()),
-                rejected=F.count("rejected"),
+                accepted=F.count_if(is_accepted),
+                linked=F.count_if(is_accepted & names_offence),
+                rejected=F.count_if(~is_accepted),
             )
-            result = LoadResult(**counts)
-            if result.rejected:
-                self._set_aside(rows.where(F.col("dr_no") == 0).select("rejected.*"), batch)
+            if counts["rejected"]:
+                self._set_aside(rows.where(~is_accepted).select("rejected.*"), batch)
+
+            records = rows.where(is_accepted)
+            # Parents go first, so that a database's foreign keys hold after every table.
             with self.target.writer(batch) as writer:
-                if result.accepted:
-                    self._write_star(writer, rows.where(F.col("dr_no") != 0))
-                else:
-                    upsert_members(writer, member_changes(self.target))
-        log.info("loaded %d records and rejected %d", result.accepted, result.rejected)
-        return result
-
-    def _write_star(self, writer: TableWriter, records: DataFrame) -> None:
-        """Parents go first, so that a database's foreign keys hold after every table."""
-        # A record labels its own area, status and weapon, but only one of its offences.
+                upsert_members(writer, self._member_changes(records))
+                if counts["accepted"]:
+                    writer.upsert(REPORTS, _latest_reports(records))
+                if counts["linked"]:
+                    writer.insert_new(LINKS, offence_mentions(records).distinct())
+        log.info("loaded %(accepted)d records and rejected %(rejected)d", counts)
+        return LoadResult(counts["accepted"], counts["rejected"])
+
+    def _member_changes(self, records: DataFrame) -> DataFrame:
+        """A record labels its own area, status and weapon, but only one of its offences."""
         placeholders = placeholder_members(records, [CRIMES])
-        sent = sent_members(records, "position")
-        upsert_members(writer, member_changes(self.target, placeholders, sent))
-        versions = report_versions(records, "position")
-        writer.upsert(REPORTS, add_features(latest_per_key(versions, REPORTS.key, ["position"])))
-        writer.insert_new(LINKS, offence_mentions(records).distinct())
+        return member_changes(self.target, placeholders, sent_members(records, "position"))
 
     def _set_aside(self, rejected: DataFrame, batch: StreamBatch | None) -> None:
         """A repeated micro-batch is known by its identity, and any other batch by its keys."""
@@ -111,6 +112,11 @@ class StarLoader:
                 writer.append(self.rejects, rejected)
 
 
+def _latest_reports(records: DataFrame) -> DataFrame:
+    versions = report_versions(records, "position")
+    return add_features(latest_per_key(versions, REPORTS.key, ["position"]))
+
+
 def load_batch(raw: DataFrame, target: Warehouse, quarantine: TableStore) -> LoadResult:
     """Load parsed records, which have ``record_id``, ``received_at`` and the raw wire fields.
 

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.execution import cached, materialize
+from casemill.execution import scratch_folder
 from casemill.model.records import WIRE_FIELDS, Kind, names_of, wire_fields
 from casemill.operators import cleaning, profiling, validation
 from casemill.operators.merge import union_all
-from casemill.plans.screening import is_rejected, screen_lines
+from casemill.plans.screening import quarantine_lines, write_screened
 from casemill.queries.data_folder import DataFolder
 from casemill.sources import json_lines
 from casemill.streaming.landing import victim_records
@@ -30,21 +30,25 @@ def drop_corrupt_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_lines.drop_corrupt_records(DataFolder(spark, data_dir).report_lines).accepted
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write loadable records and rejected lines to a table each, and return the rejected lines."""
-    with cached(screen_lines(DataFolder(spark, data_dir).report_lines)) as screened:
-        materialize(screened.where(~is_rejected()).drop("value", "reason"), "accepted-records")
-        rejected = screened.where(is_rejected()).select("line_id", "value", "reason")
-        return materialize(rejected, "quarantine")
+    lines = DataFolder(spark, data_dir).report_lines
+    tables = quarantine_lines(lines, output or scratch_folder(spark, "screened"))
+    return tables.rejected.select("line_id", "value", "reason")
 
 
 def require_columns(
-    spark: SparkSession, data_dir: str, required: Sequence[str] = REQUIRED_FIELDS
+    spark: SparkSession,
+    data_dir: str,
+    required: Sequence[str] = REQUIRED_FIELDS,
+    output: str | None = None,
 ) -> DataFrame:
     """Write the records with and without all required fields to a table each; list all verdicts."""
     raw = DataFolder(spark, data_dir).raw_reports
     screened = validation.require_columns(raw, wire_fields(*required))
-    tables = [materialize(rows, name) for name, rows in screened._asdict().items()]
+    tables = write_screened(screened, output or scratch_folder(spark, "screened"))
     accepted = F.col("reasons").isNull().alias("accepted")
     return union_all(tables).select("record_id", accepted, "reasons").fillna({"reasons": ""})
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.analytics import estimates, methods, offences, overview, trends, victims
-from casemill.execution import materialize
+from casemill.execution import scratch_folder
 from casemill.model.star import AREAS, CRIMES
 from casemill.queries.data_folder import DataFolder
+from casemill.sources.parquet_folders import write_table
 
 
 def report_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +37,10 @@ def weekday_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.weekday_hour_grid(DataFolder(spark, data_dir).reports)
 
 
-def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_slices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the counts for every combination of dashboard filters as a table, and return it."""
     slices = overview.dashboard_slices(DataFolder(spark, data_dir).reports)
-    return materialize(slices, "dashboard-slices")
+    return write_table(slices, output or scratch_folder(spark, "dashboard-slices"))
 
 
 def period_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,10 +125,13 @@ def repeat_victims(spark: SparkSession, data_dir: str) -> DataFrame:
     return victims.repeat_victims(DataFolder(spark, data_dir).reports)
 
 
-def approx_distinct_victims(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_victims(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a sketch per area and month, and estimate distinct victims from these alone."""
     sketches = estimates.victim_sketches(DataFolder(spark, data_dir).reports)
-    return estimates.distinct_victims(materialize(sketches, "victim-sketches"))
+    stored = write_table(sketches, output or scratch_folder(spark, "victim-sketches"))
+    return estimates.distinct_victims(stored)
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

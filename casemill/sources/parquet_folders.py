@@ -1,4 +1,4 @@
-"""Plain Parquet in a folder per value, which any tool can read."""
+"""Plain Parquet tables, which any tool can read."""
 
 from __future__ import annotations
 
@@ -6,16 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from casemill.operators.skew import gather_by
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to the new folder ``path``, and return the table that is then there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
 def write_folders(
     rows: DataFrame, path: str, columns: Sequence[str], keep_others: bool = False
 ) -> None:
-    """Replace the table at ``path``, or with ``keep_others`` only the folders that get rows.
+    """Write the rows in a folder per value of ``columns``, with few files in each.
 
-    Rebalancing gives few files per folder, and still splits a crowded folder among tasks.
+    They replace the table at ``path``, or with ``keep_others`` only the folders that get rows.
     """
     (
-        rows.hint("rebalance", *columns)
+        gather_by(rows, columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(*columns)

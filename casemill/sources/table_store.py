@@ -58,22 +58,32 @@ class Version:
 
 
 class TableStore:
-    """The tables under one folder. Tables with over ``max_segments`` are merged as they grow."""
+    """The tables under one folder.
 
-    def __init__(self, spark: SparkSession, root: str, max_segments: int = 16) -> None:
+    A table with over ``max_segments`` has its smaller ones merged. One with at most
+    ``small_table_rows``, such as a code list, is rewritten by every upsert: it is read far more
+    often than it changes.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, max_segments: int = 16, small_table_rows: int = 1_000
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.max_segments = max_segments
-        self._known: Version | None = None
+        self.small_table_rows = small_table_rows
+        self._known = Version()
 
     @property
     def version(self) -> Version:
         """The latest committed version. Its number is 0 if nothing was ever written."""
-        if self._known is None or self._version_file(self._known.number + 1).exists():
+        number = self._known.number
+        if not number:
             number = SharedPath(self.spark, f"{self.root}/_versions/*.json").count_matches()
-            self._known = (
-                Version.from_json(self._version_file(number).read_text()) if number else Version()
-            )
+        while self._version_file(number + 1).exists():
+            number += 1
+        if number != self._known.number:
+            self._known = Version.from_json(self._version_file(number).read_text())
         return self._known
 
     def segments(self, table: Table) -> list[Segment]:
@@ -91,7 +101,7 @@ class TableStore:
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The current rows that match ``keys``, whose columns are all or part of the key."""
         segments = self.segments(table)
-        if not any(segment.overwrites for segment in segments[1:]):
+        if not _may_repeat_keys(segments):
             return matching(self._scan(table, segments), keys, keys.columns)
         versions = matching(self._scan_numbered(table, segments), keys, keys.columns)
         return latest_per_key(versions, table.key, ["_segment"]).drop("_segment")
@@ -152,7 +162,7 @@ class StoreWriter:
         self._draft = draft
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert new keys and overwrite known ones, without reading the table."""
+        """Insert new keys and overwrite known ones, without reading the table if it is large."""
         self._add(table, self._write(table, rows, overwrites=True))
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
@@ -182,14 +192,22 @@ class StoreWriter:
 
     def _add(self, table: Table, new: list[Segment]) -> None:
         segments = self._segments(table) + new
-        if len(segments) > self.store.max_segments:
+        is_small = sum(segment.rows for segment in segments) <= self.store.small_table_rows
+        if is_small and _may_repeat_keys(segments):
+            segments = self._merged(table, segments)
+        elif len(segments) > self.store.max_segments:
             start = _start_of_small_tail(segments)
-            tail = segments[start:]
-            rows = self.store.read_segments(table, tail).hint("rebalance")
-            overwrites = any(segment.overwrites for segment in tail)
-            segments = segments[:start] + self._write(table, rows, overwrites)
+            segments = segments[:start] + self._merged(table, segments[start:])
         self._draft.segments[table.name] = segments
 
+    def _merged(self, table: Table, segments: Sequence[Segment]) -> list[Segment]:
+        rows = self.store.read_segments(table, segments).hint("rebalance")
+        return self._write(table, rows, overwrites=any(each.overwrites for each in segments))
+
+
+def _may_repeat_keys(segments: Sequence[Segment]) -> bool:
+    return any(segment.overwrites for segment in segments[1:])
+
 
 def _start_of_small_tail(segments: Sequence[Segment]) -> int:
     """The oldest segment that the newer ones together have caught up with.

@@ -9,7 +9,9 @@ from typing import NamedTuple
 
 import pytest
 
+from casemill.execution import materialize_counted
 from casemill.functions.geo import map_cell
+from casemill.operators import components
 from casemill.operators.clustering import (
     Centre,
     Nearness,
@@ -127,3 +129,21 @@ def test_a_tie_goes_to_the_earlier_centre_and_an_idle_centre_stays(spark):
     sites = frame(spark, "lat double, lon double, weight bigint", [(1.0, 0.0, 3), (-3.0, 0.0, 1)])
     start = [Centre(0.0, 0.0), Centre(2.0, 0.0)]
     assert k_means(sites, start, iterations=3) == [Centre(0.0, 0.0, 4), Centre(2.0, 0.0, 0)]
+
+
+def test_interleaved_rising_chains_shrink_from_pass_to_pass(spark, monkeypatch):
+    """Series look like this, because report numbers rise with time."""
+    sizes = []
+
+    def recording(edges, purpose):
+        written, count = materialize_counted(edges, purpose)
+        sizes.append(count)
+        return written, count
+
+    monkeypatch.setattr(components, "materialize_counted", recording)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    edges = session.range(3_200).selectExpr("id AS src", "id + 100 AS dst")
+    labels = connected_components(edges, edges_per_task=200)
+    assert rows_of(labels) == [(node, node % 100) for node in range(3_300)]
+    assert max(sizes) <= 2 * sizes[0]

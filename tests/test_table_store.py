@@ -41,8 +41,10 @@ def test_a_null_key_counts_as_missing(spark):
     assert rows_of(missing_keys(child, notes(spark, (2, "")), "id")) == [(None,), (1,)]
 
 
-def test_a_store_behaves_like_a_dictionary_through_many_merges(spark, tmp_path):
-    store, expected, random = TableStore(spark, str(tmp_path), max_segments=3), {}, Random(1)
+@pytest.mark.parametrize("small_table_rows", [0, 30])
+def test_a_store_behaves_like_a_dictionary_through_many_merges(spark, tmp_path, small_table_rows):
+    store = TableStore(spark, str(tmp_path), max_segments=3, small_table_rows=small_table_rows)
+    expected, random = {}, Random(1)
     for step in range(12):
         batch = {key: f"step {step}" for key in random.sample(range(40), random.choice([0, 3, 15]))}
         with store.writer() as writer:
@@ -63,6 +65,16 @@ def test_a_store_behaves_like_a_dictionary_through_many_merges(spark, tmp_path):
     assert rows_of(reopened.read(NOTES)) == sorted(expected.items())
 
 
+def test_an_upsert_into_a_large_table_writes_only_its_own_rows(spark, store):
+    with store.writer() as writer:
+        writer.append(NOTES, spark.range(5_000).withColumn("note", F.lit("old")))
+    [bulk] = store.segments(NOTES)
+    with store.writer() as writer:
+        writer.upsert(NOTES, notes(spark, (1, "new")))
+    unchanged, added = store.segments(NOTES)
+    assert (unchanged, added.rows) == (bulk, 1)
+
+
 def test_a_failed_change_leaves_every_table_as_it_was(spark, store):
     with store.writer() as writer:
         writer.append(NOTES, notes(spark, (1, "old")))
