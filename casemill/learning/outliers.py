@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casemill.execution import materialize
 from casemill.learning.features import trait
+from casemill.operators.skew import lookup_join
 
 TRAITS = ("area", "premises", "hours", "weapon", "delay")
 
@@ -32,9 +33,9 @@ def unusual_reports(reports: DataFrame, links: DataFrame) -> DataFrame:
 
     for name in TRAITS:
         of_trait = surprises.where(F.col("trait") == name).select(
-            "crmcd", F.col("value").alias(name), F.col("excess").alias(f"{name}_excess")
+            "crmcd", F.col("value").alias(name), "count", F.col("excess").alias(f"{name}_excess")
         )
-        cases = cases.join(of_trait, ["crmcd", name])
+        cases = lookup_join(cases, of_trait.drop("count"), ["crmcd", name], counts=of_trait)
     excess = {name: F.col(f"{name}_excess") for name in TRAITS}
     parts = (
         F.struct(bits.alias("excess"), F.lit(name).alias("trait"), F.col(name).alias("value"))
@@ -69,5 +70,5 @@ def _excess_surprise(observations: DataFrame) -> DataFrame:
         observations.groupBy("crmcd", "trait", "value")
         .count()
         .withColumn("surprise", -F.log2(likelihood))
-        .select("crmcd", "trait", "value", (F.col("surprise") - usual).alias("excess"))
+        .select("crmcd", "trait", "value", "count", (F.col("surprise") - usual).alias("excess"))
     )

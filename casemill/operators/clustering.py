@@ -45,43 +45,48 @@ def chain_events(events: DataFrame, near: Nearness, scouts: int = SCOUTS_PER_CEL
         {
             "period": F.floor(day / ((near.days or 0) + 1)),
             "cell": Grid.with_diameter(near.metres).cell(),
+            "first_day": day,
+            "last_day": day,
         }
     )
     sites = placed.groupBy(*cell, *_POSITION).agg(
-        F.min("id").alias("id"),
-        F.count("*").alias("count"),
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
+        F.min("id").alias("id"), F.count("*").alias("count"), *_span_of_days()
     )
     sites = materialize(sites, "sites")
     cells = sites.groupBy(*cell).agg(
         F.min("id").alias("leader"), F.count("*").alias("positions"), F.sum("count").alias("count")
     )
-    cells, crowded = materialize_counted(cells, "cells", F.count_if(F.col("positions") > scouts))
-    sites = materialize(sites.join(cells, cell).drop("id", "count"), "led-sites")
+    is_crowded = F.col("positions") > scouts
+    cells, crowded = materialize_counted(cells, "cells", F.count_if(is_crowded))
+    sites = lookup_join(sites.drop("id", "count"), cells.drop("count"), cell, counts=cells)
+    sites = materialize(sites, "led-sites")
 
     scouting = sites.where(F.pmod(F.xxhash64(*_POSITION), "positions") < scouts).drop("positions")
-    led = lookup_join(placed.select("id", *cell), cells, cell, counts=cells)
-    members = led.select(F.col("id").alias("src"), F.col("leader").alias("dst"))
-    scouted = _leader_edges(_looking_ahead(scouting, near), scouting, near, [*near.keys, "period"])
-    labels = connected_components(members.unionByName(scouted))
+    # A scout looks only ahead in time. Those of the period before find it in turn.
+    probes = _in_periods(scouting, near, steps=[0, 1])
+    scouted = _leader_edges(probes, scouting, near, [*near.keys, "period"])
+    members = lookup_join(placed.select("id", *cell), cells, cell, counts=cells)
+    labels = connected_components(scouted.union(members.select("id", "leader")))
     if not crowded:
         return labels
 
-    missed, count = materialize_counted(_missed_edges(sites, labels, near), "missed-edges")
-    return connected_components(labels.toDF("src", "dst").unionByName(missed)) if count else labels
+    missed = _missed_edges(sites.withColumn("is_crowded", is_crowded), labels, near)
+    missed, count = materialize_counted(missed, "missed-edges")
+    return connected_components(missed.union(labels)) if count else labels
 
 
-def _looking_ahead(sites: DataFrame, near: Nearness) -> DataFrame:
-    """Send each site to its own period and the next. The period before finds it in turn."""
+def _in_periods(sites: DataFrame, near: Nearness, steps: list[int]) -> DataFrame:
+    """Send each site to the periods that lie some steps from its own, if time matters."""
     if near.days is None:
         return sites
-    return sites.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
+    return sites.withColumn("period", F.explode(F.array(*(F.col("period") + n for n in steps))))
 
 
 def _may_join(near: Nearness) -> Column:
-    in_time = F.col("other_first_day") - F.col("last_day") <= (near.days or 0)
-    return in_time & (F.col("leader") != F.col("other_leader"))
+    days_apart = F.greatest(
+        F.col("other_first_day") - F.col("last_day"), F.col("first_day") - F.col("other_last_day")
+    )
+    return (days_apart <= (near.days or 0)) & (F.col("leader") != F.col("other_leader"))
 
 
 def _leader_edges(
@@ -96,17 +101,21 @@ def _missed_edges(sites: DataFrame, labels: DataFrame, near: Nearness) -> DataFr
     """Edges between components that touch although no two of their scouts are neighbours."""
     period = [*near.keys, "period"]
     sites = materialize(relabel(sites.drop("positions"), "leader", labels), "labelled-sites")
-    circles = sites.groupBy(*period, "cell", "leader").agg(
-        *_enclosing_circle(), F.min("first_day").alias("first_day")
-    )
+    crowds = sites.where("is_crowded")
+    circles = crowds.groupBy(*period, "cell", "leader").agg(*_enclosing_circle(), *_span_of_days())
+    circles = materialize(circles, "circles")
     is_in_reach = F.col("chord_m") <= (F.col("other_radius_m") + near.metres) * MARGIN
     frontier = (
-        near_pairs(_looking_ahead(sites, near), circles, _cell_reach(near.metres), period)
+        near_pairs(_in_periods(sites, near, [-1, 0, 1]), circles, _cell_reach(near.metres), period)
         .where(_may_join(near) & is_in_reach)
         .withColumn("cell", F.col("other_cell"))
         .select(*sites.columns)
     )
-    return _leader_edges(frontier, sites, near, [*period, "cell"])
+    return _leader_edges(frontier, crowds, near, [*period, "cell"])
+
+
+def _span_of_days() -> list[Column]:
+    return [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
 
 
 def _enclosing_circle() -> list[Column]:

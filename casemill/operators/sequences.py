@@ -9,16 +9,17 @@ Keys must not be null, and ``order`` must be unique within a key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.execution import materialize, shuffle_partitions
-from casemill.operators.skew import MAX_KEY_ROWS, hot_keys
+from casemill.operators.skew import MAX_KEY_ROWS, HotKeys
 
 _BLOCK = "_block"
-_BLOCKS_PER_PARTITION = 4
+_BLOCKS_PER_TASK = 4
 
 
 def with_predecessor(
@@ -79,13 +80,12 @@ def _cut_large_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_key_rows: int
 ) -> DataFrame:
     """Give the rows of large keys a block number that rises with ``order``."""
-    key_hash = F.xxhash64(*keys)
-    large = dict(hot_keys(rows.groupBy(key_hash.alias("hash")).count(), max_key_rows).collect())
+    large = HotKeys.among(rows.groupBy(*keys).count(), keys, max_key_rows)
     if not large:
         return rows
-    is_large = key_hash.isin(list(large))
-    most_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    blocks = min(most_blocks, 2 * sum(large.values()) // max_key_rows)
+    is_large = large.is_hot()
+    tasks = min(shuffle_partitions(rows.sparkSession), sum(large.sizes.values()) / max_key_rows)
+    blocks = math.ceil(_BLOCKS_PER_TASK * tasks)
     ranges = rows.where(is_large).repartitionByRange(blocks, *keys, *order)
     # Range bounds differ between evaluations, so the numbering is written down once.
     cut = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()), "blocks")

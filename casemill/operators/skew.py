@@ -2,12 +2,16 @@
 
 Adaptive execution splits a skewed partition only if it is large in bytes and, in a join, only if
 both sides come straight from a shuffle. That leaves out a join with an aggregate on the same key,
-and a key that is large only in its number of matches. The operators here salt such keys instead.
+and a key that is large only in its number of matches. The operators here first count the keys,
+and then deal the rows of the *hot* ones into shards. Without hot keys the plain plan remains.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +19,52 @@ from pyspark.sql import functions as F
 from casemill.execution import shuffle_partitions
 
 MAX_KEY_ROWS = 20_000
+MAX_BROADCAST_ROWS = 150_000
 
 _HOT_KEYS_PER_PARTITION = 4
 _MIN_HOT_KEYS = 1_000
 _SHARD = "_shard"
 
 
-def hot_keys(counts: DataFrame, max_rows: int) -> DataFrame:
-    """The largest of the keys whose ``count`` is over ``max_rows``.
+@dataclass(frozen=True)
+class HotKeys:
+    """The sizes of keys with over ``max_rows``. They are known by their hash, as null can be."""
 
-    The list has a fixed bound, so it can be broadcast or collected. It is long enough that a key
-    which misses it holds under a quarter of an average shuffle partition.
-    """
-    bound = max(_MIN_HOT_KEYS, _HOT_KEYS_PER_PARTITION * shuffle_partitions(counts.sparkSession))
-    large = counts.where(F.col("count") > max_rows)
-    return large.orderBy(F.desc("count"), *counts.columns).limit(bound)
+    keys: Sequence[str]
+    max_rows: int
+    sizes: Mapping[int, int]
+
+    @classmethod
+    def among(cls, counts: DataFrame, keys: Sequence[str], max_rows: int) -> HotKeys:
+        """Find the hot keys, given the ``count`` of rows per key.
+
+        Only the largest are fetched, up to a bound that does not depend on the data. A key beyond
+        it holds under a quarter of an average shuffle partition, and needs no special care.
+        """
+        partitions = shuffle_partitions(counts.sparkSession)
+        bound = max(_MIN_HOT_KEYS, _HOT_KEYS_PER_PARTITION * partitions)
+        large = counts.where(F.col("count") > max_rows).select(F.xxhash64(*keys), "count")
+        return cls(keys, max_rows, dict(large.orderBy(F.desc("count")).take(bound)))
+
+    def __bool__(self) -> bool:
+        return bool(self.sizes)
+
+    def is_hot(self) -> Column:
+        """Whether the row's key is one of these."""
+        return self._is_one_of(self.sizes)
+
+    def shard_count(self) -> Column:
+        """The shards that the row's key needs to keep to ``max_rows``, as a power of two."""
+        tiers = defaultdict(list)
+        for key_hash, size in self.sizes.items():
+            tiers[2 ** math.ceil(math.log2(size / self.max_rows))].append(key_hash)
+        counts = (F.when(self._is_one_of(hashes), shards) for shards, hashes in tiers.items())
+        return F.coalesce(*counts, F.lit(1))
+
+    def _is_one_of(self, hashes: Iterable[int]) -> Column:
+        """``Column.isin`` would make several calls into the JVM for each value."""
+        columns = ", ".join(f"`{name}`" for name in self.keys)
+        return F.expr(f"xxhash64({columns}) IN ({', '.join(map(str, hashes))})")
 
 
 def lookup_join(
@@ -45,49 +80,48 @@ def lookup_join(
 
     A caller that knows the ``count`` of rows per key saves a pass by giving it as ``counts``.
     """
-    shards = _Shards(rows.groupBy(*keys).count() if counts is None else counts, keys, max_rows)
-    return shards.deal(rows).join(shards.visit_all(table), [*keys, _SHARD], how).drop(_SHARD)
+    hot = HotKeys.among(rows.groupBy(*keys).count() if counts is None else counts, keys, max_rows)
+    if not hot:
+        return rows.join(table, list(keys), how)
+    shards = hot.shard_count()
+    return _dealt(rows, shards).join(_visiting(table, shards), [*keys, _SHARD], how).drop(_SHARD)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], max_rows: int = 256
+    left: DataFrame, right: DataFrame, keys: Sequence[str], max_rows: int = 1_000
 ) -> DataFrame:
-    """An inner many-to-many join that spreads the matches of crowded keys over many tasks."""
-    shards = _Shards(right.groupBy(*keys).count(), keys, max_rows)
-    return shards.visit_all(left).join(shards.deal(right), [*keys, _SHARD]).drop(_SHARD)
+    """An inner many-to-many join that spreads the matches of crowded keys over all tasks.
+
+    Spark judges such a join by the bytes that its sides were read from, and would broadcast an
+    exploded side or merge the shards again. So ``right`` is counted, and the strategy is set here.
+    """
+    hot = HotKeys.among(right.groupBy(*keys).count(), keys, max_rows)
+    if not hot and right.count() <= MAX_BROADCAST_ROWS:
+        return left.join(F.broadcast(right), list(keys))
+
+    shards, on = hot.shard_count(), [*keys, _SHARD]
+    tasks = shuffle_partitions(left.sparkSession)
+    dealt = _dealt(right, shards).repartition(tasks, *on).hint("merge")
+    return _visiting(left, shards).repartition(tasks, *on).join(dealt, on).drop(_SHARD)
 
 
 def gather_by(
     rows: DataFrame, keys: Sequence[str], max_rows: int = 50_000, max_shards: int = 16
 ) -> DataFrame:
-    """Bring each key's rows together in few tasks, but a crowded key's not in just one.
+    """Bring each key's rows together in few tasks, but a hot key's not in just one.
 
     Spark splits a shard further if it is still large in bytes.
     """
-    shards = _Shards(rows.groupBy(*keys).count(), keys, max_rows)
-    dealt = shards.deal(rows).withColumn(_SHARD, F.col(_SHARD) % max_shards)
-    return dealt.hint("rebalance", *keys, _SHARD).drop(_SHARD)
-
-
-class _Shards:
-    """A split of the hot keys into shards of about ``max_rows``. Any other key has one shard.
-
-    Keys are recognised by their hash, so that a common null is split too.
-    """
+    hot = HotKeys.among(rows.groupBy(*keys).count(), keys, max_rows)
+    shards = F.least(hot.shard_count(), F.lit(max_shards))
+    return _dealt(rows, shards).hint("rebalance", *keys, _SHARD).drop(_SHARD)
 
-    def __init__(self, counts: DataFrame, keys: Sequence[str], max_rows: int) -> None:
-        self._hash = F.xxhash64(*keys)
-        hot = hot_keys(counts.select(self._hash.alias("_hash"), "count"), max_rows)
-        self._sizes = hot.groupBy("_hash").agg(F.ceil(F.sum("count") / max_rows).alias("_shards"))
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """Put each row in one shard of its key, and in the same one if its task is run again."""
-        return self._with_shard(rows, F.pmod(F.xxhash64(*rows.columns), "_shards"))
+def _dealt(rows: DataFrame, shards: Column) -> DataFrame:
+    """Put each row in one shard, and in the same one if its task is run again."""
+    return rows.withColumn(_SHARD, F.pmod(F.xxhash64("*"), shards))
 
-    def visit_all(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every shard of its key."""
-        return self._with_shard(rows, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
 
-    def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
-        sized = rows.join(F.broadcast(self._sizes), self._hash == F.col("_hash"), "left")
-        return sized.fillna({"_shards": 1}).select(*rows.columns, shard.alias(_SHARD))
+def _visiting(rows: DataFrame, shards: Column) -> DataFrame:
+    """Repeat each row for every shard."""
+    return rows.withColumn(_SHARD, F.explode(F.sequence(F.lit(0).cast("bigint"), shards - 1)))

@@ -63,10 +63,11 @@ def test_a_salted_lookup_equals_a_join(spark, events, how, counts_are_known):
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
-def test_a_salted_join_pairs_each_match_once(spark, events):
+@pytest.mark.parametrize("max_rows", [10, 10_000])
+def test_a_salted_join_pairs_each_match_once(spark, events, max_rows):
     left = frame(spark, "key int, side string", [(1, "x"), (1, "x"), (2, "y"), (99, "z")])
     right = frame(spark, SCHEMA, events)
-    joined = salted_join(left, right, ["key"], max_rows=10)
+    joined = salted_join(left, right, ["key"], max_rows)
     assert rows_of(joined) == rows_of(left.join(right, "key"))
 
 
