@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemill.execution import scratch_folder
+from casemill.execution import scratch_folder, scratch_scope
 from casemill.sources.line_stream import LINE_COLUMNS, read_line_stream
 from casemill.streaming.runner import AVAILABLE_NOW
 
@@ -65,6 +65,7 @@ class Replay:
 
 def replay(feed: DataFrame, position: str, job: StreamingJob, deliveries: int = 2) -> None:
     """Stream a whole feed through the job, which stops and resumes between deliveries."""
-    archive = Replay(feed, position)
-    for _ in archive.deliveries(deliveries):
-        archive.catch_up(job)
+    with scratch_scope(feed.sparkSession):
+        archive = Replay(feed, position)
+        for _ in archive.deliveries(deliveries):
+            archive.catch_up(job)

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from casemill.execution import scratch_scope
 from casemill.sources.table_store import StoreWriter, TableStore
 from casemill.sources.warehouse import StreamBatch
 from casemill.streaming.replay import Replay
@@ -38,13 +39,15 @@ def run_restart_drill(lines: DataFrame, target: TableStore, quarantine: TableSto
     The crash comes when that batch's rejects are committed and its tables are written but not
     committed. Afterwards both stores hold exactly what an undisturbed load would have left.
     """
-    archive = Replay(lines, "line_id")
-    load = partial(start_star_load, quarantine=quarantine)
-    for delivery in archive.deliveries(_DELIVERIES):
-        if delivery == _INTERRUPTED_DELIVERY:
-            with expecting_planned_stop():
-                archive.catch_up(partial(load, target=CrashingStore(target.spark, target.root)))
-        archive.catch_up(partial(load, target=target))
+    load = partial(start_star_load, target=target, quarantine=quarantine)
+    crash = partial(load, target=CrashingStore(target.spark, target.root))
+    with scratch_scope(target.spark):
+        archive = Replay(lines, "line_id")
+        for delivery in archive.deliveries(_DELIVERIES):
+            if delivery == _INTERRUPTED_DELIVERY:
+                with expecting_planned_stop():
+                    archive.catch_up(crash)
+            archive.catch_up(load)
 
 
 @contextmanager

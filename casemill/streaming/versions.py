@@ -28,9 +28,13 @@ KEPT_RECORDS = Table(
         "received_at": "timestamp_ntz",
         **sql_types(WIRE_FIELDS),
         "version_no": "int",
-        "fingerprint": "binary",
     },
 )
+LAST_VERSIONS = Table(
+    "last_versions",
+    key=("dr_no",),
+    columns={"dr_no": "bigint", "fingerprint": "binary", "version_no": "int"},
+)
 STATUS_CHANGES = Table(
     "status_changes",
     key=("record_id",),
@@ -64,7 +68,7 @@ def start_dropping_resends(
 
 
 def _fingerprint() -> Column:
-    """A SHA-256 of all fields, so that a batch reads one column of the past instead of 26."""
+    """A SHA-256 of all fields, so that one short value of a report is remembered instead of 26."""
     values = (
         # Adding zero turns -0.0 into 0.0, which is equal to it but is written differently.
         (F.col(field.name) + 0.0).alias(field.name) if field.kind is Kind.DOUBLE else field.name
@@ -74,19 +78,18 @@ def _fingerprint() -> Column:
 
 
 def _keep_new_versions(records: DataFrame, writer: StoreWriter) -> None:
-    earlier = writer.store.lookup(KEPT_RECORDS, records.select("dr_no"))
-    last = latest_per_key(
-        earlier.select("dr_no", "version_no", "fingerprint"), ["dr_no"], ["version_no"]
-    )
+    last = materialize(writer.store.lookup(LAST_VERSIONS, records.select("dr_no")), "last-versions")
     versions = runs(
-        union_all([records, materialize(last, "last-versions")]),
+        union_all([records.select("record_id", "dr_no", "fingerprint"), last]),
         ["dr_no"],
         ["record_id"],
         "fingerprint",
         counts_as=F.coalesce("version_no", F.lit(1)),
     )
     kept = versions.where(_is_streamed()).withColumn("version_no", F.col("run_no"))
-    writer.append(KEPT_RECORDS, kept)
+    kept = materialize(kept.drop("previous_value"), "versions")
+    writer.upsert(LAST_VERSIONS, kept.where(F.col("next_run").isNull()))
+    writer.append(KEPT_RECORDS, records.join(kept.select("record_id", "version_no"), "record_id"))
 
 
 def start_status_changes(
