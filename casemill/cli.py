@@ -64,7 +64,7 @@ def stream_dashboard(args: Namespace) -> None:
     """Keep the dashboard counts current. The first run starts them from the warehouse."""
     store = TableStore(_spark(), args.output)
     if not store.version.number:
-        star = _warehouse(args)
+        star = _existing_warehouse(args)
         dashboard.seed_dashboard(store, star.read(REPORTS), star.read(LINKS))
     _run_stream(args, partial(dashboard.start_dashboard_refresh, store=store))
 
@@ -95,17 +95,18 @@ def csv_to_json(args: Namespace) -> None:
 
 def publish(args: Namespace) -> None:
     """Store the warehouse's reports as plain Parquet, in folders by year and month."""
-    publishing.publish_reports(BARE_REPORTS.conform(_warehouse(args).read(REPORTS)), args.output)
+    reports = _existing_warehouse(args).read(REPORTS)
+    publishing.publish_reports(BARE_REPORTS.conform(reports), args.output)
 
 
 def snapshot(args: Namespace) -> None:
     """Write the warehouse's tables into a data folder, for queries to run on."""
-    write_snapshot(_warehouse(args), args.output)
+    write_snapshot(_existing_warehouse(args), args.output)
 
 
 def compact(args: Namespace) -> None:
     """Rewrite a Parquet warehouse so that reading it needs no merge. Stop its loads first."""
-    TableStore(_spark(), args.input).compact(*STAR_TABLES)
+    _existing_store(args.input).compact(*STAR_TABLES)
 
 
 def query(args: Namespace) -> None:
@@ -223,6 +224,7 @@ def _is_database(location: str) -> bool:
 
 
 def _warehouse(args: Namespace) -> Warehouse:
+    """The warehouse to load into, which may be a new one."""
     if not _is_database(args.warehouse):
         return TableStore(_spark(), args.warehouse)
     database = Database(_spark(), args.warehouse, args.jdbc_properties)
@@ -230,6 +232,20 @@ def _warehouse(args: Namespace) -> Warehouse:
     return database
 
 
+def _existing_warehouse(args: Namespace) -> Warehouse:
+    if _is_database(args.warehouse):
+        return Database(_spark(), args.warehouse, args.jdbc_properties)
+    return _existing_store(args.warehouse)
+
+
+def _existing_store(folder: str) -> TableStore:
+    """A mistyped folder would read as an empty warehouse, and replace good output with nothing."""
+    store = TableStore(_spark(), folder)
+    if not store.version.number:
+        raise SystemExit(f"there is no warehouse in {folder}")
+    return store
+
+
 def _quarantine(args: Namespace) -> TableStore:
     folder = args.quarantine or args.warehouse
     if _is_database(folder):

@@ -19,6 +19,13 @@ class SharedPath:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
+    def contains(self, other: SharedPath) -> bool:
+        """Whether the other path is this one or lies below it."""
+        own, others = (
+            path._system.makeQualified(path._path).toString().rstrip("/") for path in (self, other)
+        )
+        return f"{others}/".startswith(f"{own}/")
+
     def count_matches(self) -> int:
         """The number of files that match this path as a glob pattern."""
         return len(self._system.globStatus(self._path) or ())

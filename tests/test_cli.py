@@ -75,6 +75,12 @@ def test_a_database_needs_a_folder_for_rejects(run):
         run("load @batch jdbc:derby:@database")
 
 
+def test_a_mistyped_warehouse_is_not_published_as_an_empty_one(run, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("publish @mistyped @published")
+    assert not any(tmp_path.iterdir())
+
+
 def test_the_parquet_job_prints_its_output_path(run, exports, tmp_path, capsys):
     run(f"csv-to-parquet {exports} @out")
     assert capsys.readouterr().out.strip() == str(tmp_path / "out")

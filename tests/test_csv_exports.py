@@ -106,6 +106,13 @@ def test_a_failed_write_fails_the_conversion(spark, tmp_path):
         convert_to_parquet(spark, files, str(tmp_path / "file" / "out"))
 
 
+def test_the_output_may_not_hold_the_input(spark, tmp_path):
+    files = write_files(tmp_path / "input", a=[HEADER, "1"])
+    with pytest.raises(ValueError, match="destroy the input"):
+        convert_to_parquet(spark, files, f"file:{tmp_path}/")
+    assert spark.read.parquet(convert_to_parquet(spark, files, str(tmp_path / "in"))).count() == 1
+
+
 def test_a_repeated_backfill_changes_nothing_and_names_its_rejects(spark, store):
     lines = export_lines(spark, a=["Status,DR_NO", "OP,1", "OP,junk"], b=["dr no,STATUS", "1,AR"])
     for _ in range(2):

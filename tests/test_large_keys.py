@@ -9,14 +9,38 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from casemill.execution import side_by_side
 from casemill.operators.ranking import rank_by_count
 from casemill.operators.sequences import runs, with_predecessor
-from casemill.operators.skew import lookup_join, salted_join
+from casemill.operators.skew import HotKeys, gather_by, lookup_join, salted_join
+from casemill.queries import equivalent_sql
+from casemill.queries.catalog import all_queries
+from tests.awkward_folder import write_awkward_folder
 from tests.builders import frame
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 
 SCHEMA = "key int, id int, value string"
 
+QUERIES_THAT_SPLIT_KEYS = (
+    "crime_series",
+    "density_clusters",
+    "stream_address_bursts",
+    "stream_area_alerts",
+    "stream_drop_resends",
+    "stream_enrich_reports",
+    "stream_status_changes",
+    "csv_to_json_lines",
+    "double_filed_reports",
+    "fill_missing_coordinates",
+    "hotspot_regions",
+    "near_repeats",
+    "refresh_changed_months",
+    "repeat_victims",
+    "report_field_changes",
+    "report_status_history",
+    "similar_method_reports",
+)
+
 
 @pytest.fixture(scope="module")
 def events():
@@ -81,6 +105,27 @@ def test_a_salted_lookup_spreads_one_key_over_all_tasks(spark):
     assert max(count for (count,) in rows_of(per_task, "count")) < 3_000
 
 
+def test_only_a_hot_key_is_gathered_in_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(1_000).withColumn("is_hot", F.col("id") % 20 != 0)
+    gathered = gather_by(rows, ["is_hot"], max_rows=100).withColumn("task", F.spark_partition_id())
+    tasks = {(row.is_hot, row.task) for row in gathered.collect()}
+    assert sorted(is_hot for is_hot, _ in tasks) == [False, True, True, True]
+
+
+def test_queries_give_the_same_rows_when_even_small_keys_are_split(spark, tmp_path, monkeypatch):
+    among = HotKeys.among
+    monkeypatch.setattr(HotKeys, "among", lambda counts, keys, _: among(counts, keys, max_rows=4))
+    write_awkward_folder(tmp_path)
+
+    def check(name):
+        result = all_queries()[name](spark, str(tmp_path))
+        assert_matches_sql(result, duckdb_over(tmp_path), equivalent_sql(name))
+
+    side_by_side(spark, check, QUERIES_THAT_SPLIT_KEYS)
+
+
 def test_equal_counts_share_their_rank_and_cumulative_share(spark):
     counts = frame(spark, "name string, n bigint", [("a", 5), ("b", 2), ("c", 2), ("d", 1)])
     assert rows_of(rank_by_count(counts, "n"), "name", "rank", "cumulative_share") == [
