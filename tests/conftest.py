@@ -17,9 +17,11 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session that, like a cluster, runs a failed task again."""
+    derby_log = tmp_path_factory.mktemp("logs") / "derby.log"
     session = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={derby_log}")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.sql.shuffle.partitions", "3")
         # A zone with summer time shows up any result that depends on the session's zone.
