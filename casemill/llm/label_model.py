@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ITERATIONS = 50
+ITERATIONS = 200
 
 _SMOOTHING = 0.5
 
