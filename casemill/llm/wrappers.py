@@ -92,7 +92,8 @@ def induce(pages: Iterable[Node]) -> Slot:
             total[slot] += (prose + 1) * count
             varying[slot] += (prose + 1) * count * (text not in slot.template)
     if total.total():
-        _mark_article(root, total if varying.total() < _VERSION_SHARE * total.total() else varying)
+        are_versions = varying.total() < _VERSION_SHARE * total.total()
+        _mark_article(root, total if are_versions else varying, are_versions)
     return root
 
 
@@ -123,7 +124,7 @@ def _graft(node: Node, slots: dict[Node, Slot]) -> None:
         _graft(child, slots)
 
 
-def _mark_article(root: Slot, prose: Counter[Slot]) -> None:
+def _mark_article(root: Slot, prose: Counter[Slot], are_versions: bool) -> None:
     """Choose the article's subtree, and the headline if that stands outside it."""
     paths, below = list(root.paths()), Counter()
     for path in paths:
@@ -141,7 +142,7 @@ def _mark_article(root: Slot, prose: Counter[Slot]) -> None:
 
     # Articles may share whole paragraphs, so the body and the headline never count as template.
     for *_, slot in article.paths():
-        if slot is richest[-1] or slot.label in ("p", "h1"):
+        if are_versions or slot is richest[-1] or slot.label in ("p", "h1"):
             slot.template = frozenset()
     headlines = [path for path in filled if _tag(path[-1]) == "h1"]
     if headlines and not any(article in path for path in headlines):
