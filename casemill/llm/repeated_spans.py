@@ -45,8 +45,8 @@ def remove_repeated_spans(
     Null counts as empty, and a null id as the largest. Repeated rows are one document and get the
     same result; different texts under one id follow a fixed order. No rows give no rows.
     """
-    if not 0 < min_bytes <= MAX_DEPTH:
-        raise ValueError(f"min_bytes must be between 1 and {MAX_DEPTH}")
+    if not 2 <= min_bytes <= MAX_DEPTH:
+        raise ValueError(f"min_bytes must be between 2 and {MAX_DEPTH}")
     texts = docs.select(*document_key(), F.col("doc_id").cast("long"), text_bytes().alias("text"))
     spans = shared_spans(texts.drop("doc_id"), min_bytes, min_crowd)
     # Both uses of these rows read the same columns, so Spark shuffles the texts only once.
