@@ -16,9 +16,10 @@ from casemill.llm.batches import run_starts
 
 @dataclass(frozen=True)
 class Workspace:
-    """Keeps every array of more than ``block`` items in a mapped file, to be worked in blocks."""
+    """Keeps each array of over ``array_bytes`` in a mapped file, worked ``block`` items at a time."""
 
     block: int = 1 << 18
+    array_bytes: int = 24 << 20
 
     def file(self) -> BinaryIO:
         """A nameless file beside Spark's own spills. Only this task sees it, and it goes with it."""
@@ -27,7 +28,7 @@ class Workspace:
 
     def zeros(self, length: int, dtype: DTypeLike) -> np.ndarray:
         """A new array of zeros."""
-        if length <= self.block:
+        if length * np.dtype(dtype).itemsize <= self.array_bytes:
             return np.zeros(length, dtype)
         with self.file() as file:
             return mapped(file, length, dtype)

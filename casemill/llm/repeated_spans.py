@@ -12,9 +12,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.execution import shuffle_partitions
 from casemill.llm import batches
 from casemill.llm.anchors import MIN_CROWD, shared_spans
 from casemill.llm.external_memory import Workspace, mapped
@@ -53,8 +54,9 @@ def remove_repeated_spans(
     marked = texts.join(_per_document(spans, "shared"), KEY, "left")
 
     pieces = marked.mapInArrow(partial(_cut_pieces, window=min_bytes), _PIECES)
-    pieces = _first_of_each(pieces, "piece", "route")
-    shards = pieces.where(F.col("route").isNotNull()).repartition("route").drop("route")
+    pieces = _first_of_each(pieces, "piece")
+    routed = pieces.where(F.col("route").isNotNull())
+    shards = routed.repartition(shuffle_partitions(docs.sparkSession), "route").drop("route")
     sort = partial(_first_occurrences, window=min_bytes, space=space)
     firsts = shards.sortWithinPartitions(*KEY, "start").mapInArrow(sort, _FIRST_SPANS)
     firsts = firsts.union(_split_crowds(pieces.where(F.col("route").isNull()), min_bytes))
@@ -68,10 +70,10 @@ def _per_document(spans: DataFrame, name: str) -> DataFrame:
     return spans.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(span).alias(name))
 
 
-def _first_of_each(rows: DataFrame, *same: Column | str) -> DataFrame:
+def _first_of_each(rows: DataFrame, content: str) -> DataFrame:
     """Only the earliest of equal pieces can hold a first occurrence. Map tasks drop most others."""
-    earliest = rows.groupBy(*same).agg(F.min(F.struct(*KEY, "start")).alias("place"))
-    return earliest.select("place.*", "*").drop("place")
+    place = F.struct(*(name for name in rows.columns if name != content))
+    return rows.groupBy(content).agg(F.min(place).alias("place")).select("place.*", content)
 
 
 def _split_crowds(pieces: DataFrame, window: int) -> DataFrame:

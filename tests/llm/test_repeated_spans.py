@@ -41,7 +41,7 @@ def removed_by_hand(rows, window):
 @given(st.lists(PHRASES, max_size=8), st.integers(1, 40), st.sampled_from([5, 1_000]))
 def test_suffixes_and_common_prefixes_equal_plain_sorting(phrases, depth, block):
     text = [symbol for phrase, times in phrases for symbol in phrase * times] + [0]
-    suffixes, shared = sort_suffixes(np.array(text, np.uint16), 4, depth, Workspace(block))
+    suffixes, shared = sort_suffixes(np.array(text, np.uint16), 4, depth, Workspace(block, block))
     starts = [text[at : at + depth] for at in suffixes]
     assert sorted(suffixes) == list(range(len(text))) and starts == sorted(starts)
     assert shared.tolist() == [0, *(len(commonprefix(pair)) for pair in pairwise(starts))]
@@ -51,7 +51,7 @@ def test_a_shard_is_sorted_in_less_memory_than_its_text():
     half = np.random.default_rng(1).integers(1, 5, 250_000, np.uint16)
     text = np.concatenate([half, half, np.zeros(1, np.uint16)])
     tracemalloc.start()
-    _, shared = sort_suffixes(text, 5, 30, Workspace(block=2_048))
+    _, shared = sort_suffixes(text, 5, 30, Workspace(block=2_048, array_bytes=4_096))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < text.nbytes / 2
@@ -67,7 +67,7 @@ def test_removed_bytes_equal_brute_force(spark, window, block):
     texts += [base[:60], base[60:120], None, "", "ab" * 3_000, long, f"{long[900:9_000]} {base * 2}"]
     random.shuffle(ids := list(range(len(texts))))
     rows = list(zip(ids, texts, strict=True))
-    found = remove_repeated_spans(documents(spark, rows), window, Workspace(block))
+    found = remove_repeated_spans(documents(spark, rows), window, Workspace(block, block))
     assert_same_rows(rows_of(found), removed_by_hand(rows, window))
 
 
