@@ -28,7 +28,7 @@ _CROWDS_PER_PARTITION = 16
 _STRETCH_BITS = 12
 _SLICE_BYTES = 1 << 17
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SPANS = "ordinal bigint, variant int, start int, stop int, anchor bigint, echoes boolean"
+_SPANS = "ordinal bigint, variant bigint, start int, stop int, anchor bigint, echoes boolean"
 
 
 def shared_spans(texts: DataFrame, window: int, min_crowd: int = MIN_CROWD) -> DataFrame:

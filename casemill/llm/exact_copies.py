@@ -30,13 +30,13 @@ _RUNS = pa.schema(
     {
         "doc_id": pa.int64(),
         "ordinal": pa.int64(),
-        "variant": pa.int32(),
+        "variant": pa.int64(),
         "run": pa.int64(),
         "text_sha256": pa.string(),
         "edge": pa.binary(),
     }
 )
-_RUNS_DDL = "doc_id long, ordinal long, variant int, run long, text_sha256 string, edge binary"
+_RUNS_DDL = "doc_id long, ordinal long, variant long, run long, text_sha256 string, edge binary"
 
 
 def find_exact_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:

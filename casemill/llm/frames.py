@@ -31,7 +31,7 @@ def document_key() -> list[Column]:
     """
     return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ORDINAL)).alias("ordinal"),
-        F.hash(text_bytes(), F.col("doc_id").isNull()).alias("variant"),
+        F.xxhash64(text_bytes(), F.col("doc_id").isNull()).alias("variant"),
     ]
 
 

@@ -26,8 +26,8 @@ MIN_BYTES = 100
 
 _WINDOWS_PER_PIECE = 2_048
 _SEPARATOR, _FIRST_BYTE_SYMBOL = 1, 2
-_PIECES = "ordinal bigint, variant int, start int, route bigint, piece binary"
-_FIRST_SPANS = "ordinal bigint, variant int, start int, stop int"
+_PIECES = "ordinal bigint, variant bigint, start int, route bigint, piece binary"
+_FIRST_SPANS = "ordinal bigint, variant bigint, start int, stop int"
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, stop: int>>, kept binary"
 
 
