@@ -1,55 +1,92 @@
 """Extract the main text of web pages with a wrapper that is induced for each host.
 
-A wrapper is learned from a bounded number of a host's pages, and then travels to all of them, so
-even the largest host is spread over every task.
+Pages are parsed where they lie. Only their layouts and the fingerprints of their texts are
+shuffled and counted, so even the largest host is spread over every task.
 """
 
 from __future__ import annotations
 
-import json
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.execution import materialize
+from casemill.llm import wrappers
 from casemill.llm.frames import pack, sized_lookup, unpack
-from casemill.llm.html_outline import outline
+from casemill.llm.html_outline import Node, outline
 from casemill.llm.urls import url_host
-from casemill.llm.wrappers import Slot, induce, main_text
+from casemill.llm.wrappers import Slot
 from casemill.operators.ranking import top_per_group
 
-PAGES_PER_WRAPPER = 12
+# A text is template if its slot holds it on this share of a host's pages, and on two at least.
+CONSTANT_SHARE = 0.8
+# The slots come from a host's commonest layouts. All its pages are matched with them and counted.
+LAYOUTS_PER_HOST = 32
 
-_CACHED_WRAPPERS = 256
+_CACHED_TREES = 256
+_DESCRIPTION = "layout string, blocks array<struct<node: bigint, text: bigint, prose: bigint>>"
+_BLOCKS = pa.list_(pa.struct(dict.fromkeys(("node", "text", "prose"), pa.int64())))
 
 
-def induce_wrappers(pages: DataFrame, pages_per_wrapper: int = PAGES_PER_WRAPPER) -> DataFrame:
-    """Each ``host`` with its ``wrapper`` as JSON, from a fixed random choice of its pages."""
-    examples = pages.select(_host(), _html(), F.xxhash64("url", "html").alias("lot"))
-    chosen = top_per_group(examples, ["host"], ["lot"], pages_per_wrapper)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "html")))["html"]
-    per_host = chosen.groupBy("host").agg(in_order.alias("pages"))
-    return per_host.select("host", F.arrow_udf(_wrappers, "string")("pages").alias("wrapper"))
+def induce_wrappers(pages: DataFrame) -> DataFrame:
+    """Each ``host`` with its ``wrapper`` as JSON. Copies of a page count once."""
+    described = pages.select(_host(), F.arrow_udf(_describe, _DESCRIPTION)(_html()).alias("page"))
+    outlines = materialize(described.select("host", "page.*").distinct(), "outlines")
+    outlines = outlines.where(F.size("blocks") > 0)
+    trees = materialize(_slot_trees(outlines), "slot-trees")
+    usages = _slot_usage(sized_lookup(outlines, trees, ["host"], _row_bytes("tree")))
+    wrapper = F.arrow_udf(_annotate, "string")("tree", "usages").alias("wrapper")
+    return usages.join(trees, "host").select("host", wrapper)
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Add ``text``: the article in ``html``, without the furniture and the template of its host.
 
     Character references are decoded, white space in a block becomes one space, and the blocks are
-    joined by line feeds; ``<br>`` ends a block. Wrappers are induced from ``pages`` unless given.
+    joined by line feeds; ``<br>`` ends a block. Wrappers come from ``pages`` unless ``known``.
 
     The text is empty if the html is null or has no article. URLs without a host, null among them,
     share one wrapper. A page of an unknown host or layout is judged on its own. Repeated rows get
     the same text, pages of any length are read whole, and no rows give no rows.
     """
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    row_bytes = F.octet_length("host") + F.octet_length("wrapper") + 32
-    wrapped = sized_lookup(pack(pages, _host(), _html()), wrappers, ["host"], row_bytes, "left")
+    known = induce_wrappers(pages) if known is None else known
+    packed = pack(pages, _host(), _html())
+    wrapped = sized_lookup(packed, known, ["host"], _row_bytes("wrapper"), "left")
     text = F.arrow_udf(_main_texts, "string")("wrapper", "html")
     return unpack(wrapped.withColumn("text", text), "text")
 
 
+def _slot_trees(outlines: DataFrame) -> DataFrame:
+    """Each host's ``tree`` of slots, and its number of ``pages``."""
+    layouts = outlines.groupBy("host", "layout").count()
+    common = top_per_group(layouts, ["host"], [F.desc("count"), "layout"], LAYOUTS_PER_HOST)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "layout")))["layout"]
+    listed = common.groupBy("host").agg(in_order.alias("layouts"))
+    sizes = layouts.groupBy("host").agg(F.sum("count").alias("pages"))
+    tree = F.arrow_udf(_align, "string")("layouts").alias("tree")
+    return listed.join(sizes, "host").select("host", "pages", tree)
+
+
+def _slot_usage(outlines: DataFrame) -> DataFrame:
+    """Each host's ``usages``, from how many of its pages hold each text in each slot."""
+    slots = F.arrow_udf(_slot_numbers, "array<bigint>")("tree", "layout")
+    blocks = outlines.withColumn("slots", slots).select("*", F.inline("blocks"))
+    slot = F.get("slots", F.col("node").cast("int")).alias("slot")
+    counts = blocks.groupBy("host", "pages", slot, "text", "prose").count().dropna(subset="slot")
+
+    is_constant = F.col("count") >= F.greatest(F.col("pages") * CONSTANT_SHARE, F.lit(2))
+    prose = F.col("prose") * F.col("count")
+    per_slot = counts.groupBy("host", "slot").agg(
+        F.collect_list(F.when(is_constant, F.col("text"))).alias("template"),
+        F.sum(prose).alias("total"),
+        F.sum(F.when(is_constant, 0).otherwise(prose)).alias("varying"),
+    )
+    usage = F.struct(*wrappers.Usage._fields)
+    return per_slot.groupBy("host").agg(F.collect_list(usage).alias("usages"))
+
+
 def _host() -> Column:
     return url_host(F.col("url")).alias("host")
 
@@ -58,21 +95,52 @@ def _html() -> Column:
     return F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("html")
 
 
-def _wrappers(hosts: pa.Array) -> pa.Array:
-    outlines = ((outline(_decoded(page)) for page in pages) for pages in hosts)
-    plain = (induce(pages).to_plain() for pages in outlines)
-    return pa.array([json.dumps(tree, separators=(",", ":")) for tree in plain], pa.string())
+def _row_bytes(tree: str) -> Column:
+    return F.octet_length("host") + F.octet_length(tree) + 32
+
+
+def _describe(pages: pa.Array) -> pa.Array:
+    """Each page's layout, and the distinct texts of each of its nodes."""
+    layouts, blocks = [], []
+    for page in map(_outline, pages):
+        held = ((n, block) for n, node in enumerate(page.walk()) for block in node.blocks)
+        blocks.append(sorted({(n, wrappers.fingerprint(block), block.prose) for n, block in held}))
+        layouts.append(Slot.layout_of(page).to_json())
+    columns = [pa.array(layouts, pa.string()), pa.array(blocks, _BLOCKS)]
+    return pa.StructArray.from_arrays(columns, ["layout", "blocks"])
+
+
+def _align(hosts: pa.Array) -> pa.Array:
+    trees = (wrappers.align(map(Slot.from_json, layouts.as_py())) for layouts in hosts)
+    return pa.array([tree.to_json() for tree in trees], pa.string())
+
+
+def _slot_numbers(trees: pa.Array, layouts: pa.Array) -> pa.Array:
+    @lru_cache(_CACHED_TREES)
+    def numbers(tree: str, layout: str) -> list[int | None]:
+        return wrappers.slot_numbers(Slot.from_json(tree), Slot.from_json(layout))
+
+    pairs = zip(trees, layouts, strict=True)
+    return pa.array([numbers(a.as_py(), b.as_py()) for a, b in pairs], pa.list_(pa.int64()))
+
+
+def _annotate(trees: pa.Array, hosts: pa.Array) -> pa.Array:
+    annotated = (
+        wrappers.annotate(Slot.from_json(tree), (wrappers.Usage(**usage) for usage in usages))
+        for tree, usages in zip(trees.to_pylist(), hosts.to_pylist(), strict=True)
+    )
+    return pa.array([wrapper.to_json() for wrapper in annotated], pa.string())
 
 
-def _main_texts(wrappers: pa.Array, pages: pa.Array) -> pa.Array:
-    @lru_cache(_CACHED_WRAPPERS)
+def _main_texts(known: pa.Array, pages: pa.Array) -> pa.Array:
+    @lru_cache(_CACHED_TREES)
     def parsed(wrapper: str | None) -> Slot:
-        return Slot.from_plain(json.loads(wrapper)) if wrapper else induce([])
+        return Slot.from_json(wrapper) if wrapper else wrappers.align([])
 
-    pairs = zip(wrappers, pages, strict=True)
-    texts = (main_text(parsed(wrapper.as_py()), outline(_decoded(page))) for wrapper, page in pairs)
+    pairs = zip(known, pages, strict=True)
+    texts = (wrappers.main_text(parsed(wrapper.as_py()), _outline(page)) for wrapper, page in pairs)
     return pa.array(texts, pa.string(), size=len(pages))
 
 
-def _decoded(page: pa.BinaryScalar) -> str:
-    return page.as_py().decode("utf-8-sig", errors="replace")
+def _outline(page: pa.BinaryScalar) -> Node:
+    return outline(page.as_py().decode("utf-8-sig", errors="replace"))

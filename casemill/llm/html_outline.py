@@ -18,9 +18,10 @@ _CONTAINER_TAGS = frozenset(
     "address article center details div dl fieldset figcaption figure form header hgroup main ol"
     " section summary table tbody td tfoot th thead tr ul".split()
 )
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+_INLINE_FURNITURE = frozenset(
+    "audio button canvas label object select svg template video".split()
 )
+_FURNITURE_TAGS = _INLINE_FURNITURE | {"aside", "dialog", "footer", "menu", "nav"}
 _RAW_TEXT_TAGS = "iframe|noscript|script|style|textarea|title"
 _TREE_TAGS = PROSE_TAGS | _CONTAINER_TAGS | _FURNITURE_TAGS
 
@@ -33,14 +34,13 @@ _IMPLIED_ENDS = {
     "th": {"p", "td", "th"},
     "tr": {"p", "td", "th", "tr"},
 }
-_INLINE_FURNITURE = _FURNITURE_TAGS - {"aside", "dialog", "footer", "menu", "nav"}
 
 # Words in a class, id or role that name what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter"
-    " notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe"
-    " widget".split()
+    " consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation"
+    " newsletter notice pagination popup promo related replies share sidebar social sponsor"
+    " sponsored subscribe widget".split()
 )
 
 _MARKUP = re.compile(
@@ -55,7 +55,7 @@ _WORD = re.compile(r"[a-z]+")
 
 
 class Block(NamedTuple):
-    """A run of text between block boundaries, and how many of its characters are not in links."""
+    """A run of text between block boundaries, and its length outside links, at least 1."""
 
     position: int
     text: str
@@ -148,7 +148,7 @@ class _Builder:
         self._skipping = None
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
-                prose = max(len(text) - self._linked, 0)
+                prose = max(len(text) - self._linked, 1)
                 self.open[-1].blocks.append(Block(self._blocks, text, prose))
                 self._blocks += 1
             self._pending, self._linked = [], 0

@@ -1,21 +1,21 @@
-"""Induce a site's wrapper from some of its pages, and apply it to any other.
+"""A site's wrapper: the places in its pages, which of them are template, and which the article.
 
-The outlines of the pages are aligned by simple tree matching (Yang, 1991) into one tree of *slots*.
+The layouts of the pages are aligned by simple tree matching (Yang, 1991) into one tree of *slots*.
 Text that a slot holds on nearly every page is the site's template. The slots whose text varies are
 content, and the smallest subtree around the richest of them is the article.
 """
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple, TypeVar
 
 from casemill.llm.html_outline import PROSE_TAGS, Block, Node
 
-# A text is template if its slot holds it on this share of at least two different pages.
-CONSTANT_SHARE = 0.8
 # Without a landmark, the article is the smallest subtree with this share of the varying prose.
 ARTICLE_SHARE = 0.6
 # Pages whose varying prose is less than this share of all are versions of one article.
@@ -31,25 +31,57 @@ class Slot:
     template: frozenset[int] = frozenset()
     is_article: bool = False
 
+    @classmethod
+    def layout_of(cls, node: Node) -> Slot:
+        """An outline without its text."""
+        return cls(node.label, [cls.layout_of(child) for child in node.children])
+
+    @classmethod
+    def from_json(cls, text: str) -> Slot:
+        """The reverse of ``to_json``."""
+
+        def build(label: str, children: list, template: list[int], is_article: bool) -> Slot:
+            return cls(label, [build(*each) for each in children], frozenset(template), is_article)
+
+        return build(*json.loads(text))
+
+    def to_json(self) -> str:
+        """The tree as nested lists."""
+
+        def plain(slot: Slot) -> list:
+            return [slot.label, slot.children, sorted(slot.template), slot.is_article]
+
+        return json.dumps(self, default=plain, separators=(",", ":"))
+
     def paths(self, *above: Slot) -> Iterator[tuple[Slot, ...]]:
         """The path from the root to this slot, and to each one below it."""
         yield (path := (*above, self))
         for child in self.children:
             yield from child.paths(*path)
 
-    def to_plain(self) -> list:
-        """The tree as nested lists, for JSON."""
-        children = [child.to_plain() for child in self.children]
-        return [self.label, children, sorted(self.template), self.is_article]
+    def walk(self) -> list[Slot]:
+        """This slot and all below it. A slot's number is its place in the root's list."""
+        return [path[-1] for path in self.paths()]
+
+
+class Usage(NamedTuple):
+    """What a site puts in a slot: its constant texts, all its prose, and the prose that varies."""
+
+    slot: int
+    template: Collection[int]
+    total: int
+    varying: int
 
-    @classmethod
-    def from_plain(cls, plain: list) -> Slot:
-        """The reverse of ``to_plain``."""
-        label, children, template, is_article = plain
-        return cls(label, list(map(cls.from_plain, children)), frozenset(template), is_article)
 
+Tree = TypeVar("Tree", Node, Slot)
 
-def match(slot: Slot, node: Node) -> list[tuple[Node, Slot]]:
+
+def fingerprint(block: Block) -> int:
+    """A number that stands for the block's text."""
+    return len(block.text) << 32 | zlib.crc32(block.text.encode())
+
+
+def match(slot: Slot, node: Tree) -> list[tuple[Tree, Slot]]:
     """Simple tree matching: the most pairs of equal labels that keep ancestry and sibling order."""
     if slot.label != node.label:
         return []
@@ -71,26 +103,28 @@ def match(slot: Slot, node: Node) -> list[tuple[Node, Slot]]:
     return matched
 
 
-def induce(pages: Iterable[Node]) -> Slot:
-    """The wrapper of some outlines. Copies of a page count once; one page has no template."""
-    root, seen = Slot("body"), set()
-    texts: dict[Slot, Counter[tuple[int, int]]] = {}
-    for page in pages:
-        held = {node: {(_fingerprint(b), b.prose) for b in node.blocks} for node in page.walk()}
-        if (content := frozenset().union(*held.values())) and content not in seen:
-            seen.add(content)
-            slots = dict(match(root, page))
-            _graft(page, slots)
-            for node, blocks in held.items():
-                texts.setdefault(slots[node], Counter()).update(blocks)
-
-    needed = max(2, CONSTANT_SHARE * len(seen))
-    total, varying = Counter(), Counter()
-    for slot, counts in texts.items():
-        slot.template = frozenset(text for (text, _), count in counts.items() if count >= needed)
-        for (text, prose), count in counts.items():
-            total[slot] += (prose + 1) * count
-            varying[slot] += (prose + 1) * count * (text not in slot.template)
+def align(layouts: Iterable[Slot]) -> Slot:
+    """One tree of slots that has a place for every node of every layout."""
+    root = Slot("body")
+    for layout in layouts:
+        _graft(layout, dict(match(root, layout)))
+    return root
+
+
+def slot_numbers(root: Slot, layout: Slot) -> list[int | None]:
+    """For each node of a layout, the number of the slot that it matches, if any."""
+    slots = dict(match(root, layout))
+    numbers = {slot: number for number, slot in enumerate(root.walk())}
+    return [numbers.get(slots.get(node)) for node in layout.walk()]
+
+
+def annotate(root: Slot, usages: Iterable[Usage]) -> Slot:
+    """Turn a tree of slots into a wrapper, by marking its template and its article."""
+    slots, total, varying = root.walk(), Counter(), Counter()
+    for usage in usages:
+        slot = slots[usage.slot]
+        slot.template = frozenset(usage.template)
+        total[slot], varying[slot] = usage.total, usage.varying
     if total.total():
         are_versions = varying.total() < _VERSION_SHARE * total.total()
         _mark_article(root, total if are_versions else varying, are_versions)
@@ -105,13 +139,18 @@ def main_text(wrapper: Slot, page: Node) -> str:
     pairs = match(wrapper, page)
     for node, slot in pairs:
         if slot.template:
-            node.blocks = [block for block in node.blocks if _fingerprint(block) not in slot.template]
+            node.blocks = [each for each in node.blocks if fingerprint(each) not in slot.template]
     if not _article_blocks((node, slot) for node, slot in pairs if node.tag != "h1"):
-        pairs = match(induce([page]), page)
+        pairs = match(_own_wrapper(page), page)
     return "\n".join(block.text for block in sorted(_article_blocks(pairs)))
 
 
-def _graft(node: Node, slots: dict[Node, Slot]) -> None:
+def _own_wrapper(page: Node) -> Slot:
+    prose = (sum(block.prose for block in node.blocks) for node in page.walk())
+    return annotate(Slot.layout_of(page), (Usage(n, (), own, own) for n, own in enumerate(prose)))
+
+
+def _graft(node: Slot, slots: dict[Slot, Slot]) -> None:
     """Give each unmatched node below a matched one a new slot, after its sibling's."""
     siblings, place = slots[node].children, 0
     for child in node.children:
@@ -141,7 +180,7 @@ def _mark_article(root: Slot, prose: Counter[Slot], are_versions: bool) -> None:
     article.is_article = True
 
     # Articles may share whole paragraphs, so the body and the headline never count as template.
-    for *_, slot in article.paths():
+    for slot in article.walk():
         if are_versions or slot is richest[-1] or slot.label in ("p", "h1"):
             slot.template = frozenset()
     headlines = [path for path in filled if _tag(path[-1]) == "h1"]
@@ -160,7 +199,3 @@ def _is_container(slot: Slot) -> bool:
 
 def _tag(slot: Slot) -> str:
     return slot.label.partition(" ")[0]
-
-
-def _fingerprint(block: Block) -> int:
-    return zlib.crc32(block.text.encode())

@@ -10,15 +10,24 @@ from hypothesis import strategies as st
 
 from casemill.llm.html_extraction import extract_main_text
 from casemill.llm.html_outline import outline
-from casemill.llm.wrappers import induce, main_text, match
+from casemill.llm.wrappers import Slot, align, main_text, match
 from tests.llm.corpus import assert_keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
 TAG_SOUP = "<p> </p> <div> </div> <a <!-- --> <script> <li> <h1> <nav> <main> <article> x & < > ' ="
 
 
-def text_of(page, *examples):
-    return main_text(induce(map(outline, examples)), outline(page))
+def text_of(page):
+    return main_text(align([]), outline(page))
+
+
+def site(spark, *pages):
+    rows = [(n, "https://site.example/", page) for n, page in enumerate(pages)]
+    return spark.createDataFrame(rows, "page_id int, url string, html string").coalesce(2)
+
+
+def first_text(spark, *pages):
+    return extract_main_text(site(spark, *pages)).where("page_id = 0").first().text
 
 
 def unmarked_page(headline, *paragraphs):
@@ -26,7 +35,7 @@ def unmarked_page(headline, *paragraphs):
     body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
     return (
         f"<div>The Daily Example, since 1999</div><div><a href=/x>{headline} and more</a></div>"
-        f"<div><h1>{headline}</h1><div>Tell your friends!</div>{body}<div>All rights kept.</div></div>"
+        f"<div><h1>{headline}</h1><div>Tell your friends!</div>{body}<div>The end.</div></div>"
         f"<div>{'This long legal note is on every page. ' * 30}</div>"
     )
 
@@ -46,7 +55,7 @@ def unmarked_page(headline, *paragraphs):
     ],
 )
 def test_a_single_page(page, expected):
-    assert text_of(page) == text_of(page, page) == expected
+    assert text_of(page) == expected
 
 
 def test_furniture_goes_even_where_it_varies_and_outweighs_the_article():
@@ -61,25 +70,28 @@ def test_furniture_goes_even_where_it_varies_and_outweighs_the_article():
 
 
 def test_tree_matching_keeps_the_order_of_siblings():
-    wrapper = induce([outline("<ul><li>a</ul><div><p>b<h2>c</h2></div><ol></ol>")])
+    wrapper = Slot.layout_of(outline("<ul><li>a</ul><div><p>b<h2>c</h2></div><ol></ol>"))
     pairs = match(wrapper, outline("<div></div><div><p>x<h2>y</h2></div><ul></ul><ol></ol>"))
     assert sorted(slot.label for _, slot in pairs) == ["body", "div", "h2", "ol", "p"]
 
 
-def test_copies_and_shared_paragraphs_are_not_taken_for_template():
+def test_copies_and_shared_paragraphs_are_not_taken_for_template(spark):
     random = Random(2)
     body = prose(random, 400)
     versions = [f"<article><h1>Take {n}</h1><h2>Part</h2><div>{body}</div>" for n in range(3)]
-    assert text_of(versions[0], *[versions[0]] * 5) == f"Take 0\nPart\n{body}"
-    assert text_of(versions[0], *versions) == f"Take 0\nPart\n{body}"
+    assert first_text(spark, *[versions[0]] * 5) == f"Take 0\nPart\n{body}"
+    assert first_text(spark, *versions) == f"Take 0\nPart\n{body}"
     quoting = [f"<article><p>{prose(random, 20)}<p>A much quoted line." for _ in range(5)]
-    assert text_of(quoting[0], *quoting).endswith("\nA much quoted line.")
+    assert first_text(spark, *quoting).endswith("\nA much quoted line.")
 
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(TAG_SOUP.split())).map("".join), min_size=1, max_size=4))
 def test_tag_soup_never_fails(pages):
-    assert "\n\n" not in text_of(*pages)
+    layouts = [Slot.layout_of(outline(page)) for page in pages]
+    root = Slot.from_json(align(layouts).to_json())
+    assert all(len(match(root, layout)) == len(layout.walk()) for layout in layouts)
+    assert "\n\n" not in text_of(pages[0])
 
 
 def test_each_host_s_template_is_learned_and_removed(spark):
