@@ -16,7 +16,6 @@ from casemill.llm import batches
 
 STEM_BYTES = range(3, 10)
 STEM_MARK = b"*"
-MAX_CUES = 20_000
 
 # A cue must be this precise, and its counts this surprising (in nats) if it meant nothing.
 MIN_PRECISION = 0.6
@@ -47,7 +46,8 @@ def cues_of(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def mine_cues(examples: DataFrame, toxic_share: float) -> list[Cue]:
     """The cues of documents with a ``text`` and a ``label`` of 0 or 1, the best supported first.
 
-    Words that merely occur beside toxic ones, as in many copies of one text, earn too little credit.
+    Words that merely occur beside toxic ones, as in many copies of one text, earn too little
+    credit. Every cue that qualifies is kept, so the size of the examples bounds their number.
     """
     if not 0 < toxic_share < 1:
         return []
@@ -59,7 +59,7 @@ def mine_cues(examples: DataFrame, toxic_share: float) -> list[Cue]:
         clean * F.log((1 - precision) / (1 - toxic_share)), F.lit(0.0)
     )
     telling = counts.where((precision >= MIN_PRECISION) & (evidence >= MIN_EVIDENCE))
-    ranked = telling.orderBy(evidence.desc(), "cue").select("cue", precision).take(MAX_CUES)
+    ranked = telling.orderBy(evidence.desc(), "cue").select("cue", precision).collect()
     candidates = [Cue(bytes(cue), share) for cue, share in ranked]
 
     texts = pa.array([cue.text for cue in candidates], pa.large_binary())
