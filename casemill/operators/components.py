@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.execution import materialize, materialize_counted, shuffle_partitions
+from casemill.execution import (
+    materialize,
+    materialize_counted,
+    materialize_outcome,
+    shuffle_partitions,
+)
 from casemill.operators.skew import lookup_join
 
 EDGES_PER_TASK = 200_000
@@ -25,8 +31,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     ``edges`` has the bigint columns ``src`` and ``dst``. In each pass, every task contracts the
     components of its own share of the edges. A node that several tasks saw joins their roots, and
     these joins are the graph of the next pass. A node with very many edges is spread over tasks
-    like any other range of edges.
+    like any other range of edges. Only the labels outlast the call.
     """
+    label = partial(_label_in_passes, edges, edges_per_task)
+    return materialize_outcome(edges.sparkSession, label, "labels")
+
+
+def _label_in_passes(edges: DataFrame, edges_per_task: int) -> DataFrame:
     passes = []
     while True:
         edges, count = materialize_counted(edges.where(F.col("src") != F.col("dst")), "edges")
@@ -35,12 +46,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         renaming, edges = _contract(edges, shares=2 * count / edges_per_task)
         passes.append(renaming)
 
-    labels = materialize(_label_each_partition(edges.coalesce(1)), "labels")
+    labels = _label_each_partition(edges.coalesce(1))
+    if not passes:
+        return labels
+    labels = materialize(labels, "labels")
     for renaming in reversed(passes):
         merged = lookup_join(renaming, labels.toDF("component", "merged"), ["component"], "left")
         component = F.coalesce("merged", "component").alias("component")
         labels = materialize(merged.select("node", component), "labels")
-    return materialize(_named_after_lowest_node(labels), "labels") if passes else labels
+    return _named_after_lowest_node(labels)
 
 
 def _contract(edges: DataFrame, shares: float) -> tuple[DataFrame, DataFrame]:

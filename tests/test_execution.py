@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import MagicMock, Mock
 
 import pytest
 
 from casemill import execution
+from casemill.operators.components import connected_components
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
@@ -43,3 +44,20 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert execution.side_by_side(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         execution.side_by_side(spark, lambda n: 1 / n, [1, 0])
+
+
+def test_a_local_session_without_a_shared_folder_is_left_unchanged():
+    local = MagicMock()
+    local.conf.get.return_value = local.sparkContext.getCheckpointDir.return_value = None
+    local.sparkContext.master = "local[2]"
+    assert execution.scratch_folder(local, "numbers").startswith("file:")
+    assert not local.sparkContext.setCheckpointDir.called and not local.conf.set.called
+
+
+def test_only_the_labels_outlast_the_search_for_components(spark):
+    chain = spark.range(200).selectExpr("id AS src", "id + 1 AS dst")
+    with execution.scratch_scope(spark):
+        labels = connected_components(chain, edges_per_task=50)
+        scope = Path(execution.scratch_folder(spark, "probe")).parent
+        assert [folder.name.split("-")[0] for folder in scope.iterdir()] == ["labels"]
+        assert labels.where("component = 0").count() == 201
