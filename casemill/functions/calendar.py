@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def week_start(date: Column) -> Column:
     return F.trunc(date, "week")
 
 
+def weeks_since(date: Column, start: datetime.date) -> Column:
+    """The number of the date's week, where week 0 begins on ``start``."""
+    return F.floor(F.datediff(date, F.lit(start)) / 7).cast("int")
+
+
 def month_number(date: Column) -> Column:
     """A number that rises by one with each calendar month."""
     return F.year(date) * 12 + F.month(date) - 1
@@ -35,12 +40,12 @@ def quarter_number(date: Column) -> Column:
     return F.year(date) * 4 + F.quarter(date) - 1
 
 
-def whole_units(elapsed: Column, unit: timedelta) -> Column:
+def whole_units(elapsed: Column, unit: datetime.timedelta) -> Column:
     """How many times ``unit`` fits into an interval."""
     return F.call_function("div", elapsed, F.lit(unit))
 
 
-def time_slot(timestamp: Column, length: timedelta) -> Column:
+def time_slot(timestamp: Column, length: datetime.timedelta) -> Column:
     """A number that rises by one with each ``length`` of time, whatever the session's zone."""
     return whole_units(timestamp - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"), length)
 

@@ -76,7 +76,7 @@ def _fit(cases: DataFrame, count: int) -> PipelineModel:
         regParam=PRIOR_PRECISION / count, standardization=False, maxIter=MAX_ITERATIONS
     )
     labelled = cases.withColumn("label", F.col("arrested").cast("double"))
-    return Pipeline(stages=[token_vectorizer(), regression]).fit(labelled)
+    return Pipeline(stages=[token_vectorizer(cases), regression]).fit(labelled)
 
 
 def area_under_roc(scores: DataFrame, label: str, probability: str) -> float | None:

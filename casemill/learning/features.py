@@ -1,7 +1,7 @@
 """Reports as bags of tokens, such as ``premises=118``, which is how the models see them.
 
-Every trait is categorical, so a value that a model has never seen is simply a token that it
-ignores.
+Every trait is categorical, and every token is hashed to a feature, so none is ever dropped and
+a value that a model has never seen needs no special care.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +17,8 @@ from casemill.functions.calendar import day_period, hour_of, is_clock_time, week
 from casemill.functions.reports import delay_days, has_weapon
 
 # Bounds the size of every model, whatever junk codes the feed brings.
-MAX_VOCABULARY = 2**16
+MAX_WEIGHTS = 2**22
+FEATURES_PER_TOKEN = 32
 
 
 @dataclass(frozen=True)
@@ -54,11 +55,15 @@ def code_tokens(name: str, codes: Column) -> Column:
     return F.transform(codes, lambda code: F.concat(F.lit(f"{name}="), code.cast("string")))
 
 
-def token_vectorizer() -> CountVectorizer:
-    """The stage that turns ``tokens`` into ``features``, one flag per known token."""
-    return CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=MAX_VOCABULARY, binary=True
-    )
+def token_vectorizer(cases: DataFrame, vectors: int = 1) -> HashingTF:
+    """The stage that turns ``tokens`` into ``features``, for a model of so many weight ``vectors``.
+
+    There are enough features to make collisions among the cases' tokens rare, as far as the bound
+    on a model's size allows.
+    """
+    tokens = cases.select(F.explode("tokens")).distinct().count()
+    features = min(max(tokens, 1) * FEATURES_PER_TOKEN, max(MAX_WEIGHTS // vectors, 1))
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
 
 
 def with_offences(reports: DataFrame, links: DataFrame) -> DataFrame:

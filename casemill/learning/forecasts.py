@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from casemill.analytics.hotspots import cell_counts
 from casemill.execution import materialize
-from casemill.functions.calendar import quarter_number
+from casemill.functions.calendar import quarter_number, weeks_since
 from casemill.functions.geo import CELL, CELL_DEGREES
 from casemill.learning.features import Evaluated
 
@@ -25,11 +25,11 @@ log = logging.getLogger(__name__)
 
 WEEKS_PER_YEAR = 365.25 / 7
 
-# Trend and season are fitted on this many weeks, and only if two years of them have reports.
-FITTED_WEEKS = 260
-MIN_SEASONAL_WEEKS = 104
-
-AREA_HALF_LIFE_WEEKS = 39
+# The prior standard deviation of the yearly trend and of each seasonal wave, on the log scale.
+PRIOR_SPREAD = 0.1
+# The weeks over which the present level may be averaged, and the standard errors that tell a shift.
+LEVEL_STRETCHES = (8, 14, 26, 52)
+LEVEL_TOLERANCE = 3.5
 CELL_HALF_LIFE_QUARTERS = 5
 
 BASELINE_WEEKS = 52
@@ -48,8 +48,9 @@ def area_weekly_forecast(reports: DataFrame, first_monday: date, weeks: int = 12
 
     city = F.lit(forecast_city(counts, weeks).tolist())
     baseline = F.sum(F.when(week >= -BASELINE_WEEKS, count).otherwise(0)) / BASELINE_WEEKS
+    recency = F.when(week >= -BASELINE_WEEKS, 2 + week / BASELINE_WEEKS).otherwise(0)
     forecasts = (
-        _recent_shares(counts, ["areaid"], "week", AREA_HALF_LIFE_WEEKS, baseline)
+        _recent_shares(counts, ["areaid"], "week", recency, baseline)
         .select("*", F.posexplode(city).alias("week", "city"))
         .join(counts, ["areaid", "week"], "left")
         .select(
@@ -79,8 +80,9 @@ def hotspot_forecast(
     city = float(forecast_city(counts, weeks=13).mean() * WEEKS_PER_YEAR / 4)
     baseline = F.sum(F.when(quarter >= -BASELINE_QUARTERS, count).otherwise(0)) / BASELINE_QUARTERS
     actual = counts.where(quarter == 0).groupBy(*CELL).agg(F.sum(count).alias("actual"))
+    recency = F.pow(2.0, quarter / CELL_HALF_LIFE_QUARTERS)
     forecasts = (
-        _recent_shares(counts, CELL, "quarter", CELL_HALF_LIFE_QUARTERS, baseline)
+        _recent_shares(counts, CELL, "quarter", recency, baseline)
         .join(actual, list(CELL), "left")
         .fillna({"actual": 0})
         .select(*CELL, "actual", (F.col("share") * city).alias("forecast"), "baseline")
@@ -91,49 +93,75 @@ def hotspot_forecast(
 def forecast_city(counts: DataFrame, weeks: int) -> np.ndarray:
     """The expected total of ``reports`` in weeks 0 and on, from the counts of negative ``week``.
 
-    Spark adds up the weeks; only their totals, a few hundred numbers, leave the cluster.
+    Every week from the first report on shapes trend and season, empty ones as 0, and recent
+    weeks set the level. Spark adds up the weeks; one number for each leaves the cluster.
     """
-    history = counts.where(F.col("week").between(-FITTED_WEEKS, -1))
-    totals = sorted(history.groupBy("week").agg(F.sum("reports")).collect())
+    totals = counts.where(F.col("week") < 0).groupBy("week").agg(F.sum("reports")).collect()
     if not totals:
         return np.zeros(weeks)
-    past, observed = np.array(totals, dtype=float).T
-    if len(totals) < MIN_SEASONAL_WEEKS:
-        recent = past >= -BASELINE_WEEKS
-        return np.full(weeks, observed[recent].sum() / min(BASELINE_WEEKS, -past[0]))
-    coefficients = _robust_fit(_trend_and_season(past), np.log(observed))
-    return np.exp(_trend_and_season(np.arange(weeks)) @ coefficients)
+    occupied, reports = np.array(totals).T
+    past = np.arange(occupied.min(), 0)
+    observed = np.bincount(occupied - past[0], reports, len(past))
+
+    coefficients = _poisson_fit(_trend_and_season(past), observed)
+    fitted, coming = (np.exp(_trend_and_season(w) @ coefficients) for w in (past, np.arange(weeks)))
+    return coming * _current_level(observed / fitted)
+
+
+def _current_level(ratios: np.ndarray) -> float:
+    """The mean over the longest recent stretch that no shorter one contradicts (Lepski's rule).
+
+    Noise is judged by the changes from week to week, which a lasting shift hardly adds to.
+    """
+    year = ratios[-LEVEL_STRETCHES[-1] :]
+    variance = np.sum(np.diff(year) ** 2) / (2 * len(year))
+    low, high, level = -np.inf, np.inf, 0.0
+    for weeks in LEVEL_STRETCHES:
+        if not low <= year[-weeks:].mean() <= high:
+            break
+        level, reach = year[-weeks:].mean(), LEVEL_TOLERANCE * np.sqrt(variance / weeks)
+        low, high = max(low, level - reach), min(high, level + reach)
+    return level
 
 
 def _trend_and_season(weeks: np.ndarray) -> np.ndarray:
+    """The trend levels off in the far past, so that a stray ancient date cannot steer it."""
     years = weeks / WEEKS_PER_YEAR
     waves = [wave(2 * np.pi * cycles * years) for cycles in (1, 2) for wave in (np.sin, np.cos)]
-    return np.column_stack([np.ones_like(years), years, *waves])
+    return np.column_stack([np.ones_like(years), np.arcsinh(years), *waves])
 
 
-def _robust_fit(design: np.ndarray, target: np.ndarray, iterations: int = 20) -> np.ndarray:
-    """Huber regression by reweighted least squares, so that freak weeks count for little."""
-    weights = np.ones_like(target)
+def _poisson_fit(design: np.ndarray, counts: np.ndarray, iterations: int = 30) -> np.ndarray:
+    """Poisson regression with a normal prior on all but the first coefficient, by Newton's method.
+
+    The counts weigh less the more whole quarters stray from the fit. So a short, broken or erratic
+    history leaves trend and season near none, without any threshold on its length.
+    """
+    prior = np.diag([0, *[PRIOR_SPREAD**-2] * (design.shape[1] - 1)])
+    quarters = np.arange(0, len(counts), 13)
+    coefficients = np.zeros(design.shape[1])
+    coefficients[0] = np.log(counts.mean())
     for _ in range(iterations):
-        root = np.sqrt(weights)
-        coefficients = np.linalg.lstsq(design * root[:, None], target * root, rcond=None)[0]
-        errors = np.abs(target - design @ coefficients)
-        tolerated = max(2 * np.median(errors), 1e-9)
-        weights = tolerated / np.maximum(errors, tolerated)
+        expected = np.exp(design @ coefficients)
+        misses, sizes = (np.add.reduceat(x, quarters) for x in (counts - expected, expected))
+        dispersion = max(1, np.average(misses**2 / sizes, weights=2 * sizes + misses))
+        curvature = design.T * expected @ design / dispersion + prior
+        slope = design.T @ (counts - expected) / dispersion - prior @ coefficients
+        coefficients += np.linalg.solve(curvature, slope).clip(-1, 1)
     return coefficients
 
 
 def _weeks_since(start: date) -> Column:
-    return F.floor(F.datediff("dateocc", F.lit(start)) / 7).cast("int").alias("week")
+    return weeks_since(F.col("dateocc"), start).alias("week")
 
 
 def _recent_shares(
-    counts: DataFrame, place: Sequence[str], period: str, half_life: float, baseline: Column
+    counts: DataFrame, place: Sequence[str], period: str, recency: Column, baseline: Column
 ) -> DataFrame:
-    """Each place's ``share`` of the reports in negative periods, the recent ones weighing more."""
+    """Each place's ``share`` of the reports in negative periods, which weigh by ``recency``."""
     past = counts.where(F.col(period) < 0)
     periods = past.groupBy(period).agg(F.sum("reports").alias("total"))
-    periods = periods.withColumn("weight", F.pow(2.0, F.col(period) / half_life))
+    periods = periods.withColumn("weight", recency)
     weighted = F.sum(F.col("weight") * F.col("reports") / F.col("total"))
     share = F.try_divide("weighted", periods.agg(F.sum("weight")).scalar())
     return (

@@ -23,8 +23,9 @@ from casemill.learning.features import (
 
 log = logging.getLogger(__name__)
 
-# Each offence uses few of the many tokens, so the usual add-one smoothing would drown rare ones.
-SMOOTHING = 0.1
+# Each offence uses few of the many features, so the usual add-one smoothing would drown rare ones.
+# Instead, this many imagined tokens are spread over all features.
+PRIOR_TOKENS = 500
 
 
 def suggest_offence_codes(
@@ -72,9 +73,11 @@ def suggest_offence_codes(
 def _fit(cases: DataFrame) -> PipelineModel:
     examples = cases.select("tokens", F.explode("offences").alias("crmcd"))
     codes = StringIndexer(inputCol="crmcd", outputCol="label").fit(examples)
+    vectorizer = token_vectorizer(cases, len(codes.labels))
+    smoothing = PRIOR_TOKENS / vectorizer.getNumFeatures()
     stages = [
-        token_vectorizer(),
-        NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol=""),
+        vectorizer,
+        NaiveBayes(smoothing=smoothing, probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="suggestion", labels=codes.labels),
     ]
     return Pipeline(stages=stages).fit(codes.transform(examples))

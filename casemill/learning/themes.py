@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.execution import materialize, materialize_counted
 from casemill.functions.reports import method_codes
 from casemill.learning.features import code_tokens, token_vectorizer, trait_tokens
+from casemill.operators.ranking import top_per_group
 
 TOKENS_PER_DESCRIPTION = 5
 MAX_ITERATIONS = 15
 
+# K-means holds several times as many centres while it chooses where to start.
+_CANDIDATES_PER_THEME = 8
+
 
 def method_themes(reports: DataFrame, themes: int = 20, seed: int = 7) -> DataFrame:
     """Put each report in one of at most ``themes``, each described by its strongest tokens.
@@ -33,21 +36,28 @@ def method_themes(reports: DataFrame, themes: int = 20, seed: int = 7) -> DataFr
 
     weighting = Pipeline(
         stages=[
-            token_vectorizer(),
+            token_vectorizer(cases, _CANDIDATES_PER_THEME * themes),
             IDF(inputCol="features", outputCol="weighted"),
             Normalizer(inputCol="weighted", outputCol="direction"),
         ]
     ).fit(cases)
-    vectors = materialize(weighting.transform(cases).select("dr_no", "direction"), "vectors")
+    vectors = weighting.transform(cases).select("dr_no", "tokens", "direction")
+    vectors = materialize(vectors, "vectors")
     k_means = KMeans(featuresCol="direction", k=themes, maxIter=MAX_ITERATIONS, seed=seed)
-    model = k_means.fit(vectors)
-
-    vocabulary = np.array(weighting.stages[0].vocabulary)
-    descriptions = [
-        " ".join(vocabulary[np.argsort(-centre, kind="stable")[:TOKENS_PER_DESCRIPTION]])
-        for centre in model.clusterCenters()
-    ]
-    theme = F.col("prediction")
-    return model.transform(vectors).select(
-        "dr_no", (theme + 1).alias("theme_id"), F.lit(descriptions)[theme].alias("theme")
-    )
+    theme_id = (F.col("prediction") + 1).alias("theme_id")
+    assigned = k_means.fit(vectors).transform(vectors).select("dr_no", "tokens", theme_id)
+    assigned = materialize(assigned, "themes")
+    described = assigned.join(F.broadcast(_descriptions(assigned, count)), "theme_id")
+    return described.select("dr_no", "theme_id", "theme")
+
+
+def _descriptions(assigned: DataFrame, reports: int) -> DataFrame:
+    """One row per theme, with the tokens that are commonest in it for their rarity overall."""
+    uses = assigned.select("theme_id", F.explode("tokens").alias("token"))
+    overall = F.sum("count").over(Window.partitionBy("token"))
+    strength = F.col("count") * F.log((reports + 1) / (overall + 1))
+    weighed = uses.groupBy("theme_id", "token").count().withColumn("strength", strength)
+    strongest = [F.desc("strength"), "token"]
+    top = top_per_group(weighed, ["theme_id"], strongest, TOKENS_PER_DESCRIPTION)
+    tokens = F.sort_array(F.collect_list(F.struct("position", "token")))["token"]
+    return top.groupBy("theme_id").agg(F.array_join(tokens, " ").alias("theme"))

@@ -1,4 +1,7 @@
-"""Models fitted on the warehouse snapshot. They log how well they do on the held-out period."""
+"""Models fitted on the warehouse snapshot. They log how well they do on the held-out period.
+
+A model is saved to the new folder ``model_path``, or else to scratch space that does not last.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.execution import scratch_folder
-from casemill.learning import arrests, forecasts, offence_codes, outliers, themes
+from casemill.learning import arrests, forecasts, nowcasts, offence_codes, outliers, themes
 from casemill.queries.data_folder import DataFolder
 
 HELD_OUT_YEAR = date(2023, 1, 1)
@@ -16,20 +19,20 @@ HELD_OUT_WEEKS = date(2023, 10, 9)
 
 
 def arrest_likelihood(
-    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_YEAR
+    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_YEAR, model_path: str | None = None
 ) -> DataFrame:
     """The chance of an arrest for each report from ``cutoff`` on, beside what happened."""
     data = DataFolder(spark, data_dir)
-    model_path = scratch_folder(spark, "arrest-model")
+    model_path = model_path or scratch_folder(spark, "arrest-model")
     return arrests.arrest_likelihood(data.reports, data.links, cutoff, model_path).predictions
 
 
 def suggest_offence_codes(
-    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_YEAR
+    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_YEAR, model_path: str | None = None
 ) -> DataFrame:
     """A suggested offence for each report that is undated, unlinked or from ``cutoff`` on."""
     data = DataFolder(spark, data_dir)
-    model_path = scratch_folder(spark, "offence-model")
+    model_path = model_path or scratch_folder(spark, "offence-model")
     result = offence_codes.suggest_offence_codes(data.reports, data.links, cutoff, model_path)
     return result.predictions
 
@@ -50,6 +53,13 @@ def hotspot_forecast(
     return forecasts.hotspot_forecast(reports, quarter_start).predictions
 
 
+def late_report_nowcast(
+    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_WEEKS
+) -> DataFrame:
+    """Each area's twelve weeks before ``cutoff``, with the reports yet to be filed estimated."""
+    return nowcasts.late_report_nowcast(DataFolder(spark, data_dir).reports, cutoff).predictions
+
+
 def method_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring pattern of method, premises, weapon and time that each report belongs to."""
     return themes.method_themes(DataFolder(spark, data_dir).reports)

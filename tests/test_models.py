@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 
 import pytest
@@ -10,13 +10,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from casemill.learning.arrests import arrest_likelihood
-from casemill.learning.forecasts import area_weekly_forecast, hotspot_forecast
+from casemill.learning.forecasts import area_weekly_forecast, forecast_city, hotspot_forecast
+from casemill.learning.nowcasts import late_report_nowcast
 from casemill.learning.offence_codes import suggest_offence_codes
 from casemill.learning.outliers import unusual_reports
 from casemill.learning.themes import method_themes
 from casemill.queries.data_folder import DataFolder
 from casemill.queries.models import HELD_OUT_QUARTER, HELD_OUT_WEEKS, HELD_OUT_YEAR
-from tests.builders import links, reports
+from tests.builders import frame, links, reports
 from tests.support import assert_same_rows, duckdb_over, rows_of
 
 LATER = {"dateocc": date(2023, 6, 1), "daterptd": date(2023, 6, 2)}
@@ -68,10 +69,86 @@ def test_suggestions_hit_three_times_as_often_as_the_commonest_offence(data, tmp
     assert PipelineModel.load(saved).stages
 
 
-@pytest.mark.parametrize(("forecast", "start"), FORECASTS)
-def test_a_forecast_is_about_as_good_as_the_past_mean_or_better(data, forecast, start):
-    metrics = forecast(data.reports, start).metrics
-    assert metrics["mean_absolute_error"] <= 1.1 * metrics["baseline_mean_absolute_error"]
+def assert_forecasts_rival_the_past_mean(stored):
+    history = stored.select("dateocc", "areaid", "lat", "lon").dropna(subset="dateocc").toPandas()
+    history[["cell_y", "cell_x"]] = (history[["lat", "lon"]] * 1e4).round() // 100
+    baselines = [
+        (["areaid"], HELD_OUT_WEEKS - timedelta(weeks=52), 52),
+        (["cell_y", "cell_x"], date(2020, 1, 1), 15),
+    ]
+    for (forecast, start), (place, since, periods) in zip(FORECASTS, baselines, strict=True):
+        past = history[(history.dateocc >= since) & (history.dateocc < start)]
+        means = (past.groupby(place).size() / periods).rename("baseline")
+        result = forecast(stored, start)
+        rows = result.predictions.toPandas().join(means, on=place).fillna({"baseline": 0})
+        own, baseline = ((rows[c] - rows.actual).abs().mean() for c in ("forecast", "baseline"))
+        assert own <= 1.1 * baseline
+        assert list(result.metrics.values()) == pytest.approx([own, baseline])
+
+
+def weekly_reports(spark, counts):
+    """Reports with these numbers per week, of which the last twelve are held out."""
+    mondays = (HELD_OUT_WEEKS + timedelta(weeks=n) for n in range(12 - len(counts), 12))
+    days = (monday for monday, count in zip(mondays, counts, strict=True) for _ in range(count))
+    return reports(spark, *({"dateocc": day} for day in days))
+
+
+def test_a_forecast_is_about_as_good_as_the_past_mean_or_better(data):
+    assert_forecasts_rival_the_past_mean(data.reports)
+
+
+@pytest.mark.parametrize(
+    "counts",
+    [
+        [40] * 156 + [0] * 52,
+        [40] * 130 + [0] * 78,
+        [80, 0] * 104,
+        [40] * 100 + [0] * 70 + [40] * 38,
+    ],
+    ids=["stopped", "stopped long ago", "alternating", "long gap"],
+)
+def test_empty_weeks_count_as_zero(spark, counts):
+    assert_forecasts_rival_the_past_mean(weekly_reports(spark, counts))
+
+
+def test_one_model_serves_every_length_of_history_and_every_week_counts(spark):
+    def next_week(counts):
+        rows = enumerate(counts, -len(counts))
+        return forecast_city(frame(spark, "week int, reports bigint", rows), weeks=1)[0]
+
+    rising = [10 + week // 5 for week in range(300)]
+    short, longer, longest = (next_week(rising[-weeks:]) for weeks in (103, 104, 300))
+    assert short == pytest.approx(longer, rel=0.01)
+    assert (short, longest) == pytest.approx((70, 70), rel=0.25)
+    assert next_week([500, *rising[1:]]) != pytest.approx(longest)
+
+
+def test_a_nowcast_rivals_plain_scaling_and_sees_only_filed_reports(data):
+    lags = duckdb_over(data.path).sql(
+        f"""SELECT datediff('week', date_trunc('week', dateocc), date_trunc('week', daterptd)) lag
+        FROM stored_reports WHERE dateocc <= daterptd AND daterptd < '{HELD_OUT_WEEKS}'"""
+    )
+    shares = lags.df().lag.value_counts(normalize=True).sort_index().cumsum()
+    result = late_report_nowcast(data.reports, HELD_OUT_WEEKS)
+    rows = result.predictions.toPandas()
+    ages = [(HELD_OUT_WEEKS - monday).days // 7 - 1 for monday in rows.week_start]
+    guesses = (rows.estimate, rows.known / shares[ages].to_numpy())
+    own, baseline = (((guess - rows.actual) ** 2).mean() ** 0.5 for guess in guesses)
+    assert (rows.estimate >= rows.known).all() and len(rows) == 12 * rows.areaid.nunique()
+    assert own <= 1.1 * baseline
+    assert list(result.metrics.values()) == pytest.approx([own, baseline])
+
+    filed = data.reports.where(F.col("daterptd") < HELD_OUT_WEEKS)
+    blind = late_report_nowcast(filed, HELD_OUT_WEEKS)
+    assert_same_rows(*(rows_of(each.predictions.drop("actual")) for each in (result, blind)))
+
+
+def test_the_rarest_of_very_many_tokens_can_decide(spark, tmp_path):
+    common = [{"mocodes": " ".join(f"m{n}-{i}" for i in range(700))} for n in range(100)] * 2
+    stored = reports(spark, LATER | {"mocodes": "rare"}, {"mocodes": "rare"}, {}, {}, *common)
+    known = links(spark, (2, 310), (3, 620), (4, 620), *((n, 510) for n in range(5, 205)))
+    result = suggest_offence_codes(stored, known, HELD_OUT_YEAR, str(tmp_path / "model"))
+    assert rows_of(result.predictions, "suggested_crmcd") == [(310,)]
 
 
 @pytest.mark.parametrize(("forecast", "start"), FORECASTS)
