@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casemill.execution import materialize, materialize_counted
 from casemill.operators.merge import union_all
-from casemill.operators.skew import salted_join
+from casemill.operators.skew import lookup_join, salted_join
 
 _SIGNATURE_ITEMS = 4
 _SHORT_SET_ITEMS = 20
@@ -36,13 +36,15 @@ def frequent_itemsets(baskets: DataFrame, min_weight: int, max_size: int) -> Dat
             F.slice(rest, F.col("index") + 2, F.size(rest)).alias("rest"),
             "weight",
         )
-        weighed = grown.groupBy("itemset").agg(F.sum("weight").alias("weight"))
+        weighed = grown.groupBy("itemset").agg(
+            F.sum("weight").alias("weight"), F.count("*").alias("count")
+        )
         frequent, found = materialize_counted(weighed.where(F.col("weight") >= min_weight), "sets")
-        levels.append(frequent.withColumn("size", F.lit(size)))
+        levels.append(frequent.drop("count").withColumn("size", F.lit(size)))
         # A frequent set of the next size has more than this many frequent subsets of this size.
         if found <= size:
             break
-        growing = grown.join(frequent, "itemset", "left_semi")
+        growing = lookup_join(grown, frequent.select("itemset"), ["itemset"], counts=frequent)
     return union_all(levels)
 
 
@@ -54,39 +56,70 @@ def similar_sets(
     ``sets`` has ``id``, ``items`` and a ``day`` number; those under ``min_items`` take no part.
     Returns ``id_a`` below ``id_b`` and their ``similarity``.
 
+    Equal sets of one period are compared once, and only then expanded into their members' pairs.
+    """
+    period = F.floor(F.col("day") / (days + 1))
+    members = sets.where(F.size("items") >= min_items).withColumn("period", period)
+    same = [*keys, "period", "items"]
+    groups = members.groupBy(*same).agg(F.min("id").alias("group"), F.count("*").alias("count"))
+    groups = materialize(groups, "groups")
+    members = lookup_join(members, groups, same, counts=groups).select("group", "id", "day")
+    members = materialize(members, "members")
+
+    width = min(_SIGNATURE_ITEMS, math.ceil(threshold * min_items))
+    unequal = _similar_groups(_rarest_first(groups, keys), keys, width, threshold)
+    equal = groups.where(F.col("count") > 1).select("group", "group", F.lit(1.0))
+    halves = salted_join(materialize(unequal.union(equal), "pairs"), members, ["group"])
+    partners = members.toDF("other", "other_id", "other_day")
+    return (
+        salted_join(halves, partners, ["other"])
+        .where((F.col("group") != F.col("other")) | (F.col("id") < F.col("other_id")))
+        .where(F.abs(F.col("day") - F.col("other_day")) <= days)
+        .select(
+            F.least("id", "other_id").alias("id_a"),
+            F.greatest("id", "other_id").alias("id_b"),
+            "similarity",
+        )
+    )
+
+
+def _rarest_first(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Order each set's items by how many sets hold them, so that common ones reach no signature."""
+    uses = groups.select(*keys, "period", "group", F.explode("items").alias("item"))
+    counts = materialize(uses.groupBy("item").count(), "item-counts")
+    items = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
+    counted = lookup_join(uses, counts, ["item"], counts=counts)
+    return counted.groupBy(*keys, "period", "group").agg(items.alias("items"))
+
+
+def _similar_groups(
+    groups: DataFrame, keys: Sequence[str], width: int, threshold: Fraction
+) -> DataFrame:
+    """Each ``group`` with each similar ``other`` of its own or the next period, and the similarity.
+
     A similar partner lacks only a few of a set's items, so the first items that they share lie
     near the front of both. Each set is filed under the few possibilities for these, and only sets
     with such a signature in common are compared. Unlike MinHash, this misses no pair.
     """
-    width = min(_SIGNATURE_ITEMS, math.ceil(threshold * min_items))
-    signed = materialize(
-        sets.where(F.size("items") >= min_items)
-        .withColumn("period", F.floor(F.col("day") / (days + 1)))
-        .withColumn("signature", F.explode(_signatures(width, threshold))),
-        "signatures",
-    )
+    signature = F.explode(_signatures(width, threshold))
+    signed = materialize(groups.withColumn("signature", signature), "signatures")
     bucket = [*keys, "period", "signature"]
-    earlier = signed.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
-    later = signed.select(
-        *bucket, F.struct("day", "id").alias("other"), F.col("items").alias("others")
-    )
+    earlier = signed.withColumn("ahead", F.explode(F.lit([0, 1])))
+    earlier = earlier.withColumn("period", F.col("period") + F.col("ahead"))
+    later = signed.select(*bucket, F.col("group").alias("other"), F.col("items").alias("others"))
 
+    shorter, longer = (end(F.size("items"), F.size("others")) for end in (F.least, F.greatest))
     shared = F.array_intersect("items", "others")
-    either = F.size("items") + F.size("others") - F.size(shared)
-    is_short = F.greatest(F.size("items"), F.size("others")) <= _SHORT_SET_ITEMS
+    either = shorter + longer - F.size(shared)
     # A pair can meet under several signatures. Only one of them is its first shared items.
-    first_shared = F.array_join(F.slice(shared, 1, F.when(is_short, width).otherwise(1)), " ")
+    leading = F.when(longer <= _SHORT_SET_ITEMS, width).otherwise(1)
     return (
         salted_join(earlier, later, bucket)
-        .where(F.struct("day", "id") < F.col("other"))
-        .where(F.col("other.day") - F.col("day") <= days)
+        .where((F.col("ahead") == 1) | (F.col("group") < F.col("other")))
+        .where(shorter * threshold.denominator >= longer * threshold.numerator)
         .where(F.size(shared) * threshold.denominator >= either * threshold.numerator)
-        .where(F.col("signature") == first_shared)
-        .select(
-            F.least("id", "other.id").alias("id_a"),
-            F.greatest("id", "other.id").alias("id_b"),
-            (F.size(shared) / either).alias("similarity"),
-        )
+        .where(F.col("signature") == F.array_join(F.slice(shared, 1, leading), " "))
+        .select("group", "other", (F.size(shared) / either).alias("similarity"))
     )
 
 

@@ -20,6 +20,7 @@ from casemill.execution import shuffle_partitions
 
 MAX_KEY_ROWS = 20_000
 MAX_BROADCAST_ROWS = 150_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 _HOT_KEYS_PER_PARTITION = 4
 _MIN_HOT_KEYS = 1_000
@@ -93,10 +94,10 @@ def salted_join(
     """An inner many-to-many join that spreads the matches of crowded keys over all tasks.
 
     Spark judges such a join by the bytes that its sides were read from, and would broadcast an
-    exploded side or merge the shards again. So ``right`` is counted, and the strategy is set here.
+    exploded side or merge the shards again. So ``right`` is measured, and the strategy is set here.
     """
     hot = HotKeys.among(right.groupBy(*keys).count(), keys, max_rows)
-    if not hot and right.count() <= MAX_BROADCAST_ROWS:
+    if not hot and _fits_a_broadcast(right):
         return left.join(F.broadcast(right), list(keys))
 
     shards, on = hot.shard_count(), [*keys, _SHARD]
@@ -117,9 +118,18 @@ def gather_by(
     return _dealt(rows, shards).hint("rebalance", *keys, _SHARD).drop(_SHARD)
 
 
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    """A row's length as text stands in for its size, however long its arrays are."""
+    row_bytes = F.octet_length(F.struct("*").cast("string"))
+    count, size = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def _dealt(rows: DataFrame, shards: Column) -> DataFrame:
     """Put each row in one shard, and in the same one if its task is run again."""
-    return rows.withColumn(_SHARD, F.pmod(F.xxhash64("*"), shards))
+    has_maps = "map<" in rows.schema.simpleString()
+    content = F.struct("*").cast("string") if has_maps else F.struct("*")
+    return rows.withColumn(_SHARD, F.pmod(F.xxhash64(content), shards))
 
 
 def _visiting(rows: DataFrame, shards: Column) -> DataFrame:

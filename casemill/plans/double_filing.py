@@ -97,14 +97,20 @@ def _compared_matches(filings: DataFrame, minutes: int) -> DataFrame:
     """The matches that involve a report with too many offences to list their combinations.
 
     A record names four offences at most, so only a long series of corrections makes such a report.
+    It meets only the reports of its scene that share an offence and a stretch of time with it.
     """
-    others = filings.select("scene", F.struct("*").alias("other"))
+    stretch = F.floor(F.col("minute") / (minutes + 1))
+    by_offence = filings.withColumn("code", F.explode("codes"))
+    other = F.struct("*").alias("other")
+    others = by_offence.select("scene", "code", stretch.alias("stretch"), other)
+    nearby = F.explode(F.sequence(stretch - 1, stretch + 1))
+    sprawling = by_offence.where("is_sprawling").withColumn("stretch", nearby)
     numbers = ("dr_no", "other.dr_no")
     return (
-        salted_join(filings.where("is_sprawling"), others, ["scene"])
+        salted_join(sprawling, others, ["scene", "code", "stretch"])
         .where(~F.col("other.is_sprawling") | (F.col("other.dr_no") < F.col("dr_no")))
         .where(F.abs(F.col("minute") - F.col("other.minute")) <= minutes)
-        .where(F.arrays_overlap("codes", "other.codes"))
+        .where(F.col("code") == F.array_min(F.array_intersect("codes", "other.codes")))
         .select(
             F.greatest(*numbers).alias("dr_no"),
             F.least(*numbers).alias("original"),

@@ -6,9 +6,11 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
+from casemill.operators import itemsets
 from casemill.operators.itemsets import frequent_itemsets, similar_sets
 from casemill.plans.double_filing import double_filed_reports
 from tests.builders import frame, links, reports
@@ -70,3 +72,12 @@ def test_a_double_filing_counts_once_however_many_offences_it_shares(spark, max_
         max_combined_offences=max_combined_offences,
     )
     assert rows_of(found) == [(n, min(earlier[n]), len(earlier[n])) for n in numbers if earlier[n]]
+
+
+def test_long_sets_with_one_common_code_are_not_all_compared(spark):
+    sets = [(n, 1, 0, ["0", *(f"{n}-{i:02}" for i in range(16))]) for n in range(6_000)]
+    table = frame(spark, "id bigint, key int, day int, items array<string>", sets)
+    with patch.object(itemsets, "salted_join", wraps=itemsets.salted_join) as join:
+        assert similar_sets(table, ["key"], 30, 4, Fraction(4, 5)).isEmpty()
+    _, filed, bucket = join.call_args_list[0].args
+    assert filed.groupBy(*bucket).count().where("count > 1").isEmpty()
