@@ -10,29 +10,38 @@ from casemill.functions.geo import has_no_position, is_on_globe
 from casemill.functions.parsing import parse_date
 from casemill.functions.reports import or_unknown
 from casemill.functions.text import tidy
+from casemill.model.records import OFFENCE_SLOTS
 from casemill.model.star import CRIMES, DIMENSIONS, LINKS, REPORT_DIMENSIONS, REPORTS, Dimension
-from casemill.operators.integrity import dangling_keys, missing_keys
-from casemill.operators.merge import absent_from, union_all
-from casemill.plans.star_split import dimension_rows, offence_mentions
+from casemill.operators.integrity import dangling_keys
+from casemill.operators.merge import union_all
 from casemill.sources.warehouse import TableSource
 
 _PROBLEM_NAMES = {"areas": "area", "status": "status", "crimes": "crime", "weapons": "weapon"}
 
 
 def keys_missing_for_batch(records: DataFrame, star: TableSource) -> DataFrame:
-    """The keys that cleaned records use and their parent tables lack, a null status included."""
-    mentions = offence_mentions(records)
-    children = {dimension: dimension_rows(records, dimension) for dimension in REPORT_DIMENSIONS}
-    missing = {
-        dimension: missing_keys(child, star.read(dimension), dimension.code)
-        for dimension, child in (children | {CRIMES: mentions}).items()
-    }
-    linked = mentions.select("dr_no").distinct()
-    missing[REPORTS] = absent_from(linked, star.read(REPORTS), REPORTS.key)
-    return union_all(
-        keys.select(F.lit(table.name).alias("table_name"), _row_key(table.key[0]))
-        for table, keys in missing.items()
+    """The keys that cleaned records use and their parent tables lack, a null status included.
+
+    One scan lists the keys of all five parents, and one aggregate holds them against those stored.
+    """
+    names_offence = F.greatest(*(F.col(slot) != 0 for slot in OFFENCE_SLOTS))
+    references = [
+        *((dimension, dimension.fields[0], F.lit(True)) for dimension in REPORT_DIMENSIONS),
+        *((CRIMES, slot, F.col(slot) != 0) for slot in OFFENCE_SLOTS),
+        (REPORTS, "dr_no", names_offence),
+    ]
+    keys = (
+        F.struct(F.lit(parent.name).alias("table_name"), _row_key(field), is_used.alias("is_used"))
+        for parent, field, is_used in references
+    )
+    used = records.select(F.inline(F.array(*keys))).where("is_used")
+    stored = (
+        star.read(parent).select(F.lit(parent.name).alias("table_name"), _row_key(parent.key[0]))
+        for parent in (*DIMENSIONS, REPORTS)
     )
+    is_missing = (F.count("is_used") == F.count("*")).alias("is_missing")
+    verdicts = union_all([used, *stored]).groupBy("table_name", "row_key").agg(is_missing)
+    return verdicts.where("is_missing").drop("is_missing")
 
 
 def integrity_problems(star: TableSource) -> DataFrame:

@@ -58,11 +58,22 @@ def as_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
+def as_dimension(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The members of one dimension as its rows."""
+    names = {"row_key": dimension.code, "label": dimension.label}
+    return members.where(F.col("table_name") == dimension.name).withColumnsRenamed(names)
+
+
+def record_members(records: DataFrame, *keep: str) -> DataFrame:
+    """Each cleaned record's member of each dimension, repeats and null codes included."""
+    members = (_member(dimension, *dimension.fields) for dimension in DIMENSIONS)
+    return records.select(F.inline(F.array(*members)), *keep)
+
+
 def sent_members(records: DataFrame, position: str) -> DataFrame:
     """Each distinct member that cleaned records send, with the last ``position`` that sent it."""
-    members = (_member(dimension, *dimension.fields) for dimension in DIMENSIONS)
     return (
-        records.select(F.inline(F.array(*members)), position)
+        record_members(records, position)
         .groupBy(*MEMBER_COLUMNS)
         .agg(F.max(position).alias("position"))
         .where(F.col("row_key").isNotNull())
@@ -128,8 +139,7 @@ def upsert_members(writer: TableWriter, members: DataFrame) -> DataFrame:
     )
 
     def upsert(dimension: Dimension) -> None:
-        names = {"row_key": dimension.code, "label": dimension.label}
-        writer.upsert(dimension, written.where(belongs_to[dimension]).withColumnsRenamed(names))
+        writer.upsert(dimension, as_dimension(written, dimension))
 
     side_by_side(members.sparkSession, upsert, (d for d in DIMENSIONS if counts[d.name]))
     return written

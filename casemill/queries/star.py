@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.model.records import OFFENCE_SLOTS
-from casemill.model.star import AREAS, CRIMES, DIMENSIONS, REPORTS, STATUSES, WEAPONS
-from casemill.operators.merge import union_all
+from casemill.model.star import AREAS, CRIMES, REPORTS, STATUSES, WEAPONS
 from casemill.plans import features
-from casemill.plans.members import as_members
+from casemill.plans.members import record_members
 from casemill.plans.star_split import offence_mentions, split_star
 from casemill.queries.data_folder import DataFolder
 
 
 def star_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the raw reports into six tables, and list the distinct rows of the four dimensions."""
-    tables = _split(spark, data_dir)
-    return union_all(as_members(tables[dimension.name], dimension) for dimension in DIMENSIONS)
+    """The distinct rows of the four dimensions that the raw reports split into, from one scan."""
+    members = record_members(DataFolder(spark, data_dir).cleaned_records()).distinct()
+    return members.withColumn("part1_2", F.col("part1_2").cast("bigint"))
 
 
 def dim_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,8 @@ def test_a_filter_on_the_month_skips_other_folders(spark, tmp_path):
     publish_reports(reports(spark, {}), str(tmp_path))
     march = read_published_reports(spark, str(tmp_path)).where("month = 3")
     assert re.search(r"PartitionFilters: .*month#\d+ = 3", explained(march))
+
+
+@pytest.mark.parametrize("query", ["star_split", "missing_keys"])
+def test_the_raw_reports_are_scanned_once(plan_of, query):
+    assert len(re.findall(r"ReadSchema: .*(?:weapon_used_cd|crm_cd)", plan_of(query))) == 1
