@@ -70,9 +70,12 @@ def one_per_key(
 
 
 def classify_changes(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the ``action`` that an upsert takes on each row: inserted, updated or unchanged."""
+    """Add the ``action`` that an upsert takes on each row: inserted, updated or unchanged.
+
+    Narrow a large ``stored`` table to the batch's keys first.
+    """
     values = F.struct(*(name for name in stored.columns if name not in key))
-    before = matching(stored, batch, key).select(*key, values.alias("_before"))
+    before = stored.select(*key, values.alias("_before"))
     action = (
         F.when(F.col("_before").isNull(), "inserted")
         .when(F.col("_before") == values, "unchanged")

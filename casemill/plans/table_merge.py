@@ -59,5 +59,8 @@ def with_actions(merged: DataFrame, actions: DataFrame, key: Sequence[str]) -> D
 def _changes(
     writer: StoreWriter, table: Table, batch: DataFrame, order: Sequence[str]
 ) -> DataFrame:
+    """The batch is cleaned and reduced once, and only the stored rows near its keys are read."""
     winners = table.conform(one_per_key(batch, list(table.columns), table.key, order))
-    return materialize(classify_changes(winners, writer.store.read(table), table.key), "changes")
+    winners = materialize(winners, "winners")
+    stored = writer.store.lookup(table, winners.select(*table.key))
+    return materialize(classify_changes(winners, stored, table.key), "changes")

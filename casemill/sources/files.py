@@ -30,6 +30,17 @@ class SharedPath:
         """The number of files that match this path as a glob pattern."""
         return len(self._system.globStatus(self._path) or ())
 
+    def matching_names(self) -> list[str]:
+        """The last parts of the paths that match this one as a glob pattern, in order."""
+        matches = self._system.globStatus(self._path) or ()
+        return sorted(match.getPath().getName() for match in matches)
+
+    def move_to(self, target: SharedPath, modified_millis: int) -> None:
+        """Let this file appear under a new name, with this time where the file system keeps one."""
+        self._system.setTimes(self._path, modified_millis, -1)
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(target._path.toString())
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)
@@ -50,16 +61,27 @@ class SharedPath:
             raise FileExistsError(self._path.toString())
 
 
-class TemporaryFolder(SharedPath):
-    """A new folder with a random name under ``parent``. It goes when the application ends."""
+class NewFolder(SharedPath):
+    """A randomly named place under ``parent``, which holds only what this run puts there."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.location = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.location = f"{parent}/{self.name}"
         super().__init__(spark, self.location)
-        self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._path, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, prefix)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        super().remove()
         self._system.cancelDeleteOnExit(self._path)

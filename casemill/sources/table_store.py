@@ -8,14 +8,15 @@ tables, and publishing the next one commits a change::
     <root>/crimereports/00000007-<random>/part-*.parquet
     <root>/_versions/00000007.json
 
-Nothing is ever overwritten or removed: a failed change leaves only unlisted folders behind, and a
-DataFrame keeps showing the version that it was read from. A store takes one writer at a time.
+A look-up costs as much as its keys, thanks to the ``segment_layout``. Nothing committed is ever
+overwritten or removed: a failed change leaves only unlisted folders behind, and a DataFrame keeps
+showing the version that it was read from. A store takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -25,9 +26,12 @@ from pyspark.sql import functions as F
 
 from casemill.model.table import Table
 from casemill.operators.merge import absent_from, latest_per_key, matching, union_all
-from casemill.sources.files import SharedPath
+from casemill.sources.files import NewFolder, SharedPath
+from casemill.sources.segment_layout import ROWS_PER_FOLDER, Reach, folders_for, write_sorted
 from casemill.sources.warehouse import StreamBatch
 
+_SEGMENT_NAME = re.compile(r"\d{8,}-[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -36,6 +40,7 @@ class Segment:
     folder: str
     rows: int
     overwrites: bool
+    subfolders: int = 1
 
 
 @dataclass
@@ -62,16 +67,22 @@ class TableStore:
 
     A table with over ``max_segments`` has its smaller ones merged. One with at most
     ``small_table_rows``, such as a code list, is rewritten by every upsert: it is read far more
-    often than it changes.
+    often than it changes. A segment of over ``rows_per_folder`` is dealt into subfolders.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, max_segments: int = 16, small_table_rows: int = 1_000
+        self,
+        spark: SparkSession,
+        root: str,
+        max_segments: int = 16,
+        small_table_rows: int = 1_000,
+        rows_per_folder: int = ROWS_PER_FOLDER,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.max_segments = max_segments
         self.small_table_rows = small_table_rows
+        self.rows_per_folder = rows_per_folder
         self._known = Version()
 
     @property
@@ -83,9 +94,27 @@ class TableStore:
         while self._version_file(number + 1).exists():
             number += 1
         if number != self._known.number:
-            self._known = Version.from_json(self._version_file(number).read_text())
+            self._known = self._read_version(number)
         return self._known
 
+    def as_of(self, number: int | None = None) -> StoreVersion:
+        """All tables as one version left them, by default the latest, whatever is written later."""
+        return StoreVersion(self, self.version if number is None else self._read_version(number))
+
+    def unused_folders(self) -> list[str]:
+        """The segments that the latest version does not list, for the store's operator to remove.
+
+        Wait until no writer is at work, no reader uses them and no older version is wanted.
+        """
+        used = {segment.folder for listed in self.version.segments.values() for segment in listed}
+        folders = (
+            f"{table}/{segment}"
+            for table in SharedPath(self.spark, f"{self.root}/[!_]*").matching_names()
+            for segment in SharedPath(self.spark, f"{self.root}/{table}/*").matching_names()
+            if _SEGMENT_NAME.fullmatch(segment)
+        )
+        return [f"{self.root}/{folder}" for folder in folders if folder not in used]
+
     def segments(self, table: Table) -> list[Segment]:
         """The segments that make up the table now. Its other folders are no longer needed."""
         return self.version.segments.get(table.name, [])
@@ -101,17 +130,26 @@ class TableStore:
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The current rows that match ``keys``, whose columns are all or part of the key."""
         segments = self.segments(table)
+        reach = _reach(keys, table, segments)
         if not _may_repeat_keys(segments):
-            return matching(self._scan(table, segments), keys, keys.columns)
-        versions = matching(self._scan_numbered(table, segments), keys, keys.columns)
+            return matching(self.scan(table, segments, reach), keys, keys.columns)
+        versions = matching(self._scan_numbered(table, segments, reach), keys, keys.columns)
         return latest_per_key(versions, table.key, ["_segment"]).drop("_segment")
 
+    def scan(self, table: Table, segments: Sequence[Segment], reach: Reach = Reach()) -> DataFrame:
+        """All rows of the segments that lie in reach, replaced ones included."""
+        paths = [path for segment in segments for path in self._paths(segment, reach)]
+        if not paths:
+            return table.empty(self.spark)
+        rows = self.spark.read.schema(table.schema).parquet(*paths)
+        return rows if reach.condition is None else rows.where(reach.condition)
+
     def read_segments(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         """The newest row of each key. The bulk is only anti-joined with the keys changed since."""
         first_change = next(
             (i for i, segment in enumerate(segments) if i and segment.overwrites), len(segments)
         )
-        bulk, changes = self._scan(table, segments[:first_change]), segments[first_change:]
+        bulk, changes = self.scan(table, segments[:first_change]), segments[first_change:]
         if not changes:
             return bulk
         changed = self._scan_numbered(table, changes)
@@ -141,19 +179,39 @@ class TableStore:
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_versions/{number:08d}.json")
 
-    def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
-        if not segments:
-            return table.empty(self.spark)
-        folders = (f"{self.root}/{segment.folder}" for segment in segments)
-        return self.spark.read.schema(table.schema).parquet(*folders)
+    def _read_version(self, number: int) -> Version:
+        return Version.from_json(self._version_file(number).read_text()) if number else Version()
+
+    def _paths(self, segment: Segment, reach: Reach) -> list[str]:
+        folder = f"{self.root}/{segment.folder}"
+        if segment.subfolders == 1:
+            return [folder]
+        pattern = reach.pattern(folder, segment.subfolders)
+        return [pattern] if SharedPath(self.spark, pattern).count_matches() else []
 
-    def _scan_numbered(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
+    def _scan_numbered(
+        self, table: Table, segments: Sequence[Segment], reach: Reach = Reach()
+    ) -> DataFrame:
         return union_all(
-            self._scan(table, [segment]).withColumn("_segment", F.lit(number))
+            self.scan(table, [segment], reach).withColumn("_segment", F.lit(number))
             for number, segment in enumerate(segments)
         )
 
 
+class StoreVersion:
+    """A store's tables as they were after one commit."""
+
+    def __init__(self, store: TableStore, version: Version) -> None:
+        self.spark = store.spark
+        self.number = version.number
+        self._store = store
+        self._segments = version.segments
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows in this version."""
+        return self._store.read_segments(table, self._segments.get(table.name, []))
+
+
 class StoreWriter:
     """An uncommitted change. Different tables may be written from different threads."""
 
@@ -166,8 +224,9 @@ class StoreWriter:
         self._add(table, self._write(table, rows, overwrites=True))
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
-        """Insert new keys and leave known ones alone. Only the table's key columns are read."""
-        stored = self.store.read_segments(table, self._segments(table))
+        """Insert new keys and leave known ones alone. Only the stored keys near them are read."""
+        segments = self._segments(table)
+        stored = self.store.scan(table, segments, _reach(rows, table, segments))
         self.append(table, absent_from(rows, stored, table.key))
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -182,13 +241,25 @@ class StoreWriter:
         return self._draft.segments.get(table.name, [])
 
     def _write(self, table: Table, rows: DataFrame, overwrites: bool) -> list[Segment]:
-        """Write a segment. One that turns out empty is not listed."""
-        folder = f"{table.name}/{self._draft.number:08d}-{uuid.uuid4().hex}"
-        written = Observation()
+        """Write a segment. One that turns out empty is not listed, and a large one is dealt out."""
+        folder, written = self._new_folder(table), Observation()
         counted = table.conform(rows).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.store.root}/{folder}")
+        write_sorted(counted, table, folder.location)
         count = written.get["rows"]
-        return [Segment(folder, count, overwrites)] if count else []
+        if not count:
+            folder.remove()
+            return []
+        subfolders = folders_for(count, self.store.rows_per_folder)
+        if subfolders > 1:
+            flat, folder = folder, self._new_folder(table)
+            stored = self.store.spark.read.schema(table.schema).parquet(flat.location)
+            write_sorted(stored, table, folder.location, subfolders)
+            flat.remove()
+        return [Segment(f"{table.name}/{folder.name}", count, overwrites, subfolders)]
+
+    def _new_folder(self, table: Table) -> NewFolder:
+        parent = f"{self.store.root}/{table.name}"
+        return NewFolder(self.store.spark, parent, f"{self._draft.number:08d}")
 
     def _add(self, table: Table, new: list[Segment]) -> None:
         segments = self._segments(table) + new
@@ -205,6 +276,11 @@ class StoreWriter:
         return self._write(table, rows, overwrites=any(each.overwrites for each in segments))
 
 
+def _reach(keys: DataFrame, table: Table, segments: Sequence[Segment]) -> Reach:
+    folders = max((segment.subfolders for segment in segments), default=1)
+    return Reach.of(keys, table, sum(segment.rows for segment in segments), folders)
+
+
 def _may_repeat_keys(segments: Sequence[Segment]) -> bool:
     return any(segment.overwrites for segment in segments[1:])
 

@@ -9,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from casemill.execution import materialize
 from casemill.model.records import wire_fields
 from casemill.model.table import Table
-from casemill.operators.merge import matching
 from casemill.operators.ranking import first_per_group
 from casemill.operators.sequences import with_predecessor
 from casemill.plans.screening import accepted_records
 from casemill.sources.table_store import StoreWriter, TableStore
-from casemill.streaming.runner import DEFAULT_TRIGGER, maintain_tables
+from casemill.streaming.runner import DEFAULT_TRIGGER, maintain_tables, seed_once
 
 _AREA_DAY = {"areaid": "bigint", "dateocc": "date"}
 
@@ -56,14 +55,14 @@ def start_area_alerts(
 ) -> StreamingQuery:
     """Append to ``area_alerts`` as soon as an area's new reports for a day reach its threshold.
 
-    A report counts once, as its first record describes it, and only if ``reports`` lacks it. So
-    corrections neither raise nor withdraw an alert.
+    A report counts once, as its first record describes it, and only if ``reports`` lacked it at
+    the job's first run. So corrections neither raise nor withdraw an alert.
     """
+    seed_once(store, "area-alerts", {SEEN_REPORTS: reports})
     thresholds = materialize(alert_thresholds(reports), "thresholds")
 
     def raise_alerts(records: DataFrame, writer: StoreWriter) -> None:
-        known = reports.select("dr_no").unionByName(store.read(SEEN_REPORTS))
-        seen = matching(known, records, ["dr_no"])
+        seen = store.lookup(SEEN_REPORTS, records.select("dr_no"))
         unseen = first_per_group(records, ["dr_no"], ["record_id"]).join(seen, "dr_no", "left_anti")
         first = materialize(unseen, "new-reports")
         tallies = materialize(_tallies(first, thresholds, store), "tallies")

@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemill.execution import materialize
 from casemill.functions.reports import address
 from casemill.model.records import wire_fields
 from casemill.model.table import Table
-from casemill.operators.merge import matching
 from casemill.operators.skew import lookup_join
 from casemill.plans.screening import accepted_records
 from casemill.sources.table_store import StoreWriter, TableStore
-from casemill.streaming.runner import DEFAULT_TRIGGER, maintain_tables
+from casemill.streaming.runner import DEFAULT_TRIGGER, maintain_tables, seed_once
 
 ENRICHED_RECORDS = Table(
     "enriched_records",
@@ -29,6 +27,14 @@ ENRICHED_RECORDS = Table(
     },
 )
 
+OWN_VALUES = Table(
+    "report_context",
+    key=("dr_no",),
+    columns={"dr_no": "bigint", "own_victim": "bigint", "own_address": "string"},
+)
+AT_VICTIM = Table("victim_counts", ("victim",), {"victim": "bigint", "at_victim": "bigint"})
+AT_ADDRESS = Table("address_counts", ("address",), {"address": "string", "at_address": "bigint"})
+
 ENRICHMENT_FIELDS = wire_fields("dr_no", "area", "crm_cd", "victid", "location")
 
 
@@ -45,21 +51,23 @@ def start_enrichment(
     """Append to ``enriched_records`` each record's official names and two counts.
 
     The counts are of the other stored reports with its victim, and with its address. They are
-    taken once, at the start. A stream-static join would shuffle these large tables for every
-    batch, so each is first narrowed to the batch's keys.
+    taken once, at the job's first run. A stream-static join would scan these large tables for
+    every batch, so they are kept in the store and looked up by the batch's keys.
     """
     stored = reports.select("dr_no", _victim(), address().alias("address"))
     context = {
-        "dr_no": stored.withColumnsRenamed({"victim": "own_victim", "address": "own_address"}),
-        "victim": _reports_per(stored, "victim"),
-        "address": _reports_per(stored, "address"),
+        OWN_VALUES: stored.withColumnsRenamed({"victim": "own_victim", "address": "own_address"}),
+        AT_VICTIM: _reports_per(stored, "victim"),
+        AT_ADDRESS: _reports_per(stored, "address"),
     }
+    seed_once(store, "enrichment", context)
 
     def enrich(records: DataFrame, writer: StoreWriter) -> None:
         enriched = records
-        for key, table in context.items():
+        for table in context:
+            [key] = table.key
             uses = records.groupBy(key).count()
-            needed = matching(table, records, [key])
+            needed = store.lookup(table, records.select(key))
             enriched = lookup_join(enriched, needed, [key], "left", counts=uses)
         named = enriched.join(areas, "areaid", "left").join(crimes, "crmcd", "left")
         counts = {f"{key}_reports": _other_reports(key) for key in ("victim", "address")}
@@ -81,8 +89,7 @@ def _victim() -> Column:
 
 
 def _reports_per(stored: DataFrame, key: str) -> DataFrame:
-    counts = stored.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(f"at_{key}"))
-    return materialize(counts, f"reports-per-{key}")
+    return stored.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(f"at_{key}"))
 
 
 def _other_reports(key: str) -> Column:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from casemill.execution import materialize, scratch_scope
+from casemill.execution import materialize, scratch_scope, side_by_side
 from casemill.model.table import Table
 from casemill.sources.table_store import StoreWriter, TableStore
 from casemill.sources.warehouse import StreamBatch, Warehouse
@@ -70,6 +70,14 @@ def maintain_tables(
     return for_each_new_batch(stream, store, apply, checkpoint, trigger)
 
 
+def seed_once(store: TableStore, job: str, tables: Mapping[Table, DataFrame]) -> None:
+    """Give a job its starting state on its first run, so that no batch has to scan the source."""
+    seeding = StreamBatch(f"seed/{job}", 0)
+    if not store.holds(seeding):
+        with store.writer(seeding) as writer:
+            side_by_side(store.spark, lambda table: writer.insert_new(table, tables[table]), tables)
+
+
 def add_to_counts(writer: StoreWriter, table: Table, changes: DataFrame) -> None:
     """Add signed ``changes`` to the counters in a table, rewriting only the rows they touch."""
     sums = [F.sum(name).alias(name) for name in table.value_columns]

@@ -14,11 +14,11 @@ from casemill.execution import materialize
 from casemill.functions.reports import or_unknown
 from casemill.model.records import WIRE_FIELDS, Kind, sql_types, wire_fields
 from casemill.model.table import Table
-from casemill.operators.merge import latest_per_key, matching, union_all
+from casemill.operators.merge import union_all
 from casemill.operators.sequences import runs
 from casemill.plans.screening import accepted_records
 from casemill.sources.table_store import StoreWriter, TableStore
-from casemill.streaming.runner import DEFAULT_TRIGGER, maintain_tables
+from casemill.streaming.runner import DEFAULT_TRIGGER, maintain_tables, seed_once
 
 KEPT_RECORDS = Table(
     "kept_records",
@@ -102,14 +102,14 @@ def start_status_changes(
 ) -> StreamingQuery:
     """Append to ``status_changes`` whenever a record changes its report's status.
 
-    A report starts from its status in ``reports``, or else from that of its first record.
+    A report starts from its status in ``reports`` as of the job's first run, or else from that
+    of its first record.
     """
-    stored = reports.select("dr_no", or_unknown(F.col("statusid")).alias("status"))
+    stored = reports.withColumns({"status": or_unknown(F.col("statusid")), "change_no": F.lit(0)})
+    seed_once(store, "status-changes", {LAST_STATUSES: stored})
 
     def record_changes(records: DataFrame, writer: StoreWriter) -> None:
-        named = records.select("dr_no")
-        known = union_all([store.lookup(LAST_STATUSES, named), matching(stored, named, ["dr_no"])])
-        last = materialize(latest_per_key(known, ["dr_no"], ["change_no"]), "last-statuses")
+        last = materialize(store.lookup(LAST_STATUSES, records.select("dr_no")), "last-statuses")
         statuses = runs(
             union_all([records, last]),
             ["dr_no"],

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from casemill.model.records import WIRE_FIELDS, names_of
@@ -126,10 +127,10 @@ class Inbox:
         self._files = str(folder / "inbox")
         self._job = job
 
-    def deliver(self, batch: DataFrame) -> None:
+    def deliver(self, batch: DataFrame) -> StreamingQuery:
         """Run the job on one more batch."""
         batch.write.parquet(self._files, "append")
-        self._run(batch)
+        return self._run(batch)
 
     def deliver_twice(self, batch: DataFrame) -> None:
         """Repeat the batch, as if the job died between its output and Spark's record of it."""
@@ -141,7 +142,8 @@ class Inbox:
         self._run(batch)
         assert (commits / str(last)).exists()
 
-    def _run(self, like: DataFrame) -> None:
+    def _run(self, like: DataFrame) -> StreamingQuery:
         stream = like.sparkSession.readStream.schema(like.schema).parquet(self._files)
         query = self._job(stream, checkpoint=str(self._checkpoint), trigger=AVAILABLE_NOW)
         query.awaitTermination()
+        return query

@@ -41,9 +41,9 @@ def test_a_null_key_counts_as_missing(spark):
     assert rows_of(missing_keys(child, notes(spark, (2, "")), "id")) == [(None,), (1,)]
 
 
-@pytest.mark.parametrize("small_table_rows", [0, 30])
-def test_a_store_behaves_like_a_dictionary_through_many_merges(spark, tmp_path, small_table_rows):
-    store = TableStore(spark, str(tmp_path), max_segments=3, small_table_rows=small_table_rows)
+@pytest.mark.parametrize(("small", "per_folder"), [(0, 100), (30, 100), (0, 2)])
+def test_a_store_behaves_like_a_dictionary_through_many_merges(spark, tmp_path, small, per_folder):
+    store = TableStore(spark, str(tmp_path), 3, small_table_rows=small, rows_per_folder=per_folder)
     expected, random = {}, Random(1)
     for step in range(12):
         batch = {key: f"step {step}" for key in random.sample(range(40), random.choice([0, 3, 15]))}
@@ -130,3 +130,32 @@ def test_merging_a_batch_again_writes_nothing(
     with store.writer() as writer:
         assert set(rows_of(merge_batch(writer, SCORES, batch), "action")) == {(repeat_action,)}
     assert store.segments(SCORES) == segments
+
+
+@pytest.mark.parametrize(
+    ("kind", "key"),
+    [("string", r"concat('O\'Hé\\', id)"), ("date", "date_from_unix_date(int(id))")],
+)
+def test_a_look_up_finds_any_number_of_keys_of_any_type(spark, tmp_path, kind, key):
+    table = Table("seen", key=("name",), columns={"name": kind})
+    store = TableStore(spark, str(tmp_path), rows_per_folder=2_000)
+
+    def keys(*bounds):
+        return spark.range(*bounds).selectExpr(f"{key} AS name")
+
+    with store.writer() as writer:
+        writer.append(table, keys(12_000))
+    for count in (0, 3, 400):
+        assert rows_of(store.lookup(table, keys(-1, count))) == rows_of(keys(count))
+    assert store.lookup(table, keys(0)).isEmpty()
+
+
+def test_the_folders_that_a_store_no_longer_needs_are_listed(spark, store):
+    with store.writer() as writer:
+        writer.append(NOTES, notes(spark, (1, "old")))
+    [first] = store.segments(NOTES)
+    assert store.unused_folders() == []
+    with store.writer() as writer:
+        writer.replace(NOTES, notes(spark, (2, "new")))
+    assert store.unused_folders() == [f"{store.root}/{first.folder}"]
+    assert rows_of(store.as_of(1).read(NOTES)) == [(1, "old")]
