@@ -9,13 +9,15 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from casemill.analytics.live_dashboard import dashboard_panels
 from casemill.model.star import BARE_REPORTS, LINKS, REPORTS, STAR_TABLES
-from casemill.plans import exports, publishing
+from casemill.plans import corrections, exports, publishing
 from casemill.plans.star_load import load_batch
 from casemill.queries.catalog import all_queries
 from casemill.queries.data_folder import write_snapshot
@@ -25,7 +27,7 @@ from casemill.sources.line_stream import read_line_stream
 from casemill.sources.table_store import TableStore
 from casemill.sources.warehouse import Warehouse
 from casemill.streaming import dashboard, feed_health, landing
-from casemill.streaming.replay import StreamingJob
+from casemill.streaming.replay import StreamingJob, replay
 from casemill.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER
 from casemill.streaming.star_load import start_star_load
 
@@ -84,7 +86,8 @@ def backfill(args: Namespace) -> None:
 
 def csv_to_parquet(args: Namespace) -> None:
     """Clean a folder of CSV exports and store it as Parquet."""
-    print(exports.convert_to_parquet(_spark(), args.input, args.output, separator=args.separator))
+    convert = exports.convert_by_header if args.by_header else exports.convert_to_parquet
+    print(convert(_spark(), args.input, args.output, separator=args.separator))
 
 
 def csv_to_json(args: Namespace) -> None:
@@ -109,13 +112,46 @@ def compact(args: Namespace) -> None:
     _existing_store(args.input).compact(*STAR_TABLES)
 
 
+def list_unused(args: Namespace) -> None:
+    """List the folders of a Parquet warehouse that its latest version no longer needs."""
+    for folder in _existing_store(args.input).unused_folders():
+        print(folder)
+
+
+def replay_archive(args: Namespace) -> None:
+    """Load the lines of an archive into the warehouse, in the order in which they first came."""
+    job = partial(start_star_load, quarantine=_quarantine(args), target=_warehouse(args))
+    lines = landing.numbered_lines(_archive(args))
+    replay(lines, "line_id", job, deliveries=1)
+
+
+def withdraw(args: Namespace) -> None:
+    """Take the lines of a period out of a Parquet warehouse again. Stop its loads first."""
+    warehouse, lines = _existing_store(args.input), _archive(args)
+    period = (args.start, args.end)
+    account = corrections.withdraw_delivery(warehouse, lines, *period, args.before_feed)
+    _show_or_store(account, args)
+
+
+def recover(args: Namespace) -> None:
+    """Load the rejected lines of a Parquet warehouse whose keys were only misspelled."""
+    warehouse, lines = _existing_store(args.input), _archive(args)
+    _show_or_store(corrections.recover_lines(warehouse, lines), args)
+
+
+def panels(args: Namespace) -> None:
+    """Answer the dashboard's six questions from a Parquet warehouse, even while it is loaded."""
+    _show_or_store(dashboard_panels(_spark(), _existing_store(args.input).root), args)
+
+
 def query(args: Namespace) -> None:
-    """Run a query on a data folder, and show its first rows or store all of them."""
-    result = all_queries()[args.name](_spark(), args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    """Run a query on a data folder or a live Parquet warehouse."""
+    function = all_queries()[args.name]
+    if args.model_path:
+        if "model_path" not in inspect.signature(function).parameters:
+            raise SystemExit(f"{args.name} saves no model")
+        function = partial(function, model_path=args.model_path)
+    _show_or_store(function(_spark(), args.data_dir), args)
 
 
 def list_queries(_args: Namespace) -> None:
@@ -142,12 +178,17 @@ def _parser() -> ArgumentParser:
     add(stream_dashboard, _stream_arguments, _warehouse_arguments, _output_argument)
     add(load, _input_argument, _warehouse_arguments, _quarantine_argument)
     add(backfill, _csv_arguments, _warehouse_arguments, _quarantine_argument)
-    add(csv_to_parquet, _csv_arguments, _output_argument)
+    add(csv_to_parquet, _csv_arguments, _output_argument, _layout_argument)
     add(csv_to_json, _csv_arguments, _output_argument)
     add(publish, _warehouse_arguments, _output_argument)
     add(snapshot, _warehouse_arguments, _output_argument)
     add(compact, _input_argument)
-    add(query, _query_arguments)
+    add(list_unused, _input_argument)
+    add(replay_archive, _archive_argument, _warehouse_arguments, _quarantine_argument)
+    add(withdraw, _input_argument, _archive_argument, _period_arguments, _result_argument)
+    add(recover, _input_argument, _archive_argument, _result_argument)
+    add(panels, _input_argument, _result_argument)
+    add(query, _query_arguments, _result_argument)
     add(list_queries)
     return parser
 
@@ -200,7 +241,33 @@ def _quarantine_argument(parser: ArgumentParser) -> None:
 def _query_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=all_queries(), metavar="name", help="see list-queries")
     parser.add_argument("data_dir", help="the folder with the query's input tables")
-    parser.add_argument("--output", help="a new folder for the result, as Parquet")
+    parser.add_argument("--model-path", help="a new folder for the fitted model")
+
+
+def _result_argument(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for the result (default: show some rows)")
+
+
+def _layout_argument(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--by-header", action="store_true", help="match columns by heading instead of by position"
+    )
+
+
+def _archive_argument(parser: ArgumentParser) -> None:
+    parser.add_argument("archive", help="the folder that stream-archive wrote")
+
+
+def _period_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("start", type=datetime.fromisoformat, help="the first time of arrival")
+    parser.add_argument("end", type=datetime.fromisoformat, help="the first time to keep again")
+    parser.add_argument(
+        "--before-feed",
+        type=int,
+        required=True,
+        metavar="VERSION",
+        help="the warehouse's version before the archived feed began, 0 if it was empty",
+    )
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -253,6 +320,17 @@ def _quarantine(args: Namespace) -> TableStore:
     return TableStore(_spark(), folder)
 
 
+def _archive(args: Namespace) -> DataFrame:
+    return landing.read_line_archive(_spark(), args.archive)
+
+
+def _show_or_store(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
 def _run_stream(args: Namespace, job: StreamingJob) -> None:
     lines = read_line_stream(_spark(), args.source, **dict(args.option))
     job(lines, checkpoint=args.checkpoint, trigger=args.trigger).awaitTermination()

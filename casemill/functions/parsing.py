@@ -53,3 +53,9 @@ def is_plain_long(text: Column) -> Column:
 def is_plain_number(text: Column) -> Column:
     """Whether the text is a number in decimal or exponent notation, without padding."""
     return text.rlike(rf"^{_DECIMAL}\z")
+
+
+def whole_part(text: Column) -> Column:
+    """The integer part of a number in decimal or exponent notation; null beyond 64 bits."""
+    has_exponent = text.rlike("[eE]")
+    return F.when(has_exponent, truncate_to_long(parse_double(text))).otherwise(parse_long(text))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemill.execution import materialize
+
 
 def top_per_group(
     rows: DataFrame,
@@ -37,6 +39,18 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataF
     return rows.orderBy(*order).limit(k).withColumn("position", position)
 
 
+def with_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number all rows from 1 as ``position``. Only the sizes of sorted ranges meet in one task."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranged = materialize(in_order.withColumns(places), "ranges")
+    sizes = ranged.groupBy("_range").agg(F.min("_row").alias("first"), F.count("*").alias("rows"))
+    shift = F.sum("rows").over(Window.orderBy("_range")) - F.col("rows") - F.col("first") + 1
+    shifts = F.broadcast(sizes.select("_range", shift.alias("_shift")))
+    position = (F.col("_row") + F.col("_shift")).alias("position")
+    return ranged.join(shifts, "_range").select(*rows.columns, position)
+
+
 def overall(rows: DataFrame, **aggregates: Column) -> Column:
     """Aggregates over all of ``rows`` as one struct, to be used beside each row.
 

@@ -26,6 +26,7 @@ from casemill.plans.features import add_features
 from casemill.plans.members import member_changes, placeholder_members, sent_members, upsert_members
 from casemill.plans.screening import is_rejected, screen_records
 from casemill.plans.star_split import offence_mentions, report_versions
+from casemill.sources.line_stream import LINE_COLUMNS, ORIGIN_TYPE
 from casemill.sources.table_store import TableStore
 from casemill.sources.warehouse import StreamBatch, Warehouse
 
@@ -41,6 +42,11 @@ REJECTED_RECORDS = Table(
         "reason": "string",
     },
 )
+REJECTED_LINES = Table(
+    "rejected_lines",
+    key=("line_id", "origin"),
+    columns={**LINE_COLUMNS, "origin": ORIGIN_TYPE, "reason": "string"},
+)
 
 
 @dataclass(frozen=True)
@@ -90,7 +96,7 @@ class StarLoader:
             with self.target.writer(batch) as writer:
                 upsert_members(writer, self._member_changes(records))
                 if counts["accepted"]:
-                    writer.upsert(REPORTS, _latest_reports(records))
+                    writer.upsert(REPORTS, latest_reports(records))
                 if counts["linked"]:
                     writer.insert_new(LINKS, offence_mentions(records).distinct())
         log.info("loaded %(accepted)d records and rejected %(rejected)d", counts)
@@ -112,7 +118,8 @@ class StarLoader:
                 writer.append(self.rejects, rejected)
 
 
-def _latest_reports(records: DataFrame) -> DataFrame:
+def latest_reports(records: DataFrame) -> DataFrame:
+    """Each report as its record with the highest ``position`` describes it."""
     versions = report_versions(records, "position")
     return add_features(latest_per_key(versions, REPORTS.key, ["position"]))
 

@@ -1,8 +1,12 @@
-"""A folder with archived feeds, exports and a warehouse snapshot, each as ``<name>.parquet``."""
+"""A folder with archived feeds, exports and a warehouse snapshot, each as ``<name>.parquet``.
+
+The folder of a live Parquet warehouse serves as well, in place of a snapshot.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +18,7 @@ from casemill.operators.cleaning import clean_records
 from casemill.plans.features import add_features
 from casemill.plans.screening import accepted_records
 from casemill.plans.star_load import import_tables
-from casemill.sources.table_store import TableStore
+from casemill.sources.table_store import StoreVersion, TableStore
 from casemill.sources.warehouse import TableSource, Warehouse
 
 _SNAPSHOT_NAMES = {
@@ -47,7 +51,9 @@ class DataFolder:
     path: str
 
     def read(self, table: Table) -> DataFrame:
-        """A table of the warehouse snapshot."""
+        """A table of the warehouse. All tables of a live one come from the same version."""
+        if self._live.number:
+            return table.conform(self._live.read(REPORTS if table is BARE_REPORTS else table))
         if table is REPORTS:
             return add_features(self.reports)
         return self.spark.read.schema(table.schema).parquet(self._file(_SNAPSHOT_NAMES[table]))
@@ -109,6 +115,10 @@ class DataFolder:
         """A bulk export whose numbers are typed, but not cleaned."""
         return self._delivered("typed_reports")
 
+    @cached_property
+    def _live(self) -> StoreVersion:
+        return TableStore(self.spark, self.path).as_of()
+
     def _delivered(self, name: str) -> DataFrame:
         """Deliveries are read with their own schema, so that a missing column is noticed."""
         return self.spark.read.parquet(self._file(name))

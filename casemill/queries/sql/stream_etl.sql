@@ -1,2 +1 @@
-WITH records AS ({{shared/accepted_exports}})
-SELECT DISTINCT dr_no, crmcd FROM ({{shared/mentions}})
+{{csv_backfill_star}}

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casemill.analytics.live_dashboard import dashboard_panels
 from casemill.analytics.overview import report_view
 from casemill.execution import scratch_folder
 from casemill.model.records import WIRE_FIELDS, Field, names_of
-from casemill.model.star import AREAS, CRIMES, LINKS, STAR_TABLES
+from casemill.model.star import AREAS, CRIMES, STAR_TABLES
+from casemill.operators.skew import lookup_join
+from casemill.plans import corrections
 from casemill.plans.exports import convert_to_json_lines
 from casemill.queries.data_folder import DataFolder, scratch_store
 from casemill.queries.loads import star_listing
@@ -28,19 +33,54 @@ from casemill.streaming import (
     landing,
     versions,
 )
-from casemill.streaming.replay import StreamingJob, replay
+from casemill.streaming.replay import Replay, StreamingJob, quarterly_parts, replay
 from casemill.streaming.restart_drill import run_restart_drill
 from casemill.streaming.runner import AVAILABLE_NOW
 from casemill.streaming.star_load import start_star_load
 
+_REPORT_SUMMARY = ("dateocc", "statusid", "areaname")
+
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: stream the feed into the warehouse, and return its wide report view."""
+    return report_view(_loaded_warehouse(DataFolder(spark, data_dir)))
+
+
+def live_warehouse_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into the warehouse, and refresh the dashboard from it after each quarter."""
     data = DataFolder(spark, data_dir)
-    warehouse = data.working_copy(*STAR_TABLES)
-    job = partial(start_star_load, target=warehouse, quarantine=warehouse)
-    replay(data.report_lines, "line_id", job)
-    return report_view(warehouse)
+    warehouse, refreshes = data.working_copy(*STAR_TABLES), scratch_folder(spark, "refreshes")
+    feed, parts = Replay(data.report_lines, "line_id"), quarterly_parts(data.report_lines)
+    for quarter, _ in zip(parts, feed.deliver(list(parts.values())), strict=True):
+        feed.catch_up(partial(start_star_load, target=warehouse, quarantine=warehouse))
+        panels = dashboard_panels(spark, warehouse.root)
+        panels.withColumn("quarter_start", F.lit(quarter)).write.parquet(refreshes, "append")
+    schema = "quarter_start date, panel string, item string, label string, reports bigint"
+    return spark.read.schema(schema).parquet(*([refreshes] if parts else []))
+
+
+def withdraw_bad_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2024, 6, 1),
+    end: datetime = datetime(2024, 7, 1),
+) -> DataFrame:
+    """Load the feed, take one month of it out again, and say what became of each of its reports."""
+    data = DataFolder(spark, data_dir)
+    warehouse = _loaded_warehouse(data, deliveries=1)
+    account = corrections.withdraw_delivery(warehouse, data.report_lines, start, end, before_feed=1)
+    return account.join(report_view(warehouse), "dr_no", "left").select(
+        "dr_no", "withdrawn_lines", "action", *_REPORT_SUMMARY, "links", "links_removed"
+    )
+
+
+def recover_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, retry its rejected lines with mended keys, and say what became of each."""
+    data = DataFolder(spark, data_dir)
+    warehouse = _loaded_warehouse(data, deliveries=1)
+    outcomes = corrections.recover_lines(warehouse, data.report_lines)
+    described = lookup_join(outcomes, report_view(warehouse), ["dr_no"], "left")
+    return described.select("line_id", "outcome", "dr_no", *_REPORT_SUMMARY, "crmcds")
 
 
 def stream_star_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,18 +92,23 @@ def stream_star_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From CSV exports through a stream of text files into a new warehouse; return its links."""
+    """From CSV exports through a stream of text files into a new warehouse's report view."""
     warehouse = scratch_store(spark, "warehouse")
     job = partial(start_star_load, target=warehouse, quarantine=warehouse)
     _stream_exports(spark, data_dir, job)
-    return warehouse.read(LINKS)
+    return report_view(warehouse)
 
 
 def line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the converted CSV exports from text files, and return the lines that arrived."""
-    archive = scratch_folder(spark, "archive")
-    _stream_exports(spark, data_dir, partial(landing.start_line_archive, path=archive))
-    return landing.read_line_archive(spark, archive).select("value")
+    return _archived_exports(spark, data_dir).select("value")
+
+
+def ordered_feed_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the CSV exports through a text feed into an archive, and replay that in its order."""
+    records = landing.replay_outcomes(landing.numbered_lines(_archived_exports(spark, data_dir)))
+    position = F.col("line_id").alias("position")
+    return records.select(position, "dr_no", "date_occ", "crm_cd", "status", "outcome")
 
 
 def stream_line_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +203,20 @@ def _stream_raw_reports(
     return store
 
 
+def _loaded_warehouse(data: DataFolder, deliveries: int = 2) -> TableStore:
+    """A copy of the warehouse, which is its version 1, with the whole feed streamed into it."""
+    warehouse = data.working_copy(*STAR_TABLES)
+    job = partial(start_star_load, target=warehouse, quarantine=warehouse)
+    replay(data.report_lines, "line_id", job, deliveries)
+    return warehouse
+
+
+def _archived_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    archive = scratch_folder(spark, "archive")
+    _stream_exports(spark, data_dir, partial(landing.start_line_archive, path=archive))
+    return landing.read_line_archive(spark, archive)
+
+
 def _stream_exports(spark: SparkSession, data_dir: str, job: StreamingJob) -> None:
     feed, progress = scratch_folder(spark, "feed"), scratch_folder(spark, "progress")
     convert_to_json_lines(DataFolder(spark, data_dir).export_lines, feed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from casemill.functions.evaluation import computed_once
-from casemill.functions.text import is_blank
+from casemill.functions.text import is_blank, underscored
 from casemill.model.records import WIRE_FIELDS, Field, names_of
 from casemill.operators.validation import Screened
 
@@ -51,10 +51,29 @@ def drop_corrupt_records(lines: DataFrame, fields: Sequence[Field] = WIRE_FIELDS
     )
 
 
+def with_normalised_keys(lines: DataFrame, fields: Sequence[Field] = WIRE_FIELDS) -> DataFrame:
+    """The lines that hold a complete object, with keys like ``DR NO`` rewritten as ``dr_no``."""
+    objects = drop_corrupt_records(lines.withColumn("_line", F.col("value")), ()).accepted
+    entries = F.from_json(_quote_fractions(F.col("_line")), "map<string, string>")
+    names = F.transform(F.map_keys("_entries"), underscored)
+
+    def text_of(name: str) -> Column:
+        place = F.array_position("_names", name).cast("int")
+        return F.get(F.map_values("_entries"), place - 1).alias(name)
+
+    return (
+        objects.withColumn("_entries", computed_once(entries))
+        .withColumn("_names", computed_once(names))
+        .withColumn("value", F.to_json(F.struct(*map(text_of, names_of(fields)))))
+        .select(*lines.columns)
+    )
+
+
 def _quote_fractions(line: Column) -> Column:
     """Put the bare numbers of a line in quotes if one of them has a fraction or an exponent.
 
     Spark passes those through a double, and would turn ``5005000002.0`` into ``5.005000002E9``.
+    It would also drop the sign of ``-0``.
     """
     quoted = F.regexp_replace(line, rf"\G({_UP_TO_NUMBER_VALUE})({_JSON_NUMBER})", '$1"$2"')
-    return F.when(line.rlike(r":\s*+-?\d++[.eE]"), quoted).otherwise(line)
+    return F.when(line.rlike(r":\s*+(?:-?\d++[.eE]|-0)"), quoted).otherwise(line)

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.sources.files import SharedPath, TemporaryFolder
+
 LINE_COLUMNS = {"line_id": "bigint", "received_at": "timestamp_ntz", "value": "string"}
 LINE_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in LINE_COLUMNS.items())
 
+ORIGIN_TYPE = "struct<arrival: timestamp, file_name: string, line_no: bigint>"
+
 
 def read_line_stream(spark: SparkSession, source: str = "text", **options: str) -> DataFrame:
-    """A stream of ``line_id``, ``received_at`` and ``value``; ``options`` go to Spark's reader.
+    """A stream of ``line_id``, ``received_at``, ``value`` and ``origin``.
+
+    ``options`` go to Spark's reader of the ``source``:
 
     ``text``
         Files that appear under ``path``. A line is received when its file was last modified.
@@ -18,29 +29,76 @@ def read_line_stream(spark: SparkSession, source: str = "text", **options: str)
         Lines from ``host`` and ``port``. A socket cannot repeat lines after a failure, and is
         read by one process only, so prefer files wherever lines must not be lost.
     any other file format, such as ``parquet``
-        Files under ``path`` that already have the three columns, as the line archive does.
+        Files under ``path`` that already have these columns, as the line archive does.
 
-    Bare text has no ``line_id``. It is null, and ``line_position`` gives the order instead.
+    Bare text has no ``line_id``. Its lasting place in the feed is its ``origin``, which sorts by
+    the instant of arrival, then by file name, then by a number that rises through the file.
     """
     reader = spark.readStream.format(source).options(**options)
     if source == "text":
-        lines, arrival = reader.load(), "_metadata.file_modification_time"
+        lines, file = reader.load(), F.col("_metadata")
+        arrival, name = file["file_modification_time"], file["file_path"]
+        offset = file["file_block_start"]
     elif source == "socket":
-        lines, arrival = reader.option("includeTimestamp", True).load(), "timestamp"
+        lines = reader.options(includeTimestamp=True, numPartitions=1).load()
+        arrival, name, offset = F.col("timestamp"), F.lit(source), F.lit(0).cast("bigint")
     else:
-        return reader.schema(LINE_SCHEMA).load().select(*LINE_COLUMNS)
+        stored = reader.schema(f"{LINE_SCHEMA}, origin {ORIGIN_TYPE}").load()
+        return stored.select(*LINE_COLUMNS, "origin")
     return lines.select(
         F.lit(None).cast("bigint").alias("line_id"),
-        F.col(arrival).cast("timestamp_ntz").alias("received_at"),
+        arrival.cast("timestamp_ntz").alias("received_at"),
         "value",
+        F.struct(arrival, name, _line_number(name, offset)).cast(ORIGIN_TYPE).alias("origin"),
     )
 
 
-def line_position() -> Column:
-    """A number that is higher for the later lines of a micro-batch.
+def write_text_feed(lines: DataFrame, path: str, files: int) -> None:
+    """Deliver each ``value`` to the folder ``path``, in the order of ``line_id``.
+
+    Tasks write consecutive ranges out of sight. The files then appear one by one, with rising
+    names and times, so a stream reads them in order wherever its batches end.
+    """
+    spark = lines.sparkSession
+    staging = TemporaryFolder(spark, path, "_staging")
+    in_order = lines.repartitionByRange(files, "line_id").sortWithinPartitions("line_id")
+    in_order.select("value").write.option("maxRecordsPerFile", 0).text(f"{staging.location}/parts")
+    parts = SharedPath(spark, f"{staging.location}/parts/part-*").matching_names()
+    parts.sort(key=lambda name: int(name.split("-")[1]))
+    for moment, part in enumerate(parts, time.time_ns() // 10**6 - len(parts)):
+        delivered = SharedPath(spark, f"{path}/lines-{moment}.jsonl")
+        SharedPath(spark, f"{staging.location}/parts/{part}").move_to(delivered, moment)
+    staging.remove()
+
+
+def line_position(lines: DataFrame) -> Column:
+    """A value that is higher for later lines: the ``line_id``, or for bare text the ``origin``."""
+    return F.struct("line_id", "origin") if "origin" in lines.columns else F.col("line_id")
+
+
+def with_origin(lines: DataFrame) -> DataFrame:
+    """Give lines that are placed by their ``line_id`` alone a null ``origin``."""
+    if "origin" in lines.columns:
+        return lines
+    return lines.withColumn("origin", F.lit(None).cast(ORIGIN_TYPE))
+
 
-    It is the ``line_id`` if there is one. Otherwise it rises with the time of arrival, and then
-    with the order of reading, which within a file is that of the lines.
+def _line_number(file: Column, offset: Column) -> Column:
+    """Count the lines of each split of a file from 1, which no built-in function may on a stream.
+
+    A later split counts on from twice its byte offset, which the earlier ones cannot reach.
     """
-    arrival = F.unix_millis(F.col("received_at").cast("timestamp")).cast("decimal(15)")
-    return F.coalesce("line_id", arrival * (2**63 - 1) + F.monotonically_increasing_id())
+
+    # A nested function travels with the job, so executors need not have this package installed.
+    @F.arrow_udf("bigint")
+    def count(splits: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_split, counted = None, 0
+        for batch in filter(len, splits):
+            split, rows = batch.to_numpy(), np.arange(len(batch))
+            starts = np.where(split != np.roll(split, 1), rows, -counted)
+            starts[0] = -counted if split[0] == last_split else 0
+            numbers = rows - np.maximum.accumulate(starts) + 1
+            last_split, counted = split[-1], numbers[-1]
+            yield pa.array(numbers)
+
+    return 2 * offset + count.asNondeterministic()(F.xxhash64(file, offset))

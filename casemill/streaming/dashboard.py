@@ -51,16 +51,14 @@ def start_dashboard_refresh(
 ) -> StreamingQuery:
     """Keep ``dashboard_summary`` current: reports by area, status, time, day, week and offence."""
     records = accepted_records(parse_json_records(lines, _FIELDS), _FIELDS)
-    needed = records.select("line_id", "received_at", *names_of(_FIELDS))
+    needed = records.select(line_position(lines).alias("position"), *names_of(_FIELDS))
     return maintain_tables(needed, store, _apply_batch, checkpoint, trigger)
 
 
 def _apply_batch(records: DataFrame, writer: StoreWriter) -> None:
     store, named = writer.store, records.select("dr_no")
     columns = {name: F.col(REPORT_FIELDS[name]) for name in _TRACKED}
-    versions = records.withColumns(
-        columns | {"statusid": or_unknown(columns["statusid"]), "position": line_position()}
-    )
+    versions = records.withColumns(columns | {"statusid": or_unknown(columns["statusid"])})
     latest = COUNTED_REPORTS.conform(latest_per_key(versions, REPORTS.key, ["position"]))
     stored_links = store.lookup(COUNTED_LINKS, named).withColumn("stored", F.lit(True))
     all_links = (

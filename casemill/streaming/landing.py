@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from casemill.model.records import VICTIM_FIELDS, sql_types
 from casemill.model.table import Table
 from casemill.operators.cleaning import clean_records
+from casemill.operators.ranking import with_positions
 from casemill.sources.json_lines import parse_json_records
-from casemill.sources.line_stream import LINE_SCHEMA
+from casemill.sources.line_stream import LINE_COLUMNS, LINE_SCHEMA, ORIGIN_TYPE
 from casemill.streaming.runner import DEFAULT_TRIGGER, stream_writer
 
 VICTIM_RECORDS = Table(
@@ -32,7 +33,23 @@ def start_line_archive(
 
 def read_line_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived lines. A filter on ``received_date`` skips the other folders."""
-    return spark.read.schema(f"{LINE_SCHEMA}, received_date date").parquet(path)
+    schema = f"{LINE_SCHEMA}, origin {ORIGIN_TYPE}, received_date date"
+    return spark.read.schema(schema).parquet(path)
+
+
+def numbered_lines(archive: DataFrame) -> DataFrame:
+    """Archived lines in the order of their feed, with a new ``line_id`` from 1, ready to replay."""
+    numbered = with_positions(archive, ["line_id", "origin"])
+    return numbered.withColumn("line_id", F.col("position")).select(*LINE_COLUMNS)
+
+
+def replay_outcomes(lines: DataFrame) -> DataFrame:
+    """Each line's cleaned record, and its ``outcome``: rejected, current or superseded."""
+    records = clean_records(parse_json_records(lines))
+    last_lines = records.groupBy("dr_no").agg(F.max("line_id").alias("line_id"))
+    current = last_lines.select("line_id", F.lit("current").alias("outcome"))
+    outcome = F.coalesce(F.when(F.col("dr_no") == 0, "rejected"), "outcome", F.lit("superseded"))
+    return records.join(current, "line_id", "left").withColumn("outcome", outcome)
 
 
 def victim_records(lines: DataFrame) -> DataFrame:

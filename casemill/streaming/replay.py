@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from datetime import date
 from itertools import pairwise
 from typing import Protocol
 
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemill.execution import scratch_folder, scratch_scope
-from casemill.sources.line_stream import LINE_COLUMNS, read_line_stream
 from casemill.streaming.runner import AVAILABLE_NOW
 
 _MIN_ROWS_PER_FILE = 2_000
@@ -32,6 +32,17 @@ def consecutive_parts(feed: DataFrame, position: str, count: int) -> list[DataFr
     return [feed.where(F.col(position).between(low, high - 1)) for low, high in pairwise(cuts)]
 
 
+def quarterly_parts(lines: DataFrame) -> dict[date, DataFrame]:
+    """The whole feed in order, cut after the last line of each calendar quarter of arrival."""
+    dated = lines.where(F.col("received_at").isNotNull())
+    last_lines = dated.groupBy(F.trunc("received_at", "quarter")).agg(F.max("line_id"))
+    parts, is_later = {}, F.lit(True)
+    for quarter, last in sorted(last_lines.collect(), key=lambda row: row[1]):
+        parts[quarter] = lines.where(is_later & (F.col("line_id") <= last))
+        is_later = F.col("line_id") > last
+    return parts
+
+
 class Replay:
     """An archived feed that arrives in a scratch inbox, in ranges of its ``position`` column."""
 
@@ -44,10 +55,14 @@ class Replay:
 
     def deliveries(self, count: int) -> Iterator[int]:
         """Put the feed into the inbox in ``count`` steps, yielding each one's number after it."""
+        return self.deliver(consecutive_parts(self._feed, self._position, count))
+
+    def deliver(self, parts: Sequence[DataFrame]) -> Iterator[int]:
+        """Like ``deliveries``, for a feed that the caller has cut into consecutive parts."""
         # Enough files that a small delivery, too, is read by all cores.
-        files = count * self._feed.sparkSession.sparkContext.defaultParallelism
+        files = max(len(parts), 1) * self._feed.sparkSession.sparkContext.defaultParallelism
         rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(self._feed.count() / files))
-        for step, delivery in enumerate(consecutive_parts(self._feed, self._position, count)):
+        for step, delivery in enumerate(parts):
             delivery.write.option("maxRecordsPerFile", rows_per_file).parquet(self._inbox, "append")
             yield step
 
@@ -57,10 +72,7 @@ class Replay:
         query.awaitTermination()
 
     def _open_inbox(self) -> DataFrame:
-        spark = self._feed.sparkSession
-        if self._feed.columns == list(LINE_COLUMNS):
-            return read_line_stream(spark, "parquet", path=self._inbox)
-        return spark.readStream.schema(self._feed.schema).parquet(self._inbox)
+        return self._feed.sparkSession.readStream.schema(self._feed.schema).parquet(self._inbox)
 
 
 def replay(feed: DataFrame, position: str, job: StreamingJob, deliveries: int = 2) -> None:

@@ -5,18 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from casemill.model.table import Table
 from casemill.plans.screening import screen_lines
-from casemill.plans.star_load import StarLoader
-from casemill.sources.line_stream import LINE_COLUMNS, line_position
+from casemill.plans.star_load import REJECTED_LINES, StarLoader
+from casemill.sources.line_stream import line_position, with_origin
 from casemill.sources.table_store import TableStore
 from casemill.sources.warehouse import StreamBatch, Warehouse
 from casemill.streaming.runner import DEFAULT_TRIGGER, for_each_new_batch
 
-REJECTED_LINES = Table(
-    "rejected_lines", key=("line_id",), columns={**LINE_COLUMNS, "reason": "string"}
-)
-
 
 def start_star_load(
     lines: DataFrame,
@@ -34,7 +29,7 @@ def start_star_load(
     loader = StarLoader(target, quarantine, REJECTED_LINES)
 
     def load(rows: DataFrame, batch: StreamBatch) -> None:
-        loader.load(rows, line_position(), batch)
+        loader.load(rows, line_position(lines), batch)
 
-    records = loader.prepare(screen_lines(lines))
+    records = loader.prepare(screen_lines(with_origin(lines)))
     return for_each_new_batch(records, target, load, checkpoint, trigger)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from casemill.cli import main
 from casemill.model.star import REPORTS
@@ -89,3 +90,31 @@ def test_the_parquet_job_prints_its_output_path(run, exports, tmp_path, capsys):
 def test_queries_are_listed_with_their_purpose(run, capsys):
     run("list-queries")
     assert "The headline figures in one row." in capsys.readouterr().out
+
+
+def test_a_live_warehouse_is_queried_without_a_snapshot(spark, run, tmp_path):
+    batch = raw_records(spark, {}, {"dr_no": "2", "status": "AR"})
+    batch.write.parquet(str(tmp_path / "batch"))
+    run("load @batch @warehouse")
+    run("query area_ranking @warehouse --output @ranking")
+    run("panels @warehouse --output @panels")
+    run("query arrest_likelihood @warehouse --model-path @model")
+    assert rows_of(spark.read.parquet(str(tmp_path / "ranking"))) == [(1, "Harbour", 2, 1)]
+    assert ("hotspots", "3405:-11825", "1", 2) in rows_of(spark.read.parquet(f"{tmp_path}/panels"))
+    assert PipelineModel.load(str(tmp_path / "model")).stages
+    with pytest.raises(SystemExit, match="saves no model"):
+        run("query area_ranking @warehouse --model-path @model")
+
+
+def test_an_archived_text_feed_is_replayed_mended_and_withdrawn(spark, run, tmp_path, capsys):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "lines").write_text(f'{json_line()}\n{{"DR NO": 1, "Status": "AR"}}')
+    warehouse = TableStore(spark, str(tmp_path / "warehouse"))
+    run(f"stream-archive @archive {from_feed('progress')}")
+    run("replay-archive @archive @warehouse")
+    run("recover @warehouse @archive")
+    assert rows_of(warehouse.read(REPORTS), "statusid") == [("AR",)]
+    run("withdraw @warehouse @archive 2000-01-01 3000-01-01 --before-feed 0")
+    assert warehouse.read(REPORTS).isEmpty()
+    run("list-unused @warehouse")
+    assert f"{warehouse.root}/crimereports/" in capsys.readouterr().out

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+from datetime import date
 from itertools import product
 
 import pytest
@@ -17,6 +18,7 @@ from casemill.model.star import REPORTS
 from casemill.plans.exports import (
     REJECTED_EXPORT_LINES,
     backfill_star,
+    convert_by_header,
     convert_to_json_lines,
     convert_to_parquet,
 )
@@ -119,3 +121,27 @@ def test_a_repeated_backfill_changes_nothing_and_names_its_rejects(spark, store)
         backfill_star(lines, store, quarantine=store)
         assert rows_of(store.read(REPORTS), "dr_no", "statusid", "victid") == [(1, "AR", 0)]
         assert rows_of(store.read(REJECTED_EXPORT_LINES)) == [("a", 3, "OP,junk", "bad_dr_no")]
+
+
+def test_a_carriage_return_in_a_field_ends_no_restored_line(spark, tmp_path):
+    lines, folder = export_lines(spark, a=[HEADER, '1,"a\rb"']), str(tmp_path / "out")
+    csv_exports.restore_export_files(lines, folder)
+    records = csv_exports.read_exports(spark, folder, line_end=csv_exports.RESTORED_LINE_END)
+    assert rows_of(records, "dr_no", "date_rptd") == [("1", "a\rb")]
+
+
+def test_conversion_by_header_takes_any_layout_and_infers_the_types(spark, tmp_path):
+    files = write_files(
+        tmp_path / "in",
+        a=["DR_NO, Vict Age ,LAT,Unit.No", "9007199254740993.9,030,34.5,1e2", "2,1,1,x,surplus"],
+        b=["unit no,DATE OCC,vict age,dr no", ",03/01/2020 12:00:00 AM, unk ,3", "1e30"],
+    )
+    output = str(tmp_path / "out")
+    for _ in range(2):
+        stored = spark.read.parquet(convert_by_header(spark, files, output))
+    assert rows_of(stored, "DR_NO", "Vict-Age", "LAT", "`Unit.No`", "DATE-OCC") == [
+        (0, None, 0.0, 0, None),
+        (3, "unk", 0.0, 0, date(2020, 3, 1)),
+        (9007199254740993, "030", 34.5, 100, None),
+    ]
+    assert rows_of(spark.read.parquet(f"{output}/_quarantine"), "line_no") == [(3,)]

@@ -8,7 +8,7 @@ from casemill.model.records import WIRE_FIELDS, names_of
 from casemill.plans.feed_audits import key_usage, outages
 from casemill.plans.screening import screen_lines
 from casemill.sources.json_lines import drop_corrupt_records, parse_json_records
-from casemill.sources.line_stream import LINE_COLUMNS, read_line_stream
+from casemill.sources.line_stream import LINE_COLUMNS, ORIGIN_TYPE, read_line_stream
 from tests.builders import feed_lines
 from tests.support import rows_of
 
@@ -44,6 +44,10 @@ def test_bare_values_keep_their_exact_text(spark):
     ]
 
 
+def test_a_bare_negative_zero_keeps_its_sign(spark):
+    assert rows_of(parse_json_records(feed_lines(spark, '{"area": -0}')), "area") == [("-0",)]
+
+
 def test_a_very_long_line_is_parsed_to_its_end(spark):
     padding = ", ".join(f'"extra{i}": "\\"{i}"' for i in range(20_000))
     parsed = parse_json_records(feed_lines(spark, f'{{{padding}, "lat": 1.50}}'))
@@ -69,7 +73,8 @@ def test_all_sources_give_the_same_columns(spark, tmp_path):
         read_line_stream(spark, "parquet", path=str(tmp_path)),
         read_line_stream(spark, "socket", host="localhost", port="9"),
     ]
-    assert all(stream.isStreaming and dict(stream.dtypes) == LINE_COLUMNS for stream in streams)
+    columns = LINE_COLUMNS | {"origin": ORIGIN_TYPE.replace(" ", "")}
+    assert all(stream.isStreaming and dict(stream.dtypes) == columns for stream in streams)
 
 
 def test_keys_that_the_load_ignores_are_pointed_out(spark):

@@ -12,6 +12,7 @@ from functools import partial
 import pytest
 
 from casemill.model.star import AREAS, CRIMES, LINKS, REPORTS, STAR_TABLES
+from casemill.plans.star_load import REJECTED_LINES
 from casemill.sources.database import embedded_database
 from casemill.sources.line_stream import read_line_stream
 from casemill.streaming import (
@@ -26,7 +27,7 @@ from casemill.streaming import (
     versions,
 )
 from casemill.streaming.restart_drill import run_restart_drill
-from casemill.streaming.star_load import REJECTED_LINES, start_star_load
+from casemill.streaming.star_load import start_star_load
 from tests.builders import FEED_START, Inbox, feed_lines, json_line, links, raw_records, reports
 from tests.support import rows_of
 
