@@ -32,7 +32,7 @@ def find_contamination(
     window: int = WINDOW_WORDS,
     bytes_per_pass: int = BENCHMARK_BYTES_PER_PASS,
 ) -> DataFrame:
-    """Add ``n_words``, ``hit_words`` and ``item_ids``, given the benchmark's ``item_id`` and ``text``.
+    """Add ``n_words``, ``hit_words`` and ``item_ids``, given items with ``item_id`` and ``text``.
 
     Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. Any
     ``window`` consecutive words of an item are searched for, and a shorter item as a whole.

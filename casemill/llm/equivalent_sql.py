@@ -1,6 +1,8 @@
 """DuckDB SQL that states the results of some corpus queries, over views named like the tables."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 EXACT_COPIES_SQL = f"""
 WITH normalised AS (SELECT doc_id, {_LOWERED} AS content FROM documents)
@@ -28,7 +30,8 @@ hits AS (
     SELECT doc_id, item, unnest(range(start, start + width)) AS word
     FROM passages JOIN windows USING (quotation)
 )
-SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit,
+    count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
     n_hit > 0 AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words

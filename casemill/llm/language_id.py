@@ -24,6 +24,7 @@ PROFILE_SIZE = 1_000
 MAX_LANGUAGES = 500
 
 Profiles = Mapping[str, Sequence[str]]
+GramTable = tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]
 
 _SLICE_BYTES = 1 << 19
 
@@ -87,8 +88,8 @@ class _RankTable:
         columns = {"lang_pred": pa.array(self._names).take(best), "score": score}
         return pa.record_batch(columns).to_struct_array()
 
-    def _text_profiles(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-        """The n-grams, and for each entry of a profile its text, its n-gram's number and its rank."""
+    def _text_profiles(self, texts: pa.Array) -> GramTable:
+        """The n-grams, and each profile entry's text, n-gram number and rank."""
         grams, docs, numbers, counts = _gram_counts(texts, np.arange(len(texts)))
         levels = batches.distinct(counts)
         rarity = np.zeros(counts.max(initial=0) + 1, np.int64)
@@ -116,9 +117,7 @@ def _count_grams(labelled: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from summed.rename_columns(["lang", "gram", "count"]).to_batches()
 
 
-def _gram_counts(
-    texts: pa.Array, groups: np.ndarray
-) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+def _gram_counts(texts: pa.Array, groups: np.ndarray) -> GramTable:
     """The sorted n-grams of the texts, and in order each group, n-gram number and count."""
     vocabulary, codes, bounds = batches.split_words(texts, batches.ASCII_NON_LETTERS)
     grams, per_word = _word_grams(vocabulary.view(pa.large_string()))

@@ -1,4 +1,4 @@
-"""Mine the words and word stems that mark toxic documents, in whatever languages the labels cover."""
+"""Mine the words and word stems that mark toxic documents, in any language that has labels."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ MIN_CREDIT = 1.0
 
 
 class Cue(NamedTuple):
-    """A word, or a stem that ends in ``STEM_MARK``, and the share of its documents that are toxic."""
+    """A word, or a stem that ends in ``STEM_MARK``, and the toxic share of its documents."""
 
     text: bytes
     precision: float

@@ -31,7 +31,7 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def plan_mix(
     docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_epochs: float = 4.0, seed: int = 0
 ) -> DataFrame:
-    """Add each row's ``size``, its ``source_size``, its source's ``target`` and the words ``taken``.
+    """Add each row's ``size``, its source's ``source_size`` and ``target``, and words ``taken``.
 
     Sizes count words between ASCII white space. Sources share ``volume`` times all words by their
     ``weight`` in ``weights``. A target stops at ``max_epochs`` times its source's size, and the

@@ -67,14 +67,16 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(*document_key(), "doc_id", text_bytes().alias("text"))
     sketch = partial(sketches, width=similarity.shingle_words, seed=similarity.seed)
     sketched = texts.withColumn("sketch", per_text(sketch, SKETCH)(F.col("text")))
-    rows = materialize(sketched.select(F.struct(*KEY, "doc_id").alias("doc"), "sketch.*"), "sketches")
+    doc = F.struct(*KEY, "doc_id").alias("doc")
+    rows = materialize(sketched.select(doc, "sketch.*"), "sketches")
     sets = _distinct_sets(rows, similarity)
 
     labelled = relabel(sets, "set_id", _linked_sets(sets, texts, similarity))
     classes = labelled.groupBy("set_id").agg(F.min("doc").alias("keeper"), F.sum("rows").alias("n"))
     keepers = classes.where(F.col("n") > 1).drop("n")
     fates = sized_lookup(labelled.select("set_id", "digest"), keepers, ["set_id"], F.lit(56))
-    judged = sized_lookup(rows.drop("signature"), fates.drop("set_id"), ["digest"], F.lit(72), "left")
+    fates = fates.drop("set_id")
+    judged = sized_lookup(rows.drop("signature"), fates, ["digest"], F.lit(72), "left")
     keeper = F.coalesce("keeper", "doc")
     return judged.select(
         "doc.*",
@@ -88,7 +90,9 @@ def _distinct_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set once, with its first ``doc``. Its ``weight`` is the room that it takes in a leaf."""
     filled = rows.where(F.col("n_shingles") > 0)
     sets = filled.groupBy("digest", "n_shingles").agg(
-        F.min("doc").alias("doc"), F.first("signature").alias("signature"), F.count("*").alias("rows")
+        F.min("doc").alias("doc"),
+        F.first("signature").alias("signature"),
+        F.count("*").alias("rows"),
     )
     room = F.ceil(F.col("n_shingles") * similarity.leaf_sets / similarity.leaf_shingles)
     weight = F.least(room, F.lit(similarity.leaf_sets // 2)).cast("int")

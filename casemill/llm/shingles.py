@@ -45,9 +45,10 @@ def sketches(texts: pa.Array, width: int, seed: int) -> pa.StructArray:
             permuted = multipliers * shingles[at : at + _SHINGLES_PER_STEP].astype(np.uint32)
             np.minimum(row, permuted.min(axis=1), out=row)
     tokens = batches.scramble(least.astype(np.uint64)).astype(TOKEN_TYPE)
+    digests = [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets]
     columns = {
         "n_shingles": pa.array(map(len, sets), pa.int64()),
-        "digest": pa.array((hashlib.blake2b(s, digest_size=16).digest() for s in sets), pa.binary()),
+        "digest": pa.array(digests, pa.binary()),
         "signature": pa.array((row.tobytes() for row in tokens), pa.binary()),
     }
     return pa.record_batch(columns).to_struct_array()

@@ -109,7 +109,9 @@ def _fit_classifier(
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
     describe = batches.per_text(partial(_describe, panel=panel), "votes bigint, words array<int>")
     sample = texts.where(lot < sampled).select(
-        (lot % shares).alias("share"), F.xxhash64("text").alias("order"), describe("text").alias("doc")
+        (lot % shares).alias("share"),
+        F.xxhash64("text").alias("order"),
+        describe("text").alias("doc"),
     )
 
     def fit_share(share: pa.Table) -> pa.Table:
@@ -172,11 +174,13 @@ def _logistic_regression(features: _Features, targets: np.ndarray) -> np.ndarray
     dense = features.dense
     penalty = np.repeat([_WORD_PENALTY, _VOTE_PENALTY], [WORD_FEATURES, dense.shape[1]])
     only_words = np.arange(len(penalty)) < WORD_FEATURES
-    word_curvature = (features.transposed_times(features.times(only_words)) / 2 + penalty)[only_words]
+    word_sums = features.transposed_times(features.times(only_words))[only_words]
+    word_curvature = word_sums / 2 + _WORD_PENALTY
     vote_steps = np.linalg.inv(dense.T @ dense / 2 + _VOTE_PENALTY * np.eye(dense.shape[1]))
     weights = ahead = np.zeros(len(penalty))
     for step in range(_STEPS):
-        slope = features.transposed_times(_sigmoid(features.times(ahead)) - targets) + penalty * ahead
+        errors = _sigmoid(features.times(ahead)) - targets
+        slope = features.transposed_times(errors) + penalty * ahead
         words, votes = np.split(slope, [WORD_FEATURES])
         previous, weights = weights, ahead - np.append(words / word_curvature, vote_steps @ votes)
         ahead = weights + step / (step + 3) * (weights - previous)

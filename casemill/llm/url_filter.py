@@ -64,7 +64,7 @@ def judge_urls(
     confidence: float = CONFIDENCE,
     suffixes: Collection[str] = (),
 ) -> DataFrame:
-    """Add the ``url``'s ``host``, ``path``, ``rule``, ``verdict``, ``bad_share`` and ``lower_bound``.
+    """Add each ``url``'s ``host``, ``path``, ``rule`` and ``verdict``, and the host's reputation.
 
     ``is_bad`` is a page's outcome, or null if it has no label. The longest rule that fits decides,
     and of equally long ones a block. Without a rule, a page is blocked if its host's share of bad

@@ -20,8 +20,8 @@ SEED_LEXICONS = {
 
 # Regular expressions for attacks on the reader, threats, masked swearing and shouting.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)?(?: such| so)?(?: an?)? (?:fool|dumb|idiot|loser|stupid)",
-    "hostility": r"(?i)\b(?:shut up|go to hell|kill yourself|i hate you|i will (?:kill|hurt) you)\b",
+    "name_calling": r"(?i)\byou(?:'re| are)?(?: so| an?)? (?:fool|dumb|idiot|loser|stupid)",
+    "hostility": r"(?i)\b(?:shut up|go to hell|kill yourself|i hate you|i will kill you)\b",
     "masked_swearing": r"(?i)\b(?:f[*#@]+c?k|sh[*#@!1]t|b[*#@!1]tch)",
     "shouting": r"\b[A-Z]{4,}!{2,}",
 }

@@ -20,7 +20,8 @@ CLASHING_NAMES = (
 
 def documents(spark: SparkSession, rows: list[tuple], extra: str = "") -> DataFrame:
     """Rows of ``doc_id``, ``text`` and the ``extra`` columns, in a few partitions."""
-    return spark.createDataFrame(rows, f"doc_id bigint, text string{extra and ', '}{extra}").coalesce(3)
+    schema = ", ".join(filter(None, ["doc_id bigint, text string", extra]))
+    return spark.createDataFrame(rows, schema).coalesce(3)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

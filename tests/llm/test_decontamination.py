@@ -65,7 +65,8 @@ def test_hits_and_items_equal_brute_force(spark, bytes_per_pass):
         *(" ".join(c), "ÉTÉ short Été SHORT", "la " * 50, None, "", "..."),
     ]
     rows = [*enumerate(texts), (None, texts[2]), (1, texts[1])]
-    found = find_contamination(documents(spark, rows), benchmark_of(spark, items), 10, bytes_per_pass)
+    docs, benchmark = documents(spark, rows), benchmark_of(spark, items)
+    found = find_contamination(docs, benchmark, 10, bytes_per_pass)
     assert_same_rows(rows_of(found), [(*row, *findings_by_hand(row[1], items, 10)) for row in rows])
 
 

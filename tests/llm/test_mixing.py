@@ -42,8 +42,8 @@ def rows():
     random = Random(1)
     sources = ["hot"] * 6 + ["a", "a", "B", "é", "z", None]
     plain = [(n, prose(random, random.randrange(40)), random.choice(sources)) for n in range(600)]
-    odd = [(None, "x\ty\u00a0z\n", "a"), (700, None, "a"), (701, "", "void"), (702, "w " * 9000, "B")]
-    return plain + odd + plain[:5]
+    odd = [(None, "x\ty\u00a0z\n", "a"), (700, None, "a"), (701, "", "void")]
+    return [*plain, *odd, (702, "w " * 9_000, "B"), *plain[:5]]
 
 
 def test_every_source_gives_exactly_its_capped_share(spark, rows):

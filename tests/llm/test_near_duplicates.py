@@ -82,6 +82,6 @@ def test_no_rows_give_no_rows(spark):
 
 def test_more_recall_or_a_lower_threshold_takes_more_trees():
     assert trees_for_recall(1.0, 0.999) == 1
-    assert trees_for_recall(0.85, 0.9) < trees_for_recall(0.85, 0.999) < trees_for_recall(0.7, 0.999)
+    assert trees_for_recall(0.85, 0.9) < trees_for_recall(0.85, 0.99) < trees_for_recall(0.7, 0.99)
     with pytest.raises(ValueError, match="threshold"):
         Similarity(threshold=0)

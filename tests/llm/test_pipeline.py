@@ -23,9 +23,10 @@ def folder(spark, tmp_path_factory):
     texts += [prose(random, 30_000)]
     rows = [(n, text, None, [None, "a", "b"][n % 3], None) for n, text in enumerate(texts)]
     rows += [rows[3], (None, "a text without an id", "en", "a", 20)]
+    labels = [(n, int(n in TOXIC)) for n in range(100)]
     tables = {
         "documents": with_clashing_columns(documents(spark, rows, COLUMNS)),
-        "labels": spark.createDataFrame([(n, int(n in TOXIC)) for n in range(100)], "doc_id long, toxic int"),
+        "labels": spark.createDataFrame(labels, "doc_id long, toxic int"),
         "benchmark": spark.createDataFrame([(1, QUESTION), (2, None)], "item_id long, text string"),
     }
     for name, table in tables.items():

@@ -64,7 +64,8 @@ def test_removed_bytes_equal_brute_force(spark, window, block):
     base, long = prose(random, 80), prose(random, 25_000)
     texts = [base, base, edited(random, base, 3), base[:99], base[200:300], "é" * 400, "é" * 50]
     # The first two hold a repeated window only if read as one text.
-    texts += [base[:60], base[60:120], None, "", "ab" * 3_000, long, f"{long[900:9_000]} {base * 2}"]
+    texts += [base[:60], base[60:120], None, "", "ab" * 3_000]
+    texts += [long, f"{long[900:9_000]} {base * 2}"]
     random.shuffle(ids := list(range(len(texts))))
     rows = list(zip(ids, texts, strict=True))
     found = remove_repeated_spans(documents(spark, rows), window, Workspace(block, block))
@@ -78,7 +79,8 @@ def test_a_passage_in_most_documents_is_split_up_and_still_exact(spark):
     docs = documents(spark, rows)
     spans = shared_spans(docs.select(*document_key(), text_bytes().alias("text")), 100, 200)
     assert not spans.where("route IS NULL").isEmpty()
-    assert_same_rows(rows_of(remove_repeated_spans(docs, min_crowd=200)), removed_by_hand(rows, 100))
+    found = remove_repeated_spans(docs, min_crowd=200)
+    assert_same_rows(rows_of(found), removed_by_hand(rows, 100))
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):

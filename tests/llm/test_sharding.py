@@ -21,8 +21,9 @@ def test_the_matrix_has_exact_margins_and_hypergeometric_moments(sizes):
     assert np.ptp(matrices.sum(axis=1)) <= 1
     share = matrices[0, :, 0].sum() / total
     variance = sizes[0] * share * (1 - share) * (total - sizes[0]) / (total - 1)
-    assert matrices[:, 0, 0].mean() == pytest.approx(sizes[0] * share, abs=4 * (variance / 150) ** 0.5)
-    assert matrices[:, 0, 0].var() == pytest.approx(variance, rel=0.4)
+    cell = matrices[:, 0, 0]
+    assert cell.mean() == pytest.approx(sizes[0] * share, abs=4 * (variance / 150) ** 0.5)
+    assert cell.var() == pytest.approx(variance, rel=0.4)
 
 
 def test_every_row_gets_its_own_slot_whatever_the_layout(spark):

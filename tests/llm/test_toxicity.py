@@ -78,7 +78,7 @@ def test_without_labels_the_fixed_voters_still_teach(spark, corpus):
 
 
 def test_a_corpus_without_toxicity_or_without_rows(spark):
-    docs, no_labels = documents(spark, [(n, f"kind word{n}") for n in range(20)]), labels_of(spark, [])
+    docs = documents(spark, [(n, f"kind word{n}") for n in range(20)])
     assert drop_toxic(docs, train_toxicity_model(docs, labels_of(spark, [(1, 0)]))).count() == 20
-    untrained = train_toxicity_model(docs.limit(0), no_labels)
+    untrained = train_toxicity_model(docs.limit(0), labels_of(spark, []))
     assert {row.score for row in score_toxicity(docs, untrained).collect()} == {0.5}

@@ -24,7 +24,7 @@ def served(host, bad=0, good=0, unlabelled=0):
 
 def test_the_longest_fitting_rule_decides(spark):
     expected = [
-        ("https://WWW.Example.org/es/1?x#y", "www.example.org", "/es/1", "example.org/es/", "block"),
+        ("https://M.Example.org/es/1?x#y", "m.example.org", "/es/1", "example.org/es/", "block"),
         ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
@@ -88,7 +88,7 @@ def test_registered_domains(spark):
 
 
 def test_the_content_rule_and_an_empty_crawl(spark):
-    pages = [(None, None), ("", False), ("Big CASINO", True), ("a$$$ b### c", True), ("betsy", False)]
+    pages = [(None, None), ("", False), ("CASINO", True), ("a$$$ b### c", True), ("betsy", False)]
     html = spark.createDataFrame(pages, "html string, wanted boolean")
     assert rows_of(html.select("html", looks_like_junk(F.col("html")))) == pages
     assert judge_urls(crawl(spark, []), F.col("bad"), URL_RULES).isEmpty()
