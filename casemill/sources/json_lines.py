@@ -52,14 +52,17 @@ def drop_corrupt_records(lines: DataFrame, fields: Sequence[Field] = WIRE_FIELDS
 
 
 def with_normalised_keys(lines: DataFrame, fields: Sequence[Field] = WIRE_FIELDS) -> DataFrame:
-    """The lines that hold a complete object, with keys like ``DR NO`` rewritten as ``dr_no``."""
+    """The lines that hold a complete object, with keys like ``DR NO`` rewritten as ``dr_no``.
+
+    Of keys that become equal, the last wins.
+    """
     objects = drop_corrupt_records(lines.withColumn("_line", F.col("value")), ()).accepted
     entries = F.from_json(_quote_fractions(F.col("_line")), "map<string, string>")
-    names = F.transform(F.map_keys("_entries"), underscored)
+    names = F.reverse(F.transform(F.map_keys("_entries"), underscored))
 
     def text_of(name: str) -> Column:
         place = F.array_position("_names", name).cast("int")
-        return F.get(F.map_values("_entries"), place - 1).alias(name)
+        return F.get(F.map_values("_entries"), F.size("_names") - place).alias(name)
 
     return (
         objects.withColumn("_entries", computed_once(entries))
