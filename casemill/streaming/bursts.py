@@ -35,7 +35,7 @@ SESSIONS = Table(
 )
 VISITS = Table(
     "address_visits",
-    key=("address", "dr_no", "slot"),
+    key=("dr_no", "address", "slot"),
     columns={"address": "string", "dr_no": "bigint", "slot": "bigint"},
 )
 
@@ -108,13 +108,16 @@ def _with_report_counts(
 ) -> DataFrame:
     """Count each session's distinct ``reports``.
 
-    A session that continues one earlier session adds only the reports that are new to it. Past
-    visits are counted afresh only where a late record has joined several earlier sessions.
+    A session that continues one earlier session adds only the reports that are new to it, which
+    are looked up by number however busy the address is. Past visits are scanned and counted afresh
+    only where a late record has joined several earlier sessions.
     """
     session = ["address", "session_no"]
     continues_one = F.col("absorbs") == 1
     bridged = sessions.where(F.col("absorbs") > 1).select("address")
-    past = union_all(store.lookup(VISITS, keys) for keys in (visits.drop("slot"), bridged))
+    past = store.lookup(VISITS, visits.drop("slot"))
+    if not bridged.isEmpty():
+        past = past.unionByName(store.lookup(VISITS, bridged))
     slots = F.sequence(time_slot(F.col("first_at"), quiet), time_slot(F.col("last_at"), quiet))
     relevant = materialize(union_all([visits, past.withColumn("is_past", F.lit(True))]), "visits")
     uncounted = (
