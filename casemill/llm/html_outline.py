@@ -42,6 +42,8 @@ _FURNITURE_WORDS = frozenset(
     " newsletter notice pagination popup promo related replies share sidebar social sponsor"
     " sponsored subscribe widget".split()
 )
+# Class names that describe an element's content or state rather than what the element is.
+_MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -158,7 +160,8 @@ def _element(tag: str, attributes: str) -> Node:
     if not attributes:
         return Node(tag, tag, tag in _FURNITURE_TAGS)
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    words = _WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    words = _WORD.findall(" ".join(name for name in names if not name.startswith(_MODIFIERS)))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_furniture = hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
     role = "main" if values.get("role") == "main" else tag
@@ -181,7 +184,7 @@ def _tidy(node: Node, in_landmark: bool = False) -> None:
 
 
 def _is_dropped(node: Node, in_landmark: bool) -> bool:
-    """Names can mislead: a form or a "has-sidebar" that wraps the main part of a page stays."""
+    """Names can mislead: a form or a "sidebar-layout" that wraps the main part of a page stays."""
     if node.tag in _FURNITURE_TAGS or (node.tag == "header" and not in_landmark):
         return True
     if not (node.is_furniture or node.tag == "form"):

@@ -16,10 +16,13 @@ from typing import NamedTuple, TypeVar
 
 from casemill.llm.html_outline import PROSE_TAGS, Block, Node
 
-# Without a landmark, the article is the smallest subtree with this share of the varying prose.
+# Unless it is marked, the article is the smallest subtree around the richest slot that has a
+# varying headline or this share of all varying prose.
 ARTICLE_SHARE = 0.6
 # Pages whose varying prose is less than this share of all are versions of one article.
 _VERSION_SHARE = 0.1
+_MENU_TAGS = ("body", "div", "li", "td")
+_MENU_PROSE_SHARE = 1 / 3
 
 
 @dataclass(eq=False)
@@ -174,23 +177,37 @@ def _mark_article(root: Slot, prose: Counter[Slot], are_versions: bool) -> None:
             break
     richest = max(inside, key=lambda path: prose[path[-1]])
     article = next(slot for slot in reversed(richest) if _tag(slot) == landmark)
+    headlines = [path for path in filled if _tag(path[-1]) == "h1"]
+    headed = {slot for path in headlines for slot in path}
     if landmark != "article":
-        holders = (slot for slot in reversed(richest) if _is_container(slot))
-        article = next(slot for slot in holders if below[slot] >= ARTICLE_SHARE * below[article])
+        enough = ARTICLE_SHARE * below[article]
+        holders = filter(_is_container, reversed(richest))
+        article = next(slot for slot in holders if slot in headed or below[slot] >= enough)
     article.is_article = True
+    if headlines and article not in headed:
+        nearest = max(headlines, key=lambda path: len(set(path) & set(richest)))
+        nearest[-1].is_article = True
 
     # Articles may share whole paragraphs, so the body and the headline never count as template.
     for slot in article.walk():
         if are_versions or slot is richest[-1] or slot.label in ("p", "h1"):
             slot.template = frozenset()
-    headlines = [path for path in filled if _tag(path[-1]) == "h1"]
-    if headlines and not any(article in path for path in headlines):
-        headlines[0][-1].is_article = True
 
 
 def _article_blocks(pairs: Iterable[tuple[Node, Slot]]) -> set[Block]:
-    parts = (inner for node, slot in pairs if slot.is_article for inner in node.walk())
-    return {block for part in parts for block in part.blocks}
+    """Where no ``article`` element vouches for them, bare lists of links are taken for menus."""
+    return {
+        block
+        for node, slot in pairs
+        if slot.is_article
+        for part in node.walk()
+        for block in part.blocks
+        if node.tag == "article" or part.tag not in _MENU_TAGS or not _is_links(block)
+    }
+
+
+def _is_links(block: Block) -> bool:
+    return block.prose <= _MENU_PROSE_SHARE * len(block.text)
 
 
 def _is_container(slot: Slot) -> bool:

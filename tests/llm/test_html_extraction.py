@@ -14,6 +14,7 @@ from casemill.llm.wrappers import Slot, align, main_text, match
 from tests.llm.corpus import assert_keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
+STORY = "H\nOur whole story"
 TAG_SOUP = "<p> </p> <div> </div> <a <!-- --> <script> <li> <h1> <nav> <main> <article> x & < > ' ="
 
 
@@ -49,7 +50,10 @@ def unmarked_page(headline, *paragraphs):
         ("<title>t</title><script>a='</p>'</script><style>p{}</style><!-- <p>c -->x", "x"),
         ("<p>press <button>Buy</button> now <svg/>or never", "press now or never"),
         ("<article>a<p>b</p>c<ul><li>d<li>e</ul><h2>f</h2><p>g", "a\nb\nc\nd\ne\nf\ng"),
-        ("<form><div class=has-sidebar><h1>Head</h1><p>wrapped</div></form>", "Head\nwrapped"),
+        ("<form><div class=sidebar-layout><h1>Head</h1><p>wrapped</div></form>", "Head\nwrapped"),
+        ("<div class='story has-ads'>kept</div>", "kept"),
+        ("<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul><p>Plain text.", "Plain text."),
+        ("<div><h1>H</h1><p>Our whole story</div>" + "<div><p>A reader says</div>" * 4, STORY),
         ("<nav>menu</nav><footer>only furniture</footer>", ""),
         pytest.param("<div>" * 5_000 + "deep", "deep", id="deep"),
     ],
