@@ -21,6 +21,8 @@ MAX_DEPTH = 2**15 - 2
 Tuples = Iterable[tuple[np.ndarray, np.ndarray | None]]
 
 _FEW_PAIRS = 192
+_MIN_RUN_STEPS, _RUN_STEPS = 2, 128
+_NONE_SPENT = np.zeros(0, bool)
 
 
 def sort_suffixes(
@@ -121,11 +123,14 @@ class _Level:
 
     def _run_pass(self, queue: SuffixQueue, with_shared: bool, falling: bool) -> None:
         """Pop each suffix, and push the one before it if that is large (rising) or small."""
-        last = self.length
+        last, spent = self.length, _NONE_SPENT
         for suffixes, shared in queue.drain():
-            keys = self.keys[suffixes - 1]
-            inducing = ((keys & 1 == falling) & (suffixes > 0)).nonzero()[0]
-            inducing = inducing[keys[inducing].argsort(kind="stable")]
+            keys = self.keys.take(suffixes - 1)
+            induces = (keys & 1 == falling) & (suffixes > 0)
+            induces[: len(spent)] &= ~spent
+            spent = self._push_repetitions(queue, suffixes, induces, falling)
+            inducing = induces.nonzero()[0]
+            inducing = inducing.take(keys.take(inducing).argsort(kind="stable"))
             induced = None
             if with_shared:
                 self._settle_unknown(last, suffixes, shared)
@@ -133,8 +138,28 @@ class _Level:
                 # Two suffixes share the least that any neighbours between them do.
                 between = np.minimum.reduceat(np.concatenate([shared[1:], shared[:1]]), inducing)
                 induced = np.minimum(np.concatenate([between[:1], between[:-1]]) + 1, self.depth)
-            keys = keys[inducing]
-            queue.push(self.top - keys if falling else keys, suffixes[inducing] - 1, induced)
+            keys = keys.take(inducing)
+            queue.push(self.top - keys if falling else keys, suffixes.take(inducing) - 1, induced)
+
+    def _push_repetitions(
+        self, queue: SuffixQueue, suffixes: np.ndarray, induces: np.ndarray, falling: bool
+    ) -> np.ndarray:
+        """Induce runs of one symbol many steps ahead, instead of with one pop for each step.
+
+        That is safe when the popped suffixes are all that their priority still held. Clears the
+        suffixes served in ``induces``, and marks the new ones that have nothing left to induce.
+        """
+        key, steps = self.keys[suffixes[0]], min(_RUN_STEPS, self.space.block // len(suffixes))
+        if steps < _MIN_RUN_STEPS or key != self.keys[suffixes[-1]]:
+            return _NONE_SPENT
+        repeating = (induces & (self.keys.take(suffixes - 1) == key)).nonzero()[0]
+        ahead = suffixes[repeating] - np.arange(1, steps + 2)[:, None]
+        in_run = np.logical_and.accumulate(self.keys.take(ahead, mode="wrap") == key)
+        in_run[-1] = induces[repeating] = False
+        pushed = ahead[in_run]
+        priorities = np.full(len(pushed), self.top - key if falling else key)
+        queue.push(priorities, pushed, np.full(len(pushed), SuffixQueue.UNKNOWN))
+        return in_run[1:][in_run[:-1]]
 
     def _settle_unknown(self, last: int, suffixes: np.ndarray, shared: np.ndarray) -> None:
         """At the seams between pushes, compare a suffix directly with the one popped before it."""
