@@ -22,6 +22,7 @@ from casemill.llm.frames import KEY
 
 MIN_CROWD = 1_000
 
+_ECHOING, _CROWDED = 1, 2
 _FEW_COPIES = 64
 _SAMPLED_ONE_IN = 64
 _CROWDS_PER_PARTITION = 16
@@ -38,15 +39,27 @@ def shared_spans(texts: DataFrame, window: int, min_crowd: int = MIN_CROWD) -> D
     spans of a copied passage travel together. A commoner one is its own route. An anchor too
     common for one task is a *crowd*, and its route is null.
     """
-    crowded = _is_crowded(texts, window, min_crowd)
+    crowded, anchor = _is_crowded(texts, window, min_crowd), F.col("anchor")
+    # This is the largest shuffle, so its rows are as narrow as they can be.
+    dealt = _spans(texts, window).select(
+        F.when(crowded, F.xxhash64(anchor, *KEY)).otherwise(anchor).alias("anchor"),
+        *KEY,
+        "start",
+        (F.col("stop") - F.col("start")).alias("windows"),
+        F.when(crowded, _CROWDED).when(F.col("echoes"), _ECHOING).otherwise(0).alias("kind"),
+    )
     stretch = F.shiftleft(F.hash(*KEY).cast("long"), 32) + F.shiftright("start", _STRETCH_BITS)
-    copies = Window.partitionBy("anchor", F.when(crowded, stretch))
-    counted = _spans(texts, window).withColumns(
+    copies = Window.partitionBy(anchor)
+    counted = dealt.repartition(anchor).withColumns(
         {"copies": F.count("*").over(copies), "owner": F.min(stretch).over(copies)}
     )
-    route = F.when(F.col("copies") <= _FEW_COPIES, F.col("owner")).otherwise(F.col("anchor"))
-    shared = counted.where((F.col("copies") > 1) | F.col("echoes") | crowded)
-    return shared.select(*KEY, "start", "stop", F.when(~crowded, route).alias("route"))
+    route = F.when(F.col("copies") <= _FEW_COPIES, F.col("owner")).otherwise(anchor)
+    return counted.where((F.col("copies") > 1) | (F.col("kind") > 0)).select(
+        *KEY,
+        "start",
+        (F.col("start") + F.col("windows")).alias("stop"),
+        F.when(F.col("kind") != _CROWDED, route).alias("route"),
+    )
 
 
 def _is_crowded(texts: DataFrame, window: int, min_crowd: int) -> Column:

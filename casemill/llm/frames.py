@@ -35,6 +35,14 @@ def document_key() -> list[Column]:
     ]
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """``KEY``, ``doc_id`` and the bytes of ``text``. Unique ids spare later shuffles the hash."""
+    texts = docs.select(*document_key(), F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    if texts.groupBy("ordinal").count().where(F.col("count") > 1).isEmpty():
+        return texts.withColumn("variant", F.lit(0).cast("long"))
+    return texts
+
+
 def row_hash(rows: DataFrame, seed: int) -> Column:
     """A random-looking bigint that depends on every column, and is the same on every run."""
     values = []

@@ -19,7 +19,7 @@ from casemill.execution import shuffle_partitions
 from casemill.llm import batches
 from casemill.llm.anchors import MIN_CROWD, shared_spans
 from casemill.llm.external_memory import Workspace, mapped
-from casemill.llm.frames import KEY, document_key, text_bytes
+from casemill.llm.frames import KEY, keyed_texts
 from casemill.llm.induced_sorting import MAX_DEPTH, sort_suffixes
 
 MIN_BYTES = 100
@@ -48,7 +48,7 @@ def remove_repeated_spans(
     """
     if not 2 <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must be between 2 and {MAX_DEPTH}")
-    texts = docs.select(*document_key(), F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    texts = keyed_texts(docs)
     spans = shared_spans(texts.drop("doc_id"), min_bytes, min_crowd)
     # Both uses of these rows read the same columns, so Spark shuffles the texts only once.
     marked = texts.join(_per_document(spans, "shared"), KEY, "left")
