@@ -16,13 +16,13 @@ from casemill.llm.batches import run_starts
 
 @dataclass(frozen=True)
 class Workspace:
-    """Keeps each array of over ``array_bytes`` in a mapped file, worked ``block`` items at a time."""
+    """Keeps each array of over ``array_bytes`` in a mapped file, to be worked in blocks."""
 
     block: int = 1 << 18
     array_bytes: int = 24 << 20
 
     def file(self) -> BinaryIO:
-        """A nameless file beside Spark's own spills. Only this task sees it, and it goes with it."""
+        """A nameless file beside Spark's own spills. It lives and dies with the task."""
         folder = os.environ.get("SPARK_LOCAL_DIRS", "").partition(",")[0]
         return tempfile.TemporaryFile(dir=folder or None)
 
@@ -89,4 +89,5 @@ class SuffixQueue:
         while self._filled[self._head]:
             start = self._head
             self._head += int(self._filled[start : start + self._block].argmin()) or self._block
-            yield self.suffixes[start : self._head].astype(np.int64), self.shared[start : self._head]
+            popped = slice(start, self._head)
+            yield self.suffixes[popped].astype(np.int64), self.shared[popped]

@@ -28,7 +28,7 @@ _NONE_SPENT = np.zeros(0, bool)
 def sort_suffixes(
     text: np.ndarray, alphabet: int, depth: int, space: Workspace
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in order of their first ``depth`` symbols, and how many each shares with the last.
+    """The suffixes sorted by their first ``depth`` symbols, and how many neighbours share.
 
     Symbols are below ``alphabet``, and the text ends in its only 0.
     """
@@ -189,7 +189,7 @@ class _Level:
         queue.push(keys[order], suffixes[order], None if shared is None else shared[order])
 
     def _neighbours(self, order: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Blocks of all entries but the first: where they lie, their forerunners, and themselves."""
+        """Blocks of all entries but the first: their places, their forerunners and themselves."""
         for block in self.space.blocks(len(order) - 1):
             both = order[block.start : block.stop + 1].astype(np.int64)
             yield slice(block.start + 1, block.stop + 1), both[:-1], both[1:]

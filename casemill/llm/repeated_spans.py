@@ -105,15 +105,15 @@ def _cut_pieces(marked: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
 
             counts = -((starts - stops) // _WINDOWS_PER_PIECE)
             starts = starts.repeat(counts) + _WINDOWS_PER_PIECE * batches.ranges(0, counts)
-            lengths = np.minimum(stops.repeat(counts) - starts, _WINDOWS_PER_PIECE) + window - 1
+            stops = np.minimum(stops.repeat(counts), starts + _WINDOWS_PER_PIECE) + window - 1
             docs = np.searchsorted(bounds, starts, side="right") - 1
-            content = data[batches.ranges(starts, lengths)]
+            pieces = [data[start:stop].tobytes() for start, stop in zip(starts, stops, strict=True)]
             yield pa.record_batch(
                 {
                     **{name: batch[name][rows].take(docs) for name in KEY},
                     "start": (starts - bounds[docs]).astype(np.int32),
                     "route": routes.take(heads.repeat(counts)),
-                    "piece": batches.binary_values(content, batches.bounds_of(lengths)).cast("binary"),
+                    "piece": pa.array(pieces, pa.binary()),
                 }
             )
 
@@ -127,7 +127,8 @@ def _first_occurrences(
         for batch in shard:
             for rows, pieces in batches.slices(batch["piece"]):
                 data, bounds = batches.flat_bytes(pieces)
-                symbols.write(np.insert(data + np.uint16(_FIRST_BYTE_SYMBOL), bounds[1:], _SEPARATOR))
+                shifted = data + np.uint16(_FIRST_BYTE_SYMBOL)
+                symbols.write(np.insert(shifted, bounds[1:], _SEPARATOR))
                 bounds = bounds + np.arange(len(bounds))
                 whole.write(_covered(bounds[:-1], bounds[1:] - window, bounds[-1]))
                 entry = batch[rows].drop_columns("piece").append_column("at", bounds[:-1])
@@ -156,7 +157,7 @@ def _first_occurrences(
 def _strike_repeats(
     windows: np.ndarray, suffixes: np.ndarray, shared: np.ndarray, window: int, space: Workspace
 ) -> None:
-    """In each run of suffixes that share a window, leave only the earliest marked in ``windows``."""
+    """In each run of suffixes that share a window, leave only the earliest one marked."""
     none = len(windows) - 1
     holder = none
     for block in space.blocks(len(suffixes)):
