@@ -75,7 +75,7 @@ class SetComparison:
         asking = outsiders.select("set_id", "group", _block("rows", 0), _every_block("columns"))
         asked = placed.select("set_id", "group", _every_block("rows"), _block("columns", 1))
         cells = asking.union(asked).toDF("set_id", "group", "row", "column")
-        return cells.select("set_id", F.xxhash64("group", "row", "column").alias("unit")).distinct()
+        return cells.select("set_id", F.xxhash64("group", "row", "column").alias("unit"))
 
     def _linkable(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
         """Leave out the sets that provably have no link in their group.
@@ -84,7 +84,7 @@ class SetComparison:
         no smaller than the group's smallest set.
         """
         shingles = batches.per_text(partial(_shingle_lists, width=self.width), "array<bigint>")
-        members = groups.join(texts, "set_id")
+        members = materialize(_with_texts(groups, texts), "split-groups")
         held = members.select("group", "set_id", F.explode(shingles("text")).alias("shingle"))
         holders = held.groupBy("group", "shingle").agg(
             F.min("set_id").alias("set_id"), F.count("*").alias("holders")
@@ -100,7 +100,7 @@ class SetComparison:
         return hopeful.select("group", "set_id", "weight")
 
     def _links(self, units: DataFrame, texts: DataFrame) -> DataFrame:
-        filled = units.join(texts.select("set_id", "text"), "set_id")
+        filled = _with_texts(units, texts.select("set_id", "text"))
         gathered = filled.repartition("unit").sortWithinPartitions("unit", "set_id")
         compare = partial(_compare_units, width=self.width, threshold=self.threshold)
         return gathered.mapInArrow(compare, "src bigint, dst bigint")
@@ -109,6 +109,14 @@ class SetComparison:
         return F.ceil(F.sum(weight) / self.max_weight)
 
 
+def _with_texts(uses: DataFrame, texts: DataFrame) -> DataFrame:
+    """Bring each set's uses to its text, which moves only if the uses measure large."""
+    use = F.struct(*(name for name in uses.columns if name != "set_id"))
+    per_set = uses.groupBy("set_id").agg(F.collect_set(use).alias("uses"))
+    joined = sized_lookup(texts, per_set, ["set_id"], (F.size("uses") + 1) * 32)
+    return joined.select(*texts.columns, F.inline("uses"))
+
+
 def _block(count: str, dealing: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(dealing), "set_id"), F.col(count))
 
