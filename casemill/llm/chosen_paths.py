@@ -107,18 +107,20 @@ def _in_shared_nodes(members: DataFrame, max_weight: int) -> tuple[DataFrame, in
 def _pool_leaves(leaves: DataFrame, max_weight: int) -> DataFrame:
     """Merge overlapping leaves, so that a pair that many trees find is compared about once.
 
-    A leaf joins the pool of the lowest set within two steps of it. A pool replaces its leaves only
-    if comparing it moves no more text than comparing them; its large leaves merge in any case.
+    A leaf joins the pool of the lowest set within two steps of it. A pool replaces its leaves if
+    comparing it moves no more text than comparing them, or if one of them is large anyway.
     """
     nearest = leaves.groupBy("set_id").agg(F.min("first").alias("pool"))
     reached = sized_lookup(leaves, nearest, ["set_id"], F.lit(24))
     pools = reached.groupBy("node").agg(F.min("pool").alias("pool"))
     pooled = sized_lookup(leaves, pools, ["node"], F.lit(24))
 
-    uses = pooled.groupBy("pool", "set_id", "weight").count()
+    uses = pooled.groupBy("pool", "set_id", "weight").agg(
+        F.count("*").alias("count"), F.max("large").alias("large")
+    )
     weight, leaf_weight = F.sum("weight"), F.sum(F.col("count") * F.col("weight"))
     worth_it = F.ceil(weight / max_weight) <= leaf_weight / weight
-    verdicts = uses.groupBy("pool").agg(worth_it.alias("merged"))
+    verdicts = uses.groupBy("pool").agg((worth_it | F.max("large")).alias("merged"))
     judged = sized_lookup(pooled, verdicts, ["pool"], F.lit(24))
-    group = F.when(F.col("merged") | F.col("large"), F.col("pool")).otherwise(F.col("node"))
+    group = F.when(F.col("merged"), F.col("pool")).otherwise(F.col("node"))
     return judged.select(group.alias("group"), "set_id", "weight").distinct()

@@ -17,7 +17,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.execution import materialize, materialize_counted
@@ -28,6 +28,7 @@ from casemill.operators.components import connected_components, relabel
 
 Sizes = TypeVar("Sizes", Column, np.ndarray)
 
+_FEW_BLOCKS = 4
 _MATRIX_CELLS = 1 << 22
 _LINKS_PER_BATCH = 10_000
 
@@ -63,19 +64,52 @@ class SetComparison:
         """Units in which each block of a group's outsiders meets each block of all its sets."""
         linkable = self._linkable(groups, texts).withColumn("label", F.col("set_id"))
         members = materialize(relabel(linkable, "label", labels), "members")
+        layouts, rows = self._layouts(members)
+        if rows > _FEW_BLOCKS:
+            members = materialize(self._split_by_rare_shingles(members, texts), "members")
+            layouts, _ = self._layouts(members)
+        placed = sized_lookup(members, layouts, ["group"], F.lit(40))
+        outsiders = placed.where(F.col("label") != F.col("bulk"))
+        asking = outsiders.select("set_id", "group", _block("rows", 0), _every_block("columns"))
+        asked = placed.select("set_id", "group", _every_block("rows"), _block("columns", 1))
+        cells = asking.union(asked).toDF("set_id", "group", "row", "column")
+        return cells.select("set_id", F.xxhash64("group", "row", "column").alias("unit"))
+
+    def _layouts(self, members: DataFrame) -> tuple[DataFrame, int]:
+        """Each group's ``bulk``, its blocks of outsiders and of all sets, and the most ``rows``."""
         classes = members.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
         rest = (F.sum("weight") - F.max("weight")) / self.max_weight
         layouts = classes.groupBy("group").agg(
             F.max_by("label", F.struct("weight", "label")).alias("bulk"),
-            self._blocks(F.col("weight")).alias("columns"),
             F.ceil(rest).alias("rows"),
+            self._blocks(F.col("weight")).alias("columns"),
         )
-        placed = sized_lookup(members, layouts.where(F.col("rows") > 0), ["group"], F.lit(40))
-        outsiders = placed.where(F.col("label") != F.col("bulk"))
-        asking = outsiders.select("set_id", "group", _block("rows", 0), _every_block("columns"))
-        asked = placed.select("set_id", "group", _every_block("rows"), _block("columns", 1))
-        cells = asking.union(asked).toDF("set_id", "group", "row", "column")
-        return cells.select("set_id", F.xxhash64("group", "row", "column").alias("unit"))
+        return materialize_counted(layouts.where(F.col("rows") > 0), "layouts", F.max("rows"))
+
+    def _split_by_rare_shingles(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Part the groups that only a common passage holds together, losing no link.
+
+        Linked sets share a shingle among the rarest ones of each, just beyond those that a partner
+        may lack. The sets that such shingles connect form the new groups.
+        """
+        on, size = ["group", "shingle"], F.col("n_shingles")
+        held = self._held(_with_texts(members, texts))
+        counts = held.groupBy(*on).count().where(F.col("count") > 1)
+        counted = sized_lookup(held, counts, on, F.lit(32), "left")
+        rarest_first = Window.partitionBy("group", "set_id").orderBy("count", "shingle")
+        ranked = counted.withColumn("rarity", F.row_number().over(rarest_first))
+        rarest = ranked.where(_is_link(size - F.col("rarity") + 1, size, self.threshold))
+        rarest = materialize(rarest.dropna(subset="count").select(*on, "set_id"), "rare-shingles")
+
+        firsts = rarest.groupBy(*on).agg(F.min("set_id").alias("dst"))
+        edges = sized_lookup(rarest.withColumnRenamed("set_id", "src"), firsts, on, F.lit(32))
+        parts = connected_components(edges.select("src", "dst").distinct())
+        return members.drop("group").distinct().join(parts.toDF("set_id", "group"), "set_id")
+
+    def _held(self, members: DataFrame) -> DataFrame:
+        shingles = batches.per_text(partial(_shingle_lists, width=self.width), "array<bigint>")
+        shingle = F.explode(shingles("text")).alias("shingle")
+        return members.select("group", "set_id", "n_shingles", shingle)
 
     def _linkable(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
         """Leave out the sets that provably have no link in their group.
@@ -83,9 +117,8 @@ class SetComparison:
         A set can share only those shingles that another set of the group holds, and its partner is
         no smaller than the group's smallest set.
         """
-        shingles = batches.per_text(partial(_shingle_lists, width=self.width), "array<bigint>")
         members = materialize(_with_texts(groups, texts), "split-groups")
-        held = members.select("group", "set_id", F.explode(shingles("text")).alias("shingle"))
+        held = self._held(members)
         holders = held.groupBy("group", "shingle").agg(
             F.min("set_id").alias("set_id"), F.count("*").alias("holders")
         )

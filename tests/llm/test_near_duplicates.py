@@ -5,11 +5,14 @@ from __future__ import annotations
 from fractions import Fraction
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
+from casemill.llm import frames
 from casemill.llm.chosen_paths import trees_for_recall
 from casemill.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from casemill.llm.set_comparison import SetComparison
 from tests.llm.corpus import (
     ascii_lower,
     assert_keeps_clashing_columns,
@@ -68,6 +71,18 @@ def test_groups_far_larger_than_a_leaf(spark):
     assert_equals_brute_force(spark, texts, Similarity(leaf_sets=16))
 
 
+def test_many_pairs_around_one_passage_without_any_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    random = Random(4)
+    passage = prose(random, 150)
+    texts = [f"{passage} {prose(random, 50)}" for _ in range(400)]
+    texts += [edited(random, text, random.randrange(1, 7)) for text in texts]
+    split = SetComparison._split_by_rare_shingles
+    with patch.object(SetComparison, split.__name__, autospec=True, side_effect=split) as splitting:
+        assert_equals_brute_force(spark, texts, Similarity(leaf_sets=8))
+    assert splitting.called
+
+
 def test_one_row_stays_among_repeated_rows_and_null_ids(spark):
     text = prose(Random(3), 100)
     rows = [(4, text), (4, text), (None, text + " more"), (9, text.upper()), (None, "x"), (1, None)]
