@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.execution import materialize
+from casemill.execution import materialize, materialize_outcome
 from casemill.llm.batches import per_text
 from casemill.llm.chosen_paths import candidate_groups
 from casemill.llm.frames import KEY, document_key, keep_documents, sized_lookup, text_bytes
@@ -55,12 +55,17 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     get the same result. A null id counts as the largest, and of linked texts under one id a fixed
     one is kept. No rows give no rows.
     """
-    return _verdicts(docs, similarity).drop(*KEY)
+    return _written_verdicts(docs, similarity).drop(*KEY)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each document that ``find_near_duplicates`` keeps, with all its columns."""
-    return keep_documents(docs, _verdicts(docs, similarity))
+    return keep_documents(docs, _written_verdicts(docs, similarity))
+
+
+def _written_verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Only the verdicts outlast the call; signatures, nodes and fetched texts are given back."""
+    return materialize_outcome(docs.sparkSession, partial(_verdicts, docs, similarity), "verdicts")
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -68,7 +68,8 @@ def judge_urls(
 
     ``is_bad`` is a page's outcome, or null if it has no label. The longest rule that fits decides,
     and of equally long ones a block. Without a rule, a page is blocked if its host's share of bad
-    pages exceeds ``max_bad_share`` with the given posterior ``confidence``.
+    pages exceeds ``max_bad_share`` with the given posterior ``confidence``. The reputation is
+    that share's mean as ``bad_share``, and its ``lower_bound``.
 
     URLs that are null or lack ``://`` share the host ''. Repeated rows each count and are each
     judged. Without any labels only rules block, and no rows in give no rows out.
