@@ -20,11 +20,11 @@ def upsert_batch(
 ) -> DataFrame:
     """Upsert the latest batch row of each key. Only rows that change the table are written.
 
-    Returns each batch key with its ``action``: inserted, updated or unchanged.
+    Returns those latest rows with their ``action``: inserted, updated or unchanged.
     """
     changes = _changes(writer, table, batch, order)
     writer.upsert(table, changes.where(F.col("action") != "unchanged"))
-    return changes.select(*table.key, "action")
+    return changes
 
 
 def insert_batch(
@@ -56,11 +56,15 @@ def with_actions(merged: DataFrame, actions: DataFrame, key: Sequence[str]) -> D
     return merged.join(actions, list(key), "left").fillna({"action": "kept"})
 
 
+def after_upsert(before: DataFrame, upserted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What ``with_actions`` gives after ``upsert_batch``, from one join with the earlier table."""
+    kept = before.join(upserted, list(key), "left_anti").withColumn("action", F.lit("kept"))
+    return kept.unionByName(upserted)
+
+
 def _changes(
     writer: StoreWriter, table: Table, batch: DataFrame, order: Sequence[str]
 ) -> DataFrame:
-    """The batch is cleaned and reduced once, and only the stored rows near its keys are read."""
     winners = table.conform(one_per_key(batch, list(table.columns), table.key, order))
-    winners = materialize(winners, "winners")
-    stored = writer.store.lookup(table, winners.select(*table.key))
+    stored = writer.store.lookup(table, batch.select(*table.key))
     return materialize(classify_changes(winners, stored, table.key), "changes")

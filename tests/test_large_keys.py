@@ -134,3 +134,8 @@ def test_equal_counts_share_their_rank_and_cumulative_share(spark):
         ("c", 2, 0.9),
         ("d", 4, 1.0),
     ]
+
+
+def test_rows_with_maps_can_be_salted(spark):
+    rows = spark.range(50).selectExpr("id % 2 AS key", "map('id', id) AS details")
+    assert lookup_join(rows, spark.range(1).toDF("key"), ["key"], max_rows=5).count() == 25

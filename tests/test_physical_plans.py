@@ -10,6 +10,7 @@ import pytest
 
 from casemill.analytics.overview import dashboard_slices
 from casemill.model.star import LINKS
+from casemill.operators.skew import salted_join
 from casemill.plans.publishing import publish_reports, read_published_reports
 from casemill.queries.catalog import all_queries
 from tests.builders import links, reports
@@ -79,3 +80,10 @@ def test_a_filter_on_the_month_skips_other_folders(spark, tmp_path):
 @pytest.mark.parametrize("query", ["star_split", "missing_keys"])
 def test_the_raw_reports_are_scanned_once(plan_of, query):
     assert len(re.findall(r"ReadSchema: .*(?:weapon_used_cd|crm_cd)", plan_of(query))) == 1
+
+
+@pytest.mark.parametrize(("length", "broadcasts"), [(10, 1), (400_000, 0)])
+def test_few_rows_are_broadcast_only_if_they_are_also_small(spark, length, broadcasts):
+    wide = spark.range(100).selectExpr("id", f"array(repeat('x', {length})) AS items")
+    plan = explained(salted_join(spark.range(100), wide, ["id"]))
+    assert steps(plan, "BroadcastHashJoin") == broadcasts

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casemill.model.table import Table
 from casemill.operators import merge
 from casemill.operators.integrity import missing_keys
-from casemill.plans.table_merge import insert_batch, upsert_batch
+from casemill.plans.table_merge import after_upsert, insert_batch, upsert_batch
 from casemill.sources.table_store import TableStore
 from casemill.sources.warehouse import StreamBatch
 from tests.builders import frame
@@ -125,13 +125,25 @@ def test_merging_a_batch_again_writes_nothing(
         writer.append(SCORES, frame(spark, SCORES.schema, [(1, nan), (2, None), (3, 1.0)]))
     batch = frame(spark, SCORES.schema, [(1, nan), (2, None), (3, None), (4, 1.0)])
     with store.writer() as writer:
-        assert rows_of(merge_batch(writer, SCORES, batch)) == list(enumerate(first_actions, 1))
+        actions = merge_batch(writer, SCORES, batch)
+    assert rows_of(actions, "id", "action") == list(enumerate(first_actions, 1))
     segments = store.segments(SCORES)
     with store.writer() as writer:
         assert set(rows_of(merge_batch(writer, SCORES, batch), "action")) == {(repeat_action,)}
     assert store.segments(SCORES) == segments
 
 
+def test_the_account_of_an_upsert_has_the_rows_that_were_stored(spark, store):
+    with store.writer() as writer:
+        writer.append(NOTES, notes(spark, (1, "a"), (2, "b"), (3, "c")))
+    before = store.read(NOTES)
+    with store.writer() as writer:
+        upserted = upsert_batch(writer, NOTES, notes(spark, (2, "b"), (3, None), (4, "d")))
+    account = after_upsert(before, upserted, NOTES.key)
+    assert rows_of(account.drop("action")) == rows_of(store.read(NOTES))
+    assert [row[-1] for row in rows_of(account)] == ["kept", "unchanged", "updated", "inserted"]
+
+
 @pytest.mark.parametrize(
     ("kind", "key"),
     [("string", r"concat('O\'Hé\\', id)"), ("date", "date_from_unix_date(int(id))")],
