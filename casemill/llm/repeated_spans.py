@@ -50,13 +50,13 @@ def remove_repeated_spans(
         raise ValueError(f"min_bytes must be between 2 and {MAX_DEPTH}")
     texts = keyed_texts(docs)
     spans = shared_spans(texts.drop("doc_id"), min_bytes, min_crowd)
-    # Both uses of these rows read the same columns, so Spark shuffles the texts only once.
+    # All uses of these rows read the same columns, so Spark shuffles the texts only once.
     marked = texts.join(_per_document(spans, "shared"), KEY, "left")
 
     pieces = marked.mapInArrow(partial(_cut_pieces, window=min_bytes), _PIECES)
-    pieces = _first_of_each(pieces, "piece")
     routed = pieces.where(F.col("route").isNotNull())
-    shards = routed.repartition(shuffle_partitions(docs.sparkSession), "route").drop("route")
+    routed = routed.repartition(shuffle_partitions(docs.sparkSession), "route")
+    shards = _first_of_each(routed, "route", "piece").drop("route")
     sort = partial(_first_occurrences, window=min_bytes, space=space)
     firsts = shards.sortWithinPartitions(*KEY, "start").mapInArrow(sort, _FIRST_SPANS)
     firsts = firsts.union(_split_crowds(pieces.where(F.col("route").isNull()), min_bytes))
@@ -70,14 +70,18 @@ def _per_document(spans: DataFrame, name: str) -> DataFrame:
     return spans.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(span).alias(name))
 
 
-def _first_of_each(rows: DataFrame, content: str) -> DataFrame:
-    """Only the earliest of equal pieces can hold a first occurrence. Map tasks drop most others."""
-    place = F.struct(*(name for name in rows.columns if name != content))
-    return rows.groupBy(content).agg(F.min(place).alias("place")).select("place.*", content)
+def _first_of_each(rows: DataFrame, *content: str) -> DataFrame:
+    """Only the earliest of equal pieces can hold a first occurrence."""
+    place = F.struct(*(name for name in rows.columns if name not in content))
+    return rows.groupBy(*content).agg(F.min(place).alias("place")).select("place.*", *content)
 
 
 def _split_crowds(pieces: DataFrame, window: int) -> DataFrame:
-    """Deal out a crowd window by window. Once equal ones are merged, nothing is left to sort."""
+    """Deal out a crowd window by window. Once equal ones are merged, nothing is left to sort.
+
+    Map tasks merge equal pieces first, so a huge group of copies costs about as much as one.
+    """
+    pieces = _first_of_each(pieces, "piece")
     offsets = F.sequence(F.lit(0), F.length("piece") - window)
     windows = pieces.withColumn("offset", F.explode(offsets)).select(
         *KEY,
