@@ -27,6 +27,7 @@ Profiles = Mapping[str, Sequence[str]]
 GramTable = tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]
 
 _SLICE_BYTES = 1 << 19
+_PARTS_PER_LANGUAGE = 64
 
 
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
@@ -38,9 +39,12 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), _text())
     partial = labelled.mapInArrow(_count_grams, "lang string, gram string, count bigint")
     counts = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    ranked = top_per_group(counts, ["lang"], [F.desc("count"), "gram"], size)
-    grams = F.sort_array(F.collect_list(F.struct("position", "gram")))["gram"]
-    profiles = ranked.groupBy("lang").agg(grams).orderBy("lang").take(MAX_LANGUAGES + 1)
+    # Each part of a language's n-grams first keeps its own best, so only those meet in one task.
+    parts = counts.withColumn("part", F.pmod(F.hash("gram"), F.lit(_PARTS_PER_LANGUAGE)))
+    best = top_per_group(parts, ["lang", "part"], [F.desc("count"), "gram"], size)
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "gram")))["gram"]
+    listed = best.groupBy("lang").agg(F.slice(ranked, 1, size))
+    profiles = listed.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(profiles) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
     return dict(profiles)
