@@ -27,6 +27,7 @@ Profiles = Mapping[str, Sequence[str]]
 GramTable = tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]
 
 _SLICE_BYTES = 1 << 19
+_WORDS_PER_STEP = 1 << 17
 _PARTS_PER_LANGUAGE = 64
 
 
@@ -125,15 +126,24 @@ def _gram_counts(texts: pa.Array, groups: np.ndarray) -> GramTable:
     """The sorted n-grams of the texts, and in order each group, n-gram number and count."""
     vocabulary, codes, bounds = batches.split_words(texts, batches.ASCII_NON_LETTERS)
     grams, per_word = _word_grams(vocabulary.view(pa.large_string()))
-    spelled = per_word.take(codes)
     bits = len(grams).bit_length()
     key_type = np.uint32 if int(groups.max(initial=0)).bit_length() + bits <= 32 else np.int64
-    keys = np.repeat(groups.astype(key_type) << bits, np.diff(spelled.offsets.to_numpy()[bounds]))
-    keys |= spelled.values.to_numpy()
-    keys.sort()
-    firsts = batches.run_starts(keys)
-    found = keys[firsts].astype(np.int64)
-    return grams, found >> bits, found & (2**bits - 1), np.diff(firsts, append=len(keys))
+    word_groups = np.repeat(groups.astype(key_type) << bits, np.diff(bounds))
+
+    found = counts = np.zeros(0, np.int64)
+    for at in range(0, len(codes), _WORDS_PER_STEP):
+        spelled = per_word.take(codes[at : at + _WORDS_PER_STEP])
+        keys = word_groups[at : at + _WORDS_PER_STEP].repeat(spelled.value_lengths().to_numpy())
+        keys |= spelled.values.to_numpy()
+        keys.sort()
+        firsts = batches.run_starts(keys)
+        found = np.concatenate([found, keys[firsts]])
+        counts = np.concatenate([counts, np.diff(firsts, append=len(keys))])
+        if at:
+            order = found.argsort(kind="stable")
+            firsts = batches.run_starts(found[order])
+            found, counts = found[order[firsts]], np.add.reduceat(counts[order], firsts)
+    return grams, found >> bits, found & (2**bits - 1), counts
 
 
 def _word_grams(words: pa.Array) -> tuple[pa.Array, pa.ListArray]:
