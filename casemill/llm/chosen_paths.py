@@ -59,7 +59,8 @@ def candidate_groups(
     """
     trees = trees_for_recall(threshold, recall)
     roots = F.array(*(F.xxhash64(F.lit(seed), F.lit(tree)) for tree in range(trees)))
-    waiting = sets.select("set_id", "weight", "signature", roots.alias("nodes"))
+    signed = sets.select("set_id", "weight", "signature")
+    waiting = signed.withColumn("nodes", roots)
     descend = partial(_descend, branches=1 / threshold)
     leaves = []
     for depth in range(LEVELS_PER_STEP, MAX_DEPTH + 1, LEVELS_PER_STEP):
@@ -69,7 +70,7 @@ def candidate_groups(
         if not unsettled:
             break
         nodes = members.where("large").groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
-        waiting = sets.select("set_id", "weight", "signature").join(nodes, "set_id")
+        waiting = sized_lookup(signed, nodes, ["set_id"], 8 * F.size("nodes") + 32)
     return _pool_leaves(reduce(DataFrame.union, leaves), max_weight)
 
 
