@@ -28,7 +28,7 @@ from casemill.plans.screening import is_rejected, screen_records
 from casemill.plans.star_split import offence_mentions, report_versions
 from casemill.sources.line_stream import LINE_COLUMNS, ORIGIN_TYPE
 from casemill.sources.table_store import TableStore
-from casemill.sources.warehouse import StreamBatch, Warehouse
+from casemill.sources.warehouse import StreamBatch, TableWrite, TableWriter, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -88,17 +88,18 @@ class StarLoader:
                 linked=F.count_if(is_accepted & names_offence),
                 rejected=F.count_if(~is_accepted),
             )
-            if counts["rejected"]:
-                self._set_aside(rows.where(~is_accepted).select("rejected.*"), batch)
-
             records = rows.where(is_accepted)
             # Parents go first, so that a database's foreign keys hold after every table.
+            writes = [lambda writer: upsert_members(writer, self._member_changes(records))]
+            if counts["accepted"]:
+                writes.append(lambda writer: writer.upsert(REPORTS, latest_reports(records)))
+            if counts["linked"]:
+                links = offence_mentions(records).distinct()
+                writes.append(lambda writer: writer.insert_new(LINKS, links))
+            if counts["rejected"]:
+                writes += self._set_aside(rows.where(~is_accepted).select("rejected.*"), batch)
             with self.target.writer(batch) as writer:
-                upsert_members(writer, self._member_changes(records))
-                if counts["accepted"]:
-                    writer.upsert(REPORTS, latest_reports(records))
-                if counts["linked"]:
-                    writer.insert_new(LINKS, offence_mentions(records).distinct())
+                writer.write_all(writes)
         log.info("loaded %(accepted)d records and rejected %(rejected)d", counts)
         return LoadResult(counts["accepted"], counts["rejected"])
 
@@ -107,15 +108,24 @@ class StarLoader:
         placeholders = placeholder_members(records, [CRIMES])
         return member_changes(self.target, placeholders, sent_members(records, "position"))
 
-    def _set_aside(self, rejected: DataFrame, batch: StreamBatch | None) -> None:
-        """A repeated micro-batch is known by its identity, and any other batch by its keys."""
-        rejected = rejected.hint("rebalance")
-        if batch is None:
-            with self.quarantine.writer() as writer:
-                writer.insert_new(self.rejects, rejected)
-        elif not self.quarantine.holds(part := batch.part(self.rejects.name)):
-            with self.quarantine.writer(part) as writer:
-                writer.append(self.rejects, rejected)
+    def _set_aside(self, rejected: DataFrame, batch: StreamBatch | None) -> list[TableWrite]:
+        """Commit the rejects, or return their write if it can join the target's own commit.
+
+        A repeated micro-batch is known by its identity, and any other batch by its keys.
+        """
+        part = batch and batch.part(self.rejects.name)
+        if part and self.quarantine.holds(part):
+            return []
+
+        def write(writer: TableWriter) -> None:
+            add = writer.append if batch else writer.insert_new
+            add(self.rejects, rejected.hint("rebalance"))
+
+        if self.quarantine is self.target:
+            return [write]
+        with self.quarantine.writer(part) as writer:
+            write(writer)
+        return []
 
 
 def latest_reports(records: DataFrame) -> DataFrame:

@@ -24,11 +24,12 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.execution import side_by_side
 from casemill.model.table import Table
 from casemill.operators.merge import absent_from, latest_per_key, matching, union_all
 from casemill.sources.files import NewFolder, SharedPath
 from casemill.sources.segment_layout import ROWS_PER_FOLDER, Reach, folders_for, write_sorted
-from casemill.sources.warehouse import StreamBatch
+from casemill.sources.warehouse import StreamBatch, TableWrite
 
 _SEGMENT_NAME = re.compile(r"\d{8,}-[0-9a-f]{32}")
 
@@ -237,6 +238,10 @@ class StoreWriter:
         """Make these rows the whole table."""
         self._draft.segments[table.name] = self._write(table, rows, overwrites=False)
 
+    def write_all(self, writes: Sequence[TableWrite]) -> None:
+        """Carry out writes to different tables side by side, since one commit shows them all."""
+        side_by_side(self.store.spark, lambda write: write(self), writes)
+
     def _segments(self, table: Table) -> list[Segment]:
         return self._draft.segments.get(table.name, [])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from typing import NamedTuple, Protocol
 
@@ -33,6 +34,12 @@ class TableWriter(Protocol):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
 
+    def write_all(self, writes: Sequence[TableWrite]) -> None:
+        """Carry out writes to different tables. None shows before those that precede it."""
+
+
+TableWrite = Callable[[TableWriter], object]
+
 
 class TableSource(Protocol):
     """Keyed tables that can be read."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import pytest
 
@@ -21,8 +22,8 @@ from casemill.plans.audits import integrity_problems
 from casemill.plans.repair import repair_dimensions, repair_reports
 from casemill.plans.screening import accepted_records
 from casemill.plans.star_load import REJECTED_RECORDS, LoadResult, load_batch
-from casemill.sources.database import embedded_database
-from casemill.sources.table_store import TableStore
+from casemill.sources.database import Database, embedded_database
+from casemill.sources.table_store import StoreWriter, TableStore
 from tests.builders import links, raw_records
 from tests.support import rows_of
 
@@ -100,12 +101,25 @@ def test_parents_are_written_before_their_children(spark, store):
             written.append(table)
 
         insert_new = upsert
+        write_all = Database.write_all
 
     load_batch(raw_records(spark, {}), Recorder(spark, store.root), store)
     assert set(written[:4]) == set(DIMENSIONS)
     assert written[4:] == [REPORTS, LINKS]
 
 
+def test_a_store_commits_a_batch_with_its_rejects_or_not_at_all(spark, store):
+    batch = raw_records(spark, {}, {"dr_no": "junk"})
+    full_disk = patch.object(StoreWriter, "upsert", side_effect=OSError("no space"))
+    with full_disk, pytest.raises(OSError, match="no space"):
+        load_batch(batch, store, store)
+    assert store.version.number == 0
+
+    load_batch(batch, store, store)
+    assert store.version.number == 1
+    assert [store.read(table).count() for table in (REPORTS, LINKS, REJECTED_RECORDS)] == [1, 1, 1]
+
+
 def test_repairing_twice_adds_nothing(spark, store):
     records = accepted_records(raw_records(spark, {"area": "5", "status": None}))
     repair_dimensions(store, records)
