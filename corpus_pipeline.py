@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.execution import scratch_folder, scratch_scope
+from casemill.execution import materialize_outcome
 from casemill.llm.decontamination import drop_contaminated
 from casemill.llm.mixing import cycled_weights, mix_sources
 from casemill.llm.near_duplicates import drop_near_duplicates
@@ -55,11 +55,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet in the shared scratch space."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_folder(spark, name)
-        with scratch_scope(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
-    return docs
+    return _after_stages(spark, sf_dir, len(STAGES))
+
+
+def _after_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
+    """What the first stages leave. A stage's input is freed as soon as its output is written."""
+    if not count:
+        return read_table(spark, sf_dir, "documents")
+    name, stage = STAGES[count - 1]
+    return materialize_outcome(
+        spark, lambda: stage(spark, _after_stages(spark, sf_dir, count - 1), sf_dir), name
+    )
