@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
 
 import pytest
 
 import corpus_pipeline
+from casemill.execution import SCRATCH_SETTING
 from tests.llm.corpus import documents, edited, prose, spaced_words, with_clashing_columns
 from tests.support import rows_of
 
@@ -52,6 +54,14 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, folder,
     assert rows_of(sharded, "slot", "shard") == [divmod(n, 24) for n in range(mixed.count())]
 
 
+def test_a_run_leaves_only_its_result_in_scratch_space(spark, folder):
+    scratch = Path(spark.conf.get(SCRATCH_SETTING))
+    before = set(scratch.rglob("*.parquet"))
+    sharded = corpus_pipeline.run(spark, folder)
+    written = {path.as_uri() for path in set(scratch.rglob("*.parquet")) - before}
+    assert written == set(sharded.inputFiles()) and not sharded.isEmpty()
+
+
 def test_an_empty_corpus_gives_no_shards(spark, folder, tmp_path):
     for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
         spark.read.parquet(f"{folder}/{name}").limit(0).write.parquet(str(tmp_path / name))
