@@ -3,6 +3,7 @@
 A task compares a *unit* of bounded weight exhaustively, and reports one link per set rather than
 all pairs. A larger group is first compared within random blocks, which connects the bulk of a huge
 group of near copies. Only the sets left outside that bulk are then held against the whole group.
+Where these are many, the group is first parted by bounds that lose no link.
 """
 
 from __future__ import annotations
@@ -12,27 +13,39 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
-from typing import TypeVar
+from operator import attrgetter, itemgetter
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.execution import materialize, materialize_counted
+from casemill.execution import materialize, materialize_counted, materialize_observed
 from casemill.llm import batches
 from casemill.llm.frames import sized_lookup
 from casemill.llm.shingles import shingle_sets
 from casemill.operators.components import connected_components, relabel
+from casemill.operators.ranking import top_per_group
 
 Sizes = TypeVar("Sizes", Column, np.ndarray)
 
 _FEW_BLOCKS = 4
+_BANDS_PER_GROUP = 32
+_BAND_WIDTH = 1.03
 _MATRIX_CELLS = 1 << 22
 _LINKS_PER_BATCH = 10_000
 
 
+class _Layout(NamedTuple):
+    """Each group's ``bulk``, with its blocks: ``rows`` of outsiders, ``columns`` of all sets."""
+
+    members: DataFrame
+    groups: DataFrame
+    most_rows: int
+    units: int
+
+
 @dataclass(frozen=True)
 class SetComparison:
     """Links sets of ``width``-word shingles whose Jaccard similarity is at least ``threshold``."""
@@ -63,28 +76,34 @@ class SetComparison:
     def _outsider_units(self, groups: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
         """Units in which each block of a group's outsiders meets each block of all its sets."""
         linkable = self._linkable(groups, texts).withColumn("label", F.col("set_id"))
-        members = materialize(relabel(linkable, "label", labels), "members")
-        layouts, rows = self._layouts(members)
-        if rows > _FEW_BLOCKS:
-            members = materialize(self._split_by_rare_shingles(members, texts), "members")
-            layouts, _ = self._layouts(members)
-        placed = sized_lookup(members, layouts, ["group"], F.lit(40))
+        layout = self._layout(relabel(linkable, "label", labels))
+        for split in (self._split_by_rare_shingles, self._split_by_large_classes):
+            if layout.most_rows > _FEW_BLOCKS:
+                parted = self._layout(split(layout.members, texts))
+                layout = min(parted, layout, key=attrgetter("units"))
+        placed = sized_lookup(layout.members, layout.groups, ["group"], F.lit(40))
         outsiders = placed.where(F.col("label") != F.col("bulk"))
         asking = outsiders.select("set_id", "group", _block("rows", 0), _every_block("columns"))
         asked = placed.select("set_id", "group", _every_block("rows"), _block("columns", 1))
         cells = asking.union(asked).toDF("set_id", "group", "row", "column")
         return cells.select("set_id", F.xxhash64("group", "row", "column").alias("unit"))
 
-    def _layouts(self, members: DataFrame) -> tuple[DataFrame, int]:
-        """Each group's ``bulk``, its blocks of outsiders and of all sets, and the most ``rows``."""
+    def _layout(self, members: DataFrame) -> _Layout:
+        members = materialize(members, "members")
         classes = members.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
         rest = (F.sum("weight") - F.max("weight")) / self.max_weight
-        layouts = classes.groupBy("group").agg(
+        groups = classes.groupBy("group").agg(
             F.max_by("label", F.struct("weight", "label")).alias("bulk"),
             F.ceil(rest).alias("rows"),
             self._blocks(F.col("weight")).alias("columns"),
         )
-        return materialize_counted(layouts.where(F.col("rows") > 0), "layouts", F.max("rows"))
+        groups, counts = materialize_observed(
+            groups.where(F.col("rows") > 0),
+            "layouts",
+            most_rows=F.max("rows"),
+            units=F.sum(F.col("rows") * F.col("columns")),
+        )
+        return _Layout(members, groups, **counts)
 
     def _split_by_rare_shingles(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Part the groups that only a common passage holds together, losing no link.
@@ -106,10 +125,48 @@ class SetComparison:
         parts = connected_components(edges.select("src", "dst").distinct())
         return members.drop("group").distinct().join(parts.toDF("set_id", "group"), "set_id")
 
+    def _split_by_large_classes(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Part the groups whose large classes are alike but hardly linked, losing no link.
+
+        A *band* is the sets of one class that have about the same size. Each of the heaviest bands
+        becomes a group, and the remaining sets form one more. A set also joins a heavier band of
+        another class if the shingles that it shares with that band as a whole could make a link.
+        """
+        on, position = ["group", "shingle"], F.col("position")
+        ranked, bands = self._in_bands(members, texts)
+        held = self._held(_with_texts(ranked, texts))
+        in_bands = held.where(position <= _BANDS_PER_GROUP)
+        holders = in_bands.groupBy(*on).agg(F.collect_set(position).alias("bands"))
+        heavier = F.filter("bands", lambda band: band < position)
+        meetings = sized_lookup(held, holders, on, 4 * F.size("bands") + 48).select(
+            *members.columns, "n_shingles", F.explode(heavier).alias("position")
+        )
+        shared = meetings.groupBy(*meetings.columns).count()
+        partners = bands.select("group", "position", "smallest", F.col("label").alias("partner"))
+        hopeful = sized_lookup(shared, partners, ["group", "position"], F.lit(40)).where(
+            (F.col("label") != F.col("partner")) & self._may_link(F.col("count"))
+        )
+        parted = ranked.union(hopeful.select(*ranked.columns))
+        return parted.withColumn("group", F.xxhash64("group", position)).drop("position")
+
+    def _in_bands(self, members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members with their band's ``position`` by weight, and the heaviest bands."""
+        on, size = ["group", "label", "band"], F.col("n_shingles")
+        sized = _with_texts(members, texts.drop("text"))
+        banded = sized.withColumn("band", F.floor(F.log(_BAND_WIDTH, size)))
+        bands = banded.groupBy(*on).agg(
+            F.sum("weight").alias("total"), F.min(size).alias("smallest")
+        )
+        large = bands.where(F.col("total") > self.max_weight)
+        order = [F.desc("total"), "label", "band"]
+        heaviest = materialize(top_per_group(large, ["group"], order, _BANDS_PER_GROUP), "bands")
+        ranked = sized_lookup(banded, heaviest.select(*on, "position"), on, F.lit(40), "left")
+        position = F.coalesce("position", F.lit(_BANDS_PER_GROUP + 1)).alias("position")
+        return ranked.select(*members.columns, position), heaviest
+
     def _held(self, members: DataFrame) -> DataFrame:
         shingles = batches.per_text(partial(_shingle_lists, width=self.width), "array<bigint>")
-        shingle = F.explode(shingles("text")).alias("shingle")
-        return members.select("group", "set_id", "n_shingles", shingle)
+        return members.withColumn("shingle", F.explode(shingles("text"))).drop("text")
 
     def _linkable(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
         """Leave out the sets that provably have no link in their group.
@@ -127,10 +184,13 @@ class SetComparison:
         sized = sized_lookup(members.drop("text"), smallest, ["group"], F.lit(24))
 
         shareable = F.col("n_shingles") - F.coalesce("count", F.lit(0))
-        union = F.col("n_shingles") + F.greatest(F.col("smallest") - shareable, F.lit(0))
         counted = sized.join(own, ["group", "set_id"], "left")
-        hopeful = counted.where(_is_link(shareable, union, self.threshold))
-        return hopeful.select("group", "set_id", "weight")
+        return counted.where(self._may_link(shareable)).select("group", "set_id", "weight")
+
+    def _may_link(self, shareable: Column) -> Column:
+        """Whether sharing so many of ``n_shingles`` would do, with a partner of ``smallest``."""
+        union = F.col("n_shingles") + F.greatest(F.col("smallest") - shareable, F.lit(0))
+        return _is_link(shareable, union, self.threshold)
 
     def _links(self, units: DataFrame, texts: DataFrame) -> DataFrame:
         filled = _with_texts(units, texts.select("set_id", "text"))

@@ -83,6 +83,29 @@ def test_many_pairs_around_one_passage_without_any_broadcast(spark, monkeypatch)
     assert splitting.called
 
 
+def test_large_classes_that_are_alike_are_parted_but_keep_their_only_link(spark):
+    random = Random(5)
+    passage, endings = prose(random, 250), [prose(random, 40) for _ in range(3)]
+    texts = [f"{passage} {ending} {prose(random, 1)}" for ending in endings for _ in range(200)]
+    # Only these two, through the words that they add, tie the first class to the second.
+    addition = prose(random, 71)
+    texts += [f"{addition} {passage} {' '.join(ending.split()[:39])}" for ending in endings[:2]]
+    texts += [f"{' '.join(addition.split()[40:])} {passage} {ending}" for ending in endings[:2]]
+    texts += [" ".join(texts[500].split()[40:]), f"{passage} {prose(random, 40)}"]
+
+    units, lay_out = [], SetComparison._layout
+
+    def counting(comparison, members):
+        units.append((layout := lay_out(comparison, members)).units)
+        return layout
+
+    similarity = Similarity(leaf_sets=32)
+    assert len({row[2] for row in classes_by_hand(enumerate(texts), similarity)}) == 3
+    with patch.object(SetComparison, lay_out.__name__, counting):
+        assert_equals_brute_force(spark, texts, similarity)
+    assert units[-1] < units[0] / 5
+
+
 def test_one_row_stays_among_repeated_rows_and_null_ids(spark):
     text = prose(Random(3), 100)
     rows = [(4, text), (4, text), (None, text + " more"), (9, text.upper()), (None, "x"), (1, None)]
