@@ -59,7 +59,8 @@ def train_toxicity_model(
     """Learn from the texts of ``docs``, and from ``labels`` with ``doc_id`` and ``toxic``, 0 or 1.
 
     At most ``max_labels`` labels are used, and the classifier is fitted on about
-    ``max_training_docs`` documents; both are chosen by hash. The label model sees every document.
+    ``max_training_docs`` documents; both are chosen by hash, and a repeated row is fitted once. The
+    label model sees every row.
 
     Null labels and labels without a document are ignored, and a document with conflicting labels
     counts as toxic. Without labels the fixed voters alone are modelled, and without documents the
@@ -108,11 +109,11 @@ def _fit_classifier(
     shares = math.ceil(sampled / _DOCS_PER_FIT)
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
     describe = batches.per_text(partial(_describe, panel=panel), "votes bigint, words array<int>")
-    sample = texts.where(lot < sampled).select(
-        (lot % shares).alias("share"),
-        F.xxhash64("text").alias("order"),
-        describe("text").alias("doc"),
+    drawn = texts.where(lot < sampled).select(
+        lot.alias("lot"), F.xxhash64("text").alias("order"), describe("text").alias("doc")
     )
+    # The repeats of a row all draw the same lot, and would swell their share beyond any bound.
+    sample = drawn.dropDuplicates(["lot", "order"]).withColumn("share", F.col("lot") % shares)
 
     def fit_share(share: pa.Table) -> pa.Table:
         features = _Features(share.sort_by("order")["doc"].combine_chunks(), panel)
