@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.execution import materialize_counted, materialize_observed
-from casemill.operators.skew import lookup_join
+from casemill.execution import materialize_counted, materialize_observed, shuffle_partitions
+from casemill.operators.skew import HotKeys, lookup_join
 
 KEY = ["ordinal", "variant"]
 ROW = "row"
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_ROWS_PER_KEY = 20_000
 
 _KEY_BYTES = 32
 _LAST_ORDINAL = 2**63 - 1
@@ -58,6 +59,29 @@ def pack(rows: DataFrame, *working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias(ROW), *working)
 
 
+def pack_with_random_keys(rows: DataFrame, seed: int, *working: Column) -> DataFrame:
+    """``pack`` the rows with a hash as ``key``, which spreads even a row that is repeated hugely.
+
+    The repeats of such a row are counted where they lie, and made again with a key each.
+    """
+    key, check = row_hash(rows, seed).alias("key"), row_hash(rows, ~seed).alias("check")
+    keyed = pack(rows, key, *working)
+    hot = HotKeys.among(keyed.groupBy("key").count(), ["key"], MAX_ROWS_PER_KEY)
+    if not hot:
+        return keyed
+
+    count, start = F.col("count"), F.col("start")
+    values = (F.first(name).alias(name) for name in keyed.columns if name != "key")
+    repeats = pack(rows, key, check, *working).where(hot.is_hot())
+    counted = repeats.groupBy("key", "check").agg(F.count("*").alias("count"), *values)
+    runs = counted.withColumn("start", F.explode(F.sequence(F.lit(1), count, F.lit(hot.max_rows))))
+    runs = runs.repartition(shuffle_partitions(rows.sparkSession), "key", "start")
+    numbers = F.sequence(start, F.least(start + hot.max_rows - 1, count))
+    numbered = runs.withColumn("copy", F.explode(numbers))
+    copies = numbered.withColumn("key", F.xxhash64("key", "copy"))
+    return keyed.where(~hot.is_hot()).union(copies.select(*keyed.columns))
+
+
 def unpack(packed: DataFrame, *results: str) -> DataFrame:
     """The caller's columns again, followed by ``results``, which replace their namesakes."""
     names = packed.schema[ROW].dataType.names

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.llm.batches import WHITE_SPACE, flat_bytes, per_text
-from casemill.llm.frames import ROW, pack, row_hash, text_bytes, unpack
+from casemill.llm.frames import ROW, pack_with_random_keys, text_bytes, unpack
 from casemill.llm.prefix_sums import range_totals, with_prefix_sums
 
 _AFTER_A_WORD = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
@@ -69,7 +69,7 @@ def _plan(
         raise ValueError("volume and max_epochs must not be negative")
     size = F.col("size")
     counted = per_text(_count_words, "bigint")(text_bytes()).alias("size")
-    keyed = pack(docs, _origin(), row_hash(docs, seed).alias("key"), counted)
+    keyed = pack_with_random_keys(docs, seed, _origin(), counted)
     totals = range_totals(keyed, "origin", "key", size)
     sources = totals.groupBy("origin").agg(F.sum("total").alias("source_size"))
     totals = totals.join(_with_targets(sources, weights, volume, max_epochs), "origin")

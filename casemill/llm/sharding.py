@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.llm.frames import pack, row_hash, unpack
+from casemill.llm.frames import pack_with_random_keys, unpack
 from casemill.llm.prefix_sums import range_totals, with_prefix_sums
 
 ROWS_PER_PARTITION = 200_000
@@ -38,7 +38,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         raise ValueError(f"shards must be between 1 and {MAX_MATRIX_CELLS}")
     wanted = max(MIN_PARTITIONS, rows.count() // ROWS_PER_PARTITION)
     partitions = min(wanted, MAX_MATRIX_CELLS // shards)
-    hashed = pack(rows, row_hash(rows, seed).alias("hash"))
+    hashed = pack_with_random_keys(rows, seed).withColumnRenamed("key", "hash")
     dealt = hashed.withColumn("partition", F.pmod("hash", F.lit(partitions)))
 
     matrix = F.broadcast(_matrix_table(dealt, shards, seed))
