@@ -19,8 +19,9 @@ from casemill.execution import shuffle_partitions
 from casemill.llm import batches
 from casemill.llm.anchors import MIN_CROWD, shared_spans
 from casemill.llm.external_memory import Workspace, mapped
-from casemill.llm.frames import KEY, keyed_texts
+from casemill.llm.frames import KEY, keyed_texts, pack_with_random_keys, unpack
 from casemill.llm.induced_sorting import MAX_DEPTH, sort_suffixes
+from casemill.operators.skew import lookup_join
 
 MIN_BYTES = 100
 
@@ -28,7 +29,10 @@ _WINDOWS_PER_PIECE = 2_048
 _SEPARATOR, _FIRST_BYTE_SYMBOL = 1, 2
 _PIECES = "ordinal bigint, variant bigint, start int, route bigint, piece binary"
 _FIRST_SPANS = "ordinal bigint, variant bigint, start int, stop int"
-_RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, stop: int>>, kept binary"
+_RESULT = (
+    "ordinal bigint, variant bigint, doc_id bigint, n_bytes bigint,"
+    " removed array<struct<start: int, stop: int>>, kept binary"
+)
 
 
 def remove_repeated_spans(
@@ -49,13 +53,25 @@ def remove_repeated_spans(
     if not 2 <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must be between 2 and {MAX_DEPTH}")
     texts = keyed_texts(docs)
-    spans = shared_spans(texts.drop("doc_id"), min_bytes, min_crowd)
+    clean = partial(_clean, min_bytes=min_bytes, space=space, min_crowd=min_crowd)
+    repeats = texts.groupBy(*KEY).count().where(F.col("count") > 1)
+    if repeats.isEmpty():
+        return clean(texts).drop(*KEY)
+    # The join deals rows out by their content, so the repeats of a hot row need a key each.
+    rows = unpack(pack_with_random_keys(texts.select(*KEY), seed=0), "key")
+    cleaned = clean(texts.dropDuplicates(KEY))
+    return lookup_join(rows, cleaned, KEY, counts=repeats).drop(*KEY, "key")
+
+
+def _clean(texts: DataFrame, min_bytes: int, space: Workspace, min_crowd: int) -> DataFrame:
+    """The result of each ``KEY``, which must have one row so that its spans do not overlap."""
     # All uses of these rows read the same columns, so Spark shuffles the texts only once.
+    spans = shared_spans(texts, min_bytes, min_crowd)
     marked = texts.join(_per_document(spans, "shared"), KEY, "left")
 
     pieces = marked.mapInArrow(partial(_cut_pieces, window=min_bytes), _PIECES)
     routed = pieces.where(F.col("route").isNotNull())
-    routed = routed.repartition(shuffle_partitions(docs.sparkSession), "route")
+    routed = routed.repartition(shuffle_partitions(texts.sparkSession), "route")
     shards = _first_of_each(routed, "route", "piece").drop("route")
     sort = partial(_first_occurrences, window=min_bytes, space=space)
     firsts = shards.sortWithinPartitions(*KEY, "start").mapInArrow(sort, _FIRST_SPANS)
@@ -196,7 +212,7 @@ def _cut_out_repeats(judged: Iterator[pa.RecordBatch], window: int) -> Iterator[
             kept = batches.binary_values(data[~_covered(starts, stops, len(data))], kept_bounds)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"][rows],
+                    **{name: batch[name][rows] for name in (*KEY, "doc_id")},
                     "n_bytes": np.diff(bounds),
                     "removed": batches.lists(span_bounds, removed),
                     "kept": kept.cast("binary"),

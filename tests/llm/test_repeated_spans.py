@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from casemill.llm.anchors import shared_spans
 from casemill.llm.external_memory import Workspace
-from casemill.llm.frames import document_key, text_bytes
+from casemill.llm.frames import MAX_ROWS_PER_KEY, document_key, text_bytes
 from casemill.llm.induced_sorting import sort_suffixes
 from casemill.llm.repeated_spans import remove_repeated_spans
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
@@ -89,6 +89,16 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert rows_of(found, "doc_id", "kept") == [(None, b"d"), (5, b"abcx"), (5, b"abcx")]
 
 
+@pytest.mark.parametrize(
+    ("length", "repeats"), [(200, 2), (50_000, 7), (120, MAX_ROWS_PER_KEY + 2)]
+)
+def test_every_repeat_of_a_row_loses_what_it_copies(spark, length, repeats):
+    text = prose(Random(4), length)[:length]
+    first, copy = removed_by_hand([(1, text), (5, text)], 100)
+    docs = documents(spark, [(1, text), *[(5, text)] * repeats]).coalesce(1)
+    assert_same_rows(rows_of(remove_repeated_spans(docs)), [first, *[copy] * repeats])
+
+
 def test_no_rows_no_bytes_and_no_useful_window(spark):
     with pytest.raises(ValueError, match="min_bytes"):
         remove_repeated_spans(documents(spark, []), 1)
