@@ -12,21 +12,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.execution import materialize
+from casemill.execution import materialize, materialize_counted
 from casemill.llm import wrappers
 from casemill.llm.frames import pack, sized_lookup, unpack
 from casemill.llm.html_outline import Node, outline
 from casemill.llm.urls import url_host
 from casemill.llm.wrappers import Slot
-from casemill.operators.ranking import top_per_group
 
-# A text is template if its slot holds it on this share of a host's pages, and on two at least.
+# A text is template if its slot holds it on this share of some pages, and on two at least. Those
+# are all pages of the host, the ones that have the slot, or the ones of one layout.
 CONSTANT_SHARE = 0.8
-# The slots come from a host's commonest layouts. All its pages are matched with them and counted.
-LAYOUTS_PER_HOST = 32
 
+_TREES_PER_MERGE = 32
 _CACHED_TREES = 256
-_DESCRIPTION = "layout string, blocks array<struct<node: bigint, text: bigint, prose: bigint>>"
+_DESCRIPTION = (
+    "layout string, story bigint, blocks array<struct<node: bigint, text: bigint, prose: bigint>>"
+)
 _BLOCKS = pa.list_(pa.struct(dict.fromkeys(("node", "text", "prose"), pa.int64())))
 
 
@@ -35,8 +36,10 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     described = pages.select(_host(), F.arrow_udf(_describe, _DESCRIPTION)(_html()).alias("page"))
     outlines = materialize(described.select("host", "page.*").distinct(), "outlines")
     outlines = outlines.where(F.size("blocks") > 0)
-    trees = materialize(_slot_trees(outlines), "slot-trees")
-    usages = _slot_usage(sized_lookup(outlines, trees, ["host"], _row_bytes("tree")))
+    layouts = outlines.groupBy("host", "layout").agg(F.count("*").alias("layout_pages"))
+    layouts = materialize(layouts, "layouts")
+    trees = _slot_trees(layouts)
+    usages = _slot_usage(outlines, _placed_layouts(layouts, trees))
     wrapper = F.arrow_udf(_annotate, "string")("tree", "usages").alias("wrapper")
     return usages.join(trees, "host").select("host", wrapper)
 
@@ -58,35 +61,85 @@ def extract_main_text(pages: DataFrame, known: DataFrame | None = None) -> DataF
     return unpack(wrapped.withColumn("text", text), "text")
 
 
-def _slot_trees(outlines: DataFrame) -> DataFrame:
-    """Each host's ``tree`` of slots, and its number of ``pages``."""
-    layouts = outlines.groupBy("host", "layout").count()
-    common = top_per_group(layouts, ["host"], [F.desc("count"), "layout"], LAYOUTS_PER_HOST)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "layout")))["layout"]
-    listed = common.groupBy("host").agg(in_order.alias("layouts"))
-    sizes = layouts.groupBy("host").agg(F.sum("count").alias("pages"))
-    tree = F.arrow_udf(_align, "string")("layouts").alias("tree")
-    return listed.join(sizes, "host").select("host", "pages", tree)
+def _slot_trees(layouts: DataFrame) -> DataFrame:
+    """Each host's number of ``pages``, and a ``tree`` with a slot for every node of every layout.
 
-
-def _slot_usage(outlines: DataFrame) -> DataFrame:
-    """Each host's ``usages``, from how many of its pages hold each text in each slot."""
-    slots = F.arrow_udf(_slot_numbers, "array<bigint>")("tree", "layout")
-    blocks = outlines.withColumn("slots", slots).select("*", F.inline("blocks"))
+    Trees are merged in small groups, commonest first, until each host has one.
+    """
+    sizes = layouts.groupBy("host").agg(F.count("*").alias("groups"))
+    trees = sized_lookup(layouts, sizes, ["host"], F.octet_length("host") + 32)
+    trees = trees.withColumnsRenamed({"layout": "tree", "layout_pages": "pages"})
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("pages"), "tree")))["tree"]
+    tree = F.arrow_udf(_align, "string")("trees").alias("tree")
+    while True:
+        trees = trees.withColumn("groups", F.ceil(F.col("groups") / _TREES_PER_MERGE))
+        grouped = trees.groupBy("host", "groups", F.pmod(F.xxhash64("tree"), "groups"))
+        listed = grouped.agg(F.sum("pages").alias("pages"), in_order.alias("trees"))
+        merged = listed.select("host", "groups", "pages", tree)
+        trees, partial = materialize_counted(merged, "slot-trees", F.count_if(F.col("groups") > 1))
+        if not partial:
+            return trees.drop("groups")
+
+
+def _placed_layouts(layouts: DataFrame, trees: DataFrame) -> DataFrame:
+    """The ``slots`` of each layout's nodes, its ``layout_pages`` and the ``pages`` of its host."""
+    slots = F.arrow_udf(_slot_numbers, "array<bigint>")("tree", "layout").alias("slots")
+    matched = sized_lookup(layouts, trees, ["host"], _row_bytes("tree"))
+    placed = matched.select("host", _layout_hash(), "layout_pages", "pages", slots)
+    return materialize(placed, "placed-layouts")
+
+
+def _slot_texts(outlines: DataFrame, placed: DataFrame) -> DataFrame:
+    """The ``count`` of pages with each text in each slot, and the ``slot_pages`` with that slot."""
+    blocks = outlines.select("host", _layout_hash(), "story", F.inline("blocks"))
+    in_layouts = blocks.groupBy("host", "layout", "node", "text", "prose").agg(
+        F.count("*").alias("count"), F.min("story").alias("least"), F.max("story").alias("greatest")
+    )
+    row_bytes = F.octet_length("host") + 48
+    in_layouts = sized_lookup(
+        in_layouts, placed, ["host", "layout"], row_bytes + 8 * F.size("slots")
+    )
     slot = F.get("slots", F.col("node").cast("int")).alias("slot")
-    counts = blocks.groupBy("host", "pages", slot, "text", "prose").count().dropna(subset="slot")
+    in_slots = in_layouts.groupBy("host", "pages", slot, "text", "prose").agg(
+        F.sum("count").alias("count"),
+        F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"),
+        F.bool_or(_frames_stories("layout_pages")).alias("frames_layout"),
+    )
+    holders = placed.withColumn("slot", F.explode("slots")).groupBy("host", "slot")
+    sizes = holders.agg(F.sum("layout_pages").alias("slot_pages"))
+    return sized_lookup(in_slots, sizes, ["host", "slot"], row_bytes)
 
-    is_constant = F.col("count") >= F.greatest(F.col("pages") * CONSTANT_SHARE, F.lit(2))
+
+def _slot_usage(outlines: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each host's ``usages``, from how many of its pages hold each text in each slot."""
+    in_host = _is_constant("pages")
+    in_family = F.col("frames_layout") | _frames_stories("slot_pages")
     prose = F.col("prose") * F.col("count")
+    counts = _slot_texts(outlines, placed)
     per_slot = counts.groupBy("host", "slot").agg(
-        F.collect_list(F.when(is_constant, F.col("text"))).alias("template"),
+        F.collect_list(F.when(in_host, F.col("text"))).alias("template"),
         F.sum(prose).alias("total"),
-        F.sum(F.when(is_constant, 0).otherwise(prose)).alias("varying"),
+        F.sum(F.when(in_host | in_family, 0).otherwise(prose)).alias("varying"),
+        F.collect_list(F.when(in_family, F.col("text"))).alias("family_template"),
     )
     usage = F.struct(*wrappers.Usage._fields)
     return per_slot.groupBy("host").agg(F.collect_list(usage).alias("usages"))
 
 
+def _is_constant(pages: str) -> Column:
+    return F.col("count") >= F.greatest(F.col(pages) * CONSTANT_SHARE, F.lit(2))
+
+
+def _frames_stories(pages: str) -> Column:
+    """A few pages may be versions of one story, whose shared text is no template."""
+    return _is_constant(pages) & (F.col("least") != F.col("greatest"))
+
+
+def _layout_hash() -> Column:
+    return F.xxhash64("layout").alias("layout")
+
+
 def _host() -> Column:
     return url_host(F.col("url")).alias("host")
 
@@ -100,14 +153,15 @@ def _row_bytes(tree: str) -> Column:
 
 
 def _describe(pages: pa.Array) -> pa.Array:
-    """Each page's layout, and the distinct texts of each of its nodes."""
-    layouts, blocks = [], []
+    """Each page's layout and story, and the distinct texts of each of its nodes."""
+    layouts, stories, blocks = [], [], []
     for page in map(_outline, pages):
         held = ((n, block) for n, node in enumerate(page.walk()) for block in node.blocks)
         blocks.append(sorted({(n, wrappers.fingerprint(block), block.prose) for n, block in held}))
         layouts.append(Slot.layout_of(page).to_json())
-    columns = [pa.array(layouts, pa.string()), pa.array(blocks, _BLOCKS)]
-    return pa.StructArray.from_arrays(columns, ["layout", "blocks"])
+        stories.append(wrappers.story_fingerprint(page))
+    columns = map(pa.array, (layouts, stories, blocks), (pa.string(), pa.int64(), _BLOCKS))
+    return pa.StructArray.from_arrays(list(columns), ["layout", "story", "blocks"])
 
 
 def _align(hosts: pa.Array) -> pa.Array:
@@ -116,9 +170,10 @@ def _align(hosts: pa.Array) -> pa.Array:
 
 
 def _slot_numbers(trees: pa.Array, layouts: pa.Array) -> pa.Array:
-    @lru_cache(_CACHED_TREES)
+    parsed = lru_cache(_CACHED_TREES)(Slot.from_json)
+
     def numbers(tree: str, layout: str) -> list[int | None]:
-        return wrappers.slot_numbers(Slot.from_json(tree), Slot.from_json(layout))
+        return wrappers.slot_numbers(parsed(tree), Slot.from_json(layout))
 
     pairs = zip(trees, layouts, strict=True)
     return pa.array([numbers(a.as_py(), b.as_py()) for a, b in pairs], pa.list_(pa.int64()))

@@ -1,8 +1,8 @@
 """A site's wrapper: the places in its pages, which of them are template, and which the article.
 
 The layouts of the pages are aligned by simple tree matching (Yang, 1991) into one tree of *slots*.
-Text that a slot holds on nearly every page is the site's template. The slots whose text varies are
-content, and the smallest subtree around the richest of them is the article.
+Text that a slot holds on nearly every page of the site, or of a family of layouts, is template.
+The slots whose text varies are content, and the smallest subtree around the richest is the article.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from casemill.llm.html_outline import PROSE_TAGS, Block, Node
 ARTICLE_SHARE = 0.6
 # Pages whose varying prose is less than this share of all are versions of one article.
 _VERSION_SHARE = 0.1
+_PASSAGE_CHARS = 80
+_CONTENT_TAGS = PROSE_TAGS | {"figcaption", "td", "th"}
 _MENU_TAGS = ("body", "div", "li", "td")
 _MENU_PROSE_SHARE = 1 / 3
 
@@ -68,12 +70,16 @@ class Slot:
 
 
 class Usage(NamedTuple):
-    """What a site puts in a slot: its constant texts, all its prose, and the prose that varies."""
+    """What a site puts in a slot: its constant texts, all its prose, and the prose that varies.
+
+    The ``family_template`` is constant among the pages that have the slot, or those of one layout.
+    """
 
     slot: int
     template: Collection[int]
     total: int
     varying: int
+    family_template: Collection[int] = ()
 
 
 Tree = TypeVar("Tree", Node, Slot)
@@ -84,6 +90,15 @@ def fingerprint(block: Block) -> int:
     return len(block.text) << 32 | zlib.crc32(block.text.encode())
 
 
+def story_fingerprint(page: Node) -> int:
+    """A number for the long texts and the longest paragraph, whatever the headline or date line."""
+    held = [(node.tag, block) for node in page.walk() if node.tag != "h1" for block in node.blocks]
+    paragraphs = [block.prose for tag, block in held if tag == "p"]
+    longest = max(paragraphs or [block.prose for _, block in held], default=0)
+    texts = (block.text for _, block in held if block.prose >= min(longest, _PASSAGE_CHARS))
+    return zlib.crc32("\n".join(texts).encode())
+
+
 def match(slot: Slot, node: Tree) -> list[tuple[Tree, Slot]]:
     """Simple tree matching: the most pairs of equal labels that keep ancestry and sibling order."""
     if slot.label != node.label:
@@ -123,14 +138,21 @@ def slot_numbers(root: Slot, layout: Slot) -> list[int | None]:
 
 def annotate(root: Slot, usages: Iterable[Usage]) -> Slot:
     """Turn a tree of slots into a wrapper, by marking its template and its article."""
-    slots, total, varying = root.walk(), Counter(), Counter()
+    paths, total, varying = list(root.paths()), Counter(), Counter()
+    usages = list(usages)
     for usage in usages:
-        slot = slots[usage.slot]
-        slot.template = frozenset(usage.template)
+        slot = paths[usage.slot][-1]
+        slot.template = frozenset((*usage.template, *usage.family_template))
         total[slot], varying[slot] = usage.total, usage.varying
     if total.total():
         are_versions = varying.total() < _VERSION_SHARE * total.total()
         _mark_article(root, total if are_versions else varying, are_versions)
+    # A few articles may share a heading, a quotation or a cell, so a family cannot claim those.
+    for usage in usages:
+        *above, slot = paths[usage.slot]
+        in_article = any(each.is_article or _tag(each) == "article" for each in above)
+        if (in_article and _tag(slot) in _CONTENT_TAGS) or (_tag(slot) == "p" and usage.varying):
+            slot.template &= frozenset(usage.template)
     return root
 
 

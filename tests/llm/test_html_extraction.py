@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from random import Random
 
 import pytest
@@ -115,3 +116,25 @@ def test_each_host_s_template_is_learned_and_removed(spark):
     assert_same_rows(rows_of(extracted, "url", "html", "text"), rows)
     assert_keeps_clashing_columns(extracted)
     assert extract_main_text(pages.limit(0)).isEmpty()
+
+
+def test_the_templates_of_rare_layouts_are_learned_and_their_stories_kept(spark):
+    random, rows = Random(4), []
+
+    def add(frame, *shared, body=None):
+        headline, body = f"Story {len(rows)}", body or prose(random, 40)
+        page = frame.format(f"<h1>{headline}</h1><p>{body}</p>")
+        rows.append((page, "\n".join([headline, body, *shared])))
+
+    names = ["".join(letters) for letters in product("qxz", repeat=4)]
+    for name in names[:40] * 3:
+        add(f"<article>{{}}<div>Tell your friends!</div></article><div class={name}></div>")
+    # Each of these layouts has one page, so only their common slot shows the template.
+    for name in names[40:45]:
+        add(f"<main>{{}}<div>From our archive.</div></main><div class={name}></div>")
+    body = prose(random, 40)
+    for _ in range(2):
+        add("<article>{}<div>More sport tomorrow.</div></article><div class=sport></div>")
+        add("<article>{}<blockquote>A shared quote.</blockquote></article>", "A shared quote.")
+        add("<div class=reprint>{}</div>", body=body)
+    assert_same_rows(rows_of(extract_main_text(site(spark, *dict(rows))), "html", "text"), rows)
