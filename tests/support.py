@@ -23,6 +23,23 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(map(tuple, frame.select(*columns or "*").collect()))
 
 
+def rows_and_widest_step(frame: DataFrame) -> tuple[list[tuple], int]:
+    """The frame's rows, and the most rows that any step of its plan made on the way."""
+    rows, counts = list(map(tuple, frame.collect())), []
+    steps = [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        metrics, children = step.metrics(), step.children()
+        names = filter(metrics.contains, ("numOutputRows", "pythonNumRowsReceived"))
+        counts += [metrics.apply(name).value() for name in names]
+        steps += map(children.apply, range(children.size()))
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+    return rows, max(counts)
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows equally often. Floats may differ by arithmetic error."""
     actual, expected = _in_order(actual), _in_order(expected)

@@ -7,6 +7,7 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from casemill.analytics.overview import dashboard_slices
 from casemill.model.star import LINKS
@@ -14,6 +15,7 @@ from casemill.operators.skew import salted_join
 from casemill.plans.publishing import publish_reports, read_published_reports
 from casemill.queries.catalog import all_queries
 from tests.builders import links, reports
+from tests.support import rows_and_widest_step
 
 
 def explained(frame):
@@ -64,6 +66,18 @@ def test_the_copies_of_a_victim_s_counts_are_added_up_before_any_shuffle(spark):
     assert after_copying.count("Exchange") == 1
 
 
+def test_victims_are_not_copied_for_each_of_their_slices(spark):
+    each = reports(spark, {"areaid": 1}, {"areaid": 2}, {"areaid": 2, "dateocc": None})
+    many = each.withColumn("victid", F.explode(F.sequence(F.lit(0), F.lit(999))))
+    rows, widest = rows_and_widest_step(dashboard_slices(many))
+    counts = {row[:3]: (row[3], row[5]) for row in rows}
+    assert counts["all", "all", "all"] == (3_000, 999)
+    assert counts["2", "all", "all"] == (2_000, 999)
+    assert counts["all", "unknown", "all"] == (1_000, 999)
+    assert [victims for _, victims in counts.values()] == [999] * 16
+    assert widest == 3_000
+
+
 def test_a_look_up_of_few_keys_shuffles_only_those_keys(spark, store):
     with store.writer() as writer:
         writer.append(LINKS, links(spark, (1, 510)))
