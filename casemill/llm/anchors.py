@@ -4,12 +4,16 @@ The *anchor* of a window is the least hash of the shorter strings inside it. Equ
 same anchor, and neighbouring windows mostly do too, so a text falls into a few *spans* of windows
 with one anchor each. A span whose anchor occurs nowhere else holds no repeated window. Every other
 span gets a *route* that depends only on its anchor.
+
+An anchor too common for one task is a *crowd*. Its windows are anchored again by longer strings,
+which take in more of what differs around the common passage, until they spread or are all equal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,7 @@ from casemill.llm.batches import flat_bytes, scramble, slices
 from casemill.llm.frames import KEY
 
 MIN_CROWD = 1_000
+PIECES = "ordinal bigint, variant bigint, start int, route bigint, piece binary"
 
 _ECHOING, _CROWDED = 1, 2
 _FEW_COPIES = 64
@@ -32,14 +37,24 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SPANS = "ordinal bigint, variant bigint, start int, stop int, anchor bigint, echoes boolean"
 
 
-def shared_spans(texts: DataFrame, window: int, min_crowd: int = MIN_CROWD) -> DataFrame:
+class Crowds(NamedTuple):
+    """The crowds' ``anchors``, and the anchors of any length whose pieces are too ``varied``."""
+
+    anchors: list[int]
+    varied: list[int]
+
+
+def shared_spans(
+    texts: DataFrame, window: int, min_crowd: int = MIN_CROWD, crowds: Crowds | None = None
+) -> DataFrame:
     """The spans that may hold a repeated window: ``KEY``, ``start``, ``stop`` and ``route``.
 
     An anchor with few copies is routed to a stretch of one document that holds it, so that the
-    spans of a copied passage travel together. A commoner one is its own route. An anchor too
-    common for one task is a *crowd*, and its route is null.
+    spans of a copied passage travel together. A commoner one is its own route. The route of a
+    crowd is null. Unless the ``crowds`` are given, they are found with ``min_crowd``.
     """
-    crowded, anchor = _is_crowded(texts, window, min_crowd), F.col("anchor")
+    crowds = crowds or find_crowds(texts, window, min_crowd)
+    crowded, anchor = _is_in("anchor", crowds.anchors), F.col("anchor")
     # This is the largest shuffle, so its rows are as narrow as they can be.
     dealt = _spans(texts, window).select(
         F.when(crowded, F.xxhash64(anchor, *KEY)).otherwise(anchor).alias("anchor"),
@@ -62,7 +77,7 @@ def shared_spans(texts: DataFrame, window: int, min_crowd: int = MIN_CROWD) -> D
     )
 
 
-def _is_crowded(texts: DataFrame, window: int, min_crowd: int) -> Column:
+def find_crowds(texts: DataFrame, window: int, min_crowd: int = MIN_CROWD) -> Crowds:
     """A sample names the crowds. That only chooses how they are handled, never the result.
 
     Each holds a fixed share of the sampled spans, which bounds their number.
@@ -73,9 +88,74 @@ def _is_crowded(texts: DataFrame, window: int, min_crowd: int) -> Column:
         counts = _spans(sample, window).groupBy("anchor").count()
         counts, total = materialize_counted(counts, "anchors", F.sum("count"))
         share = total / (_CROWDS_PER_PARTITION * shuffle_partitions(spark))
-        crowds = counts.where(F.col("count") > max(share, min_crowd / _SAMPLED_ONE_IN)).collect()
-    listed = ", ".join(str(crowd.anchor) for crowd in crowds)
-    return F.expr(f"anchor IN ({listed})") if crowds else F.lit(False)
+        too_many = F.col("count") > max(share, min_crowd / _SAMPLED_ONE_IN)
+        anchors = [crowd.anchor for crowd in counts.where(too_many).collect()]
+    if not anchors:
+        return Crowds([], [])
+    whole = sample.select(*KEY, F.lit(0).alias("start"), F.col("text").alias("piece"))
+    cut = partial(_cut_into_parts, window=window, gram=_gram_lengths(window)[0])
+    pieces = whole.mapInArrow(cut, PIECES).where(_is_in("route", anchors)).dropDuplicates(["piece"])
+    parts = pieces.mapInArrow(partial(_cut_at_all_lengths, window=window), PIECES)
+    kinds = parts.groupBy("route").agg(F.count_distinct(F.xxhash64("piece")).alias("count"))
+    return Crowds(anchors, [varied.route for varied in kinds.where(too_many).collect()])
+
+
+def route_crowds(pieces: DataFrame, window: int, crowds: Crowds) -> DataFrame:
+    """Cut the pieces of crowds into ``PIECES`` such that no route has too many different ones.
+
+    Equal windows get the same route. A part that equals an earlier one may be left out.
+    """
+    cut = partial(_cut_varied, window=window, grams=_gram_lengths(window), varied=crowds.varied)
+    return pieces.sortWithinPartitions(*KEY, "start").mapInArrow(cut, PIECES)
+
+
+def _is_in(name: str, anchors: list[int]) -> Column:
+    listed = ", ".join(map(str, anchors))
+    return F.expr(f"{name} IN ({listed})") if anchors else F.lit(False)
+
+
+def _cut_varied(
+    pieces: Iterable[pa.RecordBatch], window: int, grams: list[int], varied: list[int]
+) -> Iterator[pa.RecordBatch]:
+    gram, *longer = grams
+    for parts in _cut_into_parts(pieces, window, gram):
+        again = np.isin(parts["route"].to_numpy(), varied if longer else [])
+        yield parts.filter(~again)
+        if again.any():
+            yield from _cut_varied([parts.filter(again)], window, longer, varied)
+
+
+def _cut_at_all_lengths(pieces: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The parts that the pieces would have at each length of anchor, if all were cut again."""
+    for batch in pieces:
+        parts = [batch]
+        for gram in _gram_lengths(window)[:-1]:
+            parts = list(_cut_into_parts(parts, window, gram))
+            yield from parts
+
+
+def _cut_into_parts(
+    batches: Iterable[pa.RecordBatch], window: int, gram: int
+) -> Iterator[pa.RecordBatch]:
+    """The bytes under each span, routed by its anchor. A slice gives the first of equal parts."""
+    for batch in batches:
+        for rows, pieces in slices(batch["piece"]):
+            data, bounds = flat_bytes(pieces)
+            raw, offsets = data.tobytes(), batch["start"][rows].to_numpy()
+            for owners, starts, stops, anchors, _ in _sliced_spans(data, bounds, window, gram):
+                heads, tails = bounds[owners] + starts, bounds[owners] + stops + window - 1
+                firsts = {}
+                for at, (head, tail) in enumerate(zip(heads.tolist(), tails.tolist(), strict=True)):
+                    firsts.setdefault(raw[head:tail], at)
+                kept = np.fromiter(firsts.values(), np.int64)
+                yield pa.record_batch(
+                    {
+                        **{name: batch[name][rows].take(owners[kept]) for name in KEY},
+                        "start": (offsets[owners] + starts)[kept],
+                        "route": anchors[kept],
+                        "piece": pa.array(list(firsts), pa.binary()),
+                    }
+                )
 
 
 def _spans(texts: DataFrame, window: int) -> DataFrame:
@@ -83,20 +163,32 @@ def _spans(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _cut_into_spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    names = ["start", "stop", "anchor", "echoes"]
+    names, gram = ["start", "stop", "anchor", "echoes"], _gram_lengths(window)[0]
     for batch in batches:
         for rows, texts in slices(batch["text"]):
-            data, bounds = flat_bytes(texts)
-            for first in range(0, len(data) - window + 1, _SLICE_BYTES):
-                part = data[first : first + _SLICE_BYTES + window - 1]
-                docs, *spans = _spans_of(part, bounds - first, window)
+            for docs, *spans in _sliced_spans(*flat_bytes(texts), window, gram):
                 keys = [batch[name][rows].take(docs) for name in KEY]
                 yield pa.record_batch([*keys, *spans], names=[*KEY, *names])
 
 
-def _spans_of(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def _gram_lengths(window: int) -> list[int]:
+    """The lengths of anchoring strings. Each is half-way from the last to a whole window."""
+    slack = window - (1 << max(window // 3, 1).bit_length() - 1)
+    return [window - (slack >> step) for step in range(slack.bit_length() + 1)]
+
+
+def _sliced_spans(
+    data: np.ndarray, bounds: np.ndarray, window: int, gram: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    for first in range(0, len(data) - window + 1, _SLICE_BYTES):
+        part = data[first : first + _SLICE_BYTES + window - 1]
+        yield _spans_of(part, bounds - first, window, gram)
+
+
+def _spans_of(
+    data: np.ndarray, bounds: np.ndarray, window: int, gram: int
+) -> tuple[np.ndarray, ...]:
     """Each span's text, start, stop and anchor, and whether that anchor recurs inside the span."""
-    gram = 1 << max(window // 3, 1).bit_length() - 1
     hashes = _gram_hashes(data, gram)
     anchors = _sliding_minimum(hashes, window - gram + 1)
     begins = np.ones(len(anchors) + 1, bool)
@@ -116,13 +208,14 @@ def _spans_of(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.nda
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of each string of ``gram`` bytes, a power of two, by doubling."""
-    width = min(gram, 8)
+    """A hash of each string of ``gram`` bytes, by doubling. The last halves may overlap."""
+    width = 1 << min(gram, 8).bit_length() - 1
     words = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1)
     hashes = scramble(words.astype(np.uint64))
     while width < gram:
-        hashes = hashes[:-width] * (_ODD_MULTIPLIER + np.uint64(width)) + hashes[width:]
-        width *= 2
+        step = min(width, gram - width)
+        hashes = hashes[:-step] * (_ODD_MULTIPLIER + np.uint64(width)) + hashes[step:]
+        width += step
     return hashes.view(np.int64)
 
 

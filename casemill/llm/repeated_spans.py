@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from casemill.execution import shuffle_partitions
 from casemill.llm import batches
-from casemill.llm.anchors import MIN_CROWD, shared_spans
+from casemill.llm.anchors import MIN_CROWD, PIECES, Crowds, find_crowds, route_crowds, shared_spans
 from casemill.llm.external_memory import Workspace, mapped
 from casemill.llm.frames import KEY, keyed_texts, pack_with_random_keys, unpack
 from casemill.llm.induced_sorting import MAX_DEPTH, sort_suffixes
@@ -27,7 +27,6 @@ MIN_BYTES = 100
 
 _WINDOWS_PER_PIECE = 2_048
 _SEPARATOR, _FIRST_BYTE_SYMBOL = 1, 2
-_PIECES = "ordinal bigint, variant bigint, start int, route bigint, piece binary"
 _FIRST_SPANS = "ordinal bigint, variant bigint, start int, stop int"
 _RESULT = (
     "ordinal bigint, variant bigint, doc_id bigint, n_bytes bigint,"
@@ -65,17 +64,18 @@ def remove_repeated_spans(
 
 def _clean(texts: DataFrame, min_bytes: int, space: Workspace, min_crowd: int) -> DataFrame:
     """The result of each ``KEY``, which must have one row so that its spans do not overlap."""
+    crowds = find_crowds(texts, min_bytes, min_crowd)
     # All uses of these rows read the same columns, so Spark shuffles the texts only once.
-    spans = shared_spans(texts, min_bytes, min_crowd)
+    spans = shared_spans(texts, min_bytes, crowds=crowds)
     marked = texts.join(_per_document(spans, "shared"), KEY, "left")
 
-    pieces = marked.mapInArrow(partial(_cut_pieces, window=min_bytes), _PIECES)
-    routed = pieces.where(F.col("route").isNotNull())
+    pieces = marked.mapInArrow(partial(_cut_pieces, window=min_bytes), PIECES)
+    split = _split_crowds(pieces.where(F.col("route").isNull()), min_bytes, crowds)
+    routed = pieces.where(F.col("route").isNotNull()).unionByName(split)
     routed = routed.repartition(shuffle_partitions(texts.sparkSession), "route")
     shards = _first_of_each(routed, "route", "piece").drop("route")
     sort = partial(_first_occurrences, window=min_bytes, space=space)
     firsts = shards.sortWithinPartitions(*KEY, "start").mapInArrow(sort, _FIRST_SPANS)
-    firsts = firsts.union(_split_crowds(pieces.where(F.col("route").isNull()), min_bytes))
 
     judged = marked.join(_per_document(firsts, "firsts"), KEY, "left")
     return judged.mapInArrow(partial(_cut_out_repeats, window=min_bytes), _RESULT)
@@ -92,19 +92,13 @@ def _first_of_each(rows: DataFrame, *content: str) -> DataFrame:
     return rows.groupBy(*content).agg(F.min(place).alias("place")).select("place.*", *content)
 
 
-def _split_crowds(pieces: DataFrame, window: int) -> DataFrame:
-    """Deal out a crowd window by window. Once equal ones are merged, nothing is left to sort.
+def _split_crowds(pieces: DataFrame, window: int, crowds: Crowds) -> DataFrame:
+    """The different parts of the crowds, on routes that spread them over the shards.
 
     Map tasks merge equal pieces first, so a huge group of copies costs about as much as one.
     """
-    pieces = _first_of_each(pieces, "piece")
-    offsets = F.sequence(F.lit(0), F.length("piece") - window)
-    windows = pieces.withColumn("offset", F.explode(offsets)).select(
-        *KEY,
-        (F.col("start") + F.col("offset")).alias("start"),
-        F.unhex(F.sha2(F.substring("piece", F.col("offset") + 1, window), 256)).alias("digest"),
-    )
-    return _first_of_each(windows, "digest").select(*KEY, "start", F.col("start") + 1)
+    parts = route_crowds(_first_of_each(pieces.drop("route"), "piece"), window, crowds)
+    return _first_of_each(parts, "route", "piece")
 
 
 def _cut_pieces(marked: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

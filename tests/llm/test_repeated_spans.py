@@ -12,13 +12,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from casemill.llm.anchors import shared_spans
+from casemill.llm.anchors import find_crowds, route_crowds, shared_spans
 from casemill.llm.external_memory import Workspace
 from casemill.llm.frames import MAX_ROWS_PER_KEY, document_key, text_bytes
 from casemill.llm.induced_sorting import sort_suffixes
 from casemill.llm.repeated_spans import remove_repeated_spans
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_and_widest_step, rows_of
 
 PHRASES = st.tuples(st.lists(st.integers(1, 3), max_size=6), st.integers(1, 8))
 
@@ -83,6 +83,38 @@ def test_a_passage_in_most_documents_is_split_up_and_still_exact(spark):
     assert_same_rows(rows_of(found), removed_by_hand(rows, 100))
 
 
+def test_a_common_passage_does_not_cost_a_row_per_window(spark):
+    random = Random(5)
+    line = prose(random, 20)
+    rows = [(n, f"{prose(random, 9)} {line} {'and so on ' * (20 + n % 60)}") for n in range(1_500)]
+    found = remove_repeated_spans(documents(spark, rows), min_crowd=200)
+    cleaned, widest = rows_and_widest_step(found)
+    assert_same_rows(cleaned, removed_by_hand(rows, 100))
+    assert widest < sum(len(text) - 99 for _, text in rows) / 20
+
+
+def test_a_crowd_in_varied_surroundings_is_spread_over_routes(spark):
+    random = Random(6)
+    line = prose(random, 11)
+    rows = [(n, f"{prose(random, 2)[::-1]}{line}{prose(random, 2)[::-1]}") for n in range(3_000)]
+    texts = documents(spark, rows).select(*document_key(), text_bytes().alias("text"))
+    pieces = texts.selectExpr("ordinal", "variant", "0 AS start", "text AS piece")
+    routes = route_crowds(pieces, 100, find_crowds(texts, 100, 200)).groupBy("route").count()
+    assert max(count for _, count in routes.collect()) < len(rows) / 5
+
+
+@pytest.mark.parametrize("window", [2, 7, 21, 100])
+def test_crowds_of_copies_variants_and_runs_equal_brute_force(spark, window):
+    random = Random(window)
+    base = prose(random, 20)
+    texts = [base] * 300 + [edited(random, base, 1) for _ in range(900)]
+    texts += [f"{prose(random, 2)}{'é' * (50 + n % 70)}{prose(random, 2)}" for n in range(900)]
+    random.shuffle(texts)
+    rows = list(enumerate(texts))
+    found = remove_repeated_spans(documents(spark, rows), window, min_crowd=1)
+    assert_same_rows(rows_of(found), removed_by_hand(rows, window))
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, [(None, "abcd"), (5, "abcx"), (5, "abcx")]))
     found = remove_repeated_spans(docs, 3)
