@@ -28,6 +28,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
+        # Tests read the counts of recent stages, and beyond this number Spark forgets skipped ones.
+        .config("spark.ui.retainedStages", "20000")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
