@@ -16,7 +16,7 @@ from casemill.execution import materialize, materialize_outcome
 from casemill.model.records import WIRE_FIELDS, names_of
 from casemill.model.star import DIMENSIONS, LINKS, REPORTS
 from casemill.model.table import Table
-from casemill.operators.merge import matching, union_all, upsert
+from casemill.operators.merge import latest_per_key, matching, union_all, upsert
 from casemill.plans import members
 from casemill.plans.screening import accepted_records
 from casemill.plans.star_load import REJECTED_LINES, latest_reports
@@ -33,6 +33,8 @@ WITHDRAWN_PERIODS = Table(
     "withdrawn_periods", ("start", "end"), {"start": "timestamp_ntz", "end": "timestamp_ntz"}
 )
 
+_MEMBER_FIELDS = tuple(field for dimension in DIMENSIONS for field in dimension.fields)
+
 
 def withdraw_delivery(
     warehouse: TableStore, archive: DataFrame, start: datetime, end: datetime, before_feed: int
@@ -83,20 +85,23 @@ def recover_lines(warehouse: TableStore, archive: DataFrame) -> DataFrame:
         mended = materialize(with_normalised_keys(held.where(is_standing)), "mended")
         recovered = materialize(_records(mended), "recovered")
         loaded = _loaded_records(warehouse, archive).where(is_standing)
-        records = materialize(loaded.unionByName(recovered), "records")
+        # Loaded records are stored already. They only decide which reports and labels are later.
+        rivals = loaded.select("position", "dr_no", *_MEMBER_FIELDS)
+        records = union_all([rivals, recovered.withColumn("is_recovered", F.lit(True))])
+        records = materialize(records, "records")
         own_records = matching(records, recovered, ["dr_no"])
+        last = materialize(latest_per_key(own_records, ["dr_no"], ["position"]), "last-records")
 
         placeholders = members.placeholder_members(recovered)
         labels = members.sent_members(records, "position")
         with warehouse.writer() as writer:
             members.upsert_members(writer, members.member_changes(warehouse, placeholders, labels))
-            writer.upsert(REPORTS, latest_reports(own_records))
+            writer.upsert(REPORTS, latest_reports(last.where("is_recovered")))
             writer.insert_new(LINKS, offence_mentions(recovered).distinct())
             released = matching(mended, recovered, ["position"])
             writer.append(RECOVERED_LINES, released)
             writer.replace(REJECTED_LINES, quarantine.join(released, "line", "left_anti"))
 
-        last = own_records.groupBy("dr_no").agg(F.max("position").alias("position"))
         outcome = F.when(F.col("dr_no").isNull(), "rejected").otherwise("superseded")
         return (
             held.join(recovered.select("position", "dr_no"), "position", "left")

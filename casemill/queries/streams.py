@@ -80,7 +80,8 @@ def recover_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = _loaded_warehouse(data, deliveries=1)
     outcomes = corrections.recover_lines(warehouse, data.report_lines)
-    described = lookup_join(outcomes, report_view(warehouse), ["dr_no"], "left")
+    reports = report_view(warehouse.excerpt(outcomes.select("dr_no")))
+    described = lookup_join(outcomes, reports, ["dr_no"], "left")
     return described.select("line_id", "outcome", "dr_no", *_REPORT_SUMMARY, "crmcds")
 
 

@@ -10,7 +10,7 @@ from functools import partial
 
 import pytest
 
-from casemill.model.star import LINKS, REPORTS, STAR_TABLES
+from casemill.model.star import AREAS, LINKS, REPORTS, STAR_TABLES
 from casemill.plans.corrections import recover_lines, withdraw_delivery
 from casemill.plans.features import add_features
 from casemill.plans.star_load import REJECTED_LINES, import_tables, load_batch
@@ -132,3 +132,40 @@ def test_a_withdrawal_among_repeated_rows_and_nulls(spark, imported, compacted):
     assert rows_of(store.read(LINKS)) == [(None, 510), (1, None), (1, 510), (2, 510), (4, 510)]
     excerpt = store.excerpt(account.select("dr_no"))
     assert rows_of(excerpt.read(REPORTS), "dr_no", "statusid") == named
+
+
+def test_a_recovery_writes_only_the_reports_that_a_recovered_line_decides(spark, imported):
+    lines = feed_lines(spark, *MISSPELLED)
+    store = imported(reports(spark, {}), links(spark, (1, 510)), lines)
+    recover_lines(store, lines)
+    assert rows_of(store.scan(REPORTS, store.segments(REPORTS)[-1:]), "dr_no") == [(3,), (6,)]
+
+
+def test_a_recovery_among_repeated_rows_and_nulls(spark, imported):
+    def misspelled(**changes):
+        return json_line(**changes).replace("dr_no", "DR No")
+
+    rows = [
+        *[(1, FEED_START, misspelled(dr_no=1, status=None, location="2 PIER ROAD"))] * 2,
+        (2, None, misspelled(dr_no=2, status="early", crm_cd_2=700, area_name="Old name")),
+        (3, None, json_line(dr_no=2, status="AR", area_name="New name")),
+        (4, FEED_START, misspelled(dr_no=None)),
+        (5, FEED_START, None),
+    ]
+    lines = frame(spark, LINE_SCHEMA, rows)
+    stored = reports(spark, {"dr_no": 1}, {"dr_no": 1}, {"dr_no": None})
+    store = imported(stored, links(spark, (1, None)), lines)
+
+    assert set(rows_of(recover_lines(store, lines), "line_id", "dr_no", "outcome")) == {
+        (1, 1, "applied"),
+        (2, 2, "superseded"),
+        (4, None, "rejected"),
+        (5, None, "rejected"),
+    }
+    assert rows_of(store.read(REPORTS), "dr_no", "statusid", "location") == [
+        (None, "OP", "1 MILL LANE"),
+        (1, "unknown", "2 PIER ROAD"),
+        (2, "AR", "1 MILL LANE"),
+    ]
+    assert rows_of(store.read(LINKS)) == [(1, None), (1, 510), (2, 510), (2, 700)]
+    assert rows_of(store.read(AREAS)) == [(0, None), (1, "New name")]
