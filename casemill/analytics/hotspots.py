@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casemill.execution import materialize
 from casemill.functions.calendar import quarter_number
 from casemill.functions.geo import CELL, CELL_DEGREES, is_located, map_cell
+from casemill.functions.reports import report_count
 from casemill.operators.components import connected_components, relabel
 from casemill.operators.ranking import overall, top_overall
 from casemill.operators.skew import lookup_join
@@ -21,15 +22,19 @@ HOT_SCORE = 1.96
 _ROW_STRIDE = 2**23
 
 
-def cell_counts(reports: DataFrame, degrees: float = CELL_DEGREES, *by: Column) -> DataFrame:
+def cell_counts(
+    reports: DataFrame, degrees: float = CELL_DEGREES, *by: Column, weight: str | None = None
+) -> DataFrame:
     """The number of ``reports`` in each occupied cell, and for each value of ``by``."""
     located = reports.where(is_located())
-    return located.groupBy(*map_cell(degrees), *by).agg(F.count("*").alias("reports"))
+    return located.groupBy(*map_cell(degrees), *by).agg(report_count(weight).alias("reports"))
 
 
-def hotspots(reports: DataFrame, k: int = 20, degrees: float = CELL_DEGREES) -> DataFrame:
+def hotspots(
+    reports: DataFrame, k: int = 20, degrees: float = CELL_DEGREES, weight: str | None = None
+) -> DataFrame:
     """The ``k`` cells with most reports; ties go to the lower cell."""
-    return top_overall(cell_counts(reports, degrees), [F.desc("reports"), *CELL], k)
+    return top_overall(cell_counts(reports, degrees, weight=weight), [F.desc("reports"), *CELL], k)
 
 
 def hotspot_scores(reports: DataFrame, degrees: float = CELL_DEGREES) -> DataFrame:

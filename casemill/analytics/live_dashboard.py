@@ -9,6 +9,8 @@ from casemill.analytics.hotspots import hotspots
 from casemill.analytics.offences import top_crime_types
 from casemill.analytics.overview import area_ranking, time_of_day_profile
 from casemill.analytics.trends import category_trend, period_trend
+from casemill.execution import materialize
+from casemill.functions.geo import CELL, is_located, map_cell
 from casemill.model.star import AREAS, CRIMES, LINKS, REPORTS
 from casemill.operators.merge import union_all
 from casemill.sources.table_store import TableStore
@@ -17,18 +19,20 @@ from casemill.sources.table_store import TableStore
 def dashboard_panels(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every ``item`` of every ``panel`` with its ``label`` and ``reports``.
 
-    All panels read the tables in place, as the latest finished batch left them.
+    All panels read the tables in place, as the latest finished batch left them. Those that only
+    count reports share one pass over them, whose counts go to scratch space.
     """
     star = TableStore(spark, warehouse).as_of()
     reports, links, crimes = (star.read(table) for table in (REPORTS, LINKS, CRIMES))
+    by_time, by_area, by_day, by_cell = _report_counts(reports)
     # Each panel's rows, the columns that name an item, and the column that labels it.
     panels = {
         "top_crime_types": (top_crime_types(links, crimes), ["crmcd"], "crmcddesc"),
-        "time_of_day_profile": (time_of_day_profile(reports), ["hour"], "dayperiod"),
-        "area_ranking": (area_ranking(reports, star.read(AREAS)), ["areaid"], "areaname"),
+        "time_of_day_profile": (time_of_day_profile(by_time, "count"), ["hour"], "dayperiod"),
+        "area_ranking": (area_ranking(by_area, star.read(AREAS), "count"), ["areaid"], "areaname"),
         "category_trend": (category_trend(reports, links, crimes), ["crmcd"], "direction"),
-        "period_trend": (period_trend(reports), ["grain", "period_start"], "change"),
-        "hotspots": (hotspots(reports), ["cell_y", "cell_x"], "position"),
+        "period_trend": (period_trend(by_day, "count"), ["grain", "period_start"], "change"),
+        "hotspots": (hotspots(by_cell, weight="count"), ["cell_y", "cell_x"], "position"),
     }
     return union_all(
         rows.select(
@@ -39,3 +43,27 @@ def dashboard_panels(spark: SparkSession, warehouse: str) -> DataFrame:
         )
         for panel, (rows, item, label) in panels.items()
     )
+
+
+def _report_counts(reports: DataFrame) -> tuple[DataFrame, ...]:
+    """The ``count`` of reports by time, by area, by day and by map cell, from a single pass.
+
+    A cell is given as a ``lat`` and ``lon`` that lie in it.
+    """
+    groupings = {"time": ["timeocc"], "area": ["areaid"], "day": ["dateocc"], "cell": list(CELL)}
+    grouped_by = (F.when(F.grouping(keys[0]) == 0, name) for name, keys in groupings.items())
+    position = {axis: F.when(is_located(), F.col(axis)) for axis in ("lat", "lon")}
+    counts = (
+        reports.withColumns(position)
+        .select("*", *map_cell())
+        .groupingSets(list(groupings.values()), "timeocc", "areaid", "dateocc", *CELL)
+        .agg(
+            F.coalesce(*grouped_by).alias("grouped_by"),
+            F.count("*").alias("count"),
+            *(F.min(axis).alias(axis) for axis in position),
+        )
+    )
+    counts = materialize(counts, "report-counts")
+    time, area, day, cell = (counts.where(F.col("grouped_by") == name) for name in groupings)
+    # Times, areas and days are few, and their panels' windows would gather them anyway.
+    return time.coalesce(1), area.coalesce(1), day.coalesce(1), cell

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.functions.calendar import month_number, week_start
+from casemill.functions.reports import report_count
 from casemill.operators.ranking import overall
 
 FLAT_SLOPE = 0.0000005
@@ -18,13 +19,13 @@ def _dated(reports: DataFrame) -> DataFrame:
     return reports.where(F.col("dateocc").isNotNull())
 
 
-def period_trend(reports: DataFrame) -> DataFrame:
+def period_trend(reports: DataFrame, weight: str | None = None) -> DataFrame:
     """Reports per day and per week without gaps, with the change from the period before."""
     day, start = F.col("dateocc"), F.col("start")
     occupied = (
         _dated(reports)
         .groupBy(day.alias("day"), week_start(day).alias("week"))
-        .count()
+        .agg(report_count(weight).alias("count"))
         .unpivot("count", ["day", "week"], "grain", "start")
         .groupBy("grain", "start")
         .agg(F.sum("count").alias("count"))
